@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.clustering.kernels import as_block, standardise
-from larder.clustering.model import Scaler
+from larder.clustering.model import ModelError, Scaler
 from larder.clustering.scaling import assemble_features
 from larder.functions.values import uniform_hash
 
@@ -77,6 +77,8 @@ class PointBlocks:
             results = results.repartition(MAX_COLLECTED_TASKS, "task").drop("task")
             results = results.mapInArrow(partial(_combine, merge), schema)
         final = _merge_encoded(results.collect(), merge)
+        if len(final) < len(requests):
+            raise ModelError("cannot fit a group that has no rows")
         return [final[number] for number in range(len(requests))]
 
 

@@ -3,7 +3,7 @@
 import json
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 from typing import Any, Self
 
@@ -158,7 +158,11 @@ class Paths:
 
 @dataclass(frozen=True)
 class Config:
-    """Everything a run needs. A cap of None means that every product is used."""
+    """Everything a run needs.
+
+    A cap of None means that every product is used. `spark` holds settings for the session that
+    the command line starts.
+    """
 
     paths: Paths
     products: ProductSpec = ProductSpec()
@@ -166,6 +170,7 @@ class Config:
     stream: StreamSettings = StreamSettings()
     ingest_cap: int | None = None
     sample_cap: int | None = None
+    spark: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for cap in (self.ingest_cap, self.sample_cap):

@@ -30,7 +30,7 @@ def is_trained(warehouse: Warehouse) -> bool:
 
 def _save_best(warehouse: Warehouse, fits: Sequence[Fit], origin: dict[str, Any]) -> Fit:
     best = select_best_k(fits)
-    warehouse.model.replace(best.model.to_dict(), origin)
+    warehouse.save_model(best.model, origin)
     warehouse.metrics.replace(sweep_metrics(fits), origin)
     log.info("saved the model for k=%d, with silhouette %.6f", best.k, best.silhouette)
     return best
@@ -64,6 +64,6 @@ def train_and_score_all(warehouse: Warehouse) -> dict[str, int]:
 def refine(warehouse: Warehouse, model: ClusterModel) -> Fit:
     """Move a model's centres to today's valid products and save it; cluster numbers are kept."""
     fit = refine_model(warehouse.valid_products(), model, warehouse.config.fit)
-    warehouse.model.replace(fit.model.to_dict())
+    warehouse.save_model(fit.model)
     log.info("refined %d centres in %d iterations", fit.k, fit.iterations)
     return fit

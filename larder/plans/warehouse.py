@@ -1,5 +1,8 @@
 """Everything that one configuration reads and writes."""
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.clustering.model import ClusterModel, ModelError
@@ -54,9 +57,13 @@ class Warehouse:
     def valid_products(self) -> DataFrame:
         return filter_ranges(self.raw_table.read(), self.spec.ranges)
 
+    def save_model(self, model: ClusterModel, notes: Mapping[str, Any] | None = None) -> None:
+        self.model.replace(self._checked(model).to_dict(), notes)
+
     def load_model(self) -> ClusterModel:
-        """The saved model, which must use exactly the configured features."""
-        model = ClusterModel.from_dict(self.model.read())
+        return self._checked(ClusterModel.from_dict(self.model.read()))
+
+    def _checked(self, model: ClusterModel) -> ClusterModel:
         if set(model.features) != set(self.spec.columns):
-            raise ModelError(f"the saved model uses {model.features}, not {self.spec.columns}")
+            raise ModelError(f"the model uses {model.features}, not {self.spec.columns}")
         return model

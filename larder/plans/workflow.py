@@ -2,6 +2,7 @@
 
 import logging
 
+from larder.config import ConfigError
 from larder.plans.ingest import ingest, is_ingested
 from larder.plans.prepare import is_prepared, prepare
 from larder.plans.publish import is_published, publish
@@ -29,7 +30,7 @@ def run_stages(
     names = list(STAGES)
     chosen = names[names.index(first) : names.index(last) + 1]
     if not chosen:
-        raise ValueError(f"{first} comes after {last}")
+        raise ConfigError(f"the stage {first} comes after {last}")
     counts: dict[str, int] = {}
     for name in chosen:
         run, is_done = STAGES[name]

@@ -55,6 +55,23 @@ NUTRIENT_NAME_COVERAGE_SQL = f"""
     FROM {sql.entries("product_dump")} WHERE {sql.USABLE_CODE} AND name IS NOT NULL GROUP BY name"""
 
 
+def misspelt_nutrient_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near misses of the wanted names, and how many products lose a feature to each of them."""
+    return export.misspelt_names(inputs.export(spark, data_dir), SPEC)
+
+
+MISSPELT_NUTRIENT_NAMES_SQL = rf"""
+    WITH named AS (SELECT DISTINCT code, name FROM {sql.entries("product_dump")}
+                   WHERE {sql.USABLE_CODE})
+    SELECT e.name AS nutrient_name, wanted_name, count(*) AS n_products,
+           count(*) - count(correct.code) AS n_products_lacking
+    FROM named e
+    JOIN unnest({list(sql.NUTRIENT_NAMES)}) AS wanted(wanted_name)
+      ON regexp_replace(lower(e.name), '[^\pL\pN]', '', 'g') = replace(wanted_name, '-', '')
+    LEFT JOIN named correct ON correct.code = e.code AND correct.name = wanted_name
+    WHERE e.name <> wanted_name GROUP BY ALL"""
+
+
 def conflicting_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose entries for one nutrient disagree, and the value that the ingest takes."""
     return export.conflicts(inputs.export(spark, data_dir), SPEC)

@@ -6,7 +6,7 @@ from larder.plans.quarantine import INVALID_VALUES, quarantine_values
 from larder.queries import inputs
 from larder.queries import sql_parts as sql
 from larder.queries.inputs import SPEC, scratch_warehouse
-from larder.reports import codes, features
+from larder.reports import codes, features, plausibility
 
 
 def quarantine_invalid_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +99,36 @@ CODE_SPELLING_COLLISIONS_SQL = """
     SELECT code, ltrim(trim(code, ' '), '0') AS plain_code,
            count(*) OVER (PARTITION BY plain_code) AS n_spellings
     FROM product_raw QUALIFY n_spellings > 1"""
+
+
+def invalid_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored codes that are no real barcodes, and so are likely typing errors, with reasons."""
+    return codes.invalid_barcodes(inputs.raw_products(spark, data_dir), SPEC.key)
+
+
+INVALID_BARCODES_SQL = """
+    SELECT code,
+           CASE WHEN NOT regexp_full_match(code, '[0-9]+') THEN 'not_digits'
+                WHEN regexp_full_match(code, '0+') THEN 'placeholder'
+                WHEN length(code) NOT IN (8, 12, 13, 14) THEN 'wrong_length'
+                WHEN list_sum([code[-place]::INT * if(place % 2 = 0, 3, 1)
+                               FOR place IN generate_series(1, length(code))]) % 10 <> 0
+                THEN 'wrong_check_digit' END AS reason
+    FROM product_raw WHERE reason IS NOT NULL"""
+
+
+def implausible_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that pass the range checks although their values contradict each other."""
+    return plausibility.implausible_products(inputs.valid_products(spark, data_dir), SPEC.key)
+
+
+IMPLAUSIBLE_PRODUCTS_SQL = f"""
+    WITH valid AS (SELECT *, fat + carbohydrates + proteins AS grams,
+                          9 * fat + 4 * carbohydrates + 4 * proteins AS implied
+                   FROM {sql.VALID_PRODUCTS})
+    SELECT code, 'sugars_exceed_carbohydrates' AS rule, sugars AS stated, carbohydrates AS expected
+    FROM valid WHERE sugars > carbohydrates + 1
+    UNION ALL SELECT code, 'more_than_100_grams', grams, 100 FROM valid WHERE grams > 101
+    UNION ALL SELECT code, if(abs(energy_kcal / 4.184 - implied) <= 0.2 * implied,
+                              'energy_in_kilojoules', 'energy_mismatch'), energy_kcal, implied
+    FROM valid WHERE abs(energy_kcal - implied) > 25 + 0.2 * implied"""

@@ -10,7 +10,7 @@ from larder.queries import inputs
 from larder.queries import sql_parts as sql
 from larder.queries.inputs import SPEC, scratch_warehouse
 from larder.queries.training import CHOSEN_K
-from larder.reports.models import cluster_history, incomplete_products
+from larder.reports.models import cluster_history, imputed_products, incomplete_products
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +51,25 @@ SCORE_INCOMPLETE_PRODUCTS_SQL = f"""
     SELECT code, n_missing, prediction, distance FROM {sql.scored(INCOMPLETE_PRODUCTS_SQL)}"""
 
 
+def impute_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that lack one or two values, completed with those typical of their cluster."""
+    products, model = inputs.raw_products(spark, data_dir), inputs.saved_model(spark, data_dir)
+    return imputed_products(products, model, SPEC).drop("distance")
+
+
+UNSCALED_CENTRE_SQL = "(SELECT c.{f} * std + mean FROM saved_scaler WHERE feature = '{f}')"
+
+IMPUTE_MISSING_FEATURES_SQL = f"""
+    SELECT code, {sql.each("if(NOT isnan(p.{f}), p.{f}, " + UNSCALED_CENTRE_SQL + ") AS {f}")},
+           n_missing, prediction
+    FROM {sql.scored(INCOMPLETE_PRODUCTS_SQL)} p JOIN saved_centres c ON cluster_no = prediction"""
+
+
 def reload_model_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Another table's products placed by a model that was trained, saved and loaded again."""
     warehouse, products = scratch_warehouse(spark, data_dir), inputs.valid_products(spark, data_dir)
     fit = fit_kmeans(products, SPEC.columns, CHOSEN_K, warehouse.config.fit)
-    warehouse.model.replace(fit.model.to_dict())
+    warehouse.save_model(fit.model)
 
     model = warehouse.load_model()
     centre = (value.alias(f"centre_{feature}") for feature, value in assigned_centre(model).items())

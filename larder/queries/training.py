@@ -6,9 +6,9 @@ from larder.clustering import scaling
 from larder.clustering.grouped import cluster_within_groups
 from larder.clustering.kmeans import fit_kmeans, fit_restarts
 from larder.clustering.selection import select_best_k, sweep_k, sweep_metrics
+from larder.clustering.stability import split_half_stability
 from larder.clustering.variants import cluster_vectors, split_largest
 from larder.config import PREDICTION, TRIAL_ROW_CAP, FitSettings
-from larder.operators.small import small_frame
 from larder.plans.prepare import prepare
 from larder.plans.train import refine, train_and_score_all
 from larder.plans.warehouse import Warehouse
@@ -17,7 +17,7 @@ from larder.queries import inputs
 from larder.queries import sql_parts as sql
 from larder.queries.inputs import SPEC, scratch_warehouse
 from larder.reports.catalogue import first_text
-from larder.reports.models import centre_table, daily_centres
+from larder.reports.models import centre_table, daily_centres, scaler_table
 
 CHOSEN_K = 4
 RESTARTS = 5
@@ -35,8 +35,7 @@ LABEL_FEATURES = [
 def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and sample deviation of each feature over the valid products."""
     scaler, n_rows = scaling.fit_scaler(inputs.valid_products(spark, data_dir), SPEC.columns)
-    rows = ((f, n_rows, mean, std) for f, mean, std in zip(scaler.features, scaler.mean, scaler.std))
-    return small_frame(spark, rows, "feature string, n_rows bigint, mean double, std double")
+    return scaler_table(spark, scaler, n_rows)
 
 
 FIT_FEATURE_SCALER_SQL = f"""
@@ -81,6 +80,12 @@ def best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cluster_count_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every cluster count, how far models trained on two halves of the products agree."""
+    products = inputs.valid_products(spark, data_dir)
+    return split_half_stability(products, SPEC.key, SPEC.columns, FitSettings())
+
+
 def train_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written predictions of a training run on all valid stored products."""
     warehouse = scratch_warehouse(spark, data_dir, raw_table="product_raw")

@@ -1,10 +1,15 @@
 """Problems with product codes, which the keyed tables compare exactly."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.values import without_padding
 
+# The numbers of digits that a Global Trade Item Number can have.
+BARCODE_LENGTHS = (8, 12, 13, 14)
+
 
 def spelling_collisions(products: DataFrame, key: str) -> DataFrame:
     """The unique codes that differ from another only by surrounding spaces or leading zeros."""
@@ -12,3 +17,22 @@ def spelling_collisions(products: DataFrame, key: str) -> DataFrame:
     spellings = codes.groupBy("plain_code").agg(F.count("*").alias("n_spellings"))
     shared = spellings.where(F.col("n_spellings") > 1)
     return codes.join(shared, "plain_code").select(key, "plain_code", "n_spellings")
+
+
+def invalid_barcodes(products: DataFrame, key: str) -> DataFrame:
+    """The codes that no scanner would produce, each with the first `reason` that applies.
+
+    A barcode (GTIN) has only digits, not all of them zero, one of four lengths, and a last digit
+    that makes its digits, weighted 1, 3, 1, 3 from the right, add up to a multiple of ten.
+    """
+    code, longest = F.col(key), max(BARCODE_LENGTHS)
+    padded = F.lpad(code, longest, "0")
+    digits = (F.substring(padded, place, 1).try_cast("int") for place in range(longest, 0, -1))
+    checksum = sum(digit * weight for digit, weight in zip(digits, cycle((1, 3))))
+    reason = (
+        F.when(~code.rlike(r"\A[0-9]+\z"), "not_digits")
+        .when(without_padding(key) == "", "placeholder")
+        .when(~F.length(code).isin(*BARCODE_LENGTHS), "wrong_length")
+        .when(checksum % 10 != 0, "wrong_check_digit")
+    )
+    return products.select(key, reason.alias("reason")).dropna(subset="reason")

@@ -1,5 +1,7 @@
 """What an export holds, and what the ingest would lose or decide silently."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,6 +85,30 @@ def name_coverage(records: DataFrame, spec: ProductSpec) -> DataFrame:
     )
 
 
+def misspelt_names(records: DataFrame, spec: ProductSpec) -> DataFrame:
+    """The names that differ from a wanted one only by case, spacing or punctuation.
+
+    `n_products` have such an entry, and `n_products_lacking` of them have no correctly spelt
+    one, so that the ingest leaves their feature null.
+    """
+    name = F.col("nutrient_name")
+    by_letters = {re.sub("[^a-z0-9]", "", wanted.lower()): wanted for wanted in spec.nutrients}
+    letters = F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", "")
+    meant = F.map_from_arrays(F.lit(list(by_letters)), F.lit(list(by_letters.values())))[letters]
+    entries = measurements(records, spec).select(spec.key, name)
+    is_wanted = name.isin(spec.nutrients)
+    misspelt = entries.where(~is_wanted).withColumn("wanted_name", meant).dropna().distinct()
+    correct = entries.where(is_wanted).select(spec.key, name.alias("wanted_name")).distinct()
+    return (
+        misspelt.join(correct.withColumn("found", F.lit(True)), correct.columns, "left")
+        .groupBy(name, "wanted_name")
+        .agg(
+            F.count("*").alias("n_products"),
+            F.count_if(F.isnull("found")).alias("n_products_lacking"),
+        )
+    )
+
+
 def conflicts(records: DataFrame, spec: ProductSpec) -> DataFrame:
     """Per code and wanted name with several different finite amounts: their range and the first.
 

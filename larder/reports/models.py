@@ -1,14 +1,15 @@
 """Fitted models as tables, and what a model says about products outside its training."""
 
 from collections.abc import Iterable, Sequence
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.clustering.kmeans import Fit
-from larder.clustering.model import ClusterModel
+from larder.clustering.model import ClusterModel, Scaler
 from larder.clustering.online import absorb_by_date
-from larder.clustering.scoring import assign_clusters
+from larder.clustering.scoring import assign_clusters, assigned_centre
 from larder.config import PREDICTION, ProductSpec
 from larder.functions.values import count_true, in_range, is_missing
 from larder.operators.edits import once_each, valid_edits
@@ -20,6 +21,12 @@ def doubles(columns: Iterable[str]) -> str:
     return ", ".join(f"`{column}` double" for column in columns)
 
 
+def scaler_table(spark: SparkSession, scaler: Scaler, n_rows: int) -> DataFrame:
+    """One row per feature of a scaler that was fitted on `n_rows`."""
+    rows = zip(scaler.features, repeat(n_rows), scaler.mean, scaler.std)
+    return small_frame(spark, rows, "feature string, n_rows bigint, mean double, std double")
+
+
 def centre_table(spark: SparkSession, fits: Sequence[Fit], best: Fit | None = None) -> DataFrame:
     """One row per fit and centre, with its coordinates both unscaled and as `z_` columns."""
     scaler = fits[0].model.scaler
@@ -47,6 +54,15 @@ def incomplete_products(
     return assign_clusters(counted.where(usable), model, allow_missing=True)
 
 
+def imputed_products(products: DataFrame, model: ClusterModel, spec: ProductSpec) -> DataFrame:
+    """The `incomplete_products` with each gap filled from the centre that they are nearest to."""
+    filled = {
+        feature: F.when(is_missing(feature), at_centre).otherwise(F.col(feature))
+        for feature, at_centre in assigned_centre(model).items()
+    }
+    return incomplete_products(products, model, spec).withColumns(filled)
+
+
 def cluster_history(feed: DataFrame, model: ClusterModel, spec: ProductSpec) -> DataFrame:
     """The periods that each product spent in one cluster, going by its valid edits."""
     scored = assign_clusters(valid_edits(feed, spec), model)

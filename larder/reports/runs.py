@@ -1,11 +1,10 @@
 """Comparing a new run with what is published."""
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.clustering.numbering import overlaps
+from larder.clustering.stability import adjusted_rand
 from larder.config import PREDICTION, ProductSpec
 from larder.functions.values import count_true, in_ranges
 from larder.operators.small import small_frame
@@ -21,7 +20,6 @@ def transitions(published: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def agreement(published: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """One row on the products that both runs number, with their adjusted Rand index.
 
-    The index (Hubert and Arabie, 1985) is 1 for equal groupings and near 0 for unrelated ones.
     Pairs are counted from cluster sizes, in decimals because they overflow 64 bits.
     """
     old, new, size = F.col("old_prediction"), F.col("new_prediction"), F.col("size")
@@ -39,10 +37,8 @@ def agreement(published: DataFrame, batch: DataFrame, key: str) -> DataFrame:
         F.sum(F.when(old.isNotNull() & new.isNull(), ordered_pairs)),
         F.sum(F.when(old.isNull() & new.isNotNull(), ordered_pairs)),
     )
-    n_shared, n_same, in_both, in_old, in_new = (int(value or 0) for value in sums.first())
-    by_chance = Fraction(in_old * in_new, max(n_shared * (n_shared - 1), 1))
-    room = Fraction(in_old + in_new, 2) - by_chance
-    row = n_shared, n_same, float((in_both - by_chance) / room) if room else None
+    n_shared, n_same, *pairs = (int(value or 0) for value in sums.first())
+    row = n_shared, n_same, adjusted_rand(n_shared, *pairs)
     schema = "n_shared bigint, n_same_number bigint, adjusted_rand double"
     return small_frame(batch.sparkSession, [row], schema)
 

@@ -1,40 +1,46 @@
 """Stage outputs, each of which replaces the one before it as a whole."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from larder.sources.files import Location
-from larder.sources.versions import Version, VersionedFolder
+from larder.sources.versions import VersionedFolder
 
 
 class MissingOutputError(FileNotFoundError):
     """The stage that writes this output has not finished yet."""
 
 
-class _Output(VersionedFolder):
-    def finished(self) -> Version:
-        version = self.current()
-        if not version.parts:
-            raise MissingOutputError(f"{self.path} holds no finished output")
-        return version
+class Output(VersionedFolder):
+    """Files of any format that are replaced all at once."""
+
+    @contextmanager
+    def replacing(self, notes: Mapping[str, Any] | None = None, suffix: str = "") -> Iterator[str]:
+        """Give a fresh path to write to, which becomes the content if the block succeeds."""
+        before, part = self.current(), self._new_part() + suffix
+        yield self.locate(part)
+        self._commit(before, [part], notes or {})
 
     def data_path(self) -> str:
         """Where the current content lies, as ordinary files that any tool can read."""
-        return self.locate(self.finished().parts[0])
+        if not (parts := self.current().parts):
+            raise MissingOutputError(f"{self.path} holds no finished output")
+        return self.locate(parts[0])
 
 
-class ParquetOutput(_Output):
+class ParquetOutput(Output):
     """A table such as the model input or the predictions."""
 
     def replace(self, df: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
         """Make `df` the content and return its row count. `df` may read the old content."""
-        before, part, written = self.current(), self._new_part(), Observation()
-        df.observe(written, F.count("*").alias("rows")).write.parquet(self.locate(part))
-        self._commit(before, [part], notes or {})
+        written = Observation()
+        with self.replacing(notes) as path:
+            df.observe(written, F.count("*").alias("rows")).write.parquet(path)
         return written.get["rows"]
 
     def read(self) -> DataFrame:
@@ -43,14 +49,12 @@ class ParquetOutput(_Output):
         return self.spark.read.parquet(self.path if is_plain else self.data_path())
 
 
-class JsonOutput(_Output):
+class JsonOutput(Output):
     """A small document such as a model or the metrics of a sweep."""
 
     def replace(self, document: Any, notes: Mapping[str, Any] | None = None) -> None:
-        before, part = self.current(), f"{self._new_part()}/content.json"
-        text = json.dumps(document, indent=2, allow_nan=False)
-        Location(self.spark, self.locate(part)).create_text(text)
-        self._commit(before, [part], notes or {})
+        with self.replacing(notes, suffix=".json") as path:
+            Location(self.spark, path).create_text(json.dumps(document, indent=2, allow_nan=False))
 
     def read(self) -> Any:
         return json.loads(Location(self.spark, self.data_path()).read_text())

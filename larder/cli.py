@@ -11,8 +11,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from larder.clustering.model import ModelError
-from larder.config import Config, ConfigError, load_config
+from larder.config import Config, load_config
+from larder.errors import LarderError
 from larder.operators.sampling import limit_rows
 from larder.plans import exchange, ingest, quarantine, score, train
 from larder.plans.prepare import prepare
@@ -20,11 +20,9 @@ from larder.plans.publish import publish
 from larder.plans.reporting import REPORTS, write_report
 from larder.plans.warehouse import Warehouse
 from larder.plans.workflow import STAGES, run_stages
-from larder.sources.keyed_table import KeyedTable, RejectedBatchError
-from larder.sources.outputs import MissingOutputError
-from larder.sources.versions import ConcurrentWriteError, VersionedFolder
+from larder.sources.keyed_table import KeyedTable
+from larder.sources.versions import VersionedFolder
 from larder.streaming import centres, monitors, tables
-from larder.streaming.runner import await_all
 
 log = logging.getLogger(__name__)
 
@@ -43,15 +41,6 @@ STREAMS = {
     "adapt-centres": lambda w: centres.adapt_centres(w, w.load_model()),
 }
 
-# Failures that the user can put right, and that therefore get a message instead of a trace.
-EXPECTED_ERRORS = (
-    ConfigError,
-    ModelError,
-    MissingOutputError,
-    RejectedBatchError,
-    ConcurrentWriteError,
-)
-
 
 def _table(warehouse: Warehouse, args: Namespace) -> KeyedTable:
     return warehouse.raw_table if args.table == "raw" else warehouse.result_table
@@ -146,7 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("report", lambda w, a: write_report(w, a.name), "write a report as Parquet")
     command.add_argument("name", choices=REPORTS)
 
-    command = add("stream", lambda w, a: await_all(STREAMS[a.name](w)), "follow the feed")
+    command = add("stream", lambda w, a: STREAMS[a.name](w).awaitTermination(), "follow the feed")
     command.add_argument("name", choices=STREAMS)
 
     command = add("preview", _preview, "print the first published rows")
@@ -192,7 +181,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         config = load_config(args.config)
         with _session(args.command, config) as spark:
             result = args.run(Warehouse(spark, config), args)
-    except EXPECTED_ERRORS as error:
+    except LarderError as error:
         log.error("%s", error)
         return 1
     if result is not None:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.clustering.kernels import as_block, standardise
-from larder.clustering.model import ModelError, Scaler
+from larder.clustering.model import Scaler
 from larder.clustering.scaling import assemble_features
+from larder.errors import ModelError
 from larder.functions.values import uniform_hash
 
 # A task with fewer values than this costs more to start than to run.
@@ -34,6 +35,11 @@ def spread(df: DataFrame, useful_tasks: int) -> tuple[DataFrame, int]:
     return (df.repartition(wanted), wanted) if 0 < 2 * tasks <= wanted else (df, tasks)
 
 
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Equally long arrays as the rows of a matrix, with NaN for a null element."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
 class PointBlocks:
     """Feature rows, standardised and packed into blocks.
 
@@ -47,6 +53,7 @@ class PointBlocks:
     def __init__(
         self, df: DataFrame, scalers: Sequence[Scaler], n_rows: int, group: str | None = None
     ) -> None:
+        self.n_groups = len(scalers)
         self._width = len(scalers[0].features)
         points = assemble_features(df, scalers[0].features).select(
             (F.col(group) if group else F.lit(0)).alias("group"),
@@ -54,6 +61,8 @@ class PointBlocks:
             uniform_hash(0, "point").alias("draw"),
         )
         points, self._tasks = spread(points, math.ceil(n_rows * self._width / MIN_VALUES_PER_TASK))
+        if group:
+            points = points.sortWithinPartitions("group")
         pack = partial(_pack, [(scaler.mean, scaler.std) for scaler in scalers])
         self._blocks = points.mapInArrow(pack, "group int, packed binary")
 
@@ -85,8 +94,7 @@ class PointBlocks:
 def _pack(scalings: Sequence[tuple[np.ndarray, np.ndarray]], batches: Batches) -> Batches:
     for batch in batches:
         groups, draws = batch["group"].to_numpy(), batch["draw"].to_numpy()
-        points = batch["point"].flatten().to_numpy().reshape(len(groups), -1)
-        present, packed = np.unique(groups), []
+        points, present, packed = as_matrix(batch["point"]), np.unique(groups), []
         for group in present:
             coordinates = standardise(points[groups == group], *scalings[group]).T
             packed.append(np.vstack([coordinates, draws[groups == group]]).tobytes())
@@ -121,7 +129,7 @@ def _add(results: dict[int, Any], number: int, result: Any, merge: Merge) -> Non
 
 def _rows(batches: Batches) -> Iterator[tuple[int, bytes]]:
     for batch in batches:
-        yield from zip(*batch.to_pydict().values())
+        yield from zip(*batch.to_pydict().values(), strict=True)
 
 
 def _encode(results: dict[int, Any]) -> pa.RecordBatch:

@@ -1,0 +1,61 @@
+"""Looking several iterations ahead from a single pass over the points.
+
+From one iteration to the next, only points near a border between clusters change sides. So a
+pass brings back, with its exact totals, a sample of fixed size that favours such points, and
+iterating on that sample tells where the centres are heading.
+
+The sample is a priority sample (Duffield, Lund and Thorup, 2007). A point's priority is a random
+share of its *margin*: how much farther it is from the second centre than from the nearest.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from larder.clustering import kernels
+
+SAMPLE_SIZE = 2_048
+
+# A border sample is a block with two more rows: each point's margin, and its priority.
+_MARGIN, _PRIORITY = -2, -1
+
+Tally = tuple[np.ndarray, np.ndarray]
+
+
+def first_ceiling(n_rows: float) -> float:
+    """A priority below which about a sample's worth of standardised rows can be expected."""
+    return 4.0 * SAMPLE_SIZE / n_rows
+
+
+def tally(block: np.ndarray, draws: np.ndarray, centres: np.ndarray, ceiling: float) -> Tally:
+    """The block's totals, and its border points with a priority below the ceiling."""
+    member, distances = kernels.assign(block, centres)
+    runner_up = np.where(member, np.inf, distances).min(axis=0)
+    margin = runner_up - distances.min(axis=0) + kernels.NEAR_TIE
+    priority = margin * (1.0 - draws)
+    kept = np.flatnonzero(priority < ceiling)
+    border = np.vstack([block[:, kept], margin[kept], priority[kept]])
+    return member.astype(float) @ block.T, _capped(border)
+
+
+def merge_tallies(tallies: Sequence[Tally]) -> Tally:
+    sums, samples = zip(*tallies, strict=True)
+    return sum(sums), _capped(np.hstack(samples))
+
+
+def _capped(border: np.ndarray) -> np.ndarray:
+    if border.shape[1] <= SAMPLE_SIZE:
+        return border
+    return border[:, np.argpartition(border[_PRIORITY], SAMPLE_SIZE)[:SAMPLE_SIZE]]
+
+
+def look_ahead(
+    measured: Tally, centres: np.ndarray, ceiling: float, steps: int
+) -> tuple[np.ndarray, float]:
+    """Estimate the centres after `steps` iterations, and a ceiling for the next pass."""
+    sums, border = measured
+    block, margin, priority = border[:_MARGIN], border[_MARGIN], border[_PRIORITY]
+    threshold = priority.max() if len(priority) == SAMPLE_SIZE else ceiling
+    weights = np.where(priority < threshold, np.maximum(1.0, margin / threshold), 0.0)
+    settled = sums - kernels.totals(block, centres, weights)
+    return kernels.iterate(block, weights, centres, steps, settled=settled), 1.25 * threshold

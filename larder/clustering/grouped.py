@@ -1,5 +1,6 @@
 """A separate k-means model for every group of rows, however many and however large they are."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from itertools import batched
@@ -10,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.clustering import kernels
-from larder.clustering.blocks import PointBlocks
-from larder.clustering.kmeans import converge, start_candidates
+from larder.clustering import kernels, starts
+from larder.clustering.blocks import PointBlocks, as_matrix
+from larder.clustering.kmeans import fit_candidates
 from larder.clustering.model import Scaler
 from larder.clustering.scaling import assemble_features
 from larder.config import PREDICTION, FitSettings
@@ -41,69 +42,64 @@ def cluster_within_groups(
     Groups are counted first. Small ones are fitted side by side, each within a task. The others
     stay spread over the cluster and are fitted by shared passes, so no group is ever cut down.
     """
-    rows = pin(df.where(F.col(group).isNotNull()).select(key, group, *features))
-    large = rows.groupBy(group).count().where(F.col("count") > max_rows_in_task).select(group)
-    waves = batched((row[group] for row in large.toLocalIterator()), GROUPS_PER_WAVE)
-    results = [_fit_by_passes(rows, key, group, features, k, settings, wave) for wave in waves]
-    small = rows.join(pin(large), group, "left_anti") if results else rows
-    return reduce(DataFrame.union, results, _fit_in_tasks(small, key, group, features, k, settings))
+    rows = df.select(F.col(key).alias("_key"), F.col(group).alias("_group"), *features)
+    rows = pin(rows.where(F.isnotnull("_group")))
+    sizes = rows.groupBy("_group").count()
+    large = [row["_group"] for row in sizes.where(F.col("count") > max_rows_in_task).collect()]
+    in_tasks = _fit_in_tasks(rows.where(~F.col("_group").isin(large)), features, k, settings)
+    waves = batched(large, GROUPS_PER_WAVE)
+    by_passes = (_fit_by_passes(rows, wave, features, k, settings) for wave in waves)
+    return reduce(DataFrame.union, by_passes, in_tasks).toDF(key, group, PREDICTION)
 
 
 def _fit_in_tasks(
-    rows: DataFrame, key: str, group: str, features: Sequence[str], k: int, settings: FitSettings
+    rows: DataFrame, features: Sequence[str], k: int, settings: FitSettings
 ) -> DataFrame:
     seed, trials = settings.seed, settings.start_trials
     max_iter, tolerance = settings.max_iter, settings.tolerance
 
     def fit(members: pa.Table) -> pa.Table:
-        points = members["point"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
+        # A fixed order keeps the sums, and so the labels, the same when a task is run again.
+        members = members.sort_by("draw")
+        points = as_matrix(members["point"].combine_chunks())
         varies = np.ptp(points, axis=0) > 0
         std = points.std(axis=0, ddof=1) * varies if varies.any() else np.zeros(len(varies))
         block = kernels.as_block(kernels.standardise(points, points.mean(axis=0), std).T)
-        sample = kernels.start_sample(block, members["draw"].to_numpy())
-        start = kernels.choose_start(sample, k, seed, trials)
-        centres = kernels.iterate(block, 1.0, start, max_iter, tolerance)
-        labels = pa.array(kernels.nearest(block, centres))
-        return members.select([key, group]).append_column(PREDICTION, labels)
+        sample = starts.sample_block(block, members["draw"].to_numpy())
+        start = starts.choose_start(sample, k, seed, trials)
+        labels = kernels.nearest(block, kernels.iterate(block, 1.0, start, max_iter, tolerance))
+        return members.select(["_key", "_group"]).append_column(PREDICTION, pa.array(labels))
 
-    schema = rows.select(key, group, F.lit(None).cast("int").alias(PREDICTION)).schema
+    schema = rows.select("_key", "_group", F.lit(None).cast("int").alias(PREDICTION)).schema
     draw = uniform_hash(0, "point").alias("draw")
-    points = assemble_features(rows, features).select(key, group, "point", draw)
-    tasks = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return points.repartition(int(tasks), group).groupBy(group).applyInArrow(fit, schema)
+    points = assemble_features(rows, features).select("_key", "_group", "point", draw)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return points.repartition(tasks, "_group").groupBy("_group").applyInArrow(fit, schema)
 
 
 def _fit_by_passes(
-    rows: DataFrame,
-    key: str,
-    group: str,
-    features: Sequence[str],
-    k: int,
-    settings: FitSettings,
-    wave: Sequence[Any],
+    rows: DataFrame, wave: Sequence[Any], features: Sequence[str], k: int, settings: FitSettings
 ) -> DataFrame:
-    number = (F.array_position(F.lit(list(wave)), F.col(group)) - 1).cast("int")
-    members = rows.where(F.col(group).isin(*wave)).withColumn("_number", number)
-    moments = feature_moments(members, features, by=["_number"]).collect()
-    by_group = [[row for row in moments if row["_number"] == n] for n in range(len(wave))]
-    scalers = [Scaler.from_rows(group_moments, features) for group_moments in by_group]
-    sizes = [group_moments[0]["n_rows"] for group_moments in by_group]
-
-    with PointBlocks(members, scalers, sum(sizes), group="_number") as blocks:
-        wanted = [(k, settings.seed)]
-        candidates = start_candidates(blocks, wanted, settings.start_trials, len(wave))
-        converge(blocks, candidates, settings)
-    models = [(s.mean, s.std, c.centres) for s, c in zip(scalers, candidates)]
+    number = (F.array_position(F.lit(list(wave)), F.col("_group")) - 1).cast("int")
+    members = rows.where(F.col("_group").isin(*wave)).withColumn("_number", number)
+    moments = defaultdict(list)
+    for row in feature_moments(members, features, by=["_number"]).collect():
+        moments[row["_number"]].append(row)
+    scalers = [Scaler.from_rows(moments[n], features) for n in range(len(wave))]
+    n_rows = sum(of_group[0]["n_rows"] for of_group in moments.values())
+
+    with PointBlocks(members, scalers, n_rows, group="_number") as blocks:
+        candidates = fit_candidates(blocks, [(k, settings.seed)], settings)
+    models = [(s.mean, s.std, c.centres) for s, c in zip(scalers, candidates, strict=True)]
 
     @F.arrow_udf("int")
     def nearest_in_group(numbers: pa.Array, vectors: pa.Array) -> pa.Array:
-        numbers = numbers.to_numpy()
-        values = vectors.flatten().to_numpy().reshape(len(numbers), -1)
-        labels = np.empty(len(numbers), np.int32)
+        points, labels = as_matrix(vectors), np.empty(len(numbers), np.int32)
         for n, (mean, std, centres) in enumerate(models):
-            block = kernels.as_block(kernels.standardise(values[numbers == n], mean, std).T)
-            labels[numbers == n] = kernels.nearest(block, centres)
+            is_member = numbers.to_numpy() == n
+            block = kernels.as_block(kernels.standardise(points[is_member], mean, std).T)
+            labels[is_member] = kernels.nearest(block, centres)
         return pa.array(labels)
 
     prediction = nearest_in_group("_number", "point").alias(PREDICTION)
-    return assemble_features(members, features).select(key, group, prediction)
+    return assemble_features(members, features).select("_key", "_group", prediction)

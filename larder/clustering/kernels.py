@@ -6,21 +6,16 @@ every cluster's *totals*: its coordinate sums, its size and its sum of squared l
 of different blocks add up, and they determine means, costs and silhouettes.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 
 SIZE, SQUARES = -2, -1
 
-START_SAMPLE = 4_096
-START_ITERATIONS = 100
-BORDER_SAMPLE = 2_048
-_NEAR_TIE = 1e-9
-
-Tally = tuple[np.ndarray, np.ndarray]
+# Squared distances closer than this are more than the matrix product can tell apart.
+NEAR_TIE = 1e-9
 
 
 def standardise(points: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
+    """Points, one per row, in standard units. A constant feature gives 0."""
     return (points - mean) / np.where(std > 0, std, np.inf)
 
 
@@ -31,15 +26,15 @@ def as_block(coordinates: np.ndarray) -> np.ndarray:
 
 
 def distance_weights(centres: np.ndarray) -> np.ndarray:
+    """The matrix whose product with a block is each centre's squared distance to each point."""
     return np.column_stack([-2 * centres, (centres**2).sum(axis=1), np.ones(len(centres))])
 
 
 def assign(block: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Centre-by-point tables of membership and of squared distance. Ties go to the first centre."""
     distances = distance_weights(centres) @ block
-    member = distances <= distances.min(axis=0) + _NEAR_TIE
+    member = distances <= distances.min(axis=0) + NEAR_TIE
     if np.count_nonzero(member) > block.shape[1]:
-        # The matrix product is too coarse for near ties; settle those by plain differences.
         tied = np.flatnonzero(member.sum(axis=0) > 1)
         exact = [((block[:SIZE, tied] - centre[:, None]) ** 2).sum(axis=0) for centre in centres]
         member[:, tied] = np.arange(len(centres))[:, None] == np.argmin(exact, axis=0)
@@ -69,67 +64,12 @@ def largest_move(before: np.ndarray, after: np.ndarray) -> float:
     return float(np.linalg.norm(after - before, axis=1).max())
 
 
-def silhouette_sum(block: np.ndarray, centres: np.ndarray, sums: np.ndarray) -> float:
-    """The block's summed squared-Euclidean silhouettes, given the totals over all blocks."""
-    filled = sums[:, SIZE] > 0
-    member, sums = assign(block, centres)[0][filled], sums[filled]
-    sizes = sums[:, SIZE]
-    to_members = np.column_stack([-2 * sums[:, :SIZE], sums[:, SQUARES], sizes]) / sizes[:, None]
-    mean_squares = np.maximum(to_members @ block, 0.0)
-    own_size = sizes @ member
-    own = (mean_squares * member).sum(axis=0) * own_size / np.maximum(own_size - 1, 1)
-    other = np.where(member, np.inf, mean_squares).min(axis=0)
-    scored = (own_size > 1) & (own != other)
-    return float(((other - own)[scored] / np.maximum(own, other)[scored]).sum())
-
-
-def tally(block: np.ndarray, draws: np.ndarray, centres: np.ndarray, with_border: bool) -> Tally:
-    """The block's totals, and a sample that favours points close to a border between clusters.
-
-    This is priority sampling (Duffield, Lund and Thorup, 2007), with the margin to the second
-    nearest centre as inverse weight. A sampled column ends in its margin and its priority.
-    """
-    member, distances = assign(block, centres)
-    sums = member.astype(float) @ block.T
-    if not with_border or len(centres) == 1:
-        return sums, np.empty((len(block) + 2, 0))
-    margin = np.where(member, np.inf, distances).min(axis=0) - distances.min(axis=0) + _NEAR_TIE
-    priority = margin * (1.0 - draws)
-    kept = _lowest(priority)
-    return sums, np.vstack([block[:, kept], margin[kept], priority[kept]])
-
-
-def merge_tallies(tallies: Sequence[Tally]) -> Tally:
-    sums, borders = zip(*tallies)
-    border = np.hstack(borders)
-    return sum(sums), border[:, _lowest(border[-1])]
-
-
-def _lowest(priority: np.ndarray) -> np.ndarray:
-    if len(priority) <= BORDER_SAMPLE:
-        return np.arange(len(priority))
-    return np.argpartition(priority, BORDER_SAMPLE)[:BORDER_SAMPLE]
-
-
-def look_ahead(measured: Tally, centres: np.ndarray, steps: int) -> np.ndarray:
-    """Estimate where `steps` iterations would take the centres, without reading the data again.
-
-    Only points that change sides alter the exact totals, and the border sample stands for them.
-    """
-    sums, border = measured
-    block, margin, priority = border[:-2], border[-2], border[-1]
-    threshold = priority.max() if len(priority) == BORDER_SAMPLE else np.inf
-    weights = np.where(priority < threshold, np.maximum(1.0, margin / threshold), 0.0)
-    settled = sums - totals(block, centres, weights)
-    return iterate(block, weights, centres, steps, 0.0, settled)
-
-
 def iterate(
     block: np.ndarray,
     weights: np.ndarray | float,
     centres: np.ndarray,
     max_iter: int,
-    tolerance: float,
+    tolerance: float = 0.0,
     settled: np.ndarray | float = 0.0,
 ) -> np.ndarray:
     """Lloyd's iteration on one weighted block, plus the totals of points that do not move."""
@@ -140,49 +80,15 @@ def iterate(
     return centres
 
 
-def start_sample(block: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """The distinct points with the lowest draws. A column ends in its copies and its draw."""
-    return merge_samples([np.vstack([block, block[SIZE], draws])])
-
-
-def merge_samples(samples: Sequence[np.ndarray]) -> np.ndarray:
-    columns = np.hstack(samples)
-    _, first, same = np.unique(columns[-1], return_index=True, return_inverse=True)
-    columns[-2, first] = np.bincount(same, columns[-2])
-    return columns[:, first[:START_SAMPLE]]
-
-
-def choose_start(sample: np.ndarray, k: int, seed: int, trials: int) -> np.ndarray:
-    """The tightest of several k-means++ starts on a start sample, in ascending order.
-
-    There are fewer than `k` centres only if there are fewer distinct points.
-    """
-    block, weights = np.ascontiguousarray(sample[:-2]), sample[-2].copy()
-    random = np.random.default_rng([seed, k])
-    best, lowest_cost = None, np.inf
-    for _ in range(trials):
-        seeds = _spread_seeds(block[:SIZE], weights, k, random)
-        for centres in (seeds, iterate(block, weights, seeds, START_ITERATIONS, 0.0)):
-            sums = totals(block, centres, weights)
-            if sums[:, SIZE].all() and (cost := costs(sums, centres).sum()) < lowest_cost:
-                best, lowest_cost = centres, cost
-    return best[np.lexsort(best.T[::-1])]
-
-
-def _spread_seeds(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few far points each time."""
-
-    def squares_to(index: int) -> np.ndarray:
-        return ((points - points[:, [index]]) ** 2).sum(axis=0)
-
-    chosen = [random.choice(len(weights), p=weights / weights.sum())]
-    gaps = squares_to(chosen[0])
-    while len(chosen) < k and gaps.any():
-        draws = random.choice(len(weights), size=4, p=gaps * weights / (gaps @ weights))
-        options = np.array([np.minimum(gaps, squares_to(index)) for index in draws])
-        best = np.argmin(options @ weights)
-        chosen.append(draws[best])
-        gaps = options[best]
-    return points[:, chosen].T
+def silhouette_sum(block: np.ndarray, centres: np.ndarray, sums: np.ndarray) -> float:
+    """The block's summed squared-Euclidean silhouettes, given the totals over all blocks."""
+    filled = sums[:, SIZE] > 0
+    member, sums = assign(block, centres)[0][filled], sums[filled]
+    sizes = sums[:, SIZE]
+    to_members = np.column_stack([-2 * sums[:, :SIZE], sums[:, SQUARES], sizes]) / sizes[:, None]
+    mean_squares = np.maximum(to_members @ block, 0.0)
+    own_size = sizes @ member
+    own = (mean_squares * member).sum(axis=0) * own_size / np.maximum(own_size - 1, 1)
+    other = np.where(member, np.inf, mean_squares).min(axis=0)
+    scored = (own_size > 1) & (own != other)
+    return float(((other - own)[scored] / np.maximum(own, other)[scored]).sum())

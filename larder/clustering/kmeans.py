@@ -1,10 +1,10 @@
 """Euclidean k-means for many candidate models at once.
 
-Spark ML reads the data once per model and iteration, always picks its own start, and gives other
-results when the partitioning changes. A sweep over seven cluster counts costs it some 150 passes.
-Here all candidates share every pass, they start from a small sample chosen by hash, and each pass
-looks several iterations ahead, which brings the same sweep down to about ten passes. A fit still
-ends only when an exact iteration over all rows moves no centre by more than the tolerance.
+Spark ML reads the data once per model and iteration, cannot start from given centres, and gives
+other results when the partitioning changes. A sweep over seven cluster counts costs it well over
+a hundred passes. Here all candidates share every pass, start from a sample chosen by hash and
+look several iterations ahead, which brings that sweep down to fewer than ten. A fit converges
+only when an exact iteration over all rows would move no centre by more than the tolerance.
 """
 
 import logging
@@ -16,11 +16,12 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from larder.clustering import kernels
-from larder.clustering.blocks import PointBlocks
+from larder.clustering import borders, kernels, starts
+from larder.clustering.blocks import PointBlocks, Request
 from larder.clustering.model import ClusterModel, Scaler
 from larder.clustering.scaling import fit_scaler
 from larder.config import MAX_CLUSTERS, FitSettings
+from larder.errors import ConfigError
 
 log = logging.getLogger(__name__)
 
@@ -29,110 +30,109 @@ LOOK_AHEAD_STEPS = 32
 
 @dataclass(frozen=True, eq=False)
 class Fit:
-    """A fitted model, with the size and the summed squared distance of each of its clusters."""
+    """A fitted model, how it was made, and the totals of the rows nearest to each centre."""
 
     model: ClusterModel
     k: int
     seed: int
     iterations: int
-    sizes: list[int]
-    costs: list[float]
+    totals: np.ndarray
     silhouette: float = math.nan
 
+    @property
+    def sizes(self) -> list[int]:
+        return self.totals[:, kernels.SIZE].astype(np.int64).tolist()
+
+    @property
+    def costs(self) -> list[float]:
+        """Each cluster's sum of squared distances to its centre."""
+        return kernels.costs(self.totals, self.model.centres).tolist()
+
     @property
     def total_cost(self) -> float:
         return sum(self.costs)
 
 
-@dataclass(eq=False)
 class Candidate:
-    """A fit in progress on the points of one group."""
-
-    k: int
-    seed: int
-    centres: np.ndarray
-    group: int = 0
-    look_ahead: int = LOOK_AHEAD_STEPS
-    iterations: int = 0
-    is_finished: bool = False
-    totals: np.ndarray | None = None
-    _cost: float = math.inf
-    _plain_step: np.ndarray | None = None
-
-    @property
-    def looks_ahead(self) -> bool:
-        return self.look_ahead > 1 and not self.is_finished
-
-    def advance(self, measured: kernels.Tally, settings: FitSettings) -> None:
-        """Move the centres, given one pass over all points at their present position."""
-        sums = measured[0]
-        cost = kernels.costs(sums, self.centres).sum()
+    """A fit in progress on the points of one group.
+
+    `centres` is the best position measured so far, and `totals` is what the pass there found.
+    """
+
+    def __init__(self, group: int, sample: np.ndarray, k: int, seed: int, trials: int) -> None:
+        self.group, self.k, self.seed = group, k, seed
+        self.centres = self._next = starts.choose_start(sample, k, seed, trials)
+        self.totals: np.ndarray | None = None
+        self.iterations = 0
+        self.is_converged = False
+        self._ceiling = borders.first_ceiling(starts.estimate_rows(sample))
+        self._steps_ahead = LOOK_AHEAD_STEPS
+        self._next_is_estimate = False
+
+    def request(self) -> Request:
+        return self.group, partial(borders.tally, centres=self._next, ceiling=self._ceiling)
+
+    def advance(self, measured: borders.Tally, tolerance: float) -> None:
+        """Take in the answer to `request` and choose the position to measure next."""
         self.iterations += 1
-        self.is_finished = self.iterations >= settings.max_iter
-        plain_step, self._plain_step = self._plain_step, None
-        if plain_step is not None and (cost > self._cost or not sums[:, kernels.SIZE].all()):
-            # Looking ahead went astray: return to the plain step and trust it less.
-            self.centres, self.look_ahead = plain_step, self.look_ahead // 2
+        if self._next_is_estimate and self._is_worse(measured[0]):
+            # Looking ahead went astray: take a plain step instead, and look less far from now on.
+            self._steps_ahead //= 2
+            self._next, self._next_is_estimate = kernels.means(self.totals, self.centres), False
             return
-        moved, self._cost = kernels.means(sums, self.centres), cost
-        self.is_finished |= kernels.largest_move(self.centres, moved) <= settings.tolerance
-        if self.looks_ahead:
-            self._plain_step = moved
-            moved = kernels.look_ahead(measured, self.centres, self.look_ahead)
-        self.centres = moved
-
-    def result(self, scaler: Scaler) -> Fit:
-        sizes = self.totals[:, kernels.SIZE].astype(np.int64).tolist()
-        costs = kernels.costs(self.totals, self.centres).tolist()
+        self.centres, self.totals = self._next, measured[0]
+        self._next = kernels.means(self.totals, self.centres)
+        self.is_converged = kernels.largest_move(self.centres, self._next) <= tolerance
+        self._next_is_estimate = self._steps_ahead > 1 and not self.is_converged
+        if self._next_is_estimate:
+            self._next, self._ceiling = borders.look_ahead(
+                measured, self.centres, self._ceiling, self._steps_ahead
+            )
+
+    def _is_worse(self, totals: np.ndarray) -> bool:
+        has_empty_cluster = not totals[:, kernels.SIZE].all()
+        cost_before = kernels.costs(self.totals, self.centres).sum()
+        return has_empty_cluster or kernels.costs(totals, self._next).sum() > cost_before
+
+    def result(self, scaler: Scaler, silhouette: float = math.nan) -> Fit:
         model = ClusterModel(scaler, self.centres)
-        return Fit(model, self.k, self.seed, self.iterations, sizes, costs)
+        return Fit(model, self.k, self.seed, self.iterations, self.totals, silhouette)
 
 
-def start_candidates(
-    blocks: PointBlocks, wanted: Sequence[tuple[int, int]], trials: int, n_groups: int = 1
+def fit_candidates(
+    blocks: PointBlocks, wanted: Sequence[tuple[int, int]], settings: FitSettings
 ) -> list[Candidate]:
-    """A candidate for each group and each wanted pair of k and seed, from one sampling pass."""
-    requests = [(group, kernels.start_sample) for group in range(n_groups)]
-    return [
-        Candidate(k, seed, kernels.choose_start(sample, k, seed, trials), group)
-        for group, sample in enumerate(blocks.scan(requests, kernels.merge_samples))
+    """Fit each wanted pair of k and seed to each group; the groups vary slowest in the result."""
+    sampling = [(group, starts.sample_block) for group in range(blocks.n_groups)]
+    candidates = [
+        Candidate(group, sample, k, seed, settings.start_trials)
+        for group, sample in enumerate(blocks.scan(sampling, starts.merge_samples))
         for k, seed in wanted
     ]
+    for number in range(1, settings.max_iter + 1):
+        if not (active := [candidate for candidate in candidates if not candidate.is_converged]):
+            break
+        log.debug("pass %d serves %d candidates", number, len(active))
+        answers = blocks.scan([candidate.request() for candidate in active], borders.merge_tallies)
+        for candidate, measured in zip(active, answers, strict=True):
+            candidate.advance(measured, settings.tolerance)
+    return candidates
 
 
-def converge(blocks: PointBlocks, candidates: Sequence[Candidate], settings: FitSettings) -> None:
-    """Iterate until every candidate has finished, then measure each at its final centres."""
-    while active := [candidate for candidate in candidates if not candidate.is_finished]:
-        for candidate, measured in zip(active, _measure(blocks, active)):
-            candidate.advance(measured, settings)
-        log.debug("pass %d moved %d candidates", active[0].iterations, len(active))
-    for candidate, (totals, _) in zip(candidates, _measure(blocks, candidates)):
-        candidate.totals = totals
-
-
-def _measure(blocks: PointBlocks, candidates: Sequence[Candidate]) -> list[kernels.Tally]:
-    requests = [
-        (c.group, partial(kernels.tally, centres=c.centres, with_border=c.looks_ahead))
-        for c in candidates
-    ]
-    return blocks.scan(requests, kernels.merge_tallies)
-
-
-def _fit_all(
+def _fit_seeds(
     df: DataFrame, features: Sequence[str], k: int, seeds: Sequence[int], settings: FitSettings
 ) -> list[Fit]:
     if not 1 <= k <= MAX_CLUSTERS:
-        raise ValueError(f"k must lie between 1 and {MAX_CLUSTERS}, not {k}")
+        raise ConfigError(f"k must lie between 1 and {MAX_CLUSTERS}, not {k}")
     scaler, n_rows = fit_scaler(df, features)
     with PointBlocks(df, [scaler], n_rows) as blocks:
-        candidates = start_candidates(blocks, [(k, seed) for seed in seeds], settings.start_trials)
-        converge(blocks, candidates, settings)
+        candidates = fit_candidates(blocks, [(k, seed) for seed in seeds], settings)
     return [candidate.result(scaler) for candidate in candidates]
 
 
 def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, settings: FitSettings) -> Fit:
     """Standardise the rows and fit `k` clusters, or fewer if there are fewer distinct points."""
-    return _fit_all(df, features, k, [settings.seed], settings)[0]
+    return _fit_seeds(df, features, k, [settings.seed], settings)[0]
 
 
 def fit_restarts(
@@ -140,15 +140,26 @@ def fit_restarts(
 ) -> list[Fit]:
     """Fit from consecutive seeds, each with a single random start so that their luck shows."""
     seeds = range(settings.seed, settings.seed + restarts)
-    return _fit_all(df, features, k, seeds, replace(settings, start_trials=1))
+    return _fit_seeds(df, features, k, seeds, replace(settings, start_trials=1))
 
 
 def refine_model(df: DataFrame, model: ClusterModel, settings: FitSettings) -> Fit:
-    """Run plain iterations from a model's centres. Its scaling and cluster numbers are kept."""
-    k, n_rows = len(model.centres), df.count()
+    """Run plain iterations from a model's centres. Its scaling and cluster numbers are kept.
+
+    Nothing is random or estimated here, so the same rows always lead to the same centres.
+    """
+    centres, k, n_rows = model.centres, len(model.centres), df.count()
     if not n_rows:
-        return Fit(model, k, settings.seed, iterations=1, sizes=[0] * k, costs=[0.0] * k)
-    candidate = Candidate(k, settings.seed, model.centres, look_ahead=1)
+        nothing = kernels.as_block(np.empty((len(model.features), 0)))
+        return Fit(model, k, settings.seed, 1, kernels.totals(nothing, centres))
     with PointBlocks(df, [model.scaler], n_rows) as blocks:
-        converge(blocks, [candidate], settings)
-    return candidate.result(model.scaler)
+
+        def measure(position: np.ndarray) -> np.ndarray:
+            return blocks.scan([(0, lambda block, _: kernels.totals(block, position))])[0]
+
+        totals, iterations, move = measure(centres), 0, math.inf
+        while iterations < settings.max_iter and move > settings.tolerance:
+            centres, before = kernels.means(totals, centres), centres
+            move, iterations = kernels.largest_move(before, centres), iterations + 1
+            totals = measure(centres)
+    return Fit(replace(model, centres=centres), k, settings.seed, iterations, totals)

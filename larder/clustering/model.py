@@ -5,14 +5,9 @@ from dataclasses import dataclass
 from typing import Any, Self
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row
 
-from larder.config import MAX_CLUSTERS
-from larder.operators.small import collect_at_most
-
-
-class ModelError(ValueError):
-    """A model cannot be fitted from these rows, or a saved one is unusable."""
+from larder.errors import ModelError
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,11 +34,6 @@ class Scaler:
         mean, std = np.array([(by_name[f]["mean"], by_name[f]["std"]) for f in features], float).T
         return cls(tuple(features), mean, std)
 
-    @classmethod
-    def from_table(cls, scaling: DataFrame, features: Sequence[str]) -> Self:
-        used = scaling.where(scaling["feature"].isin(*features))
-        return cls.from_rows(collect_at_most(used, len(features), "scaling rows"), features)
-
     @property
     def scaled_columns(self) -> list[str]:
         return [f"z_{feature}" for feature in self.features]
@@ -71,18 +61,6 @@ class ClusterModel:
         """The centres in the features' own units."""
         return self.centres * self.scaler.std + self.scaler.mean
 
-    @classmethod
-    def from_table(cls, centres: DataFrame, scaler: Scaler) -> Self:
-        """Load standardised centres from a table with `cluster_no` and one column per feature."""
-        features = scaler.features
-        if missing := [name for name in features if name not in centres.columns]:
-            raise ModelError(f"the centres do not cover the features {missing}")
-        rows = collect_at_most(centres.select("cluster_no", *features), MAX_CLUSTERS, "centres")
-        by_number = {row[0]: row[1:] for row in rows}
-        if set(by_number) != set(range(len(rows))):
-            raise ModelError("cluster numbers must count from 0 without gaps or repeats")
-        return cls(scaler, np.array([by_number[number] for number in range(len(rows))], float))
-
     @classmethod
     def from_dict(cls, document: Mapping[str, Any]) -> Self:
         mean, std, centres = (np.array(document[k], float) for k in ("mean", "std", "centres"))

@@ -1,30 +1,29 @@
 """Giving clusters numbers that do not depend on the luck of a random start."""
 
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.config import MAX_CLUSTERS, PREDICTION
+from larder.functions.sql_text import int_array
 from larder.operators.small import collect_at_most
 
 
 def renumbered(numbers: Mapping[int, int]) -> Column:
     """A row's prediction, translated by the mapping."""
-    old, new = (F.lit(list(side)).cast("array<int>") for side in (numbers, numbers.values()))
+    old, new = F.expr(int_array(numbers.keys())), F.expr(int_array(numbers.values()))
     return F.map_from_arrays(old, new)[F.col(PREDICTION)]
 
 
 def numbers_by_centre(df: DataFrame, features: Sequence[str]) -> dict[int, int]:
     """New numbers from 0 by ascending mean, first feature first, and last by the old number.
 
-    The means are exact fractions of decimal sums: equal means tie, whatever order the rows were
+    Means are compared to ten decimals, so that equal ones tie whatever order their rows were
     added in, and the next feature decides.
     """
-    sums = (F.sum(F.col(feature).cast("decimal(38, 18)")) for feature in features)
-    rows = collect_at_most(df.groupBy(PREDICTION).agg(F.count("*"), *sums), MAX_CLUSTERS, "clusters")
-    ranked = sorted(([Fraction(total) / size for total in totals], old) for old, size, *totals in rows)
+    means = df.groupBy(PREDICTION).agg(*(F.round(F.avg(feature), 10) for feature in features))
+    ranked = sorted((mean, old) for old, *mean in collect_at_most(means, MAX_CLUSTERS, "clusters"))
     return {old: new for new, (_, old) in enumerate(ranked)}
 
 

@@ -5,34 +5,27 @@ from dataclasses import replace
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from larder.clustering import kernels
+from larder.clustering.blocks import Batches
 from larder.clustering.model import ClusterModel
 from larder.clustering.scaling import standardize_features
-from larder.clustering.scoring import assign_clusters
-from larder.config import PREDICTION
 from larder.sources.files import Location
 from larder.sources.scratch import scratch_folder
 
 
 def absorb(
-    model: ClusterModel, weights: np.ndarray, rows: DataFrame, row_weight: Column
-) -> tuple[ClusterModel, np.ndarray]:
-    """Move each centre to the weighted mean of its position and the rows nearest to it.
+    model: ClusterModel, weights: np.ndarray, gained: np.ndarray, sums: np.ndarray
+) -> ClusterModel:
+    """Move each centre to the weighted mean of its position and of its new rows.
 
-    `weights` says for how many rows each present position stands. Returns the moved model and
-    the weight that each centre gained.
+    A position stands for `weights` rows. The new ones weigh `gained` and add up to `sums`.
     """
-    scaled = standardize_features(assign_clusters(rows, model), model.scaler)
-    scaled = scaled.withColumn("_weight", row_weight)
-    sums = (F.sum(F.col(name) * F.col("_weight")) for name in model.scaler.scaled_columns)
-    centres, gained = model.centres.copy(), np.zeros(len(weights))
-    for number, weight, *total in scaled.groupBy(PREDICTION).agg(F.sum("_weight"), *sums).collect():
-        if weight > 0:
-            centres[number] += (total - weight * centres[number]) / (weights[number] + weight)
-            gained[number] = weight
-    return replace(model, centres=centres), gained
+    pull, total = sums - gained[:, None] * model.centres, (weights + gained)[:, None]
+    step = np.divide(pull, total, out=np.zeros_like(pull), where=total > 0)
+    return replace(model, centres=model.centres + step)
 
 
 def absorb_by_date(
@@ -44,10 +37,26 @@ def absorb_by_date(
     counts as one row. The rows are laid out by date once, so each step reads only its own.
     """
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
-    dated = rows.select(day.alias("day"), *model.features)
-    dated.write.partitionBy("day").parquet(folder)
+    scaled = standardize_features(rows, model.scaler)
+    dated = scaled.select(day.alias("day"), *model.scaler.scaled_columns)
+    dated.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+
     reader, weights = spark.read.schema(dated.drop("day").schema), np.ones(len(model.centres))
-    for text in Location(spark, folder).partition_values("day"):
-        model, gained = absorb(model, weights, reader.parquet(f"{folder}/day={text}"), F.lit(1.0))
-        weights += gained
-        yield date.fromisoformat(text), model, gained.astype(np.int64).tolist()
+    names = (name for name in Location(spark, folder).names() if name.startswith("day="))
+    for name in names:
+        totals = _totals(reader.parquet(f"{folder}/{name}"), model.centres)
+        counts = totals[:, kernels.SIZE]
+        model = absorb(model, weights, counts, totals[:, : kernels.SIZE])
+        weights += counts
+        yield date.fromisoformat(name.removeprefix("day=")), model, counts.astype(int).tolist()
+
+
+def _totals(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    def per_task(batches: Batches) -> Batches:
+        blocks = (kernels.as_block(np.vstack(batch.columns)) for batch in batches)
+        nothing = np.zeros((len(centres), centres.shape[1] + 2))
+        totals = sum((kernels.totals(block, centres) for block in blocks), nothing)
+        yield pa.record_batch({"totals": [totals.tolist()]})
+
+    results = points.mapInArrow(per_task, "totals array<array<double>>").collect()
+    return np.sum([row["totals"] for row in results], axis=0)

@@ -5,17 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.clustering.model import ModelError, Scaler
-from larder.functions.geometry import z_score
+from larder.clustering.model import Scaler
+from larder.errors import ModelError
+from larder.functions.geometry import MISSING_FEATURE, as_vector, z_score
 from larder.functions.values import is_missing
 from larder.operators.moments import feature_moments
 
 
-def assemble_features(df: DataFrame, features: Sequence[str], output: str = "point") -> DataFrame:
-    """Add the features, in order, as one array of doubles. A null or NaN fails the job."""
-    refusal = F.raise_error("a feature is null or NaN")
-    vector = F.array(*features).cast("array<double>")
-    return df.withColumn(output, F.when(is_missing(*features), refusal).otherwise(vector))
+def assemble_features(
+    df: DataFrame, features: Sequence[str], allow_missing: bool = False
+) -> DataFrame:
+    """Add the features, in order, as the array `point`. A null or NaN fails unless allowed."""
+    point = as_vector(features)
+    if not allow_missing:
+        point = F.when(is_missing(*features), F.raise_error(MISSING_FEATURE)).otherwise(point)
+    return df.withColumn("point", point)
 
 
 def fit_scaler(df: DataFrame, features: Sequence[str]) -> tuple[Scaler, int]:
@@ -33,6 +37,6 @@ def standardize_features(df: DataFrame, scaler: Scaler, allow_missing: bool = Fa
     """Add a `z_` column per feature. A null or NaN fails the job, or stays null if allowed."""
     scores = (
         z_score(feature, mean, std, allow_missing)
-        for feature, mean, std in zip(scaler.features, scaler.mean, scaler.std)
+        for feature, mean, std in zip(scaler.features, scaler.mean, scaler.std, strict=True)
     )
-    return df.withColumns(dict(zip(scaler.scaled_columns, scores)))
+    return df.withColumns(dict(zip(scaler.scaled_columns, scores, strict=True)))

@@ -2,13 +2,45 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.clustering.blocks import as_matrix
+from larder.clustering.kernels import standardise
 from larder.clustering.model import ClusterModel
-from larder.clustering.scaling import standardize_features
+from larder.clustering.scaling import assemble_features, standardize_features
 from larder.config import PREDICTION
 from larder.functions.geometry import squared_distances
+from larder.functions.sql_text import double_array
+
+# A model with more numbers than this would make a Java method too long for the JIT compiler.
+MAX_INLINE_TERMS = 96
+
+SQUARES = "_squares"
+
+
+def with_squared_distances(
+    df: DataFrame, model: ClusterModel, allow_missing: bool = False
+) -> DataFrame:
+    """Add `SQUARES`: the array of each unscaled row's squared distances to the model's centres."""
+    if model.centres.size <= MAX_INLINE_TERMS:
+        scaled = model.scaler.scaled_columns
+        rows = standardize_features(df, model.scaler, allow_missing)
+        return rows.withColumn(SQUARES, squared_distances(scaled, model.centres)).drop(*scaled)
+
+    mean, std, centres = model.scaler.mean, model.scaler.std, model.centres
+
+    @F.arrow_udf("array<double>")
+    def to_centres(vectors: pa.Array) -> pa.Array:
+        points = standardise(as_matrix(vectors), mean, std)
+        squares = np.column_stack([np.nansum((points - at) ** 2, axis=1) for at in centres])
+        offsets = np.arange(0, squares.size + 1, len(centres), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, squares.ravel())
+
+    rows = assemble_features(df, model.features, allow_missing)
+    return rows.withColumn(SQUARES, to_centres("point")).drop("point")
 
 
 def assign_clusters(
@@ -19,26 +51,17 @@ def assign_clusters(
     The rows are unscaled and may be a stream. With `allow_missing`, a row is placed by the
     features it has; otherwise a null or NaN fails the job.
     """
-    scaled = model.scaler.scaled_columns
-    nearest = F.array_min("_squares")
-    return (
-        standardize_features(df, model.scaler, allow_missing)
-        .withColumn("_squares", squared_distances(scaled, model.centres))
-        .withColumns(
-            {
-                output: (F.array_position("_squares", nearest) - 1).cast("int"),
-                "distance": F.sqrt(nearest),
-            }
-        )
-        .drop("_squares", *scaled)
-    )
+    least = F.array_min(SQUARES)
+    nearest = (F.array_position(SQUARES, least) - 1).cast("int")
+    rows = with_squared_distances(df, model, allow_missing)
+    return rows.withColumns({output: nearest, "distance": F.sqrt(least)}).drop(SQUARES)
 
 
 def assigned_centre(model: ClusterModel) -> dict[str, Column]:
     """Per feature, the unscaled value at the centre that a row's prediction names."""
     return {
-        feature: F.get(F.lit(values.tolist()), PREDICTION)
-        for feature, values in zip(model.features, model.unscaled_centres.T)
+        feature: F.get(F.expr(double_array(values)), PREDICTION)
+        for feature, values in zip(model.features, model.unscaled_centres.T, strict=True)
     }
 
 

@@ -3,7 +3,6 @@
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import Any
 
 import numpy as np
@@ -11,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from larder.clustering import kernels
 from larder.clustering.blocks import PointBlocks, Request
-from larder.clustering.kmeans import Candidate, Fit, converge, start_candidates
-from larder.clustering.model import ModelError
+from larder.clustering.kmeans import Candidate, Fit, fit_candidates
 from larder.clustering.scaling import fit_scaler
 from larder.config import FitSettings
+from larder.errors import ModelError
 
 log = logging.getLogger(__name__)
 
@@ -30,10 +29,9 @@ def sweep_k(df: DataFrame, features: Sequence[str], settings: FitSettings) -> li
         raise ModelError("cannot form clusters from fewer than two distinct points")
     wanted = [(k, settings.seed) for k in settings.cluster_counts]
     with PointBlocks(df, [scaler], n_rows) as blocks:
-        candidates = start_candidates(blocks, wanted, settings.start_trials)
-        converge(blocks, candidates, settings)
+        candidates = fit_candidates(blocks, wanted, settings)
         sums = blocks.scan([_silhouette_request(candidate) for candidate in candidates])
-    fits = [replace(c.result(scaler), silhouette=s / n_rows) for c, s in zip(candidates, sums)]
+    fits = [c.result(scaler, total / n_rows) for c, total in zip(candidates, sums, strict=True)]
     for fit in fits:
         log.info("k=%d: silhouette %.6f after %d iterations", fit.k, fit.silhouette, fit.iterations)
     return fits
@@ -54,6 +52,11 @@ def select_best_k(fits: Sequence[Fit]) -> Fit:
     return min(scored, key=lambda fit: (-fit.silhouette, fit.k))
 
 
+def select_tightest(fits: Sequence[Fit]) -> Fit:
+    """Of fits with one cluster count, that with the lowest cost, the lowest seed on ties."""
+    return min(fits, key=lambda fit: (fit.total_cost, fit.seed))
+
+
 def sweep_metrics(fits: Sequence[Fit]) -> list[dict[str, Any]]:
     """One JSON record per fit, in ascending k."""
     return [

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from larder.clustering.blocks import Batches, spread
 from larder.clustering.kernels import as_block, distance_weights
-from larder.clustering.model import ModelError
+from larder.clustering.model import ClusterModel
 from larder.clustering.scaling import standardize_features
+from larder.clustering.scoring import SQUARES, with_squared_distances
 from larder.clustering.summary import ClusterSummary, summarise_clusters
 from larder.config import PREDICTION
-from larder.functions.geometry import squared_distances
+from larder.errors import ModelError
+from larder.functions.sql_text import double_array, int_array
 from larder.functions.values import uniform_hash
 
 # Members that stand for a cluster in plain distances; the standard error stays below 0.01.
@@ -38,21 +40,21 @@ def _two_or_more_clusters(df: DataFrame, features: Sequence[str]) -> ClusterSumm
 
 def _with_silhouettes(df: DataFrame, summary: ClusterSummary) -> DataFrame:
     # The mean squared distance to a cluster's members is that to its centre plus its scatter.
-    scaled, squares = summary.scaler.scaled_columns, F.col("_squares")
-    to_others = (
-        F.when(F.col(PREDICTION) != label, squares[index] + scatter)
-        for index, (label, scatter) in enumerate(zip(summary.labels, summary.scatter.tolist()))
-    )
-    size = summary.own(summary.sizes)
-    to_own = F.get(squares, summary.position()) + summary.own(summary.scatter)
+    scatter = F.expr(double_array(summary.scatter))
+    to_members = F.zip_with(SQUARES, scatter, lambda square, extra: square + extra)
+    own, size = F.col("_own"), summary.own(summary.sizes)
+    to_others = F.transform("_to_members", lambda mean, position: F.when(position != own, mean))
+    to_mates = F.try_divide(F.get("_to_members", own) * size, size - 1)
+
     a, b = F.col("_a"), F.col("_b")
-    runner_up = F.element_at(F.lit(summary.labels), F.array_position("_others", b).cast("int"))
+    labels = F.expr(int_array(summary.labels))
+    runner_up = F.element_at(labels, F.array_position("_to_others", b).cast("int"))
     score = F.when(a != b, (b - a) / F.greatest(a, b)).otherwise(0.0)
     return (
-        standardize_features(df, summary.scaler)
-        .withColumn("_squares", squared_distances(scaled, summary.centres))
-        .withColumns({"_others": F.array(*to_others), "_a": F.try_divide(to_own * size, size - 1)})
-        .withColumn("_b", F.array_min("_others"))
+        with_squared_distances(df, ClusterModel(summary.scaler, summary.centres))
+        .withColumns({"_to_members": to_members, "_own": summary.position()})
+        .withColumns({"_to_others": to_others, "_a": to_mates})
+        .withColumn("_b", F.array_min("_to_others"))
         .select(*df.columns, runner_up.alias("runner_up"), score.alias("silhouette"))
     )
 

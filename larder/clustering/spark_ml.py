@@ -6,7 +6,8 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import StandardScalerModel, VectorAssembler
 from pyspark.sql import SparkSession
 
-from larder.clustering.model import ClusterModel, ModelError, Scaler
+from larder.clustering.model import ClusterModel, Scaler
+from larder.errors import ModelError
 
 _STAGES = [VectorAssembler, StandardScalerModel, KMeansModel]
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from larder.clustering import kernels
 from larder.clustering.blocks import PointBlocks
-from larder.clustering.kmeans import converge, start_candidates
+from larder.clustering.kmeans import fit_candidates
 from larder.clustering.scaling import fit_scaler
 from larder.config import FitSettings
 from larder.functions.values import uniform_hash
@@ -39,9 +39,8 @@ def split_half_stability(
     halves = df.withColumn("_half", (uniform_hash(settings.seed, key) < 0.5).cast("int"))
     wanted = [(k, settings.seed) for k in settings.cluster_counts]
     with PointBlocks(halves, [scaler, scaler], n_rows, group="_half") as blocks:
-        candidates = start_candidates(blocks, wanted, settings.start_trials, n_groups=2)
-        converge(blocks, candidates, settings)
-        pairs = zip(candidates, candidates[len(wanted) :])
+        candidates = fit_candidates(blocks, wanted, settings)
+        pairs = zip(candidates[: len(wanted)], candidates[len(wanted) :], strict=True)
         counters = [partial(_cross_counts, a.centres, b.centres) for a, b in pairs]
         counts = blocks.scan([(half, counter) for counter in counters for half in (0, 1)])
 
@@ -49,7 +48,7 @@ def split_half_stability(
         return sum(int(size) * (int(size) - 1) for size in sizes.flat)
 
     rows = []
-    for k, first, second in zip(settings.cluster_counts, counts[::2], counts[1::2]):
+    for k, first, second in zip(settings.cluster_counts, counts[::2], counts[1::2], strict=True):
         table = first + second
         together = map(ordered_pairs, (table, table.sum(axis=1), table.sum(axis=0)))
         rows.append((k, n_rows, adjusted_rand(n_rows, *together)))

@@ -1,6 +1,6 @@
 """The geometry of a finished clustering, recovered from its labelled rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,7 @@ from larder.clustering.kernels import standardise
 from larder.clustering.model import Scaler
 from larder.clustering.scaling import standardize_features
 from larder.config import MAX_CLUSTERS, PREDICTION
+from larder.functions.sql_text import double_array, int_array
 from larder.operators.moments import feature_moments
 from larder.operators.small import collect_at_most
 
@@ -30,18 +31,18 @@ class ClusterSummary:
 
     def position(self) -> Column:
         """The index of a row's own cluster in this summary."""
-        labels = F.lit(self.labels).cast("array<int>")
-        return (F.array_position(labels, F.col(PREDICTION)) - 1).cast("int")
+        return F.expr(f"int(array_position({int_array(self.labels)}, {PREDICTION})) - 1")
 
-    def own(self, values: np.ndarray) -> Column:
+    def own(self, values: Iterable[float]) -> Column:
         """Of one value per cluster, the one for a row's own cluster."""
-        return F.get(F.lit(values.tolist()).cast("array<double>"), self.position())
+        return F.get(F.expr(double_array(values)), self.position())
 
     def with_distance(self, df: DataFrame) -> DataFrame:
         """Add each row's Euclidean `distance` to the centre of its own cluster."""
         scaled = self.scaler.scaled_columns
-        gaps = [F.col(name) - self.own(values) for name, values in zip(scaled, self.centres.T)]
-        distance = F.sqrt(sum(gap * gap for gap in gaps))
+        at_centre = map(self.own, self.centres.T)
+        gaps = (F.col(name) - value for name, value in zip(scaled, at_centre, strict=True))
+        distance = F.sqrt(sum(gap**2 for gap in gaps))
         return standardize_features(df, self.scaler).withColumn("distance", distance).drop(*scaled)
 
 

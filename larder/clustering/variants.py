@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.clustering.model import ModelError
 from larder.clustering.scoring import assign_clusters
 from larder.clustering.selection import select_best_k, sweep_k
 from larder.config import PREDICTION, FitSettings
+from larder.errors import ModelError
+from larder.functions.sql_text import quoted
 from larder.functions.values import is_finite
 
 
@@ -34,9 +35,9 @@ def cluster_vectors(
     Returns the key and `prediction`, with the winning `k` and its `silhouette` on every row.
     """
     features = [f"x{index}" for index in range(width)]
-    elements = (f"CAST(get(`{vector}`, {i}) AS DOUBLE) AS {name}" for i, name in enumerate(features))
+    elements = (f"double(get({quoted(vector)}, {i})) AS {name}" for i, name in enumerate(features))
     is_whole = (F.size(vector) == width) & F.forall(vector, is_finite)
-    rows = df.where(is_whole).selectExpr(f"`{key}`", *elements)
+    rows = df.where(is_whole).selectExpr(quoted(key), *elements)
     best = select_best_k(sweep_k(rows, features, settings))
     return assign_clusters(rows, best.model).select(
         key, PREDICTION, F.lit(best.k).alias("k"), F.lit(best.silhouette).alias("silhouette")

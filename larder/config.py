@@ -9,6 +9,8 @@ from typing import Any, Self
 
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from larder.errors import ConfigError
+
 PREDICTION = "prediction"
 
 # Every task holds a model's centres, so their number is bounded throughout the library.
@@ -18,10 +20,6 @@ MAX_CLUSTERS = 2_000
 TRIAL_ROW_CAP = 100_000
 
 
-class ConfigError(ValueError):
-    """The configuration is missing, malformed or contradicts itself."""
-
-
 @dataclass(frozen=True)
 class Feature:
     """One model feature: its column, its name in nutrient lists and its inclusive valid range."""
@@ -74,6 +72,12 @@ class ProductSpec:
         """The same features, for records that another column or no column orders."""
         return replace(self, record_id=record_id)
 
+    def required_record_id(self) -> str:
+        """The record id, for the jobs that cannot do without one."""
+        if self.record_id is None:
+            raise ConfigError("this job needs an export with a products.record_id")
+        return self.record_id
+
     @property
     def columns(self) -> list[str]:
         return [feature.column for feature in self.features]

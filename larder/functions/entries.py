@@ -1,9 +1,12 @@
 """Look inside a record's nutrient list without exploding it.
 
-These expressions stay within whole-stage code generation, and let Spark read only the name and
-amount fields of the list from Parquet.
+These expressions stay within whole-stage code generation, and let Spark read only the fields of
+the list that they name from Parquet.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,21 +17,18 @@ def entry_names(spec: ProductSpec) -> Column:
     return F.col(spec.entries).getField(spec.name_field)
 
 
-def first_position(spec: ProductSpec, nutrient: str) -> Column:
-    """One-based position of the nutrient's first entry: 0 without one, null without a list."""
-    return F.array_position(entry_names(spec), nutrient)
-
-
-def has_entry(spec: ProductSpec, nutrient: str) -> Column:
-    return first_position(spec, nutrient) > 0
+def entry_amounts(spec: ProductSpec) -> Column:
+    return F.col(spec.entries).getField(spec.amount_field)
 
 
-def first_amount(spec: ProductSpec, nutrient: str) -> Column:
-    """The amount in the nutrient's first entry, as stored; null without one."""
-    amounts = F.col(spec.entries).getField(spec.amount_field)
-    return F.get(amounts, (first_position(spec, nutrient) - 1).cast("int"))
+def first_positions(spec: ProductSpec) -> dict[str, Column]:
+    """Per feature, the one-based position of its first entry: 0 if none, null without a list."""
+    names = entry_names(spec)
+    return {feature.column: F.array_position(names, feature.nutrient) for feature in spec.features}
 
 
 def has_wanted_entry(spec: ProductSpec) -> Column:
     """Whether the list names any feature, with or without an amount. Never null."""
-    return F.coalesce(F.arrays_overlap(entry_names(spec), F.lit(spec.nutrients)), F.lit(False))
+    names = entry_names(spec)
+    is_named = (F.array_contains(names, nutrient) for nutrient in spec.nutrients)
+    return F.coalesce(reduce(operator.or_, is_named), F.lit(False))

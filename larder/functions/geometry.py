@@ -1,54 +1,40 @@
-"""Arithmetic between feature columns and the constants of a model.
+"""Arithmetic between feature columns and the constants of a model."""
 
-Formulas are assembled as SQL text, because building hundreds of terms one `Column` call at a
-time takes longer than running them on a small table.
-"""
+from collections.abc import Iterable, Sequence
 
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Beyond this many terms the generated Java method gets too long for the JIT compiler.
-MAX_INLINE_TERMS = 96
+from larder.functions.sql_text import double, quoted
+
+MISSING_FEATURE = "a feature is null or NaN"
 
 
-def _double(value: float) -> str:
-    return f"({float(value)!r}D)"
+def as_vector(columns: Sequence[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(map(quoted, columns))}) AS ARRAY<DOUBLE>)")
 
 
 def z_score(column: str, mean: float, std: float, allow_missing: bool = False) -> Column:
     """`(x - mean) / std`, or 0 where `std` is 0. Null or NaN is an error, or null if allowed."""
-    formula = f"(`{column}` - {_double(mean)}) / {_double(std)}" if std else "0D"
-    missing = "NULL" if allow_missing else f"raise_error('feature {column} is null or NaN')"
-    return F.expr(f"if(isnull(`{column}`) OR isnan(`{column}`), {missing}, {formula})")
+    value = quoted(column)
+    formula = f"({value} - {double(mean)}) / {double(std)}" if std else "0D"
+    is_missing = f"isnull({value}) OR isnan({value})"
+    if allow_missing:
+        return F.expr(f"if({is_missing}, NULL, {formula})")
+    # `coalesce` tells Spark that the score is never null, which spares its users a null check.
+    return F.expr(f"coalesce(if({is_missing}, raise_error('{MISSING_FEATURE}'), {formula}), 0D)")
 
 
-def dot_product(columns: Sequence[str], weights: Sequence[float]) -> Column:
-    return F.expr(" + ".join(f"`{name}` * {_double(w)}" for name, w in zip(columns, weights)))
+def dot_product(columns: Sequence[str], weights: Iterable[float]) -> Column:
+    terms = (f"{quoted(name)} * {double(w)}" for name, w in zip(columns, weights, strict=True))
+    return F.expr(" + ".join(terms))
 
 
-def squared_distances(columns: Sequence[str], centres: np.ndarray) -> Column:
+def squared_distances(columns: Sequence[str], centres: Iterable[Iterable[float]]) -> Column:
     """An array of the row's squared Euclidean distance to each centre, skipping null columns."""
-    if centres.size > MAX_INLINE_TERMS:
-        return _vectorised_distances(columns, centres)
 
-    def to_centre(centre: np.ndarray) -> str:
-        gaps = (f"(`{name}` - {_double(value)})" for name, value in zip(columns, centre))
+    def to_centre(centre: Iterable[float]) -> str:
+        gaps = (f"({quoted(name)} - {double(x)})" for name, x in zip(columns, centre, strict=True))
         return " + ".join(f"coalesce({gap} * {gap}, 0D)" for gap in gaps)
 
     return F.expr(f"array({', '.join(map(to_centre, centres))})")
-
-
-def _vectorised_distances(columns: Sequence[str], centres: np.ndarray) -> Column:
-    @F.arrow_udf("array<double>")
-    def distances(*coordinates: pa.Array) -> pa.Array:
-        points = np.stack([values.to_numpy(zero_copy_only=False) for values in coordinates])
-        squares = [np.nansum((points - centre[:, None]) ** 2, axis=0) for centre in centres]
-        flat = np.column_stack(squares).ravel()
-        offsets = np.arange(0, flat.size + 1, len(centres), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, flat)
-
-    return distances(*columns)

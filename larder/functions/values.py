@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from larder.functions.sql_text import double, quoted
+
 # Text that counts as a number: an ASCII decimal, NaN or an infinity, with ASCII padding.
 NUMBER_PATTERN = (
     r"(?i)\A\s*+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan|[+-]?inf(?:inity)?)\s*+\z"
@@ -16,7 +18,7 @@ NUMBER_PATTERN = (
 
 def is_usable_key(key: str) -> Column:
     """False for a null, empty or all-space key. Tabs and no-break spaces count as content."""
-    return F.col(key).isNotNull() & (F.trim(key) != "")
+    return F.isnotnull(key) & (F.trim(key) != "")
 
 
 def without_padding(code: str) -> Column:
@@ -31,7 +33,7 @@ def parse_amount(text: Column) -> Column:
 
 def is_missing(*columns: str) -> Column:
     """Whether any of the columns is null or NaN."""
-    return F.expr(" OR ".join(f"isnull(`{name}`) OR isnan(`{name}`)" for name in columns))
+    return F.expr(" OR ".join(f"isnull({name}) OR isnan({name})" for name in map(quoted, columns)))
 
 
 def is_finite(value: Column) -> Column:
@@ -39,14 +41,14 @@ def is_finite(value: Column) -> Column:
     return value.isNotNull() & (F.abs(value) < math.inf)
 
 
-def in_range(column: str, low: float, high: float) -> Column:
-    """Inclusive range test: false for NaN, null for null."""
-    # Spark treats both zeros as equal, but Parquet's pushed-down filters put -0.0 below 0.0.
-    return F.col(column).between(-0.0 if low == 0 else float(low), float(high))
-
-
 def in_ranges(ranges: Mapping[str, tuple[float, float]]) -> Column:
-    return reduce(operator.and_, (in_range(column, *bounds) for column, bounds in ranges.items()))
+    """Whether every column lies in its inclusive range: false for NaN, null for null."""
+    # Spark treats both zeros as equal, but Parquet's pushed-down filters put -0.0 below 0.0.
+    tests = (
+        f"{quoted(name)} >= {double(low or -0.0)} AND {quoted(name)} <= {double(high or 0.0)}"
+        for name, (low, high) in ranges.items()
+    )
+    return F.expr(" AND ".join(tests))
 
 
 def count_true(conditions: Iterable[Column]) -> Column:
@@ -54,10 +56,14 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return reduce(operator.add, (F.when(condition, 1).otherwise(0) for condition in conditions))
 
 
-def nulls_last(*columns: Column) -> Column:
+def count_in_range(ranges: Mapping[str, tuple[float, float]]) -> Column:
+    return count_true(in_ranges({name: bounds}) for name, bounds in ranges.items())
+
+
+def nulls_last(*columns: str) -> Column:
     """One sortable value that orders rows by each column in turn, ascending with nulls last."""
-    fields = [field for column in columns for field in (column.isNull(), column)]
-    return F.struct(*(field.alias(f"_{index}") for index, field in enumerate(fields)))
+    fields = ", ".join(f"isnull({name}), {name}" for name in map(quoted, columns))
+    return F.expr(f"struct({fields})")
 
 
 def uniform_hash(seed: int, *columns: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder.config import ProductSpec
 from larder.functions.entries import has_wanted_entry
 from larder.functions.values import in_ranges, is_missing, is_usable_key
-from larder.operators.quality import dedup_by_key
+from larder.operators.quality import computed_once, dedup_by_key
 from larder.operators.reshape import with_features
 
 NO_CODE = "no_code"
@@ -17,25 +17,32 @@ VALID = "valid"
 
 
 def checked_edits(feed: DataFrame, spec: ProductSpec) -> DataFrame:
-    """Each delivered row with its features, its `outcome` and `edited_at`.
+    """Each delivered row with its features, `edited_at` and its `outcome`.
 
     `edited_at` is the sender's time, or the time of receipt where the sender gave none.
     """
-    outcome = (
-        F.when(~is_usable_key(spec.key), NO_CODE)
-        .when(~has_wanted_entry(spec), NO_NUTRIENTS)
-        .when(is_missing(*spec.columns), INCOMPLETE)
-        .when(~in_ranges(spec.ranges), OUT_OF_RANGE)
-        .otherwise(VALID)
-    )
-    return with_features(feed, spec).select(
+    flat = with_features(feed, spec).select(
         "update_id",
         spec.key,
         *spec.columns,
-        outcome.alias("outcome"),
         F.coalesce("modified_at", "received_at").alias("edited_at"),
         "received_at",
+        has_wanted_entry(spec).alias("_has_nutrients"),
+    )
+    outcome = (
+        F.when(~is_usable_key(spec.key), NO_CODE)
+        .when(~F.col("_has_nutrients"), NO_NUTRIENTS)
+        .when(is_missing(*spec.columns), INCOMPLETE)
+        .when(~in_ranges(spec.ranges), OUT_OF_RANGE)
+        .otherwise(VALID)
     )
+    return computed_once(flat).withColumn("outcome", outcome).drop("_has_nutrients")
+
+
+def loadable_edits(feed: DataFrame, spec: ProductSpec) -> DataFrame:
+    """The edits that name a product and one of its features, whatever their values."""
+    is_loadable = ~F.col("outcome").isin(NO_CODE, NO_NUTRIENTS)
+    return checked_edits(feed, spec).where(is_loadable).drop("outcome")
 
 
 def valid_edits(feed: DataFrame, spec: ProductSpec) -> DataFrame:

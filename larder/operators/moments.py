@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.geometry import as_vector
+
 
 def per_feature(
     df: DataFrame,
@@ -32,8 +34,7 @@ def feature_moments(df: DataFrame, features: Sequence[str], by: Sequence[str] =
     A constant feature gets exactly its value and 0, free of floating-point residue. A null
     counts as NaN, so it shows in the mean instead of being skipped. No rows give no rows.
     """
-    values = F.array(*features).cast("array<double>")
-    long = df.select(*by, F.posexplode(values).alias("_position", "_value"))
+    long = df.select(*by, F.posexplode(as_vector(features)).alias("_position", "_value"))
     value = F.coalesce("_value", F.lit(float("nan")))
     is_constant = F.min(value) == F.max(value)
     moments = long.groupBy(*by, "_position").agg(

@@ -20,8 +20,8 @@ def slice_in_order(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame
     return pin(df.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
 
 
-def first_rows(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> tuple[DataFrame, int]:
-    """Exactly the first `n` rows, still spread over tasks, and how many there are."""
+def first_rows(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
+    """Exactly the first `n` rows, or all if there are fewer, still spread over tasks."""
     sliced = slice_in_order(df, order_by)
     wanted = n
     for number, size in sorted(sliced.groupBy(SLICE).count().collect()):
@@ -29,9 +29,9 @@ def first_rows(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> tuple
             place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order_by))
             cut = sliced.where(F.col(SLICE) == number).withColumn("_place", place)
             head = cut.where(F.col("_place") <= wanted).drop("_place")
-            return sliced.where(F.col(SLICE) < number).union(head).drop(SLICE), n
+            return sliced.where(F.col(SLICE) < number).union(head).drop(SLICE)
         wanted -= size
-    return sliced.drop(SLICE), n - wanted
+    return sliced.drop(SLICE)
 
 
 def running_totals(

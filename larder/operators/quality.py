@@ -24,6 +24,16 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(columns))
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, behind a step that later filters are not pushed through.
+
+    Spark pushes a filter below a projection by copying in a column's formula at every mention.
+    For costly formulas that multiplies the work, and makes the generated code too long to be
+    compiled to machine code.
+    """
+    return df.selectExpr("inline(array(struct(*)))")
+
+
 def dedup_by_key(
     df: DataFrame,
     keys: Sequence[str],

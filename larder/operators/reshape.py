@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from larder.config import ProductSpec
-from larder.functions.entries import first_amount, first_position, has_wanted_entry
+from larder.functions.entries import entry_amounts, first_positions, has_wanted_entry
+from larder.functions.sql_text import quoted
 from larder.functions.values import nulls_last, parse_amount
 from larder.operators.quality import filter_valid_key
 
@@ -59,30 +60,42 @@ def pivot_first(
     First means ascending `order_by` with nulls last. Keys with none of the names give no row.
     Conditional aggregates need one shuffle where `pivot` needs two.
     """
-    order = nulls_last(*map(F.col, order_by))
     firsts = (
-        F.min_by(value_column, F.when(F.col(name_column) == name, order)).alias(name)
+        F.min_by(value_column, F.when(F.col(name_column) == name, F.col("_order"))).alias(name)
         for name in names
     )
-    return filter_in_list(df, name_column, names).groupBy(key).agg(*firsts)
+    ordered = filter_in_list(df, name_column, names).withColumn("_order", nulls_last(*order_by))
+    return ordered.groupBy(key).agg(*firsts)
 
 
-def measurements(records: DataFrame, spec: ProductSpec) -> DataFrame:
+def measurements(records: DataFrame, spec: ProductSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The records with a usable key as a long table, with amounts in their stored type."""
-    keep = [name for name in (spec.record_id, spec.key) if name]
-    entries = explode_entries(filter_valid_key(records, spec.key), spec.entries, keep)
+    columns = [name for name in (spec.record_id, spec.key, *keep) if name]
+    entries = explode_entries(filter_valid_key(records, spec.key), spec.entries, columns)
     aliases = {spec.name_field: "nutrient_name", spec.amount_field: "nutrient_value"}
     return project_struct_fields(entries, "entry", aliases)
 
 
-def wanted_measurements(records: DataFrame, spec: ProductSpec) -> DataFrame:
-    return filter_in_list(measurements(records, spec), "nutrient_name", spec.nutrients)
+def wanted_measurements(
+    records: DataFrame, spec: ProductSpec, keep: Sequence[str] = ()
+) -> DataFrame:
+    return filter_in_list(measurements(records, spec, keep), "nutrient_name", spec.nutrients)
+
+
+def position_column(feature: str) -> str:
+    """The column in which `with_features` leaves the position of a feature's first entry."""
+    return f"_position_of_{feature}"
 
 
 def with_features(records: DataFrame, spec: ProductSpec) -> DataFrame:
     """Give each record one double column per feature, from the first entry of that name."""
-    amounts = {feature.column: first_amount(spec, feature.nutrient) for feature in spec.features}
-    return cast_to_double(records.withColumns(amounts), spec.columns)
+    positions = {position_column(name): at for name, at in first_positions(spec).items()}
+    amounts = entry_amounts(spec)
+    features = {
+        name: F.get(amounts, F.expr(f"int({quoted(position_column(name))}) - 1"))
+        for name in spec.columns
+    }
+    return cast_to_double(records.withColumns(positions).withColumns(features), spec.columns)
 
 
 def first_features(spec: ProductSpec) -> list[Column]:
@@ -92,12 +105,12 @@ def first_features(spec: ProductSpec) -> list[Column]:
     its list and then by its value, so the result never depends on how the rows are split.
     """
 
-    def first(column: str, nutrient: str) -> Column:
-        position = first_position(spec, nutrient)
-        order = F.col(spec.record_id) if spec.record_id else nulls_last(position, F.col(column))
-        return F.min_by(column, F.when(position > 0, order)).alias(column)
+    def first(feature: str) -> Column:
+        position = position_column(feature)
+        order = F.col(spec.record_id) if spec.record_id else nulls_last(position, feature)
+        return F.min_by(feature, F.when(F.col(position) > 0, order)).alias(feature)
 
-    return [first(feature.column, feature.nutrient) for feature in spec.features]
+    return [first(feature) for feature in spec.columns]
 
 
 def merge_records(records: DataFrame, spec: ProductSpec, within: Sequence[str] = ()) -> DataFrame:

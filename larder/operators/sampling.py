@@ -2,18 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.values import uniform_hash
 from larder.operators.ordering import first_rows
+from larder.sources.scratch import pin
 
 # A capped sample draws this many times its cap, so that it rarely falls short.
 OVERSAMPLING = 1.2
 
-# Spark's own top-n gathers n rows from every task in one, which suits only a small n.
+# Spark's own top-n gathers n rows from every task in one. On a whole table that suits only a
+# small n; on hardly more than n rows it suits any n that one task handles with ease.
 SMALL_LIMIT = 1_000
-_PROBES_PER_LIMIT = 800
+ONE_TASK_LIMIT = 250_000
+
+# Probes expected among the first n keys: seven standard deviations fewer than are collected.
+_PROBES_WITHIN_LIMIT = 800
 
 
 def limit_rows(df: DataFrame, n: int, key: str) -> DataFrame:
@@ -25,13 +30,12 @@ def limit_rows(df: DataFrame, n: int, key: str) -> DataFrame:
     """
     if n <= SMALL_LIMIT:
         return df.orderBy(key).limit(n)
-    probes = sample_bernoulli(df.select(key), _PROBES_PER_LIMIT / n, seed=0, keys=[key])
+    probes = sample_bernoulli(df.select(key), _PROBES_WITHIN_LIMIT / n, seed=0, keys=[key])
     lowest = probes.orderBy(key).limit(SMALL_LIMIT).collect()
-    if len(lowest) == SMALL_LIMIT:
-        rows, found = first_rows(df.where(F.col(key) <= lowest[-1][key]), n, [key])
-        if found == n:
-            return rows
-    return first_rows(df, n, [key])[0]
+    if len(lowest) < SMALL_LIMIT:
+        return _trim(df, n, [key])
+    candidates = pin(df.where(F.col(key) <= lowest[-1][key]))
+    return _trim(candidates, n, [key]) if candidates.count() >= n else first_rows(df, n, [key])
 
 
 def sample_bernoulli(df: DataFrame, fraction: float, seed: int, keys: Sequence[str]) -> DataFrame:
@@ -51,4 +55,11 @@ def sample_capped(df: DataFrame, max_rows: int, seed: int, key: str) -> DataFram
     if n_rows <= max_rows:
         return df
     drawn = sample_bernoulli(df, min(1.0, OVERSAMPLING * max_rows / n_rows), seed, [key])
-    return first_rows(drawn, max_rows, [uniform_hash(seed, key), key])[0]
+    return _trim(drawn, max_rows, [uniform_hash(seed, key), key])
+
+
+def _trim(candidates: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
+    """The first `n` rows of a table that does not have many more."""
+    if n <= ONE_TASK_LIMIT:
+        return candidates.orderBy(*order_by).limit(n)
+    return first_rows(candidates, n, order_by)

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from larder.errors import TooManyRowsError
+
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that must be small. More than `limit` is an error, never a cut."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"too many {what}: expected at most {limit}")
+        raise TooManyRowsError(f"too many {what}: expected at most {limit}")
     return rows
 
 

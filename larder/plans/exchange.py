@@ -2,17 +2,17 @@
 
 from pyspark.ml import PipelineModel
 
-from larder.clustering.model import ClusterModel, Scaler
+from larder.clustering.model import ClusterModel
 from larder.clustering.spark_ml import from_spark_ml, to_spark_ml
 from larder.plans.warehouse import Warehouse
+from larder.sources.model_tables import read_model, read_scaler
 from larder.sources.outputs import Output
 
 
 def import_tables(warehouse: Warehouse, scaler_path: str, centres_path: str) -> dict[str, int]:
     """Make the model given by a Parquet table of scaling and one of centres the saved model."""
-    read = warehouse.spark.read.parquet
-    scaler = Scaler.from_table(read(scaler_path), warehouse.spec.columns)
-    return _save(warehouse, ClusterModel.from_table(read(centres_path), scaler))
+    scaler = read_scaler(warehouse.spark, scaler_path, warehouse.spec.columns)
+    return _save(warehouse, read_model(warehouse.spark, centres_path, scaler))
 
 
 def import_spark_ml(warehouse: Warehouse, path: str) -> dict[str, int]:

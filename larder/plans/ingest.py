@@ -50,7 +50,8 @@ def ingest_deliveries(warehouse: Warehouse, through: date | None = None) -> dict
     feed = feed.withColumn(DELIVERY_DATE, F.col("received_at").cast("date"))
     if through is not None:
         feed = feed.where(F.col(DELIVERY_DATE) <= through)
-    by_update = warehouse.spec.ordered_by("update_id")
-    dates = table.upsert_by_date(merge_records(feed, by_update, [DELIVERY_DATE]), DELIVERY_DATE)
-    log.info("ingested the deliveries %s into %s", dates, table.path)
+    dates = sorted(row[DELIVERY_DATE] for row in feed.select(DELIVERY_DATE).distinct().collect())
+    deliveries = merge_records(feed, warehouse.spec.ordered_by("update_id"), [DELIVERY_DATE])
+    table.upsert_by_date(deliveries, DELIVERY_DATE, dates)
+    log.info("ingested %d deliveries into %s", len(dates), table.path)
     return {"deliveries": len(dates)}

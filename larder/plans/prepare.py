@@ -26,7 +26,8 @@ def is_prepared(warehouse: Warehouse) -> bool:
 def prepare(warehouse: Warehouse) -> dict[str, int]:
     """Write the complete, in-range products: all, or a random sample under `sample_cap`.
 
-    Reading the keyed table already ensures one row per code, so validation needs no shuffle.
+    Reading the keyed table ensures one row per code before validation, and shuffles for that
+    only where it holds files that were never checked for repeated codes.
     """
     spec, config, origin = warehouse.spec, warehouse.config, _origin(warehouse)
     raw = Observation()

@@ -31,6 +31,7 @@ def publish(warehouse: Warehouse, align_numbers: bool = False) -> dict[str, int]
     table, origin = warehouse.result_table, _origin(warehouse)
     predictions = warehouse.predictions.read().drop(*DIAGNOSTIC_COLUMNS)
     if align_numbers:
+        table.create_if_absent()
         numbers = numbers_by_overlap(table.read(), predictions, table.key)
         predictions = predictions.withColumn(PREDICTION, renumbered(numbers))
         log.info("renumbered the clusters: %s", numbers)

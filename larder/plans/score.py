@@ -45,6 +45,7 @@ def resync(warehouse: Warehouse, model: ClusterModel) -> dict[str, int]:
     """
     table, report = warehouse.result_table, warehouse.report(RESYNC_REPORT)
     target = _as_published(warehouse, warehouse.valid_products(), model)
+    table.create_if_absent()
     report.replace(needed_changes(table.read(), target, table.key))
     n_rows = table.apply_changes(report.read(), is_deletion=F.col("change_type") == DELETE)
     log.info("changed %d rows of %s", n_rows, table.path)

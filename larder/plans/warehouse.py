@@ -1,16 +1,15 @@
 """Everything that one configuration reads and writes."""
 
-from collections.abc import Mapping
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.clustering.model import ClusterModel, ModelError
-from larder.config import Config, ConfigError
+from larder.clustering.model import ClusterModel
+from larder.config import Config
+from larder.errors import ConfigError, ModelError
 from larder.operators.quality import filter_ranges
 from larder.sources.keyed_table import KeyedTable
 from larder.sources.nested import scan_feed, scan_nested_parquet
 from larder.sources.outputs import JsonOutput, ParquetOutput
+from larder.sources.versions import Notes
 
 
 class Warehouse:
@@ -57,7 +56,7 @@ class Warehouse:
     def valid_products(self) -> DataFrame:
         return filter_ranges(self.raw_table.read(), self.spec.ranges)
 
-    def save_model(self, model: ClusterModel, notes: Mapping[str, Any] | None = None) -> None:
+    def save_model(self, model: ClusterModel, notes: Notes | None = None) -> None:
         self.model.replace(self._checked(model).to_dict(), notes)
 
     def load_model(self) -> ClusterModel:

@@ -2,7 +2,7 @@
 
 import logging
 
-from larder.config import ConfigError
+from larder.errors import ConfigError
 from larder.plans.ingest import ingest, is_ingested
 from larder.plans.prepare import is_prepared, prepare
 from larder.plans.publish import is_published, publish

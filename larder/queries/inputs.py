@@ -18,6 +18,7 @@ from larder.clustering.model import ClusterModel, Scaler
 from larder.config import Config, ProductSpec
 from larder.operators.quality import filter_ranges
 from larder.plans.warehouse import Warehouse
+from larder.sources.model_tables import read_model, read_scaler
 from larder.sources.nested import scan_feed, scan_nested_parquet
 from larder.sources.scratch import scratch_folder
 
@@ -66,12 +67,11 @@ def published(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_scaler(spark: SparkSession, data_dir: str) -> Scaler:
-    return Scaler.from_table(table(spark, data_dir, "saved_scaler"), SPEC.columns)
+    return read_scaler(spark, table_path(data_dir, "saved_scaler"), SPEC.columns)
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> ClusterModel:
-    centres = table(spark, data_dir, "saved_centres")
-    return ClusterModel.from_table(centres, saved_scaler(spark, data_dir))
+    return read_model(spark, table_path(data_dir, "saved_centres"), saved_scaler(spark, data_dir))
 
 
 def scratch_warehouse(
@@ -79,13 +79,13 @@ def scratch_warehouse(
 ) -> Warehouse:
     """A new warehouse with the given settings, whose `inputs` name tables of the folder.
 
-    The tables named as `raw_table` or `result_table` become the first rows of the warehouse's
-    own keyed tables. The others (`export`, `feed`, `predictions`) are read where they lie.
+    The keyed tables named as `raw_table` or `result_table` become the first rows of the
+    warehouse's own. The others (`export`, `feed`, `predictions`) are read where they lie.
     """
     paths = {role: table_path(data_dir, name) for role, name in inputs.items()}
     starts = {role: paths.pop(role) for role in ("raw_table", "result_table") if role in paths}
     document = {"paths": {"root": scratch_folder(spark), **paths}, **(settings or {})}
     warehouse = Warehouse(spark, Config.from_dict(document))
     for role, path in starts.items():
-        getattr(warehouse, role).adopt(path)
+        getattr(warehouse, role).adopt(path, unique_keys=True)
     return warehouse

@@ -67,8 +67,9 @@ INGEST_DAILY_DELIVERIES_SQL = f"FROM {sql.upserted('product_raw', LAST_DELIVERIE
 
 
 def prepare_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written model input: every stored product that is complete and in range."""
-    warehouse = scratch_warehouse(spark, data_dir, raw_table="product_raw")
+    """The written model input: one row per stored code, if it is complete and in range."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse.raw_table.adopt(inputs.table_path(data_dir, "product_raw"))
     prepare(warehouse)
     return warehouse.model_input.read()
 

@@ -6,13 +6,12 @@ from larder.queries import inputs
 from larder.queries import sql_parts as sql
 from larder.queries.inputs import scratch_warehouse
 from larder.streaming import centres, monitors, tables
-from larder.streaming.runner import await_all
 
 
 def stream_ingest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table with every edited product at its latest edit, however late that came."""
     warehouse = scratch_warehouse(spark, data_dir, feed="product_updates", raw_table="product_raw")
-    await_all(tables.ingest_edits(warehouse))
+    tables.ingest_edits(warehouse).awaitTermination()
     return warehouse.raw_table.read()
 
 
@@ -26,7 +25,7 @@ STREAM_INGEST_UPDATES_SQL = f"FROM {sql.upserted('product_raw', LATEST_LOADABLE_
 def stream_score_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new result table with each product's latest valid edit, placed by the saved model."""
     warehouse = scratch_warehouse(spark, data_dir, feed="product_updates")
-    await_all(tables.publish_edits(warehouse, inputs.saved_model(spark, data_dir)))
+    tables.publish_edits(warehouse, inputs.saved_model(spark, data_dir)).awaitTermination()
     return warehouse.result_table.read()
 
 
@@ -38,9 +37,8 @@ STREAM_SCORE_AND_PUBLISH_SQL = f"""
 def stream_validate_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean folder and the quarantine together: every edit once, with its outcome."""
     warehouse = scratch_warehouse(spark, data_dir, feed="product_updates")
-    await_all(tables.route_edits(warehouse))
-    clean = tables.routed_edits(warehouse, tables.CLEAN_FOLDER)
-    return clean.union(tables.routed_edits(warehouse, tables.QUARANTINE_FOLDER))
+    tables.route_edits(warehouse).awaitTermination()
+    return tables.routed_edits(warehouse).drop(tables.FOLDER)
 
 
 STREAM_VALIDATE_UPDATES_SQL = f"SELECT update_id, code, {sql.FEATURES}, outcome FROM {sql.EDITS}"
@@ -49,7 +47,7 @@ STREAM_VALIDATE_UPDATES_SQL = f"SELECT update_id, code, {sql.FEATURES}, outcome
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of editing: how many edits came, how many are valid and how many came late."""
     warehouse = scratch_warehouse(spark, data_dir, feed="product_updates")
-    await_all(monitors.track_hourly_quality(warehouse))
+    monitors.track_hourly_quality(warehouse).awaitTermination()
     return monitors.hourly_quality_table(warehouse).read()
 
 
@@ -63,7 +61,7 @@ STREAM_HOURLY_QUALITY_SQL = f"""
 def stream_scaler_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid edits' feature statistics, against those that the saved model was scaled by."""
     warehouse = scratch_warehouse(spark, data_dir, feed="product_updates")
-    await_all(monitors.track_scaler_drift(warehouse, inputs.saved_scaler(spark, data_dir)))
+    monitors.track_scaler_drift(warehouse, inputs.saved_scaler(spark, data_dir)).awaitTermination()
     return warehouse.report(monitors.SCALER_DRIFT_REPORT).read()
 
 
@@ -79,7 +77,7 @@ def stream_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many edited products each saved cluster holds, going by their latest valid edits."""
     warehouse = scratch_warehouse(spark, data_dir, feed="product_updates")
     model = inputs.saved_model(spark, data_dir)
-    await_all(monitors.track_cluster_sizes(warehouse, model))
+    monitors.track_cluster_sizes(warehouse, model).awaitTermination()
     return monitors.cluster_sizes(warehouse, model)
 
 
@@ -93,5 +91,5 @@ def stream_adapt_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved centres after following the feed, with their weights and how far they moved."""
     warehouse = scratch_warehouse(spark, data_dir, feed="product_updates")
     model = inputs.saved_model(spark, data_dir)
-    await_all(centres.adapt_centres(warehouse, model))
+    centres.adapt_centres(warehouse, model).awaitTermination()
     return centres.adapted_centres(warehouse, model)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.clustering import scaling
 from larder.clustering.grouped import cluster_within_groups
 from larder.clustering.kmeans import fit_kmeans, fit_restarts
-from larder.clustering.selection import select_best_k, sweep_k, sweep_metrics
+from larder.clustering.selection import select_best_k, select_tightest, sweep_k, sweep_metrics
 from larder.clustering.stability import split_half_stability
 from larder.clustering.variants import cluster_vectors, split_largest
 from larder.config import PREDICTION, TRIAL_ROW_CAP, FitSettings
@@ -74,8 +74,7 @@ def best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-cluster models from five seeds, with the tightest marked."""
     products = inputs.valid_products(spark, data_dir)
     fits = fit_restarts(products, SPEC.columns, CHOSEN_K, RESTARTS, FitSettings())
-    tightest = min(fits, key=lambda fit: (fit.total_cost, fit.seed))
-    return centre_table(spark, fits, tightest).select(
+    return centre_table(spark, fits, select_tightest(fits)).select(
         "seed", "cluster_no", *SPEC.columns, "n_products", "total_cost", "is_best"
     )
 

@@ -7,10 +7,12 @@ records. It is therefore either reduced to one row per code before a join, or jo
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.config import PREDICTION, ProductSpec
+from larder.config import MAX_CLUSTERS, PREDICTION, ProductSpec
 from larder.operators.joins import lookup_join
 from larder.operators.ordering import top_per_group
 from larder.operators.quality import dedup_by_key, filter_valid_key
+from larder.operators.reshape import filter_in_list
+from larder.operators.small import collect_at_most, small_frame
 from larder.reports.clusters import most_typical
 
 # HyperLogLog sketches with 2^15 registers err by about 0.6%, and hardly at all on small sets.
@@ -19,7 +21,7 @@ SKETCH_BITS = 15
 
 def latest_records(catalogue: DataFrame, spec: ProductSpec) -> DataFrame:
     """Per usable code, its most recently edited record (the earliest on ties) and `n_records`."""
-    newest_first = ["last_modified", F.bitwise_not(spec.record_id)]
+    newest_first = ["last_modified", F.bitwise_not(spec.required_record_id())]
     records = filter_valid_key(catalogue, spec.key)
     return dedup_by_key(records, [spec.key], greatest=newest_first, count_as="n_records")
 
@@ -27,20 +29,20 @@ def latest_records(catalogue: DataFrame, spec: ProductSpec) -> DataFrame:
 def first_text(catalogue: DataFrame, spec: ProductSpec, column: str) -> DataFrame:
     """Per code, the first value of a text column that is neither null nor empty."""
     filled = catalogue.where(F.col(column) != "")
-    return filled.groupBy(spec.key).agg(F.min_by(column, spec.record_id).alias(column))
+    return filled.groupBy(spec.key).agg(F.min_by(column, spec.required_record_id()).alias(column))
 
 
 def labelled_records(catalogue: DataFrame, published: DataFrame, spec: ProductSpec) -> DataFrame:
     """Every record, with `is_published` and the published prediction of its code."""
     labels = published.select(spec.key, F.lit(True).alias("is_published"), PREDICTION)
-    labelled = lookup_join(catalogue, labels, spec.key, spread_by=spec.record_id)
+    labelled = lookup_join(catalogue, labels, spec.key, spread_by=spec.required_record_id())
     is_published = F.col("is_published").isNotNull().alias("is_published")
     return labelled.select(*catalogue.columns, is_published, PREDICTION)
 
 
 def _clustered_records(catalogue: DataFrame, published: DataFrame, spec: ProductSpec) -> DataFrame:
     labels = published.select(spec.key, PREDICTION).where(F.col(PREDICTION).isNotNull())
-    return lookup_join(catalogue, labels, spec.key, spread_by=spec.record_id, how="inner")
+    return lookup_join(catalogue, labels, spec.key, spec.required_record_id(), how="inner")
 
 
 def exemplars(
@@ -48,9 +50,13 @@ def exemplars(
 ) -> DataFrame:
     """Each cluster's `n` most typical products, with the first name the catalogue gives them."""
     typical = most_typical(predictions, spec.key, spec.columns, n)
-    names = first_text(catalogue, spec, "product_name")
-    return typical.join(names, spec.key, "left").select(
-        PREDICTION, "place", spec.key, "product_name", "distance"
+    typical = typical.select(PREDICTION, "place", spec.key, "distance")
+    chosen = collect_at_most(typical, n * MAX_CLUSTERS, "exemplars")
+    records = filter_in_list(catalogue, spec.key, [row[spec.key] for row in chosen])
+    return (
+        small_frame(predictions.sparkSession, chosen, typical.schema.toDDL())
+        .join(first_text(records, spec, "product_name"), spec.key, "left")
+        .select(PREDICTION, "place", spec.key, "product_name", "distance")
     )
 
 
@@ -61,34 +67,43 @@ def top_categories(
 
     The lift is that share divided by the category's share of all categorised products.
     """
-    categorised = predictions.join(first_text(catalogue, spec, "category"), spec.key)
-    cells = categorised.groupBy(PREDICTION, "category").agg(F.count("*").alias("n_products"))
-    clusters = cells.groupBy(PREDICTION).agg(F.sum("n_products").alias("n_cluster"))
-    clusters = clusters.withColumn("n_all", cells.agg(F.sum("n_products")).scalar())
-    cells = cells.withColumn("n_category", F.sum("n_products").over(Window.partitionBy("category")))
-    share = F.col("n_products") / F.col("n_cluster")
-    lift = share * F.col("n_all") / F.col("n_category")
-    return (
-        top_per_group(cells, PREDICTION, [F.desc("n_products"), "category"], n)
-        .join(clusters, PREDICTION)
-        .select(
-            PREDICTION, "place", "category", "n_products", share.alias("share"), lift.alias("lift")
-        )
+    # A null category stands for all of a cluster's categories together, and so always ranks first.
+    cells = (
+        predictions.join(first_text(catalogue, spec, "category"), spec.key)
+        .groupingSets([(PREDICTION, "category"), (PREDICTION,)], PREDICTION, "category")
+        .agg(F.count("*").alias("n_products"))
+        .withColumn("n_overall", F.sum("n_products").over(Window.partitionBy("category")))
+    )
+    leading = top_per_group(cells, PREDICTION, [F.desc("n_products"), "category"], n + 1)
+    share, overall_share = (
+        F.col(count) / F.max(count).over(Window.partitionBy(PREDICTION))
+        for count in ("n_products", "n_overall")
     )
+    return leading.select(
+        PREDICTION,
+        (F.col("place") - 1).alias("place"),
+        "category",
+        "n_products",
+        share.alias("share"),
+        (share / overall_share).alias("lift"),
+    ).where(F.col("place") > 0)
 
 
 def brand_mix(catalogue: DataFrame, published: DataFrame, spec: ProductSpec) -> DataFrame:
     """Per brand and published cluster: its distinct products, and their share of the brand's."""
-    branded = _clustered_records(catalogue.where(F.col("brand") != ""), published, spec)
-    counts = branded.groupBy("brand", PREDICTION).agg(F.count_distinct(spec.key).alias("n_products"))
     n_brand = F.sum("n_products").over(Window.partitionBy("brand"))
-    return counts.withColumn("share", F.col("n_products") / n_brand)
+    return (
+        _clustered_records(catalogue.where(F.col("brand") != ""), published, spec)
+        .groupBy("brand", PREDICTION)
+        .agg(F.count_distinct(spec.key).alias("n_products"))
+        .withColumn("share", F.col("n_products") / n_brand)
+    )
 
 
 def country_reach(catalogue: DataFrame, published: DataFrame, spec: ProductSpec) -> DataFrame:
     """Per country and published cluster, estimates of its distinct products and brands."""
 
-    def distinct(hashes: Column) -> Column:
+    def distinct(hashes: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(hashes, SKETCH_BITS))
 
     sold = _clustered_records(catalogue, published, spec).select(
@@ -100,5 +115,5 @@ def country_reach(catalogue: DataFrame, published: DataFrame, spec: ProductSpec)
     return (
         sold.where(F.col("country").isNotNull())
         .groupBy("country", PREDICTION)
-        .agg(distinct(sold["product"]).alias("n_products"), distinct(sold["brand"]).alias("n_brands"))
+        .agg(distinct("product").alias("n_products"), distinct("brand").alias("n_brands"))
     )

@@ -12,6 +12,7 @@ from larder.clustering.scaling import standardize_features
 from larder.clustering.summary import summarise_clusters
 from larder.config import PREDICTION
 from larder.functions.geometry import dot_product
+from larder.functions.sql_text import double_fields
 from larder.operators.moments import feature_moments, per_feature
 from larder.operators.ordering import running_totals, top_per_group
 from larder.operators.small import small_frame
@@ -87,11 +88,12 @@ def separation(predictions: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     summary = summarise_clusters(predictions, features)
     spreads = dict(summary.with_distance(predictions).groupBy(PREDICTION).avg("distance").collect())
-    pairs = combinations(zip(summary.labels, summary.centres), 2)
+    pairs = combinations(zip(summary.labels, summary.centres, strict=True), 2)
     rows = ((a, b, spreads[a], spreads[b], math.dist(at, to)) for (a, at), (b, to) in pairs)
-    schema = "cluster_a int, cluster_b int, spread_a double, spread_b double, centre_distance double"
+    measures = double_fields(["spread_a", "spread_b", "centre_distance"])
+    table = small_frame(predictions.sparkSession, rows, f"cluster_a int, cluster_b int, {measures}")
     ratio = F.try_divide(F.col("spread_a") + F.col("spread_b"), "centre_distance")
-    return small_frame(predictions.sparkSession, rows, schema).withColumn("overlap_ratio", ratio)
+    return table.withColumn("overlap_ratio", ratio)
 
 
 def most_typical(predictions: DataFrame, key: str, features: Sequence[str], n: int) -> DataFrame:
@@ -113,7 +115,7 @@ def outliers(
     ranked = members.withColumn("_far", _comparable_distance())
     safe_share = max(0.0, 1 - 1 / one_in - 3 / SKETCH_ACCURACY)
     sketch = F.percentile_approx("_far", safe_share, SKETCH_ACCURACY)
-    floors = np.array([floor for _, floor in sorted(ranked.groupBy(PREDICTION).agg(sketch).collect())])
+    floors = [floor for _, floor in sorted(ranked.groupBy(PREDICTION).agg(sketch).collect())]
     beyond = ranked.where(F.col("_far") >= summary.own(floors))
     placed = running_totals(beyond, PREDICTION, [F.desc("_far"), key], {"_place": F.lit(1)})
     quota = summary.own(np.ceil(summary.sizes / one_in))

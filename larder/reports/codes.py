@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.values import without_padding
+from larder.operators.joins import lookup_join
+from larder.operators.quality import computed_once
 
 # The numbers of digits that a Global Trade Item Number can have.
 BARCODE_LENGTHS = (8, 12, 13, 14)
@@ -16,7 +18,8 @@ def spelling_collisions(products: DataFrame, key: str) -> DataFrame:
     codes = products.select(key, without_padding(key).alias("plain_code"))
     spellings = codes.groupBy("plain_code").agg(F.count("*").alias("n_spellings"))
     shared = spellings.where(F.col("n_spellings") > 1)
-    return codes.join(shared, "plain_code").select(key, "plain_code", "n_spellings")
+    colliding = lookup_join(codes, shared, "plain_code", spread_by=key, how="inner")
+    return colliding.select(key, "plain_code", "n_spellings")
 
 
 def invalid_barcodes(products: DataFrame, key: str) -> DataFrame:
@@ -27,7 +30,7 @@ def invalid_barcodes(products: DataFrame, key: str) -> DataFrame:
     """
     code, longest = F.col(key), max(BARCODE_LENGTHS)
     padded = F.lpad(code, longest, "0")
-    digits = (F.substring(padded, place, 1).try_cast("int") for place in range(longest, 0, -1))
+    digits = (F.ascii(F.substring(padded, place, 1)) - ord("0") for place in range(longest, 0, -1))
     checksum = sum(digit * weight for digit, weight in zip(digits, cycle((1, 3))))
     reason = (
         F.when(~code.rlike(r"\A[0-9]+\z"), "not_digits")
@@ -35,4 +38,4 @@ def invalid_barcodes(products: DataFrame, key: str) -> DataFrame:
         .when(~F.length(code).isin(*BARCODE_LENGTHS), "wrong_length")
         .when(checksum % 10 != 0, "wrong_check_digit")
     )
-    return products.select(key, reason.alias("reason")).dropna(subset="reason")
+    return computed_once(products.select(key, reason.alias("reason"))).dropna(subset="reason")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.config import ProductSpec
-from larder.functions.entries import entry_names, has_entry, has_wanted_entry
+from larder.functions.entries import entry_names, first_positions, has_wanted_entry
 from larder.functions.values import in_ranges, is_finite, is_missing, is_usable_key, parse_amount
 from larder.operators.quality import filter_valid_key
 from larder.operators.reshape import (
@@ -50,8 +50,8 @@ def ignored_records(records: DataFrame, spec: ProductSpec) -> DataFrame:
     A record is `superseded` if earlier records of its code already have all its wanted names.
     The contributing records are matched by their unique id, so a frequent code causes no skew.
     """
-    record_id = spec.record_id
-    firsts = (F.min(F.when(has_entry(spec, name), F.col(record_id))) for name in spec.nutrients)
+    record_id = spec.required_record_id()
+    firsts = (F.min(F.when(at > 0, F.col(record_id))) for at in first_positions(spec).values())
     contributors = (
         filter_valid_key(records, spec.key)
         .groupBy(spec.key)
@@ -114,19 +114,22 @@ def conflicts(records: DataFrame, spec: ProductSpec) -> DataFrame:
 
     Equal amounts are folded first, which also spreads a frequent code over many tasks.
     """
-    value = F.col("nutrient_value")
-    entry = F.struct(spec.record_id, "entry_pos", value)
+    name, value = F.col("nutrient_name"), F.col("nutrient_value")
+    entries = wanted_measurements(records.withColumn("_names", entry_names(spec)), spec, ["_names"])
+    is_first_in_record = F.col("entry_pos") == F.array_position("_names", name) - 1
+    first_record = F.min(F.when(is_first_in_record, F.col(spec.required_record_id())))
     per_value = (
-        cast_to_double(wanted_measurements(records, spec), ["nutrient_value"])
-        .groupBy(spec.key, "nutrient_name", F.when(is_finite(value), value).alias("finite"))
-        .agg(F.count("*").alias("n_entries"), F.min(entry).alias("first"))
+        cast_to_double(entries, ["nutrient_value"])
+        .groupBy(spec.key, name, value)
+        .agg(F.count("*").alias("n_entries"), first_record.alias("first_record"))
     )
-    per_name = per_value.groupBy(spec.key, "nutrient_name").agg(
+    finite = F.when(is_finite(value), value)
+    per_name = per_value.groupBy(spec.key, name).agg(
         F.sum("n_entries").alias("n_entries"),
-        F.count("finite").alias("n_values"),
-        F.min("finite").alias("min_value"),
-        F.max("finite").alias("max_value"),
-        F.min("first")["nutrient_value"].alias("first_value"),
+        F.count(finite).alias("n_values"),
+        F.min(finite).alias("min_value"),
+        F.max(finite).alias("max_value"),
+        F.min_by(value, "first_record").alias("first_value"),
     )
     return per_name.where(F.col("n_values") > 1)
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.config import ProductSpec
-from larder.functions.values import count_true, in_range
-from larder.operators.moments import feature_moments, per_feature
+from larder.functions.values import count_in_range
+from larder.operators.moments import per_feature
 from larder.operators.ordering import running_totals
 from larder.operators.quality import filter_ranges
 from larder.operators.small import small_frame
@@ -28,8 +28,7 @@ def _fault(column: str, spec: ProductSpec) -> Column:
 
 
 def _count_faults(spec: ProductSpec) -> Column:
-    n_valid = count_true(in_range(column, *bounds) for column, bounds in spec.ranges.items())
-    return len(spec.features) - n_valid
+    return len(spec.features) - count_in_range(spec.ranges)
 
 
 def invalid_values(products: DataFrame, spec: ProductSpec) -> DataFrame:
@@ -76,7 +75,8 @@ def histograms(products: DataFrame, spec: ProductSpec, bins: int = HISTOGRAM_BIN
     binned = filter_ranges(products, spec.ranges).select(*numbers)
     counts = binned.unpivot([], None, "feature", "bin_no").groupBy("feature", "bin_no").count()
     edges = ((f.column, n, f.low + n * width) for f, width in widths.items() for n in range(bins))
-    grid = small_frame(products.sparkSession, edges, "feature string, bin_no int, lower_edge double")
+    layout = "feature string, bin_no int, lower_edge double"
+    grid = small_frame(products.sparkSession, edges, layout)
     n_products = F.coalesce("count", F.lit(0)).alias("n_products")
     return grid.join(counts, ["feature", "bin_no"], "left").select(*grid.columns, n_products)
 
@@ -103,26 +103,36 @@ def drift(old: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
     Rows are reduced to counts per distinct value, whose running totals are the two cumulative
     distributions. If either side is empty there are no rows.
     """
-    sides = [df.select(F.lit(side).alias("side"), *features) for side, df in enumerate((old, new))]
-    both = sides[0].union(sides[1])
-    moments = {(r["side"], r["feature"]): r for r in feature_moments(both, features, ["side"]).collect()}
-    pairs = [(f, moments.get((0, f)), moments.get((1, f))) for f in features]
-    summary = small_frame(
-        old.sparkSession,
-        ((f, a.n_rows, b.n_rows, a.mean, b.mean, a.std, b.std) for f, a, b in pairs if a and b),
-        "feature string, n_old bigint, n_new bigint,"
-        " mean_old double, mean_new double, std_old double, std_new double",
-    )
+    sides = "old", "new"
     counts = (
-        both.unpivot("side", None, "feature", "value")
+        old.select(F.lit("old").alias("_side"), *features)
+        .union(new.select(F.lit("new"), *features))
+        .unpivot("_side", None, "feature", "value")
         .groupBy("feature", "value")
-        .agg(F.count_if(F.col("side") == 0).alias("old"), F.sum("side").alias("new"))
+        .agg(*(F.count_if(F.col("_side") == side).alias(side) for side in sides))
+    )
+    amounts = {f"{side}_so_far": F.col(side) for side in sides}
+    cumulative = running_totals(counts, "feature", ["value"], amounts)
+    levels = cumulative.groupBy("feature").agg(
+        *(F.sum(side).alias(f"n_{side}") for side in sides),
+        *(_mean_of_counted(side).alias(f"mean_{side}") for side in sides),
     )
-    amounts = {"old_so_far": F.col("old"), "new_so_far": F.col("new")}
-    gap = F.abs(F.col("old_so_far") / F.col("n_old") - F.col("new_so_far") / F.col("n_new"))
+
+    def std(side: str) -> Column:
+        squares = F.sum(F.col(side) * (F.col("value") - F.col(f"mean_{side}")) ** 2)
+        return F.sqrt(squares / F.greatest(F.sum(side) - 1, F.lit(1))).alias(f"std_{side}")
+
+    old_share, new_share = (F.col(f"{side}_so_far") / F.col(f"n_{side}") for side in sides)
+    # `levels` has one row per feature.
     return (
-        running_totals(counts, "feature", ["value"], amounts)
-        .join(summary, "feature")
-        .groupBy("feature", "mean_old", "mean_new", "std_old", "std_new")
-        .agg(F.max(gap).alias("max_cdf_gap"))
+        cumulative.join(F.broadcast(levels.dropna()), "feature")
+        .groupBy("feature", "mean_old", "mean_new")
+        .agg(*map(std, sides), F.max(F.abs(old_share - new_share)).alias("max_cdf_gap"))
     )
+
+
+def _mean_of_counted(count: str) -> Column:
+    """The mean of `value`, each taken `count` times: exact if they are equal, null without any."""
+    value = F.when(F.col(count) > 0, F.col("value"))
+    mean = F.try_divide(F.sum(value * F.col(count)), F.sum(count))
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(mean)

@@ -1,6 +1,6 @@
 """Fitted models as tables, and what a model says about products outside its training."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +11,14 @@ from larder.clustering.model import ClusterModel, Scaler
 from larder.clustering.online import absorb_by_date
 from larder.clustering.scoring import assign_clusters, assigned_centre
 from larder.config import PREDICTION, ProductSpec
-from larder.functions.values import count_true, in_range, is_missing
+from larder.functions.sql_text import double_fields
+from larder.functions.values import count_in_range, count_true, is_missing
 from larder.operators.edits import once_each, valid_edits
 from larder.operators.ordering import value_runs
+from larder.operators.quality import computed_once
 from larder.operators.small import small_frame
 
 
-def doubles(columns: Iterable[str]) -> str:
-    return ", ".join(f"`{column}` double" for column in columns)
-
-
 def scaler_table(spark: SparkSession, scaler: Scaler, n_rows: int) -> DataFrame:
     """One row per feature of a scaler that was fitted on `n_rows`."""
     rows = zip(scaler.features, repeat(n_rows), scaler.mean, scaler.std)
@@ -40,18 +38,18 @@ def centre_table(spark: SparkSession, fits: Sequence[Fit], best: Fit | None = No
         "k int, seed int, iterations int, silhouette double, total_cost double, is_best boolean, "
         "cluster_no int, n_products bigint, cost double, "
     )
-    return small_frame(spark, rows, schema + doubles([*scaler.features, *scaler.scaled_columns]))
+    coordinates = double_fields([*scaler.features, *scaler.scaled_columns])
+    return small_frame(spark, rows, schema + coordinates)
 
 
 def incomplete_products(
     products: DataFrame, model: ClusterModel, spec: ProductSpec, max_missing: int = 2
 ) -> DataFrame:
     """Place the products that lack a few features, and are otherwise valid, by those they have."""
-    n_valid = count_true(in_range(column, *bounds) for column, bounds in spec.ranges.items())
-    n_missing = F.col("n_missing")
+    n_valid, n_missing = count_in_range(spec.ranges), F.col("n_missing")
     counted = products.withColumn("n_missing", count_true(map(is_missing, spec.columns)))
     usable = n_missing.between(1, max_missing) & (n_valid + n_missing == len(spec.features))
-    return assign_clusters(counted.where(usable), model, allow_missing=True)
+    return assign_clusters(computed_once(counted).where(usable), model, allow_missing=True)
 
 
 def imputed_products(products: DataFrame, model: ClusterModel, spec: ProductSpec) -> DataFrame:
@@ -79,6 +77,6 @@ def daily_centres(feed: DataFrame, model: ClusterModel, spec: ProductSpec) -> Da
         for day, moved, counts in absorb_by_date(model, edits, F.col("received_at").cast("date"))
         for number, centre in enumerate(moved.centres)
     )
-    coordinates = doubles(model.scaler.scaled_columns)
+    coordinates = double_fields(model.scaler.scaled_columns)
     schema = f"delivery_date date, cluster_no int, {coordinates}, n_assigned bigint"
     return small_frame(feed.sparkSession, rows, schema)

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import copy
 import uuid
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -9,16 +11,13 @@ class Location:
     """A path on whichever Hadoop file system the session resolves it to."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._text = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self._text.rstrip('/')}/{name}")
-
-    def __str__(self) -> str:
-        return self._text
+    def __truediv__(self, name: str) -> Self:
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     def qualified(self) -> str:
         """The absolute path, with its scheme."""
@@ -35,18 +34,10 @@ class Location:
         statuses = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(status.getPath().getName() for status in statuses)
 
-    def partition_values(self, column: str) -> list[str]:
-        """The sorted values by which Spark partitioned this folder, as they appear in paths."""
-        prefix = f"{column}="
-        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
-
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def modified_at(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -57,6 +48,9 @@ class Location:
         finally:
             stream.close()
 
+    def modified_at(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def create_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
@@ -67,4 +61,4 @@ class Location:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             self._fs.delete(draft, False)
-            raise FileExistsError(self._text)
+            raise FileExistsError(self.qualified())

@@ -1,40 +1,39 @@
 """A Parquet table with a fixed schema, one row per key, and upserts."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from typing import Any
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from larder.errors import MissingDataError, RejectedBatchError
+from larder.operators.quality import dedup_by_key
 from larder.sources.files import Location
-from larder.sources.versions import Version, VersionedFolder
+from larder.sources.versions import Notes, Version, VersionedFolder
 
 # A table that grows past this many parts merges its newest ones.
 MAX_PARTS = 16
 
+# Stored with every row: the version that added it, and whether it stands for a deletion.
+_VERSION = "_version"
 _DELETED = "_deleted"
-_COPIES = "_copies"
-
-
-class RejectedBatchError(ValueError):
-    """The rows do not fit the table, which was left as it was."""
 
 
 class KeyedTable(VersionedFolder):
     """Rows by key: an upsert replaces the whole row of a known key and inserts a new one.
 
     An upsert writes only its own batch, so its cost does not depend on the size of the table.
-    Reading takes each key's row from the newest part that holds it. Keys are checked to be
-    present and unique in every part on its way in, so a read always gives one row per key.
+    Reading takes each key's row from the newest batch that holds it. Batches are checked on
+    their way in and adopted files are deduplicated, so a read always gives one row per key.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
         super().__init__(spark, path)
         self.schema = schema
         self.key = key
-        self._stored_schema = StructType([*schema, StructField(_DELETED, BooleanType())])
+        bookkeeping = [StructField(_VERSION, LongType()), StructField(_DELETED, BooleanType())]
+        self._stored_schema = StructType([*schema, *bookkeeping])
         self._definition = {"key": key, "columns": _column_types(schema)}
 
     def current(self) -> Version:
@@ -48,56 +47,61 @@ class KeyedTable(VersionedFolder):
         version = self.current()
         return version if version.number else self._advance(version, [])
 
-    def adopt(self, parquet_path: str, check_keys: bool = True) -> None:
+    def adopt(self, parquet_path: str, unique_keys: bool = False) -> None:
         """Start an empty table from existing Parquet files, which are neither copied nor changed.
 
-        The files must stay in place until `compact` has run. The key check can be left out for
-        files that come from a store with a primary key.
+        The files must stay in place until `compact` has run. Until then every read drops their
+        null and repeated keys, unless `unique_keys` vouches that there are none.
         """
         before = self.current()
         if before.parts:
             raise RejectedBatchError(f"{self.path} already holds rows")
-        rows = self._conformed(self.spark.read.parquet(parquet_path))
-        if check_keys:
-            keys = rows.groupBy(self.key).agg(F.count("*").alias(_COPIES))
-            self._require_sound_keys(keys.agg(*self._key_checks()).first().asDict())
-        self._advance(before, [Location(self.spark, parquet_path).qualified()])
-
-    def read(self) -> DataFrame:
-        """The current rows. The result keeps showing this version after later writes."""
-        parts = self.current().parts
-        if not parts:
-            blank = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*blank)
-        return self._merged(parts).where(F.isnull(_DELETED)).drop(_DELETED)
-
-    def upsert(self, batch: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
-        """Store the batch and return its row count.
+        self._require_schema(self.spark.read.parquet(parquet_path))
+        part = Location(self.spark, parquet_path).qualified()
+        self._advance(before, [part], {"unchecked_part": None if unique_keys else part})
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose key is in `only`. Later writes do not change them.
+
+        While the later parts are small, the first one is scanned but never shuffled.
+        """
+        version = self.current()
+        if not version.number:
+            raise MissingDataError(f"there is no table at {self.path}")
+        rows = self._merged(version, 0, only).where(F.isnull(_DELETED))
+        return rows.drop(_VERSION, _DELETED)
+
+    def upsert(self, batch: DataFrame, notes: Notes | None = None) -> int:
+        """Store the batch and return its row count. The table is created if it is absent.
 
         A batch with other columns, a null key or a repeated key is refused as a whole.
         """
-        return self._append(self._conformed(batch), notes)
+        self._require_schema(batch)
+        return self._append(batch, notes)
 
     def apply_changes(self, changes: DataFrame, is_deletion: Column) -> int:
         """Upsert some keys and delete others in one commit. Extra columns are ignored."""
         rows = changes.select(*self.schema.names, F.when(is_deletion, True).alias(_DELETED))
-        self._conformed(rows.drop(_DELETED))
+        self._require_schema(rows.drop(_DELETED))
         return self._append(rows, None)
 
-    def upsert_by_date(self, batches: DataFrame, date_column: str) -> list[str]:
-        """Upsert one batch per date, earliest first, and return the dates.
+    def upsert_by_date(self, batches: DataFrame, column: str, dates: Sequence[date]) -> None:
+        """Upsert the rows of each of the dates in turn; `column` holds a row's date.
 
         One job writes all the batches. Each is then committed by itself, with its date as the
-        note `date_column`, so that a stopped run can tell where to go on.
+        note `column`, so that a stopped run can tell where to go on.
         """
-        self._conformed(batches.drop(date_column))
+        self._require_schema(batches.drop(column))
         version = self.create_if_absent()
-        part, _ = self._write_checked(batches, partition_by=[date_column])
-        dates = Location(self.spark, self.locate(part)).partition_values(date_column)
-        for date in dates:
-            parts = [*version.parts, f"{part}/{date_column}={date}"]
-            version = self._keep_few_parts(self._advance(version, parts, {date_column: date}))
-        return dates
+        if not dates:
+            return
+        turn = F.array_position(F.lit(list(dates)), F.col(column))
+        part, _ = self._write_checked(batches, version.number + turn, partition_by=[column])
+        written = Location(self.spark, self.locate(part)).names()
+        for day in dates:
+            added = [f"{part}/{name}" for name in written if name == f"{column}={day}"]
+            version = self._advance(version, version.parts + added, {column: str(day)})
+        self._keep_few_parts(version)
 
     def compact(self) -> None:
         """Rewrite the table as one part of its own, after which reading it is a plain scan."""
@@ -105,79 +109,80 @@ class KeyedTable(VersionedFolder):
         if version.parts:
             self._merge_from(version, 0)
 
-    def _append(self, rows: DataFrame, notes: Mapping[str, Any] | None) -> int:
+    def _require_schema(self, rows: DataFrame) -> None:
+        if _column_types(rows.schema) != self._definition["columns"]:
+            wanted, found = self.schema.simpleString(), rows.schema.simpleString()
+            raise RejectedBatchError(f"{self.path} takes the schema {wanted}, not {found}")
+
+    def _append(self, rows: DataFrame, notes: Notes | None) -> int:
         before = self.create_if_absent()
-        part, n_rows = self._write_checked(rows)
+        part, n_rows = self._write_checked(rows, F.lit(before.number + 1))
         parts = [*before.parts, part] if n_rows else before.parts
         self._keep_few_parts(self._advance(before, parts, notes))
         return n_rows
 
-    def _write_checked(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, int]:
-        """Write an uncommitted part, checking its keys in the same job.
+    def _write_checked(
+        self, rows: DataFrame, version_number: Column, partition_by: Sequence[str] = ()
+    ) -> tuple[str, int]:
+        """Write an uncommitted part, checking its keys in the same job, and count its rows.
 
         The check adds no shuffle when the rows come from an aggregation or join on the key.
         """
         keys = [*partition_by, self.key]
         values = [F.first(name).alias(name) for name in rows.columns if name not in keys]
-        by_key = rows.groupBy(*keys).agg(F.count("*").alias(_COPIES), *values)
-        part, checks = self._new_part(), Observation()
-        checked = by_key.observe(checks, *self._key_checks()).drop(_COPIES)
-        checked.write.partitionBy(*partition_by).parquet(self.locate(part))
-        self._require_sound_keys(checks.get)
-        return part, checks.get["keys"]
-
-    def _key_checks(self) -> list[Column]:
-        return [
-            F.count("*").alias("keys"),
+        by_key = rows.groupBy(*keys).agg(F.count("*").alias("_copies"), *values)
+        part, counts = self._new_part(), Observation()
+        observed = by_key.observe(
+            counts,
+            F.count("*").alias("all"),
             F.count_if(F.isnull(self.key)).alias("null"),
-            F.count_if(F.col(_COPIES) > 1).alias("repeated"),
-        ]
-
-    def _require_sound_keys(self, checks: Mapping[str, int]) -> None:
+            F.count_if(F.col("_copies") > 1).alias("repeated"),
+        )
+        stored = observed.drop("_copies").withColumn(_VERSION, version_number.cast("long"))
+        stored.write.partitionBy(*partition_by).parquet(self.locate(part))
+        found = counts.get
         for fault in ("null", "repeated"):
-            if checks[fault]:
+            if found[fault]:
                 raise RejectedBatchError(f"rows for {self.path} have a {fault} {self.key}")
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        if _column_types(rows.schema) != self._definition["columns"]:
-            wanted, found = self.schema.simpleString(), rows.schema.simpleString()
-            raise RejectedBatchError(f"{self.path} takes the schema {wanted}, not {found}")
-        return rows.select(*self.schema.names)
-
-    def _merged(self, parts: Sequence[str]) -> DataFrame:
-        """Each key's newest row. While later parts are small, the first is never shuffled."""
-        reader = self.spark.read.schema(self._stored_schema)
-        first, *later = (reader.parquet(self.locate(part)) for part in parts)
+        return part, found["all"]
+
+    def _scan(self, parts: Sequence[str], only: DataFrame | None) -> DataFrame:
+        rows = self.spark.read.schema(self._stored_schema).parquet(*map(self.locate, parts))
+        return rows if only is None else rows.join(only, self.key, "left_semi")
+
+    def _merged(self, version: Version, start: int, only: DataFrame | None = None) -> DataFrame:
+        """Each key's newest row among the parts from `start` on, deletions included."""
+        oldest, later = version.parts[start : start + 1], version.parts[start + 1 :]
+        rows = self._scan(oldest, only)
+        if version.notes.get("unchecked_part") in oldest:
+            rows = dedup_by_key(rows.dropna(subset=self.key), [self.key]).select(*rows.columns)
         if not later:
-            return first
-        changes = later[0]
+            return rows
+        changes = self._scan(later, only)
         if len(later) > 1:
-            numbered = (rows.withColumn("_part", F.lit(n)) for n, rows in enumerate(later))
-            values = [name for name in self._stored_schema.names if name != self.key]
-            newest = (F.max_by(name, "_part").alias(name) for name in values)
-            changes = reduce(DataFrame.union, numbered).groupBy(self.key).agg(*newest)
-        return first.join(changes, self.key, "left_anti").unionByName(changes)
+            values = (name for name in changes.columns if name != self.key)
+            newest = (F.max_by(name, _VERSION).alias(name) for name in values)
+            changes = changes.groupBy(self.key).agg(*newest)
+        return rows.join(changes, self.key, "left_anti").unionByName(changes)
 
-    def _keep_few_parts(self, version: Version) -> Version:
+    def _keep_few_parts(self, version: Version) -> None:
         """Merge the newest parts of like size, so that a row is rewritten only a few times."""
         if len(version.parts) <= MAX_PARTS:
-            return version
+            return
         sizes = [Location(self.spark, self.locate(part)).size() for part in version.parts]
-        start = len(sizes) - 2
+        start = MAX_PARTS - 1
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
-        return self._merge_from(version, start)
+        self._merge_from(version, start)
 
-    def _merge_from(self, version: Version, start: int) -> Version:
-        rows, part = self._merged(version.parts[start:]), self._new_part()
+    def _merge_from(self, version: Version, start: int) -> None:
+        rows, part = self._merged(version, start), self._new_part()
         if start == 0:
-            rows = rows.where(F.isnull(_DELETED))
+            rows = rows.where(F.isnull(_DELETED)).drop(_VERSION, _DELETED)
         rows.write.parquet(self.locate(part))
-        return self._advance(version, [*version.parts[:start], part])
+        self._advance(version, [*version.parts[:start], part])
 
-    def _advance(
-        self, after: Version, parts: Sequence[str], notes: Mapping[str, Any] | None = None
-    ) -> Version:
+    def _advance(self, after: Version, parts: Sequence[str], notes: Notes | None = None) -> Version:
         kept = {**after.notes, **(notes or {}), "definition": self._definition}
         return self._commit(after, parts, kept)
 

@@ -14,7 +14,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from larder.config import ConfigError, ProductSpec
+from larder.config import ProductSpec
+from larder.errors import ConfigError
 from larder.sources.files import Location
 
 

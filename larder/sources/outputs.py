@@ -1,26 +1,24 @@
 """Stage outputs, each of which replaces the one before it as a whole."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from larder.errors import MissingDataError
 from larder.sources.files import Location
-from larder.sources.versions import VersionedFolder
-
-
-class MissingOutputError(FileNotFoundError):
-    """The stage that writes this output has not finished yet."""
+from larder.sources.versions import Notes, Version, VersionedFolder
 
 
 class Output(VersionedFolder):
     """Files of any format that are replaced all at once."""
 
     @contextmanager
-    def replacing(self, notes: Mapping[str, Any] | None = None, suffix: str = "") -> Iterator[str]:
+    def replacing(self, notes: Notes | None = None, suffix: str = "") -> Iterator[str]:
         """Give a fresh path to write to, which becomes the content if the block succeeds."""
         before, part = self.current(), self._new_part() + suffix
         yield self.locate(part)
@@ -28,31 +26,37 @@ class Output(VersionedFolder):
 
     def data_path(self) -> str:
         """Where the current content lies, as ordinary files that any tool can read."""
-        if not (parts := self.current().parts):
-            raise MissingOutputError(f"{self.path} holds no finished output")
-        return self.locate(parts[0])
+        return self._content(self.current())
+
+    def _content(self, version: Version) -> str:
+        if not version.parts:
+            raise MissingDataError(f"{self.path} holds no finished output")
+        return self.locate(version.parts[0])
 
 
 class ParquetOutput(Output):
     """A table such as the model input or the predictions."""
 
-    def replace(self, df: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
+    def replace(self, df: DataFrame, notes: Notes | None = None) -> int:
         """Make `df` the content and return its row count. `df` may read the old content."""
         written = Observation()
-        with self.replacing(notes) as path:
+        with self.replacing({**(notes or {}), "schema": df.schema.jsonValue()}) as path:
             df.observe(written, F.count("*").alias("rows")).write.parquet(path)
         return written.get["rows"]
 
     def read(self) -> DataFrame:
         """The current content. Plain Parquet that another tool put at the path is read as it is."""
-        is_plain = not self._versions.exists() and Location(self.spark, self.path).exists()
-        return self.spark.read.parquet(self.path if is_plain else self.data_path())
+        if not self._versions.exists() and Location(self.spark, self.path).exists():
+            return self.spark.read.parquet(self.path)
+        version = self.current()
+        path = self._content(version)
+        return self.spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(path)
 
 
 class JsonOutput(Output):
     """A small document such as a model or the metrics of a sweep."""
 
-    def replace(self, document: Any, notes: Mapping[str, Any] | None = None) -> None:
+    def replace(self, document: Any, notes: Notes | None = None) -> None:
         with self.replacing(notes, suffix=".json") as path:
             Location(self.spark, path).create_text(json.dumps(document, indent=2, allow_nan=False))
 

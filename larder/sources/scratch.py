@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.config import ConfigError
+from larder.errors import ConfigError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -11,15 +11,15 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from larder.errors import ConcurrentWriteError, MissingDataError
 from larder.sources.files import Location
 
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job committed first; this job's change was not applied and can be run again."""
+Notes = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,10 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._versions = Location(spark, f"{self.path}/_versions")
+
+    @cached_property
+    def _versions(self) -> Location:
+        return Location(self.spark, f"{self.path}/_versions")
 
     def current(self) -> Version:
         # Numbers have no gaps, so a doubling search finds the last without listing them all.
@@ -51,11 +54,9 @@ class VersionedFolder:
         while not is_absent(beyond):
             beyond *= 2
         number = bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
-        if number == 0:
-            return Version()
-        return Version(number, **json.loads(self._version_file(number).read_text()))
+        return self._load(number) if number else Version()
 
-    def has_notes(self, notes: Mapping[str, Any]) -> bool:
+    def has_notes(self, notes: Notes) -> bool:
         stored = self.current().notes
         return all(stored.get(name) == value for name, value in notes.items())
 
@@ -63,6 +64,16 @@ class VersionedFolder:
         """The full path of a part. Adopted parts lie outside the folder and carry their own."""
         return f"{self.path}/{part}" if part.startswith("parts/") else part
 
+    def restore(self, number: int) -> Version:
+        """Undo all changes after a version by committing its content once more."""
+        now = self.current()
+        if not 1 <= number <= now.number:
+            raise MissingDataError(f"{self.path} has no version {number}")
+        then = self._load(number)
+        if gone := [p for p in then.parts if not Location(self.spark, self.locate(p)).exists()]:
+            raise MissingDataError(f"version {number} of {self.path} has lost the parts {gone}")
+        return self._commit(now, then.parts, then.notes)
+
     def unused_parts(self) -> list[str]:
         """Folders that the current version does not need, for a retention job to clear."""
         used = {part.split("/")[1] for part in self.current().parts if part.startswith("parts/")}
@@ -73,7 +84,7 @@ class VersionedFolder:
         self._versions.make_folder()
         return f"parts/{uuid.uuid4().hex}"
 
-    def _commit(self, after: Version, parts: Sequence[str], notes: Mapping[str, Any]) -> Version:
+    def _commit(self, after: Version, parts: Sequence[str], notes: Notes) -> Version:
         version = Version(after.number + 1, list(parts), dict(notes))
         document = json.dumps({"parts": version.parts, "notes": version.notes}, indent=2)
         try:
@@ -82,5 +93,8 @@ class VersionedFolder:
             raise ConcurrentWriteError(f"{self.path} changed during this write") from error
         return version
 
+    def _load(self, number: int) -> Version:
+        return Version(number, **json.loads(self._version_file(number).read_text()))
+
     def _version_file(self, number: int) -> Location:
         return self._versions / f"{number:010d}.json"

@@ -1,8 +1,8 @@
 """Centres that follow the feed and gradually forget old edits.
 
 Each centre is the weighted mean of its saved position and of the valid edits that were nearest
-to it when they arrived. Weights halve with every half-life on the feed's own clock, so the pace
-of forgetting depends neither on the size of the batches nor on when the job happens to run.
+to it when they arrived. Weights fade by the hour on the feed's own clock, so the pace of
+forgetting depends neither on the size of the batches nor on when the job happens to run.
 """
 
 import math
@@ -16,78 +16,96 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.clustering.model import ClusterModel
 from larder.clustering.online import absorb
+from larder.clustering.scaling import standardize_features
+from larder.clustering.scoring import assign_clusters
+from larder.config import PREDICTION
+from larder.functions.sql_text import double_fields
 from larder.operators.edits import once_each, valid_edits
 from larder.operators.small import small_frame
 from larder.plans.warehouse import Warehouse
-from larder.reports.models import doubles
 from larder.sources.outputs import JsonOutput
 from larder.streaming.runner import arriving_feed, start
 
-SECONDS_PER_DAY = 86_400
-
 
 @dataclass(frozen=True, eq=False)
 class AdaptedModel:
-    """A model with each centre's remaining weight at `clock`, in seconds, after `batch_id`."""
+    """A model after `batch_id`, with each centre's remaining weight at `hour` since 1970."""
 
     model: ClusterModel
     weights: np.ndarray
-    clock: int | None = None
+    hour: int | None = None
     n_updates: int = 0
     batch_id: int = -1
 
     def after(self, edits: DataFrame, batch_id: int, half_life_days: float) -> Self:
         """The state once a batch of edits has been absorbed."""
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        time = F.timestamp_diff("SECOND", epoch, "received_at")
-        n_edits, earliest, latest = edits.agg(F.count("*"), F.min(time), F.max(time)).first()
-        if not n_edits:
+        if not (cells := _hourly_sums(edits, self.model).collect()):
             return replace(self, batch_id=batch_id)
-        before = earliest if self.clock is None else self.clock
-        now, half_life = max(before, latest), half_life_days * SECONDS_PER_DAY
-        faded = self.weights * 0.5 ** ((now - before) / half_life)
-        model, gained = absorb(self.model, faded, edits, F.pow(0.5, (now - time) / half_life))
-        return type(self)(model, faded + gained, now, self.n_updates + n_edits, batch_id)
+        hours = [cell["hour"] for cell in cells]
+        before = min(hours) if self.hour is None else self.hour
+        now = max(before, *hours)
+
+        def fading(hour: int) -> float:
+            return 0.5 ** ((now - hour) / (24 * half_life_days))
+
+        gained, sums = np.zeros_like(self.weights), np.zeros_like(self.model.centres)
+        for number, hour, n_edits, *coordinates in cells:
+            gained[number] += fading(hour) * n_edits
+            sums[number] += fading(hour) * np.array(coordinates)
+        weights = fading(before) * self.weights
+        n_updates = self.n_updates + sum(cell["n_edits"] for cell in cells)
+        model = absorb(self.model, weights, gained, sums)
+        return type(self)(model, weights + gained, now, n_updates, batch_id)
+
+    @classmethod
+    def from_dict(cls, document: dict[str, Any]) -> Self:
+        weights = np.array(document["weights"], float)
+        return cls(ClusterModel.from_dict(document), weights, **document["progress"])
 
     def to_dict(self) -> dict[str, Any]:
         """A saved model like any other, with the stream's progress on the side."""
-        progress = {"clock": self.clock, "n_updates": self.n_updates, "batch_id": self.batch_id}
+        progress = {"hour": self.hour, "n_updates": self.n_updates, "batch_id": self.batch_id}
         return self.model.to_dict() | {"weights": self.weights.tolist(), "progress": progress}
 
 
+def _hourly_sums(edits: DataFrame, model: ClusterModel) -> DataFrame:
+    """Per nearest centre and `hour` of receipt: `n_edits`, and their standardised sums."""
+    hour = F.unix_date(F.col("received_at").cast("date")) * 24 + F.hour("received_at")
+    scaled = standardize_features(assign_clusters(edits, model), model.scaler)
+    return scaled.groupBy(PREDICTION, hour.alias("hour")).agg(
+        F.count("*").alias("n_edits"), *map(F.sum, model.scaler.scaled_columns)
+    )
+
+
 def adapted_model_output(warehouse: Warehouse) -> JsonOutput:
     return JsonOutput(warehouse.spark, warehouse.config.paths.under_root("adapted_model"))
 
 
 def _current(warehouse: Warehouse, saved: ClusterModel) -> AdaptedModel:
     output = adapted_model_output(warehouse)
-    if not output.current().parts:
-        return AdaptedModel(saved, np.full(len(saved.centres), warehouse.config.stream.prior_weight))
-    stored = output.read()
-    return AdaptedModel(
-        ClusterModel.from_dict(stored), np.array(stored["weights"]), **stored["progress"]
-    )
+    if output.current().parts:
+        return AdaptedModel.from_dict(output.read())
+    prior = np.full(len(saved.centres), warehouse.config.stream.prior_weight, float)
+    return AdaptedModel(saved, prior)
 
 
-def absorb_batch(warehouse: Warehouse, saved: ClusterModel, edits: DataFrame, batch_id: int) -> None:
+def absorb_batch(
+    warehouse: Warehouse, saved: ClusterModel, edits: DataFrame, batch_id: int
+) -> None:
     """Move the centres by one batch and save them, unless that batch is already part of them."""
     state = _current(warehouse, saved)
-    edits.persist()
-    try:
-        # Even a replayed batch is read, because Spark records its ids as seen only then.
-        moved = state.after(edits, batch_id, warehouse.config.stream.half_life_days)
-    finally:
-        edits.unpersist()
+    # Even a replayed batch is read, because Spark records its ids as seen only then.
+    moved = state.after(edits, batch_id, warehouse.config.stream.half_life_days)
     if batch_id > state.batch_id:
         adapted_model_output(warehouse).replace(moved.to_dict())
 
 
-def adapt_centres(warehouse: Warehouse, saved: ClusterModel) -> list[StreamingQuery]:
+def adapt_centres(warehouse: Warehouse, saved: ClusterModel) -> StreamingQuery:
     """Start from the saved model and save a moved copy of it after every batch."""
     spec = warehouse.spec
     edits = once_each(valid_edits(arriving_feed(warehouse), spec), "received_at", *spec.columns)
     writer = edits.writeStream.foreachBatch(lambda df, n: absorb_batch(warehouse, saved, df, n))
-    return [start(warehouse, "adapt_centres", writer)]
+    return start(warehouse, "adapt_centres", writer)
 
 
 def adapted_centres(warehouse: Warehouse, saved: ClusterModel) -> DataFrame:
@@ -95,10 +113,10 @@ def adapted_centres(warehouse: Warehouse, saved: ClusterModel) -> DataFrame:
     state = _current(warehouse, saved)
     rows = (
         (n, *now, state.weights[n], math.dist(now, then), state.n_updates, state.batch_id + 1)
-        for n, (now, then) in enumerate(zip(state.model.centres, saved.centres))
+        for n, (now, then) in enumerate(zip(state.model.centres, saved.centres, strict=True))
     )
     schema = (
-        f"cluster_no int, {doubles(saved.scaler.scaled_columns)}, "
+        f"cluster_no int, {double_fields(saved.scaler.scaled_columns)}, "
         "weight double, shift double, n_updates bigint, n_batches bigint"
     )
     return small_frame(warehouse.spark, rows, schema)

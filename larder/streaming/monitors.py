@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from larder.clustering.model import ClusterModel, Scaler
-from larder.clustering.numbering import overlaps
 from larder.clustering.scoring import assign_clusters
 from larder.config import PREDICTION
 from larder.operators.edits import VALID, checked_edits, latest_edits, once_each, valid_edits
@@ -17,6 +16,7 @@ from larder.operators.small import small_frame
 from larder.plans.warehouse import Warehouse
 from larder.sources.keyed_table import KeyedTable
 from larder.streaming.runner import arriving_feed, start
+from larder.streaming.tables import upsert_updates
 
 SCALER_DRIFT_REPORT = "scaler_drift"
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -28,7 +28,7 @@ def hourly_quality_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.spark, path, StructType.fromDDL(schema), "hour_start")
 
 
-def track_hourly_quality(warehouse: Warehouse) -> list[StreamingQuery]:
+def track_hourly_quality(warehouse: Warehouse) -> StreamingQuery:
     """Count all, valid and late edits per hour of editing. A batch upserts the hours it touched."""
     table, edited_at = hourly_quality_table(warehouse), F.col("edited_at")
     edits = checked_edits(arriving_feed(warehouse), warehouse.spec)
@@ -43,11 +43,10 @@ def track_hourly_quality(warehouse: Warehouse) -> list[StreamingQuery]:
             F.count_if(F.col("received_at") > edited_at + F.expr(LATE_AFTER)).alias("n_late"),
         )
     )
-    writer = hours.writeStream.outputMode("update").foreachBatch(lambda df, _: table.upsert(df))
-    return [start(warehouse, "hourly_quality", writer)]
+    return upsert_updates(warehouse, "hourly_quality", hours, table)
 
 
-def track_scaler_drift(warehouse: Warehouse, scaler: Scaler) -> list[StreamingQuery]:
+def track_scaler_drift(warehouse: Warehouse, scaler: Scaler) -> StreamingQuery:
     """Report each feature's running mean and deviation over all valid edits.
 
     `mean_shift` is the distance from the scaler's mean, in units of the scaler's deviation.
@@ -66,7 +65,7 @@ def track_scaler_drift(warehouse: Warehouse, scaler: Scaler) -> list[StreamingQu
         F.try_divide(F.col("mean") - saved_mean, saved_std).alias("mean_shift"),
     )
     writer = statistics.writeStream.outputMode("complete")
-    return [start(warehouse, "scaler_drift", writer.foreachBatch(lambda df, _: report.replace(df)))]
+    return start(warehouse, "scaler_drift", writer.foreachBatch(lambda df, _: report.replace(df)))
 
 
 def membership_table(warehouse: Warehouse) -> KeyedTable:
@@ -84,23 +83,22 @@ def move_members(members: KeyedTable, batch: DataFrame) -> None:
     # Repartitioning drops the batch's sort order, which Spark 4.1 fails to prune from a cache.
     batch = batch.repartition(members.key).persist()
     try:
-        sizes = Counter(dict(members.current().notes.get("sizes", [])))
-        for old, new, n_products in overlaps(members.read(), batch, members.key, "right").collect():
-            sizes[new] += n_products
-            if old is not None:
-                sizes[old] -= n_products
+        sizes = Counter(dict(members.create_if_absent().notes.get("sizes", [])))
+        leaving = members.read(only=batch).withColumn("change", F.lit(-1))
+        moves = batch.withColumn("change", F.lit(1)).unionByName(leaving)
+        sizes.update(dict(moves.groupBy(PREDICTION).sum("change").collect()))
         members.upsert(batch, {"sizes": sorted(sizes.items())})
     finally:
         batch.unpersist()
 
 
-def track_cluster_sizes(warehouse: Warehouse, model: ClusterModel) -> list[StreamingQuery]:
+def track_cluster_sizes(warehouse: Warehouse, model: ClusterModel) -> StreamingQuery:
     """Count each edited product in the cluster of its latest valid edit, and in no other."""
     spec, members = warehouse.spec, membership_table(warehouse)
     scored = assign_clusters(valid_edits(arriving_feed(warehouse), spec), model)
     writer = latest_edits(scored, spec.key, PREDICTION).writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda df, _: move_members(members, df))
-    return [start(warehouse, "cluster_sizes", writer)]
+    return start(warehouse, "cluster_sizes", writer)
 
 
 def cluster_sizes(warehouse: Warehouse, model: ClusterModel) -> DataFrame:

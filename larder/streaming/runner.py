@@ -1,6 +1,6 @@
 """What all streaming jobs share: their source, their checkpoint and their trigger."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -25,20 +26,10 @@ def arriving_feed(warehouse: Warehouse) -> DataFrame:
 def start(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> StreamingQuery:
     """Start a job, or go on from where the last job of this name stopped."""
     interval = warehouse.config.stream.interval
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = warehouse.config.paths.under_root(f"checkpoints/{name}")
     with _session_defaults(warehouse.spark, STATE_SETTINGS):
-        return writer.option("checkpointLocation", checkpoint).start()
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until the queries end. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
 @contextmanager

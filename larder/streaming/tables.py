@@ -7,11 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from larder.clustering.model import ClusterModel
 from larder.clustering.scoring import assign_clusters, project_predictions
 from larder.operators.edits import (
-    NO_CODE,
-    NO_NUTRIENTS,
     VALID,
     checked_edits,
     latest_edits,
+    loadable_edits,
     once_each,
     valid_edits,
 )
@@ -19,56 +18,61 @@ from larder.plans.warehouse import Warehouse
 from larder.sources.keyed_table import KeyedTable
 from larder.streaming.runner import arriving_feed, start
 
-CLEAN_FOLDER = "clean_edits"
-QUARANTINE_FOLDER = "quarantine/edits"
+ROUTED_EDITS = "edits"
+FOLDER, CLEAN, QUARANTINE = "folder", "clean", "quarantine"
 
 
-def _upsert_latest(
-    warehouse: Warehouse, name: str, latest: DataFrame, table: KeyedTable
-) -> list[StreamingQuery]:
-    # Spark's state holds each product's latest edit, and a batch carries it for the products it
-    # touched. So a late edit cannot displace a newer one, and a replay writes the same rows.
-    writer = latest.writeStream.outputMode("update").foreachBatch(lambda df, _: table.upsert(df))
-    return [start(warehouse, name, writer)]
+def upsert_updates(
+    warehouse: Warehouse, name: str, aggregate: DataFrame, table: KeyedTable
+) -> StreamingQuery:
+    """Mirror a streaming aggregate with one row per key in a keyed table.
 
+    A batch carries the whole new state of the keys that it touched, so a replay changes nothing.
+    """
+    table.create_if_absent()
+    writer = aggregate.writeStream.outputMode("update")
+    return start(warehouse, name, writer.foreachBatch(lambda batch, _: table.upsert(batch)))
+
+
+def ingest_edits(warehouse: Warehouse) -> StreamingQuery:
+    """Keep each product's row in the raw table at its latest edit that names a feature.
 
-def ingest_edits(warehouse: Warehouse) -> list[StreamingQuery]:
-    """Keep each product's row in the raw table at its latest edit that names a feature."""
+    Spark's state holds every product's latest edit, so a late one cannot displace a newer one.
+    """
     spec = warehouse.spec
-    edits = checked_edits(arriving_feed(warehouse), spec)
-    loadable = edits.where(~F.col("outcome").isin(NO_CODE, NO_NUTRIENTS))
-    latest = latest_edits(loadable, spec.key, *spec.columns)
-    return _upsert_latest(warehouse, "ingest_edits", latest, warehouse.raw_table)
+    latest = latest_edits(loadable_edits(arriving_feed(warehouse), spec), spec.key, *spec.columns)
+    return upsert_updates(warehouse, "ingest_edits", latest, warehouse.raw_table)
 
 
-def publish_edits(warehouse: Warehouse, model: ClusterModel) -> list[StreamingQuery]:
+def publish_edits(warehouse: Warehouse, model: ClusterModel) -> StreamingQuery:
     """Keep each product's row in the result table at its latest valid edit, scored by the model."""
     spec = warehouse.spec
     latest = latest_edits(valid_edits(arriving_feed(warehouse), spec), spec.key, *spec.columns)
     scored = project_predictions(assign_clusters(latest, model), spec.key, spec.columns)
-    return _upsert_latest(warehouse, "publish_edits", scored, warehouse.result_table)
+    return upsert_updates(warehouse, "publish_edits", scored, warehouse.result_table)
 
 
-def route_edits(warehouse: Warehouse) -> list[StreamingQuery]:
-    """Append every edit once, flattened and with its `outcome`, to one of two folders.
+def route_edits(warehouse: Warehouse) -> StreamingQuery:
+    """Append every edit once, flattened and with its `outcome`, to a clean or a quarantine folder.
 
-    Both are Spark file sinks, whose commit logs hide the files of a failed batch from readers.
+    The two folders belong to one Spark file sink, so a batch is committed to both or to neither.
     """
-    spec, is_valid = warehouse.spec, F.col("outcome") == VALID
+    spec = warehouse.spec
     edits = checked_edits(arriving_feed(warehouse), spec)
-
-    def append(folder: str, chosen: DataFrame) -> StreamingQuery:
-        writer = once_each(chosen, spec.key, *spec.columns, "outcome").writeStream.format("parquet")
-        path = warehouse.config.paths.under_root(folder)
-        return start(warehouse, folder, writer.option("path", path))
-
-    return [
-        append(CLEAN_FOLDER, edits.where(is_valid)),
-        append(QUARANTINE_FOLDER, edits.where(~is_valid)),
-    ]
-
-
-def routed_edits(warehouse: Warehouse, folder: str) -> DataFrame:
-    """What `route_edits` has committed to one of its folders."""
-    schema = f"update_id bigint, {warehouse.spec.raw_schema.toDDL()}, outcome string"
-    return warehouse.spark.read.schema(schema).parquet(warehouse.config.paths.under_root(folder))
+    folder = F.when(F.col("outcome") == VALID, CLEAN).otherwise(QUARANTINE)
+    writer = (
+        once_each(edits, spec.key, *spec.columns, "outcome")
+        .withColumn(FOLDER, folder)
+        .writeStream.format("parquet")
+        .partitionBy(FOLDER)
+        .option("path", warehouse.config.paths.under_root(ROUTED_EDITS))
+    )
+    return start(warehouse, "route_edits", writer)
+
+
+def routed_edits(warehouse: Warehouse) -> DataFrame:
+    """What `route_edits` has committed. A filter on `FOLDER` reads only that folder."""
+    features = warehouse.spec.raw_schema.toDDL()
+    schema = f"update_id bigint, {features}, outcome string, {FOLDER} string"
+    path = warehouse.config.paths.under_root(ROUTED_EDITS)
+    return warehouse.spark.read.schema(schema).parquet(path)

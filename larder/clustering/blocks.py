@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import Any, Self
 
@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.clustering.kernels import as_block, standardise
 from larder.clustering.model import Scaler
@@ -20,8 +21,12 @@ from larder.functions.values import uniform_hash
 # A task with fewer values than this costs more to start than to run.
 MIN_VALUES_PER_TASK = 160_000
 
-# Results of more tasks than this are merged on the executors before they are collected.
-MAX_COLLECTED_TASKS = 64
+# The tasks' partial results are merged on the executors, so many at a time, until at most
+# MAX_COLLECTED_RESULTS are left, or one for each request.
+MERGE_FAN_IN = 64
+MAX_COLLECTED_RESULTS = 256
+
+_RESULTS = StructType().add("request", "integer").add("result", "binary")
 
 Batches = Iterator[pa.RecordBatch]
 Request = tuple[int, Callable[[np.ndarray, np.ndarray], Any]]
@@ -41,7 +46,7 @@ def as_matrix(vectors: pa.ListArray) -> np.ndarray:
 
 
 class PointBlocks:
-    """Feature rows, standardised and packed into blocks.
+    """Feature rows, standardised and packed into blocks, and cached within a `with` statement.
 
     Each cached row holds thousands of points as one byte string, which reaches NumPy without
     any work per point. The cache spills to disk, and a lost part is rebuilt from the input.
@@ -77,18 +82,15 @@ class PointBlocks:
         """Answer many requests in one pass over the points.
 
         A request is a group and a function of a block and its draws. Its answer is the merge of
-        that function's results over all blocks of the group.
+        that function's results over all blocks of the group, and must be of bounded size.
         """
-        schema = "request int, result binary"
-        results = self._blocks.mapInArrow(partial(_answer, requests, merge, self._width), schema)
-        if self._tasks > MAX_COLLECTED_TASKS:
-            results = results.withColumn("task", F.spark_partition_id())
-            results = results.repartition(MAX_COLLECTED_TASKS, "task").drop("task")
-            results = results.mapInArrow(partial(_combine, merge), schema)
-        final = _merge_encoded(results.collect(), merge)
-        if len(final) < len(requests):
+        results = self._blocks.mapInArrow(partial(_answer, requests, merge, self._width), _RESULTS)
+        answers: list[list[Any]] = [[] for _ in requests]
+        for number, encoded in _merged_down(results, len(requests), self._tasks, merge).collect():
+            answers[number].append(pickle.loads(encoded))
+        if not all(answers):
             raise ModelError("cannot fit a group that has no rows")
-        return [final[number] for number in range(len(requests))]
+        return [merge(partial_results) for partial_results in answers]
 
 
 def _pack(scalings: Sequence[tuple[np.ndarray, np.ndarray]], batches: Batches) -> Batches:
@@ -103,35 +105,26 @@ def _pack(scalings: Sequence[tuple[np.ndarray, np.ndarray]], batches: Batches) -
 
 def _answer(requests: Sequence[Request], merge: Merge, width: int, batches: Batches) -> Batches:
     results: dict[int, Any] = {}
-    for group, packed in _rows(batches):
-        values = np.frombuffer(packed).reshape(width + 1, -1)
-        block, draws = as_block(values[:width]), values[width]
-        for number, (wanted_group, function) in enumerate(requests):
-            if wanted_group == group:
-                _add(results, number, function(block, draws), merge)
-    yield _encode(results)
-
-
-def _combine(merge: Merge, batches: Batches) -> Batches:
-    yield _encode(_merge_encoded(_rows(batches), merge))
-
-
-def _merge_encoded(rows: Iterable[tuple[int, bytes]], merge: Merge) -> dict[int, Any]:
-    results: dict[int, Any] = {}
-    for number, encoded in rows:
-        _add(results, number, pickle.loads(encoded), merge)
-    return results
-
-
-def _add(results: dict[int, Any], number: int, result: Any, merge: Merge) -> None:
-    results[number] = merge([results[number], result]) if number in results else result
-
-
-def _rows(batches: Batches) -> Iterator[tuple[int, bytes]]:
     for batch in batches:
-        yield from zip(*batch.to_pydict().values(), strict=True)
+        for group, packed in zip(*batch.to_pydict().values(), strict=True):
+            values = np.frombuffer(packed).reshape(width + 1, -1)
+            block, draws = as_block(values[:width]), values[width]
+            for number, (wanted_group, function) in enumerate(requests):
+                if wanted_group == group:
+                    new = function(block, draws)
+                    results[number] = merge([results[number], new]) if number in results else new
+    encoded = pa.array([pickle.dumps(result) for result in results.values()], pa.binary())
+    yield pa.record_batch({"request": pa.array(list(results), pa.int32()), "result": encoded})
 
 
-def _encode(results: dict[int, Any]) -> pa.RecordBatch:
-    encoded = pa.array([pickle.dumps(result) for result in results.values()], pa.binary())
-    return pa.record_batch({"request": pa.array(list(results), pa.int32()), "result": encoded})
+def _merged_down(results: DataFrame, n_requests: int, n_tasks: int, merge: Merge) -> DataFrame:
+    def combine(rows: pa.Table) -> pa.Table:
+        merged = merge([pickle.loads(encoded) for encoded in rows["result"].to_pylist()])
+        return rows[:1].set_column(1, "result", pa.array([pickle.dumps(merged)]))
+
+    results, per_request = results.withColumn("bucket", F.spark_partition_id()), n_tasks
+    while per_request > 1 and per_request * n_requests > MAX_COLLECTED_RESULTS:
+        per_request = math.ceil(per_request / MERGE_FAN_IN)
+        buckets = results.withColumn("bucket", F.col("bucket") % per_request)
+        results = buckets.groupBy("request", "bucket").applyInArrow(combine, buckets.schema)
+    return results.drop("bucket")

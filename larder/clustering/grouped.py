@@ -1,14 +1,17 @@
-"""A separate k-means model for every group of rows, however many and however large they are."""
+"""A separate k-means model for every group of rows, however many and however large they are.
+
+The models form a table with one row per group: its `feature_means` and `feature_stds`, its
+standardised `centres`, and the `sizes` of their clusters.
+"""
 
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 from itertools import batched
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.clustering import kernels, starts
@@ -17,69 +20,111 @@ from larder.clustering.kmeans import fit_candidates
 from larder.clustering.model import Scaler
 from larder.clustering.scaling import assemble_features
 from larder.config import PREDICTION, FitSettings
+from larder.functions.geometry import index_of_least
 from larder.functions.values import uniform_hash
+from larder.operators.joins import lookup_join, with_known_size
 from larder.operators.moments import feature_moments
-from larder.sources.scratch import pin
+from larder.operators.small import small_frame
+from larder.sources.scratch import scratch_folder
 
-# The largest group that one task fits by itself.
-MAX_ROWS_IN_TASK = 50_000
+# The largest group that one task fits by itself, counted in rows times features.
+MAX_VALUES_IN_TASK = 1_000_000
 
 # How many larger groups share one series of passes.
-GROUPS_PER_WAVE = 64
+GROUPS_PER_WAVE = 256
 
 
-def cluster_within_groups(
-    df: DataFrame,
-    key: str,
-    group: str,
-    features: Sequence[str],
-    k: int,
-    settings: FitSettings,
-    max_rows_in_task: int = MAX_ROWS_IN_TASK,
+def fit_group_models(
+    df: DataFrame, key: str, group: str, features: Sequence[str], k: int, settings: FitSettings
 ) -> DataFrame:
-    """Return key, group and `prediction`, scaling and fitting each non-null group by itself.
+    """Scale and fit each non-null group by itself. The rows are read several times.
 
     Groups are counted first. Small ones are fitted side by side, each within a task. The others
     stay spread over the cluster and are fitted by shared passes, so no group is ever cut down.
     """
-    rows = df.select(F.col(key).alias("_key"), F.col(group).alias("_group"), *features)
-    rows = pin(rows.where(F.isnotnull("_group")))
-    sizes = rows.groupBy("_group").count()
-    large = [row["_group"] for row in sizes.where(F.col("count") > max_rows_in_task).collect()]
-    in_tasks = _fit_in_tasks(rows.where(~F.col("_group").isin(large)), features, k, settings)
-    waves = batched(large, GROUPS_PER_WAVE)
-    by_passes = (_fit_by_passes(rows, wave, features, k, settings) for wave in waves)
-    return reduce(DataFrame.union, by_passes, in_tasks).toDF(key, group, PREDICTION)
+    spark, folder = df.sparkSession, scratch_folder(df.sparkSession)
+    rows = df.select(key, F.col(group).alias("_group"), *features).where(F.isnotnull("_group"))
+    schema = (
+        f"_group {df.schema[group].dataType.simpleString()}, feature_means array<double>, "
+        "feature_stds array<double>, centres array<array<double>>, sizes array<bigint>"
+    )
+    sizes = rows.groupBy("_group").agg(F.count("*").alias("_size"))
+    large = with_known_size(sizes.where(F.col("_size") * len(features) > MAX_VALUES_IN_TASK))
+
+    in_small_groups = lookup_join(rows, large, "_group", spread_by=key).where(F.isnull("_size"))
+    _fit_in_tasks(in_small_groups, features, k, settings, schema).write.parquet(folder)
+    for wave in batched((row["_group"] for row in large.toLocalIterator()), GROUPS_PER_WAVE):
+        models = small_frame(spark, _fit_by_passes(rows, wave, features, k, settings), schema)
+        models.coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder).withColumnRenamed("_group", group)
+
+
+def assign_within_groups(
+    df: DataFrame, models: DataFrame, key: str, group: str, features: Sequence[str]
+) -> DataFrame:
+    """Add the `prediction` of each row's own group's model. Rows without one are left out."""
+    mean, std = F.col("feature_means"), F.col("feature_stds")
+    scores = {
+        f"_z{index}": F.coalesce(F.try_divide(F.col(name) - mean[index], std[index]), F.lit(0.0))
+        for index, name in enumerate(features)
+    }
+
+    def squared_distance(centre: Column) -> Column:
+        return sum((F.col(score) - centre[index]) ** 2 for index, score in enumerate(scores))
+
+    return (
+        lookup_join(df, models, group, spread_by=key, how="inner")
+        .withColumns(scores)
+        .withColumn("_squares", F.transform("centres", squared_distance))
+        .select(*df.columns, index_of_least("_squares").alias(PREDICTION))
+    )
+
+
+def group_centres(models: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
+    """One row per group and `cluster_no`: the centre in the features' units, and `n_products`."""
+    centre, mean, std = F.col("centre"), F.col("feature_means"), F.col("feature_stds")
+    unscaled = ((centre[i] * std[i] + mean[i]).alias(name) for i, name in enumerate(features))
+    return models.select("*", F.posexplode("centres").alias("cluster_no", "centre")).select(
+        group, "cluster_no", *unscaled, F.get("sizes", "cluster_no").alias("n_products")
+    )
 
 
 def _fit_in_tasks(
-    rows: DataFrame, features: Sequence[str], k: int, settings: FitSettings
+    rows: DataFrame, features: Sequence[str], k: int, settings: FitSettings, schema: str
 ) -> DataFrame:
     seed, trials = settings.seed, settings.start_trials
     max_iter, tolerance = settings.max_iter, settings.tolerance
 
     def fit(members: pa.Table) -> pa.Table:
-        # A fixed order keeps the sums, and so the labels, the same when a task is run again.
+        # A fixed order keeps the sums, and so the centres, the same when a task is run again.
         members = members.sort_by("draw")
         points = as_matrix(members["point"].combine_chunks())
-        varies = np.ptp(points, axis=0) > 0
+        mean, varies = points.mean(axis=0), np.ptp(points, axis=0) > 0
         std = points.std(axis=0, ddof=1) * varies if varies.any() else np.zeros(len(varies))
-        block = kernels.as_block(kernels.standardise(points, points.mean(axis=0), std).T)
+        block = kernels.as_block(kernels.standardise(points, mean, std).T)
         sample = starts.sample_block(block, members["draw"].to_numpy())
         start = starts.choose_start(sample, k, seed, trials)
-        labels = kernels.nearest(block, kernels.iterate(block, 1.0, start, max_iter, tolerance))
-        return members.select(["_key", "_group"]).append_column(PREDICTION, pa.array(labels))
+        centres = kernels.iterate(block, 1.0, start, max_iter, tolerance)
+        return pa.table(
+            {
+                "_group": members["_group"][:1],
+                "feature_means": [mean],
+                "feature_stds": [std],
+                "centres": [centres.tolist()],
+                "sizes": [kernels.sizes(kernels.totals(block, centres))],
+            }
+        )
 
-    schema = rows.select("_key", "_group", F.lit(None).cast("int").alias(PREDICTION)).schema
     draw = uniform_hash(0, "point").alias("draw")
-    points = assemble_features(rows, features).select("_key", "_group", "point", draw)
+    points = assemble_features(rows, features).select("_group", "point", draw)
+    # Spark sizes tasks by bytes, and would leave this small but costly input to too few of them.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return points.repartition(tasks, "_group").groupBy("_group").applyInArrow(fit, schema)
 
 
 def _fit_by_passes(
     rows: DataFrame, wave: Sequence[Any], features: Sequence[str], k: int, settings: FitSettings
-) -> DataFrame:
+) -> Iterator[tuple[Any, ...]]:
     number = (F.array_position(F.lit(list(wave)), F.col("_group")) - 1).cast("int")
     members = rows.where(F.col("_group").isin(*wave)).withColumn("_number", number)
     moments = defaultdict(list)
@@ -90,16 +135,5 @@ def _fit_by_passes(
 
     with PointBlocks(members, scalers, n_rows, group="_number") as blocks:
         candidates = fit_candidates(blocks, [(k, settings.seed)], settings)
-    models = [(s.mean, s.std, c.centres) for s, c in zip(scalers, candidates, strict=True)]
-
-    @F.arrow_udf("int")
-    def nearest_in_group(numbers: pa.Array, vectors: pa.Array) -> pa.Array:
-        points, labels = as_matrix(vectors), np.empty(len(numbers), np.int32)
-        for n, (mean, std, centres) in enumerate(models):
-            is_member = numbers.to_numpy() == n
-            block = kernels.as_block(kernels.standardise(points[is_member], mean, std).T)
-            labels[is_member] = kernels.nearest(block, centres)
-        return pa.array(labels)
-
-    prediction = nearest_in_group("_number", "point").alias(PREDICTION)
-    return assemble_features(members, features).select("_key", "_group", prediction)
+    for name, scaler, fitted in zip(wave, scalers, candidates, strict=True):
+        yield name, scaler.mean, scaler.std, fitted.centres.tolist(), kernels.sizes(fitted.totals)

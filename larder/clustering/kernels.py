@@ -10,8 +10,9 @@ import numpy as np
 
 SIZE, SQUARES = -2, -1
 
-# Squared distances closer than this are more than the matrix product can tell apart.
-NEAR_TIE = 1e-9
+# The matrix product cannot tell apart squared distances that differ by less than this share of
+# the squared lengths involved.
+NEAR_TIE = 1e-12
 
 
 def standardise(points: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
@@ -31,9 +32,11 @@ def distance_weights(centres: np.ndarray) -> np.ndarray:
 
 
 def assign(block: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Centre-by-point tables of membership and of squared distance. Ties go to the first centre."""
-    distances = distance_weights(centres) @ block
-    member = distances <= distances.min(axis=0) + NEAR_TIE
+    """Centre-by-point tables of membership and squared distance. Ties go to the first centre."""
+    weights = distance_weights(centres)
+    distances = weights @ block
+    slack = NEAR_TIE * (block[SQUARES] + weights[:, SIZE].max())
+    member = distances <= distances.min(axis=0) + slack
     if np.count_nonzero(member) > block.shape[1]:
         tied = np.flatnonzero(member.sum(axis=0) > 1)
         exact = [((block[:SIZE, tied] - centre[:, None]) ** 2).sum(axis=0) for centre in centres]
@@ -41,18 +44,18 @@ def assign(block: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return member, distances
 
 
-def nearest(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return assign(block, centres)[0].argmax(axis=0).astype(np.int32)
-
-
 def totals(block: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
     return (assign(block, centres)[0] * weights) @ block.T
 
 
+def sizes(sums: np.ndarray) -> list[int]:
+    return sums[:, SIZE].astype(np.int64).tolist()
+
+
 def means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Each cluster's mean; a centre without points stays where it is."""
-    sizes = sums[:, [SIZE]]
-    return np.divide(sums[:, :SIZE], sizes, out=centres.copy(), where=sizes > 0)
+    counts = sums[:, [SIZE]]
+    return np.divide(sums[:, :SIZE], counts, out=centres.copy(), where=counts > 0)
 
 
 def costs(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -84,10 +87,10 @@ def silhouette_sum(block: np.ndarray, centres: np.ndarray, sums: np.ndarray) ->
     """The block's summed squared-Euclidean silhouettes, given the totals over all blocks."""
     filled = sums[:, SIZE] > 0
     member, sums = assign(block, centres)[0][filled], sums[filled]
-    sizes = sums[:, SIZE]
-    to_members = np.column_stack([-2 * sums[:, :SIZE], sums[:, SQUARES], sizes]) / sizes[:, None]
+    counts = sums[:, SIZE]
+    to_members = np.column_stack([-2 * sums[:, :SIZE], sums[:, SQUARES], counts]) / counts[:, None]
     mean_squares = np.maximum(to_members @ block, 0.0)
-    own_size = sizes @ member
+    own_size = counts @ member
     own = (mean_squares * member).sum(axis=0) * own_size / np.maximum(own_size - 1, 1)
     other = np.where(member, np.inf, mean_squares).min(axis=0)
     scored = (own_size > 1) & (own != other)

@@ -41,7 +41,7 @@ class Fit:
 
     @property
     def sizes(self) -> list[int]:
-        return self.totals[:, kernels.SIZE].astype(np.int64).tolist()
+        return kernels.sizes(self.totals)
 
     @property
     def costs(self) -> list[float]:
@@ -70,7 +70,9 @@ class Candidate:
         self._next_is_estimate = False
 
     def request(self) -> Request:
-        return self.group, partial(borders.tally, centres=self._next, ceiling=self._ceiling)
+        """What the next pass has to measure. A fit that takes plain steps needs no sample."""
+        ceiling = self._ceiling if self._steps_ahead > 1 else 0.0
+        return self.group, partial(borders.tally, centres=self._next, ceiling=ceiling)
 
     def advance(self, measured: borders.Tally, tolerance: float) -> None:
         """Take in the answer to `request` and choose the position to measure next."""

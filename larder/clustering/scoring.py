@@ -12,7 +12,7 @@ from larder.clustering.kernels import standardise
 from larder.clustering.model import ClusterModel
 from larder.clustering.scaling import assemble_features, standardize_features
 from larder.config import PREDICTION
-from larder.functions.geometry import squared_distances
+from larder.functions.geometry import index_of_least, squared_distances
 from larder.functions.sql_text import double_array
 
 # A model with more numbers than this would make a Java method too long for the JIT compiler.
@@ -51,10 +51,8 @@ def assign_clusters(
     The rows are unscaled and may be a stream. With `allow_missing`, a row is placed by the
     features it has; otherwise a null or NaN fails the job.
     """
-    least = F.array_min(SQUARES)
-    nearest = (F.array_position(SQUARES, least) - 1).cast("int")
-    rows = with_squared_distances(df, model, allow_missing)
-    return rows.withColumns({output: nearest, "distance": F.sqrt(least)}).drop(SQUARES)
+    nearest = {output: index_of_least(SQUARES), "distance": F.sqrt(F.array_min(SQUARES))}
+    return with_squared_distances(df, model, allow_missing).withColumns(nearest).drop(SQUARES)
 
 
 def assigned_centre(model: ClusterModel) -> dict[str, Column]:

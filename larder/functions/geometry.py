@@ -25,6 +25,11 @@ def z_score(column: str, mean: float, std: float, allow_missing: bool = False) -
     return F.expr(f"coalesce(if({is_missing}, raise_error('{MISSING_FEATURE}'), {formula}), 0D)")
 
 
+def index_of_least(array: str) -> Column:
+    """The zero-based position of an array's least element, the lowest on ties."""
+    return F.expr(f"int(array_position({quoted(array)}, array_min({quoted(array)}))) - 1")
+
+
 def dot_product(columns: Sequence[str], weights: Iterable[float]) -> Column:
     terms = (f"{quoted(name)} * {double(w)}" for name, w in zip(columns, weights, strict=True))
     return F.expr(" + ".join(terms))

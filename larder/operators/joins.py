@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.sources.scratch import store
+
 # The most frequent keys are salted. Any other key holds less than 1/HOT_KEYS of the rows.
 HOT_KEYS = 256
 HOT_KEY_SAMPLE = 0.01
@@ -34,6 +36,14 @@ def lookup_join(
     return facts.withColumn("_salt", salt).join(replicated, [key, "_salt"], how).drop("_salt")
 
 
+def with_known_size(df: DataFrame) -> DataFrame:
+    """The rows of an aggregate, stored first unless they are certain to be few.
+
+    Spark takes an aggregate to be as large as its input, and so would never broadcast it.
+    """
+    return df if _fits_broadcast(df) else store(df)
+
+
 def _fits_broadcast(df: DataFrame) -> bool:
     estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -19,8 +19,7 @@ DELIVERY_DATE = "delivery_date"
 
 def _origin(warehouse: Warehouse) -> dict[str, Any]:
     export = Location(warehouse.spark, warehouse.input_path("export"))
-    identity = export.qualified(), export.size(), export.modified_at()
-    return {"ingested": fingerprint(identity, warehouse.spec, warehouse.config.ingest_cap)}
+    return {"ingested": fingerprint(export.stamp(), warehouse.spec, warehouse.config.ingest_cap)}
 
 
 def is_ingested(warehouse: Warehouse) -> bool:

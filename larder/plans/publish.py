@@ -15,7 +15,7 @@ DIAGNOSTIC_COLUMNS = ("distance", "in_sample")
 
 
 def _origin(warehouse: Warehouse) -> dict[str, Any]:
-    return {"published": fingerprint(warehouse.predictions.current().parts)}
+    return {"published": fingerprint(warehouse.predictions.stamp())}
 
 
 def is_published(warehouse: Warehouse) -> bool:

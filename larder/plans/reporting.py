@@ -20,6 +20,7 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "misspelt-names": lambda w: export.misspelt_names(w.export(), w.spec),
     "conflicts": lambda w: export.conflicts(w.export(), w.spec),
     "unparsed-amounts": lambda w: export.unparsed_amounts(w.export(), w.spec),
+    "latest-records": lambda w: catalogue.latest_records(w.catalogue(), w.spec),
     "ingest-changes": lambda w: upsert_effects(
         w.raw_table.read(), merge_records(w.export(), w.spec), w.spec.key
     ),
@@ -33,6 +34,12 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "stability": lambda w: split_half_stability(
         w.model_input.read(), w.spec.key, w.spec.columns, w.config.fit
     ),
+    "category-clusters": lambda w: catalogue.category_clusters(
+        w.valid_products(), w.catalogue(), w.spec, w.config.fit
+    ),
+    "category-centres": lambda w: catalogue.category_centres(
+        w.valid_products(), w.catalogue(), w.spec, w.config.fit
+    ),
     # The last run
     "drift": lambda w: features.drift(w.predictions.read(), w.valid_products(), w.spec.columns),
     "profiles": lambda w: clusters.profiles(w.predictions.read(), w.spec.columns),

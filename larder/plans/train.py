@@ -18,13 +18,14 @@ log = logging.getLogger(__name__)
 
 
 def _origin(warehouse: Warehouse) -> dict[str, Any]:
-    parts = warehouse.model_input.current().parts
-    return {"trained": fingerprint(parts, warehouse.spec, warehouse.config.fit)}
+    stamp = warehouse.model_input.stamp()
+    return {"trained": fingerprint(stamp, warehouse.spec, warehouse.config.fit)}
 
 
 def is_trained(warehouse: Warehouse) -> bool:
     """Whether model, metrics and predictions all stem from the present input and settings."""
-    origin, outputs = _origin(warehouse), (warehouse.model, warehouse.metrics, warehouse.predictions)
+    origin = _origin(warehouse)
+    outputs = warehouse.model, warehouse.metrics, warehouse.predictions
     return all(output.has_notes(origin) for output in outputs)
 
 

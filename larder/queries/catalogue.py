@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.config import FitSettings
 from larder.queries import inputs
 from larder.queries import sql_parts as sql
 from larder.queries.inputs import SPEC
@@ -49,6 +50,18 @@ CLUSTER_TOP_CATEGORIES_SQL = f"""
     QUALIFY place <= 5"""
 
 
+def cluster_within_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's valid products split in two by a model of that category alone."""
+    products, records = inputs.valid_products(spark, data_dir), inputs.catalogue(spark, data_dir)
+    return catalogue.category_clusters(products, records, SPEC, FitSettings())
+
+
+def category_cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the light and the rich products of each category contain, and how many there are."""
+    products, records = inputs.valid_products(spark, data_dir), inputs.catalogue(spark, data_dir)
+    return catalogue.category_centres(products, records, SPEC, FitSettings())
+
+
 def cluster_mix_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each brand's products spread over the published clusters."""
     records, published = inputs.catalogue(spark, data_dir), inputs.published(spark, data_dir)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.clustering import scaling
-from larder.clustering.grouped import cluster_within_groups
 from larder.clustering.kmeans import fit_kmeans, fit_restarts
 from larder.clustering.selection import select_best_k, select_tightest, sweep_k, sweep_metrics
 from larder.clustering.stability import split_half_stability
@@ -16,7 +15,6 @@ from larder.plans.workflow import run_stages
 from larder.queries import inputs
 from larder.queries import sql_parts as sql
 from larder.queries.inputs import SPEC, scratch_warehouse
-from larder.reports.catalogue import first_text
 from larder.reports.models import centre_table, daily_centres, scaler_table
 
 CHOSEN_K = 4
@@ -140,13 +138,6 @@ def update_centres_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_centres(inputs.feed(spark, data_dir), inputs.saved_model(spark, data_dir), SPEC)
 
 
-def cluster_within_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's valid products split in two by a model of that category alone."""
-    categories = first_text(inputs.catalogue(spark, data_dir), SPEC, "category")
-    products = inputs.valid_products(spark, data_dir).join(categories, SPEC.key)
-    return cluster_within_groups(products, SPEC.key, "category", SPEC.columns, 2, FitSettings())
-
-
 def split_largest_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run's products, with those of its largest cluster divided into subclusters."""
     split = split_largest(inputs.predictions(spark, data_dir), SPEC.columns, FitSettings())

@@ -7,13 +7,15 @@ records. It is therefore either reduced to one row per code before a join, or jo
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.config import MAX_CLUSTERS, PREDICTION, ProductSpec
+from larder.clustering.grouped import assign_within_groups, fit_group_models, group_centres
+from larder.config import MAX_CLUSTERS, PREDICTION, FitSettings, ProductSpec
 from larder.operators.joins import lookup_join
 from larder.operators.ordering import top_per_group
 from larder.operators.quality import dedup_by_key, filter_valid_key
 from larder.operators.reshape import filter_in_list
 from larder.operators.small import collect_at_most, small_frame
 from larder.reports.clusters import most_typical
+from larder.sources.scratch import store
 
 # HyperLogLog sketches with 2^15 registers err by about 0.6%, and hardly at all on small sets.
 SKETCH_BITS = 15
@@ -89,6 +91,29 @@ def top_categories(
     ).where(F.col("place") > 0)
 
 
+def _categorised(products: DataFrame, catalogue: DataFrame, spec: ProductSpec) -> DataFrame:
+    return store(products.join(first_text(catalogue, spec, "category"), spec.key))
+
+
+def category_clusters(
+    products: DataFrame, catalogue: DataFrame, spec: ProductSpec, settings: FitSettings, k: int = 2
+) -> DataFrame:
+    """Each categorised product's cluster in a model of its own category, scaled by itself."""
+    rows = _categorised(products, catalogue, spec)
+    models = fit_group_models(rows, spec.key, "category", spec.columns, k, settings)
+    labelled = assign_within_groups(rows, models, spec.key, "category", spec.columns)
+    return labelled.select(spec.key, "category", PREDICTION)
+
+
+def category_centres(
+    products: DataFrame, catalogue: DataFrame, spec: ProductSpec, settings: FitSettings, k: int = 2
+) -> DataFrame:
+    """The centres and sizes of the `category_clusters`, which say what their numbers mean."""
+    rows = _categorised(products, catalogue, spec)
+    models = fit_group_models(rows, spec.key, "category", spec.columns, k, settings)
+    return group_centres(models, "category", spec.columns)
+
+
 def brand_mix(catalogue: DataFrame, published: DataFrame, spec: ProductSpec) -> DataFrame:
     """Per brand and published cluster: its distinct products, and their share of the brand's."""
     n_brand = F.sum("n_products").over(Window.partitionBy("brand"))

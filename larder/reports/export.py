@@ -2,12 +2,20 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.config import ProductSpec
-from larder.functions.entries import entry_names, first_positions, has_wanted_entry
-from larder.functions.values import in_ranges, is_finite, is_missing, is_usable_key, parse_amount
+from larder.functions.entries import entry_names, first_positions
+from larder.functions.values import (
+    count_true,
+    in_ranges,
+    is_finite,
+    is_missing,
+    is_usable_key,
+    parse_amount,
+)
+from larder.operators.joins import lookup_join, with_known_size
 from larder.operators.quality import filter_valid_key
 from larder.operators.reshape import (
     cast_to_double,
@@ -48,39 +56,68 @@ def ignored_records(records: DataFrame, spec: ProductSpec) -> DataFrame:
     """The records that contribute nothing to the ingest, each with the first `reason` why.
 
     A record is `superseded` if earlier records of its code already have all its wanted names.
-    The contributing records are matched by their unique id, so a frequent code causes no skew.
+    Only the few codes with several records are looked up for that.
     """
-    record_id = spec.required_record_id()
-    firsts = (F.min(F.when(at > 0, F.col(record_id))) for at in first_positions(spec).values())
-    contributors = (
-        filter_valid_key(records, spec.key)
-        .groupBy(spec.key)
-        .agg(F.array(*firsts).alias("firsts"))
-        .select(F.explode(F.array_distinct("firsts")).alias(record_id))
+    record_id = F.col(spec.required_record_id())
+    flags = records.select(
+        record_id,
+        spec.key,
+        F.array_size(entry_names(spec)).alias("n_entries"),
+        *((at > 0).alias(f"has_{feature}") for feature, at in first_positions(spec).items()),
     )
+    has = {feature: F.col(f"has_{feature}") for feature in spec.columns}
+    firsts = (F.min(F.when(has[f], record_id)).alias(f"first_{f}") for f in spec.columns)
+    per_code = filter_valid_key(flags, spec.key).groupBy(spec.key)
+    repeated = per_code.agg(F.count("*").alias("n_records"), *firsts).where("n_records > 1")
+
+    is_first = (has[f] & (F.coalesce(f"first_{f}", record_id) == record_id) for f in spec.columns)
     reason = (
         F.when(~is_usable_key(spec.key), "no_code")
-        .when(F.coalesce(F.array_size(entry_names(spec)), F.lit(0)) == 0, "no_entries")
-        .when(~has_wanted_entry(spec), "no_wanted_entry")
-        .otherwise("superseded")
+        .when(F.coalesce("n_entries", F.lit(0)) == 0, "no_entries")
+        .when(count_true(has.values()) == 0, "no_wanted_entry")
+        .when(count_true(is_first) == 0, "superseded")
+    )
+    return (
+        lookup_join(flags, with_known_size(repeated), spec.key, spread_by=spec.record_id)
+        .select(record_id, spec.key, reason.alias("reason"))
+        .dropna(subset="reason")
     )
-    suspects = records.select(record_id, spec.key, reason.alias("reason"))
-    return suspects.join(contributors, record_id, "left_anti")
+
+
+def _mark_possible_repeats(records: DataFrame, spec: ProductSpec) -> DataFrame:
+    """The keyed records, with `may_repeat` true where the code might have a name twice.
+
+    That takes a second record or a list that repeats a name, and few codes have either. Only
+    their entries need to be compared with each other, so only those need to be shuffled.
+    """
+    keyed, names = filter_valid_key(records, spec.key), entry_names(spec)
+    repeats_name = F.array_size(F.array_distinct(names)) < F.array_size(names)
+    may_repeat = (F.count("*") > 1) | F.bool_or(repeats_name)
+    codes = keyed.groupBy(spec.key).agg(may_repeat.alias("may_repeat")).where("may_repeat")
+    return lookup_join(keyed, with_known_size(codes), spec.key, spec.record_id or spec.entries)
 
 
 def name_coverage(records: DataFrame, spec: ProductSpec) -> DataFrame:
     """Per nutrient name: its entries, the products that have it, and those with a finite amount."""
-    entries = cast_to_double(measurements(records, spec), ["nutrient_value"])
-    is_filled = is_finite(F.col("nutrient_value"))
-    per_product = (
-        entries.where(F.col("nutrient_name").isNotNull())
-        .groupBy("nutrient_name", spec.key)
-        .agg(F.count("*").alias("n_entries"), F.bool_or(is_filled).alias("is_filled"))
+    entries = measurements(_mark_possible_repeats(records, spec), spec, keep=["may_repeat"])
+    # Entries that may repeat are counted per code. Each of the others is a product of its own.
+    cells = (
+        cast_to_double(entries, ["nutrient_value"])
+        .where(F.isnotnull("nutrient_name"))
+        .groupBy("nutrient_name", F.when(F.col("may_repeat"), F.col(spec.key)).alias("one_code"))
+        .agg(
+            F.count("*").alias("n_entries"),
+            F.count_if(is_finite(F.col("nutrient_value"))).alias("n_filled"),
+        )
     )
-    return per_product.groupBy("nutrient_name").agg(
+
+    def products(count: Column) -> Column:
+        return F.sum(F.when(F.isnull("one_code"), count).otherwise(F.least(count, F.lit(1))))
+
+    return cells.groupBy("nutrient_name").agg(
         F.sum("n_entries").alias("n_entries"),
-        F.count("*").alias("n_products"),
-        F.count_if("is_filled").alias("n_products_filled"),
+        products(F.col("n_entries")).alias("n_products"),
+        products(F.col("n_filled")).alias("n_products_filled"),
         F.col("nutrient_name").isin(spec.nutrients).alias("is_wanted"),
     )
 
@@ -92,19 +129,20 @@ def misspelt_names(records: DataFrame, spec: ProductSpec) -> DataFrame:
     one, so that the ingest leaves their feature null.
     """
     name = F.col("nutrient_name")
-    by_letters = {re.sub("[^a-z0-9]", "", wanted.lower()): wanted for wanted in spec.nutrients}
+    by_letters = {re.sub(r"[\W_]", "", wanted.lower()): wanted for wanted in spec.nutrients}
     letters = F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", "")
     meant = F.map_from_arrays(F.lit(list(by_letters)), F.lit(list(by_letters.values())))[letters]
-    entries = measurements(records, spec).select(spec.key, name)
-    is_wanted = name.isin(spec.nutrients)
-    misspelt = entries.where(~is_wanted).withColumn("wanted_name", meant).dropna().distinct()
-    correct = entries.where(is_wanted).select(spec.key, name.alias("wanted_name")).distinct()
+    unwanted = measurements(records, spec).where(~name.isin(spec.nutrients))
+    misspelt = unwanted.select(spec.key, name, meant.alias("wanted_name")).dropna().distinct()
+
+    is_named = F.array(*(F.bool_or(at > 0) for at in first_positions(spec).values()))
+    by_name = F.map_from_arrays(F.lit(spec.nutrients), is_named).alias("is_named")
     return (
-        misspelt.join(correct.withColumn("found", F.lit(True)), correct.columns, "left")
+        misspelt.join(records.groupBy(spec.key).agg(by_name), spec.key)
         .groupBy(name, "wanted_name")
         .agg(
             F.count("*").alias("n_products"),
-            F.count_if(F.isnull("found")).alias("n_products_lacking"),
+            F.count_if(~F.col("is_named")[F.col("wanted_name")]).alias("n_products_lacking"),
         )
     )
 
@@ -115,9 +153,10 @@ def conflicts(records: DataFrame, spec: ProductSpec) -> DataFrame:
     Equal amounts are folded first, which also spreads a frequent code over many tasks.
     """
     name, value = F.col("nutrient_name"), F.col("nutrient_value")
-    entries = wanted_measurements(records.withColumn("_names", entry_names(spec)), spec, ["_names"])
-    is_first_in_record = F.col("entry_pos") == F.array_position("_names", name) - 1
+    is_first_in_record = F.col("entry_pos") == F.array_position("names", name) - 1
     first_record = F.min(F.when(is_first_in_record, F.col(spec.required_record_id())))
+    suspects = _mark_possible_repeats(records, spec).where("may_repeat")
+    entries = wanted_measurements(suspects.withColumn("names", entry_names(spec)), spec, ["names"])
     per_value = (
         cast_to_double(entries, ["nutrient_value"])
         .groupBy(spec.key, name, value)

@@ -48,8 +48,10 @@ class Location:
         finally:
             stream.close()
 
-    def modified_at(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
+    def stamp(self) -> str:
+        """A text that changes when files here are added, removed or written anew."""
+        modified_at = self._fs.getFileStatus(self._path).getModificationTime()
+        return f"{self.qualified()} {self.size()} {modified_at}"
 
     def create_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""

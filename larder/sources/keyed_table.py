@@ -12,8 +12,9 @@ from larder.operators.quality import dedup_by_key
 from larder.sources.files import Location
 from larder.sources.versions import Notes, Version, VersionedFolder
 
-# A table that grows past this many parts merges its newest ones.
-MAX_PARTS = 16
+# A part is merged with the later ones once they are together this many times as large. That
+# keeps the parts few, a read within three times the first part, and rewrites of a row rare.
+MERGE_RATIO = 2
 
 # Stored with every row: the version that added it, and whether it stands for a deletion.
 _VERSION = "_version"
@@ -101,7 +102,7 @@ class KeyedTable(VersionedFolder):
         for day in dates:
             added = [f"{part}/{name}" for name in written if name == f"{column}={day}"]
             version = self._advance(version, version.parts + added, {column: str(day)})
-        self._keep_few_parts(version)
+        self._merge_if_outgrown(version)
 
     def compact(self) -> None:
         """Rewrite the table as one part of its own, after which reading it is a plain scan."""
@@ -118,7 +119,7 @@ class KeyedTable(VersionedFolder):
         before = self.create_if_absent()
         part, n_rows = self._write_checked(rows, F.lit(before.number + 1))
         parts = [*before.parts, part] if n_rows else before.parts
-        self._keep_few_parts(self._advance(before, parts, notes))
+        self._merge_if_outgrown(self._advance(before, parts, notes))
         return n_rows
 
     def _write_checked(
@@ -165,15 +166,12 @@ class KeyedTable(VersionedFolder):
             changes = changes.groupBy(self.key).agg(*newest)
         return rows.join(changes, self.key, "left_anti").unionByName(changes)
 
-    def _keep_few_parts(self, version: Version) -> None:
-        """Merge the newest parts of like size, so that a row is rewritten only a few times."""
-        if len(version.parts) <= MAX_PARTS:
-            return
+    def _merge_if_outgrown(self, version: Version) -> None:
         sizes = [Location(self.spark, self.locate(part)).size() for part in version.parts]
-        start = MAX_PARTS - 1
-        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-            start -= 1
-        self._merge_from(version, start)
+        for start, size in enumerate(sizes):
+            if sum(sizes[start + 1 :]) > MERGE_RATIO * size:
+                self._merge_from(version, start)
+                return
 
     def _merge_from(self, version: Version, start: int) -> None:
         rows, part = self._merged(version, start), self._new_part()

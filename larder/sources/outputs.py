@@ -46,12 +46,21 @@ class ParquetOutput(Output):
 
     def read(self) -> DataFrame:
         """The current content. Plain Parquet that another tool put at the path is read as it is."""
-        if not self._versions.exists() and Location(self.spark, self.path).exists():
+        if self._is_plain():
             return self.spark.read.parquet(self.path)
         version = self.current()
         path = self._content(version)
         return self.spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(path)
 
+    def stamp(self) -> str:
+        """A text that changes whenever the content is replaced."""
+        if self._is_plain():
+            return Location(self.spark, self.path).stamp()
+        return " ".join(self.current().parts)
+
+    def _is_plain(self) -> bool:
+        return not self._versions.exists() and Location(self.spark, self.path).exists()
+
 
 class JsonOutput(Output):
     """A small document such as a model or the metrics of a sweep."""

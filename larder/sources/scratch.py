@@ -32,3 +32,10 @@ def pin(df: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, for plans that reuse them."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Like `pin`, but as Parquet: Spark then knows the rows' size and can skip their columns."""
+    folder = scratch_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

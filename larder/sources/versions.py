@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from larder.errors import ConcurrentWriteError, MissingDataError
+from larder.errors import ConcurrentWriteError
 from larder.sources.files import Location
 
 Notes = Mapping[str, Any]
@@ -64,16 +64,6 @@ class VersionedFolder:
         """The full path of a part. Adopted parts lie outside the folder and carry their own."""
         return f"{self.path}/{part}" if part.startswith("parts/") else part
 
-    def restore(self, number: int) -> Version:
-        """Undo all changes after a version by committing its content once more."""
-        now = self.current()
-        if not 1 <= number <= now.number:
-            raise MissingDataError(f"{self.path} has no version {number}")
-        then = self._load(number)
-        if gone := [p for p in then.parts if not Location(self.spark, self.locate(p)).exists()]:
-            raise MissingDataError(f"version {number} of {self.path} has lost the parts {gone}")
-        return self._commit(now, then.parts, then.notes)
-
     def unused_parts(self) -> list[str]:
         """Folders that the current version does not need, for a retention job to clear."""
         used = {part.split("/")[1] for part in self.current().parts if part.startswith("parts/")}

@@ -1,16 +1,27 @@
-"""Helpers for comparing results and for checking clusterings by brute force."""
+"""Helpers for comparing results and for looking at how Spark computes them."""
 
+import io
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 NAN, INF = math.nan, math.inf
 
+# Makes small tables take the paths of large ones: no broadcast, many tasks, many Arrow batches.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+}
+
+_DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
 
 def _sort_key(row: Sequence) -> tuple:
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
@@ -44,10 +55,23 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str | Path) -> None:
     expected = connect(data_dir).sql(sql)
-    assert df.columns == expected.columns
+    types = [_DUCKDB_TYPES.get(name, name.lower()) for name in map(str, expected.types)]
+    assert df.dtypes == list(zip(expected.columns, types, strict=True))
     assert_rows(df, expected.fetchall())
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}
@@ -57,33 +81,7 @@ def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterat
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
-def standardised(points: np.ndarray, like: np.ndarray | None = None) -> np.ndarray:
-    """The points, scaled by their own mean and sample deviation or by those of `like`."""
-    like = points if like is None else like
-    std = np.where(np.ptp(like, axis=0) > 0, like.std(axis=0, ddof=int(len(like) > 1)), INF)
-    return (points - like.mean(axis=0)) / std
-
-
-def squared_gaps(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.column_stack([((points - other) ** 2).sum(axis=1) for other in others])
-
-
-def share_nearest_own_mean(points: np.ndarray, labels: np.ndarray) -> float:
-    numbers = np.unique(labels)
-    means = np.array([points[labels == number].mean(axis=0) for number in numbers])
-    return float((numbers[squared_gaps(points, means).argmin(axis=1)] == labels).mean())
-
-
-def pairwise_silhouettes(points: np.ndarray, labels: np.ndarray, squared: bool = True) -> np.ndarray:
-    """Every point's silhouette, straight from the definition."""
-    gaps = squared_gaps(points, points) ** (1 if squared else 0.5)
-    scores = np.zeros(len(points))
-    for index, label in enumerate(labels):
-        if (mates := np.count_nonzero(labels == label) - 1) > 0:
-            a = gaps[index, labels == label].sum() / mates
-            b = min(gaps[index, labels == other].mean() for other in set(labels) - {label})
-            scores[index] = 0.0 if a == b else (b - a) / max(a, b)
-    return scores
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -31,6 +31,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+TABLES = ("raw_table", "result_table")
+
 STREAMS = {
     "ingest": tables.ingest_edits,
     "validate": tables.route_edits,
@@ -43,7 +45,7 @@ STREAMS = {
 
 
 def _table(warehouse: Warehouse, args: Namespace) -> KeyedTable:
-    return warehouse.raw_table if args.table == "raw" else warehouse.result_table
+    return getattr(warehouse, args.table)
 
 
 def _train(warehouse: Warehouse, args: Namespace) -> dict[str, int]:
@@ -73,7 +75,7 @@ def _import_model(warehouse: Warehouse, args: Namespace) -> dict[str, int]:
 
 
 def _describe(warehouse: Warehouse, args: Namespace) -> dict[str, Any]:
-    folder = VersionedFolder(warehouse.spark, args.path)
+    folder = VersionedFolder(warehouse.spark, warehouse.path_of(args.name))
     version = folder.current()
     return {
         "version": version.number,
@@ -142,14 +144,14 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--rows", type=int, default=10)
 
     command = add("adopt", lambda w, a: _table(w, a).adopt(a.path), "start a table from Parquet")
-    command.add_argument("table", choices=("raw", "result"))
+    command.add_argument("table", choices=TABLES)
     command.add_argument("path")
 
     command = add("compact", lambda w, a: _table(w, a).compact(), "merge a table's parts")
-    command.add_argument("table", choices=("raw", "result"))
+    command.add_argument("table", choices=TABLES)
 
     command = add("describe", _describe, "print the current and unused parts of a table or output")
-    command.add_argument("path")
+    command.add_argument("name", help="such as raw_table, predictions or reports/drift")
 
     command = add("import-model", _import_model, "replace the saved model by one from elsewhere")
     source = command.add_mutually_exclusive_group(required=True)

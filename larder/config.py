@@ -156,8 +156,9 @@ class Paths:
     predictions: str | None = None
     result_table: str | None = None
 
-    def under_root(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
+    def of(self, name: str) -> str:
+        """Where a table or output lies: at its own setting, or else under the root."""
+        return vars(self).get(name) or f"{self.root.rstrip('/')}/{name}"
 
 
 @dataclass(frozen=True)
@@ -196,7 +197,7 @@ class Config:
                 stream=StreamSettings(**settings.pop("stream", {})),
                 **settings,
             )
-        except TypeError as error:
+        except (TypeError, ValueError) as error:
             raise ConfigError(f"invalid configuration: {error}") from error
 
 

@@ -22,7 +22,7 @@ def import_spark_ml(warehouse: Warehouse, path: str) -> dict[str, int]:
 
 def export_spark_ml(warehouse: Warehouse, model: ClusterModel) -> dict[str, str]:
     """Save the model as a Spark ML pipeline, replacing the last export, and return its path."""
-    output = Output(warehouse.spark, warehouse.config.paths.under_root("spark_ml_model"))
+    output = Output(warehouse.spark, warehouse.path_of("spark_ml_model"))
     with output.replacing() as path:
         to_spark_ml(warehouse.spark, model).save(path)
     return {"path": path}

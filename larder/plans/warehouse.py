@@ -19,17 +19,13 @@ class Warehouse:
         self.spark = spark
         self.config = config
         self.spec = spec = config.products
-        self.raw_table = KeyedTable(spark, self._path("raw_table"), spec.raw_schema, spec.key)
-        self.model_input = ParquetOutput(spark, self._path("model_input"))
-        self.model = JsonOutput(spark, self._path("model"))
-        self.metrics = JsonOutput(spark, self._path("metrics"))
-        self.predictions = ParquetOutput(spark, self._path("predictions"))
-        self.result_table = KeyedTable(
-            spark, self._path("result_table"), spec.result_schema, spec.key
-        )
-
-    def _path(self, name: str) -> str:
-        return getattr(self.config.paths, name) or self.config.paths.under_root(name)
+        self.path_of = path_of = config.paths.of
+        self.raw_table = KeyedTable(spark, path_of("raw_table"), spec.raw_schema, spec.key)
+        self.model_input = ParquetOutput(spark, path_of("model_input"))
+        self.model = JsonOutput(spark, path_of("model"))
+        self.metrics = JsonOutput(spark, path_of("metrics"))
+        self.predictions = ParquetOutput(spark, path_of("predictions"))
+        self.result_table = KeyedTable(spark, path_of("result_table"), spec.result_schema, spec.key)
 
     def input_path(self, name: str) -> str:
         if not (path := getattr(self.config.paths, name)):
@@ -37,10 +33,10 @@ class Warehouse:
         return path
 
     def report(self, name: str) -> ParquetOutput:
-        return ParquetOutput(self.spark, self.config.paths.under_root(f"reports/{name}"))
+        return ParquetOutput(self.spark, self.path_of(f"reports/{name}"))
 
     def quarantine(self, name: str) -> ParquetOutput:
-        return ParquetOutput(self.spark, self.config.paths.under_root(f"quarantine/{name}"))
+        return ParquetOutput(self.spark, self.path_of(f"quarantine/{name}"))
 
     def export(self) -> DataFrame:
         """The export's keys and nutrient lists."""

@@ -78,7 +78,7 @@ def _hourly_sums(edits: DataFrame, model: ClusterModel) -> DataFrame:
 
 
 def adapted_model_output(warehouse: Warehouse) -> JsonOutput:
-    return JsonOutput(warehouse.spark, warehouse.config.paths.under_root("adapted_model"))
+    return JsonOutput(warehouse.spark, warehouse.path_of("adapted_model"))
 
 
 def _current(warehouse: Warehouse, saved: ClusterModel) -> AdaptedModel:

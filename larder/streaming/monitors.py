@@ -24,7 +24,7 @@ LATE_AFTER = "INTERVAL 1 HOUR"
 
 def hourly_quality_table(warehouse: Warehouse) -> KeyedTable:
     schema = "hour_start timestamp_ntz, n_updates bigint, n_valid bigint, n_late bigint"
-    path = warehouse.config.paths.under_root("hourly_quality")
+    path = warehouse.path_of("hourly_quality")
     return KeyedTable(warehouse.spark, path, StructType.fromDDL(schema), "hour_start")
 
 
@@ -71,7 +71,7 @@ def track_scaler_drift(warehouse: Warehouse, scaler: Scaler) -> StreamingQuery:
 def membership_table(warehouse: Warehouse) -> KeyedTable:
     """Each edited product's current cluster. Its notes hold the size of every cluster."""
     key, columns = warehouse.spec.key, warehouse.spec.result_schema
-    path = warehouse.config.paths.under_root("cluster_members")
+    path = warehouse.path_of("cluster_members")
     return KeyedTable(warehouse.spark, path, StructType([columns[key], columns[PREDICTION]]), key)
 
 

@@ -27,7 +27,7 @@ def start(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> Streamin
     """Start a job, or go on from where the last job of this name stopped."""
     interval = warehouse.config.stream.interval
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = warehouse.config.paths.under_root(f"checkpoints/{name}")
+    checkpoint = warehouse.path_of(f"checkpoints/{name}")
     with _session_defaults(warehouse.spark, STATE_SETTINGS):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 

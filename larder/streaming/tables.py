@@ -65,7 +65,7 @@ def route_edits(warehouse: Warehouse) -> StreamingQuery:
         .withColumn(FOLDER, folder)
         .writeStream.format("parquet")
         .partitionBy(FOLDER)
-        .option("path", warehouse.config.paths.under_root(ROUTED_EDITS))
+        .option("path", warehouse.path_of(ROUTED_EDITS))
     )
     return start(warehouse, "route_edits", writer)
 
@@ -74,5 +74,5 @@ def routed_edits(warehouse: Warehouse) -> DataFrame:
     """What `route_edits` has committed. A filter on `FOLDER` reads only that folder."""
     features = warehouse.spec.raw_schema.toDDL()
     schema = f"update_id bigint, {features}, outcome string, {FOLDER} string"
-    path = warehouse.config.paths.under_root(ROUTED_EDITS)
+    path = warehouse.path_of(ROUTED_EDITS)
     return warehouse.spark.read.schema(schema).parquet(path)

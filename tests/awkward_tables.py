@@ -22,11 +22,13 @@ PLACEHOLDER = "0" * 13
 # Typical features of a drink, a sweet, a meat and an oil.
 FOODS = [(60, 3, 12, 3, 10), (480, 24, 60, 6, 40), (230, 15, 4, 24, 3), (820, 88, 3, 3, 3)]
 
-ODD_CODES = ["", "  ", "\t", " ", " 1", "1", "01", "1 ", "a", "A", "￿", "😀", "9" * 200]
+ODD_CODES = ["", "  ", "\t", "\xa0", " 1", "1", "01", "1 ", "a", "A", "9" * 200]
+# Two codes whose order by code point is not their order in UTF-16.
+ODD_CODES += ["\uffff", "\U0001f600"]
 CODES = [f"{4_000_000_000_000 + 7 * n:013d}" for n in range(400)] + ODD_CODES
 ODD_AMOUNTS = [None, NAN, INF, -INF, -0.0, 0.0, -0.25, 100.0, 100.25, 1000.0, 1e30]
-ODD_NAMES = [None, "", "Fat", "fat ", "energy_kcal", "energy‐kcal", "fibre"]
-ODD_TEXTS = [None, "", " ", "1,5", " 2.5\t", "+3", ".5", "5.", "2.5E-1", "nan", "-Inf", "12 g", "５"]
+ODD_NAMES = [None, "", "Fat", "fat ", "energy_kcal", "energy\N{HYPHEN}kcal", "fibre"]
+ODD_TEXTS = [None, "", "1,5", " 2.5\t", "+3", ".5", "5.", "2.5E-1", "nan", "-Inf", "12 g", "\uff15"]
 LABELS = [None, "", "Acme", "acme", "Acme ", "Ünï", "Daily"]
 
 FEATURE_FIELDS = [(column, pa.float64()) for column in SPEC.columns]

@@ -21,7 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    with SparkSession.builder.master("local[4]").config(map=settings).getOrCreate() as session:
+    # Four cores, and a second attempt for a failed task, as on a cluster.
+    with SparkSession.builder.master("local[4, 2]").config(map=settings).getOrCreate() as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
 

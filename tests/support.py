@@ -1,6 +1,7 @@
 """Helpers for comparing results and for looking at how Spark computes them."""
 
 import io
+import itertools
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
@@ -8,14 +9,16 @@ from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NAN, INF = math.nan, math.inf
 
 # Makes small tables take the paths of large ones: no broadcast, many tasks, many Arrow batches.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    **NO_BROADCAST,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
 }
@@ -85,3 +88,22 @@ def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stopping_before(owner: object, function: str, after_calls: int = 0) -> Iterator[None]:
+    """Expect the block to be cut short at a call of the function, once it has had `after_calls`."""
+    original, calls = getattr(owner, function), itertools.count()
+
+    def stop_or_call(*args: object, **kwargs: object) -> object:
+        if next(calls) >= after_calls:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, function, stop_or_call)
+        yield

@@ -6,6 +6,7 @@ import pytest
 from pytest import approx
 
 from larder import FitSettings
+from larder.clustering.selection import sweep_k
 from larder.config import TRIAL_ROW_CAP, StreamSettings
 from larder.queries import (
     catalogue,
@@ -113,7 +114,7 @@ def test_sweep_cluster_counts_and_its_views(run, valid):
 
 
 def test_write_metrics_json(spark, awkward_dir, run):
-    fits = steps.selection.sweep_k(inputs.predictions(spark, awkward_dir), FEATURES, FitSettings())
+    fits = sweep_k(inputs.predictions(spark, awkward_dir), FEATURES, FitSettings())
     expected = [(fit.k, fit.silhouette, fit.iterations) for fit in fits]
     assert run(steps.write_metrics_json).to_numpy() == approx(np.array(expected))
 

@@ -29,13 +29,14 @@ def first_ceiling(n_rows: float) -> float:
 
 def tally(block: np.ndarray, draws: np.ndarray, centres: np.ndarray, ceiling: float) -> Tally:
     """The block's totals, and its border points with a priority below the ceiling."""
-    member, distances = kernels.assign(block, centres)
-    runner_up = np.where(member, np.inf, distances).min(axis=0)
-    margin = runner_up - distances.min(axis=0) + kernels.NEAR_TIE
-    priority = margin * (1.0 - draws)
-    kept = np.flatnonzero(priority < ceiling)
-    border = np.vstack([block[:, kept], margin[kept], priority[kept]])
-    return member.astype(float) @ block.T, _capped(border)
+    share = 1.0 - draws
+    member = kernels.within_reach(block, centres, ceiling / share)
+    kept = np.flatnonzero(member.sum(axis=0) > 1)
+    border = block[:, kept]
+    member[:, kept] = kernels.assign(border, centres)
+    nearest_two = np.sort(kernels.distance_weights(centres) @ border, axis=0)[:2]
+    margin = np.ptp(nearest_two, axis=0) + kernels.NEAR_TIE
+    return member @ block.T, _capped(np.vstack([border, margin, margin * share[kept]]))
 
 
 def merge_tallies(tallies: Sequence[Tally]) -> Tally:

@@ -104,7 +104,7 @@ def _fit_in_tasks(
         block = kernels.as_block(kernels.standardise(points, mean, std).T)
         sample = starts.sample_block(block, members["draw"].to_numpy())
         start = starts.choose_start(sample, k, seed, trials)
-        centres = kernels.iterate(block, 1.0, start, max_iter, tolerance)
+        centres = kernels.iterate(block, None, start, max_iter, tolerance)
         return pa.table(
             {
                 "_group": members["_group"][:1],

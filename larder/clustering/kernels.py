@@ -31,21 +31,29 @@ def distance_weights(centres: np.ndarray) -> np.ndarray:
     return np.column_stack([-2 * centres, (centres**2).sum(axis=1), np.ones(len(centres))])
 
 
-def assign(block: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Centre-by-point tables of membership and squared distance. Ties go to the first centre."""
+def within_reach(block: np.ndarray, centres: np.ndarray, reach: np.ndarray | float) -> np.ndarray:
+    """Centre by point: 1 where the squared distance is within `reach` of the point's least."""
     weights = distance_weights(centres)
     distances = weights @ block
-    slack = NEAR_TIE * (block[SQUARES] + weights[:, SIZE].max())
-    member = distances <= distances.min(axis=0) + slack
-    if np.count_nonzero(member) > block.shape[1]:
+    slack = reach + NEAR_TIE * (block[SQUARES] + weights[:, SIZE].max())
+    return np.less_equal(distances, distances.min(axis=0) + slack, out=distances)
+
+
+def assign(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Centre by point: 1 for each point's nearest centre, the first on ties, and 0 elsewhere."""
+    member = within_reach(block, centres, 0.0)
+    if member.sum() > block.shape[1]:
         tied = np.flatnonzero(member.sum(axis=0) > 1)
         exact = [((block[:SIZE, tied] - centre[:, None]) ** 2).sum(axis=0) for centre in centres]
         member[:, tied] = np.arange(len(centres))[:, None] == np.argmin(exact, axis=0)
-    return member, distances
+    return member
 
 
-def totals(block: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
-    return (assign(block, centres)[0] * weights) @ block.T
+def totals(block: np.ndarray, centres: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+    member = assign(block, centres)
+    if weights is not None:
+        member *= weights
+    return member @ block.T
 
 
 def sizes(sums: np.ndarray) -> list[int]:
@@ -69,7 +77,7 @@ def largest_move(before: np.ndarray, after: np.ndarray) -> float:
 
 def iterate(
     block: np.ndarray,
-    weights: np.ndarray | float,
+    weights: np.ndarray | None,
     centres: np.ndarray,
     max_iter: int,
     tolerance: float = 0.0,
@@ -86,12 +94,12 @@ def iterate(
 def silhouette_sum(block: np.ndarray, centres: np.ndarray, sums: np.ndarray) -> float:
     """The block's summed squared-Euclidean silhouettes, given the totals over all blocks."""
     filled = sums[:, SIZE] > 0
-    member, sums = assign(block, centres)[0][filled], sums[filled]
+    member, sums = assign(block, centres[filled]), sums[filled]
     counts = sums[:, SIZE]
     to_members = np.column_stack([-2 * sums[:, :SIZE], sums[:, SQUARES], counts]) / counts[:, None]
-    mean_squares = np.maximum(to_members @ block, 0.0)
-    own_size = counts @ member
-    own = (mean_squares * member).sum(axis=0) * own_size / np.maximum(own_size - 1, 1)
-    other = np.where(member, np.inf, mean_squares).min(axis=0)
+    mean_squares, own_size = to_members @ block, counts @ member
+    own = np.einsum("ij,ij->j", mean_squares, member) * own_size / np.maximum(own_size - 1, 1)
+    np.copyto(mean_squares, np.inf, where=member > 0)
+    own, other = np.maximum(own, 0.0), np.maximum(mean_squares.min(axis=0), 0.0)
     scored = (own_size > 1) & (own != other)
     return float(((other - own)[scored] / np.maximum(own, other)[scored]).sum())

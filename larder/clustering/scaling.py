@@ -1,5 +1,6 @@
 """Putting features on one scale."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from larder.clustering.model import Scaler
 from larder.errors import ModelError
 from larder.functions.geometry import MISSING_FEATURE, as_vector, z_score
-from larder.functions.values import is_missing
 from larder.operators.moments import feature_moments
 
 
@@ -18,7 +18,9 @@ def assemble_features(
     """Add the features, in order, as the array `point`. A null or NaN fails unless allowed."""
     point = as_vector(features)
     if not allow_missing:
-        point = F.when(is_missing(*features), F.raise_error(MISSING_FEATURE)).otherwise(point)
+        # Searching an array that holds a null gives null, so this one test finds both faults.
+        is_whole = ~F.array_contains(point, math.nan)
+        point = F.when(is_whole, point).otherwise(F.raise_error(MISSING_FEATURE))
     return df.withColumn("point", point)
 
 

@@ -5,33 +5,21 @@ cluster and `b` the least mean distance to the members of another. It scores 0 i
 its cluster or if `a` equals `b`.
 """
 
-import math
 from collections.abc import Sequence
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.clustering.blocks import Batches, spread
-from larder.clustering.kernels import as_block, distance_weights
 from larder.clustering.model import ClusterModel
-from larder.clustering.scaling import standardize_features
 from larder.clustering.scoring import SQUARES, with_squared_distances
 from larder.clustering.summary import ClusterSummary, summarise_clusters
-from larder.config import PREDICTION
 from larder.errors import ModelError
+from larder.functions.geometry import index_of_least
 from larder.functions.sql_text import double_array, int_array
-from larder.functions.values import uniform_hash
 
-# Members that stand for a cluster in plain distances; the standard error stays below 0.01.
-LANDMARKS = 3_000
-_ROWS_PER_TASK = 4_000
-_ROWS_AT_ONCE = 64
 
-
-def _two_or_more_clusters(df: DataFrame, features: Sequence[str]) -> ClusterSummary:
+def two_or_more_clusters(df: DataFrame, features: Sequence[str]) -> ClusterSummary:
+    """The rows' summary, provided that they have a silhouette at all."""
     summary = summarise_clusters(df, features)
     if len(summary.labels) < 2:
         raise ModelError("a silhouette needs at least two clusters")
@@ -47,8 +35,7 @@ def _with_silhouettes(df: DataFrame, summary: ClusterSummary) -> DataFrame:
     to_mates = F.try_divide(F.get("_to_members", own) * size, size - 1)
 
     a, b = F.col("_a"), F.col("_b")
-    labels = F.expr(int_array(summary.labels))
-    runner_up = F.element_at(labels, F.array_position("_to_others", b).cast("int"))
+    runner_up = F.get(F.expr(int_array(summary.labels)), index_of_least("_to_others"))
     score = F.when(a != b, (b - a) / F.greatest(a, b)).otherwise(0.0)
     return (
         with_squared_distances(df, ClusterModel(summary.scaler, summary.centres))
@@ -61,73 +48,14 @@ def _with_silhouettes(df: DataFrame, summary: ClusterSummary) -> DataFrame:
 
 def row_silhouettes(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add each row's exact `silhouette` by squared distance, and `runner_up`, the cluster of b."""
-    return _with_silhouettes(df, _two_or_more_clusters(df, features))
+    return _with_silhouettes(df, two_or_more_clusters(df, features))
 
 
 def silhouette_score(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row of `n_products`, `n_clusters` and the mean `silhouette` by squared distance."""
-    summary = _two_or_more_clusters(df, features)
+    summary = two_or_more_clusters(df, features)
     return _with_silhouettes(df, summary).agg(
         F.count("*").alias("n_products"),
         F.lit(len(summary.labels)).alias("n_clusters"),
         F.avg("silhouette").alias("silhouette"),
     )
-
-
-def plain_silhouettes(
-    df: DataFrame, key: str, features: Sequence[str], seed: int, landmarks: int = LANDMARKS
-) -> DataFrame:
-    """Estimate each cluster's mean silhouette by unsquared distance, which has no closed form.
-
-    Every row is scored. Its mean distance to a cluster is estimated from a uniform sample of
-    about `landmarks` members, so the work grows linearly. Smaller clusters are used whole.
-    """
-    summary = _two_or_more_clusters(df, features)
-    scaled = summary.scaler.scaled_columns
-    rows = standardize_features(df, summary.scaler).withColumn("own", summary.position())
-    is_drawn = uniform_hash(seed, key) < summary.own(landmarks / summary.sizes)
-    drawn = np.column_stack(rows.where(is_drawn).select("own", *scaled).toArrow().columns)
-    samples = [drawn[drawn[:, 0] == index, 1:] for index in range(len(summary.labels))]
-
-    rows, _ = spread(rows.select("own", *scaled), math.ceil(summary.sizes.sum() / _ROWS_PER_TASK))
-    score = partial(_sum_plain_scores, summary.labels, summary.sizes, samples)
-    return (
-        rows.mapInArrow(score, f"{PREDICTION} int, n_rows bigint, total double")
-        .groupBy(PREDICTION)
-        .agg(
-            F.sum("n_rows").alias("n_products"),
-            (F.sum("total") / F.sum("n_rows")).alias("silhouette"),
-        )
-    )
-
-
-def _sum_plain_scores(
-    labels: list[int], sizes: np.ndarray, samples: list[np.ndarray], batches: Batches
-) -> Batches:
-    for batch in batches:
-        own, points = batch["own"].to_numpy(), np.column_stack(batch.columns[1:])
-        distances = np.stack([_mean_distances(points, sample) for sample in samples])
-        is_own = np.arange(len(labels))[:, None] == own
-        a = (distances * is_own).sum(axis=0) * (sizes / np.maximum(sizes - 1, 1))[own]
-        b = np.where(is_own, np.inf, distances).min(axis=0)
-        scored = (sizes[own] > 1) & (a != b)
-        scores = np.divide(b - a, np.maximum(a, b), out=np.zeros_like(a), where=scored)
-        yield pa.record_batch(
-            {
-                PREDICTION: pa.array(labels, pa.int32()),
-                "n_rows": np.bincount(own, minlength=len(labels)),
-                "total": np.bincount(own, scores, minlength=len(labels)),
-            }
-        )
-
-
-def _mean_distances(points: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    # Measured from a member of the sample, coordinates are small enough for single precision.
-    weights = distance_weights(points - sample[0]).astype(np.float32)
-    block = as_block((sample - sample[0]).T).astype(np.float32)
-    result = np.empty(len(points))
-    for start in range(0, len(points), _ROWS_AT_ONCE):
-        squares = weights[start : start + _ROWS_AT_ONCE] @ block
-        np.sqrt(np.abs(squares, out=squares), out=squares)
-        result[start : start + _ROWS_AT_ONCE] = squares.mean(axis=1)
-    return result

@@ -58,4 +58,4 @@ def split_half_stability(
 def _cross_counts(
     first: np.ndarray, second: np.ndarray, block: np.ndarray, _draws: np.ndarray
 ) -> np.ndarray:
-    return kernels.assign(block, first)[0].astype(float) @ kernels.assign(block, second)[0].T
+    return kernels.assign(block, first) @ kernels.assign(block, second).T

@@ -39,7 +39,7 @@ def upsert_effects(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def needed_changes(stored: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """The inserts, updates and deletes that turn `stored` into `target`, with the target's values."""
+    """The inserts, updates and deletes that turn `stored` into `target`, with its values."""
     change_type = (
         F.when(F.isnull("old"), INSERT)
         .when(F.isnull("new"), DELETE)

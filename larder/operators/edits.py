@@ -1,5 +1,9 @@
 """Flattening and checking the feed of product edits, alike for tables and streams."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +54,20 @@ def valid_edits(feed: DataFrame, spec: ProductSpec) -> DataFrame:
 
 
 def once_each(edits: DataFrame, *columns: str) -> DataFrame:
-    """The id and columns of every edit once, however often and however late it was delivered."""
-    return edits.select("update_id", *columns).dropDuplicates(["update_id"])
+    """The id and columns of every edit once, however often and however late it was delivered.
+
+    On a table Spark drops each task's own copies before the shuffle. On a stream it does not,
+    so that is done here: a sender stuck on one edit would otherwise flood a single task.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["update_id"], return_index=True)[1])
+
+    rows = edits.select("update_id", *columns)
+    if rows.isStreaming:
+        rows = rows.mapInArrow(drop_nearby_copies, rows.schema)
+    return rows.dropDuplicates(["update_id"])
 
 
 def latest_edits(edits: DataFrame, key: str, *columns: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.small import fits_broadcast
 from larder.sources.scratch import store
 
 # The most frequent keys are salted. Any other key holds less than 1/HOT_KEYS of the rows.
@@ -22,7 +23,7 @@ def lookup_join(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or inner join, not {how!r}")
-    if _fits_broadcast(keyed):
+    if fits_broadcast(keyed):
         return facts.join(F.broadcast(keyed), key, how)
 
     frequent = facts.select(key).sample(HOT_KEY_SAMPLE, seed=0).dropna().groupBy(key).count()
@@ -41,10 +42,4 @@ def with_known_size(df: DataFrame) -> DataFrame:
 
     Spark takes an aggregate to be as large as its input, and so would never broadcast it.
     """
-    return df if _fits_broadcast(df) else store(df)
-
-
-def _fits_broadcast(df: DataFrame) -> bool:
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(estimate) <= threshold
+    return df if fits_broadcast(df) else store(df)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.values import uniform_hash
 from larder.operators.ordering import first_rows
+from larder.operators.small import fits_broadcast
 from larder.sources.scratch import pin
 
 # A capped sample draws this many times its cap, so that it rarely falls short.
@@ -28,7 +29,7 @@ def limit_rows(df: DataFrame, n: int, key: str) -> DataFrame:
     that filter down to the scan, so only the rows before it are ever sorted. Should the cut-off
     fall short, all rows are ranked instead.
     """
-    if n <= SMALL_LIMIT:
+    if n <= SMALL_LIMIT or fits_broadcast(df):
         return df.orderBy(key).limit(n)
     probes = sample_bernoulli(df.select(key), _PROBES_WITHIN_LIMIT / n, seed=0, keys=[key])
     lowest = probes.orderBy(key).limit(SMALL_LIMIT).collect()

@@ -1,4 +1,4 @@
-"""Moving model-sized tables between Spark and Python."""
+"""Telling whether a table is small, and moving small ones between Spark and Python."""
 
 from collections.abc import Iterable, Sequence
 from typing import Any
@@ -11,6 +11,13 @@ from pyspark.sql.types import StructType
 from larder.errors import TooManyRowsError
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(estimate) <= threshold
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that must be small. More than `limit` is an error, never a cut."""
     rows = df.limit(limit + 1).collect()

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from larder.clustering import silhouette
+from larder.clustering.plain_silhouette import plain_silhouettes
 from larder.clustering.stability import split_half_stability
 from larder.clustering.variants import split_largest
 from larder.operators.changes import upsert_effects
@@ -52,7 +53,7 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "product-silhouettes": lambda w: silhouette.row_silhouettes(
         w.predictions.read(), w.spec.columns
     ),
-    "plain-silhouettes": lambda w: silhouette.plain_silhouettes(
+    "plain-silhouettes": lambda w: plain_silhouettes(
         w.predictions.read(), w.spec.key, w.spec.columns, w.config.fit.seed
     ),
     "subclusters": lambda w: split_largest(w.predictions.read(), w.spec.columns, w.config.fit),

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.clustering.silhouette import plain_silhouettes, row_silhouettes, silhouette_score
+from larder.clustering.plain_silhouette import plain_silhouettes
+from larder.clustering.silhouette import row_silhouettes, silhouette_score
 from larder.config import PREDICTION, FitSettings
 from larder.queries import inputs
 from larder.queries import sql_parts as sql

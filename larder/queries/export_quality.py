@@ -99,7 +99,7 @@ UNPARSED_VALUE_REPORT_SQL = f"""
 
 
 def ingest_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the ingest: what it would insert or change, and where nulls would erase values."""
+    """A dry run of the ingest: what it would insert or change, and what its nulls would erase."""
     products = merge_records(inputs.export(spark, data_dir), SPEC)
     return upsert_effects(inputs.raw_products(spark, data_dir), products, SPEC.key)
 

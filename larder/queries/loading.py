@@ -47,7 +47,8 @@ def ingest_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_TEXT_VALUES_SQL = f"""
     SELECT code, {sql.first_values("pos, value NULLS LAST")}
-    FROM (SELECT * REPLACE ({sql.TEXT_AS_NUMBER} AS value) FROM {sql.wanted_entries("partner_dump")})
+    FROM (SELECT * REPLACE ({sql.TEXT_AS_NUMBER} AS value)
+          FROM {sql.wanted_entries("partner_dump")})
     GROUP BY code"""
 
 

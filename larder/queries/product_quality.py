@@ -31,7 +31,8 @@ def feature_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEATURE_QUALITY_PROFILE_SQL = f"""
     SELECT feature,
-           count(*) FILTER (reason = 'missing') AS n_null, count(*) FILTER (reason = 'nan') AS n_nan,
+           count(*) FILTER (reason = 'missing') AS n_null,
+           count(*) FILTER (reason = 'nan') AS n_nan,
            count(*) FILTER (reason = 'below') AS n_below,
            count(*) FILTER (reason = 'above') AS n_above,
            (SELECT count(*) FROM product_raw) - count(reason) AS n_in_range,

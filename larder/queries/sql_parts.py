@@ -50,7 +50,8 @@ def upserted(stored: str, batch: str) -> str:
 def scored(rows: str, key: str = "code") -> str:
     """The rows with the saved model's `prediction` and `distance`; missing features are skipped."""
     saved = each(
-        "max(mean) FILTER (feature = '{f}') AS mean_{f}, max(std) FILTER (feature = '{f}') AS std_{f}"
+        "max(mean) FILTER (feature = '{f}') AS mean_{f},"
+        " max(std) FILTER (feature = '{f}') AS std_{f}"
     )
     squares = each(
         "if(NOT isnan(r.{f}), (if(std_{f} = 0, 0, (r.{f} - mean_{f}) / std_{f}) - c.{f}) ** 2, 0)",
@@ -77,10 +78,12 @@ def standardised(rows: str) -> str:
 
 
 EXPORTED_PRODUCTS = f"""(
-    SELECT code, {first_values("row_id, pos")} FROM {wanted_entries("product_dump")} GROUP BY code)"""
+    SELECT code, {first_values("row_id, pos")}
+    FROM {wanted_entries("product_dump")} GROUP BY code)"""
 
 EDITS = f"""(
-    SELECT update_id, code, {FEATURES}, received_at, coalesce(modified_at, received_at) AS edited_at,
+    SELECT update_id, code, {FEATURES}, received_at,
+           coalesce(modified_at, received_at) AS edited_at,
            CASE WHEN NOT {USABLE_CODE} THEN 'no_code'
                 WHEN n_wanted IS NULL THEN 'no_nutrients'
                 WHEN NOT ({COMPLETE}) THEN 'incomplete'

@@ -1,4 +1,4 @@
-"""The single steps that the jobs are made of, each by itself, to inspect what it does to a table."""
+"""The steps that the jobs are made of, each by itself, to inspect what it does to a table."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -160,8 +160,10 @@ DROP_INCOMPLETE_SQL = f"FROM product_clusters WHERE {sql.COMPLETE} AND predictio
 def pivot_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long table of measurements turned wide, which gives the same products as the ingest."""
     entries = reshape.measurements(inputs.export(spark, data_dir), SPEC)
-    long, order = reshape.cast_to_double(entries, ["nutrient_value"]), ["row_id", "entry_pos"]
-    wide = reshape.pivot_first(long, "code", "nutrient_name", "nutrient_value", SPEC.nutrients, order)
+    long = reshape.cast_to_double(entries, ["nutrient_value"])
+    wide = reshape.pivot_first(
+        long, SPEC.key, "nutrient_name", "nutrient_value", SPEC.nutrients, ["row_id", "entry_pos"]
+    )
     return reshape.rename_columns(wide, dict(zip(SPEC.nutrients, SPEC.columns)))
 
 
@@ -294,8 +296,9 @@ def select_best_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_spark_ml_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid products as Spark ML scores them, once the saved model has been exported to it."""
-    exported = export_spark_ml(scratch_warehouse(spark, data_dir), inputs.saved_model(spark, data_dir))
-    scored = PipelineModel.load(exported["path"]).transform(inputs.valid_products(spark, data_dir))
+    model = inputs.saved_model(spark, data_dir)
+    path = export_spark_ml(scratch_warehouse(spark, data_dir), model)["path"]
+    scored = PipelineModel.load(path).transform(inputs.valid_products(spark, data_dir))
     return scoring.project_predictions(scored, SPEC.key, SPEC.columns)
 
 

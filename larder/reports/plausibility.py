@@ -24,10 +24,11 @@ def implausible_products(products: DataFrame, key: str) -> DataFrame:
     energy, sugars, carbohydrates = F.col("energy_kcal"), F.col("sugars"), F.col("carbohydrates")
     grams = sum(F.col(name) for name in KCAL_PER_GRAM)
     implied = sum(F.col(name) * factor for name, factor in KCAL_PER_GRAM.items())
+    is_too_sweet = sugars > carbohydrates + GRAM_TOLERANCE
     is_off = F.abs(energy - implied) > KCAL_TOLERANCE + RELATIVE_TOLERANCE * implied
     fits_as_kj = F.abs(energy / KJ_PER_KCAL - implied) <= RELATIVE_TOLERANCE * implied
     rules = [
-        ("sugars_exceed_carbohydrates", sugars > carbohydrates + GRAM_TOLERANCE, sugars, carbohydrates),
+        ("sugars_exceed_carbohydrates", is_too_sweet, sugars, carbohydrates),
         ("more_than_100_grams", grams > 100 + GRAM_TOLERANCE, grams, F.lit(100.0)),
         ("energy_in_kilojoules", is_off & fits_as_kj, energy, implied),
         ("energy_mismatch", is_off & ~fits_as_kj, energy, implied),

@@ -52,7 +52,9 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+        # Parquet's statistics leave NaN out, and by default DuckDB concludes that there is none.
+        rows = f"read_parquet('{files}', can_have_nan = true)"
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM {rows}")
     return connection
 
 

@@ -115,7 +115,8 @@ def test_rare_points_get_centres_and_there_are_no_more_centres_than_points(spark
 
 def test_a_tie_far_from_the_origin_goes_to_the_first_centre():
     for middle in 1e6 + np.arange(50) / 7:
-        block, centres = kernels.as_block(np.array([[middle]])), middle + np.array([[0.25], [-0.25]])
+        block = kernels.as_block(np.array([[middle]]))
+        centres = middle + np.array([[0.25], [-0.25]])
         assert kernels.sizes(kernels.totals(block, centres)) == [1, 0]
 
 

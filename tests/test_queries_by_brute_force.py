@@ -6,6 +6,8 @@ import pytest
 from pytest import approx
 
 from larder import FitSettings
+from larder.clustering import kernels, stability
+from larder.clustering.kmeans import fit_candidates
 from larder.clustering.selection import sweep_k
 from larder.config import TRIAL_ROW_CAP, StreamSettings
 from larder.queries import (
@@ -130,10 +132,23 @@ def test_best_of_restarts(run, valid):
     assert (result["is_best"] == (result["seed"] == best_seed)).all()
 
 
-def test_cluster_count_stability(run, valid):
+def test_cluster_count_stability(run, valid, monkeypatch):
+    fitted = []
+
+    def fit_and_keep(*arguments):
+        fitted.extend(fit_candidates(*arguments))
+        return fitted
+
+    monkeypatch.setattr(stability, "fit_candidates", fit_and_keep)
     result = run(training.cluster_count_stability).set_index("k")
     assert list(result.index) == list(range(2, 9)) and set(result["n_products"]) == {len(valid)}
-    assert result["adjusted_rand"][4] > 0.95 > result["adjusted_rand"].min()
+    assert result["adjusted_rand"][4] > 0.95
+    for k, agreement in result["adjusted_rand"].items():
+        halves = [candidate for candidate in fitted if candidate.k == k]
+        sizes = [sum(kernels.sizes(half.totals)) for half in halves]
+        assert sum(sizes) == len(valid) and sizes[0] == approx(sizes[1], rel=0.3)
+        labels = (brute.nearest(scaled(valid), half.centres) for half in halves)
+        assert agreement == approx(brute.adjusted_rand(*labels))
 
 
 def test_train_cluster_model(run, valid):
@@ -325,7 +340,8 @@ def test_publish_with_aligned_numbers(spark, awkward_dir, select, batch):
     for new in sorted(set(batch["prediction"]) - set(numbers)):
         numbers[new] = max(stored["old"].max(), *numbers.values()) + 1
     cases = " ".join(f"WHEN {new} THEN {old}" for new, old in numbers.items())
-    aligned = f"(SELECT * REPLACE (CASE prediction {cases} END AS prediction) FROM prediction_batch)"
+    number = f"CASE prediction {cases} END"
+    aligned = f"(SELECT * REPLACE ({number} AS prediction) FROM prediction_batch)"
     table = publishing.publish_with_aligned_numbers(spark, awkward_dir)
     assert_matches_sql(table, f"FROM {sql.upserted('product_clusters', aligned)}", awkward_dir)
 

@@ -7,6 +7,7 @@ from pytest import approx
 
 from larder import Feature, ProductSpec
 from larder.clustering import numbering, silhouette
+from larder.clustering.plain_silhouette import plain_silhouettes
 from larder.clustering.stability import adjusted_rand
 from larder.errors import ModelError
 from larder.reports import catalogue, clusters, codes, features, runs
@@ -61,11 +62,19 @@ def test_plain_silhouettes_from_samples_come_close_to_those_over_all_pairs(run_o
     run = run_of({0: random.normal(0, 1, 2_000), 4: random.exponential(2, 1_500) + 1, 5: [-6]})
     points, labels = brute.matrix(run, XY), brute.matrix(run, ["prediction"])[:, 0]
     exact = brute.silhouettes(brute.standardised(points), labels, squared=False)
-    for label, size, estimate in silhouette.plain_silhouettes(run, "code", XY, 42, 1_000).collect():
+    for label, size, estimate in plain_silhouettes(run, "code", XY, 42, 1_000).collect():
         assert size == sum(labels == label)
         assert estimate == approx(exact[labels == label].mean(), abs=0.03)
 
 
+def test_plain_silhouettes_do_not_overlook_a_few_remote_members(spark):
+    # Of each cluster's 50,000 members, all but five lie at 0 or at 1. Those five lie far out.
+    x = "double(CASE WHEN id < 10 THEN (id % 2 - 0.5) * 20000 ELSE id % 2 END) AS x"
+    run = spark.range(100_000).selectExpr("id AS code", x, "int(id % 2) AS prediction")
+    for row in plain_silhouettes(run, "code", ["x"], 42).collect():
+        assert row["silhouette"] == approx((2 - 1) / 2, abs=0.03)
+
+
 def test_a_constant_feature_has_no_correlation_and_explains_nothing(run_of):
     run = run_of({0: [0, 2], 1: [4, 6, 8]})
     assert_rows(features.correlations(run, XY), [("x", "y", 5, None)])
@@ -135,7 +144,8 @@ def test_alignment_pairs_the_largest_overlaps_first(numbered, published, batch,
 def test_agreement_equals_the_index_over_all_pairs(numbered):
     old, noise = np.random.default_rng(2).integers(0, 4, (2, 200))
     new = np.where(noise == 0, 0, 3 - old)
-    result = runs.agreement(numbered([*old.tolist(), None]), numbered([*new.tolist(), 1, 1]), "code")
+    published, batch = numbered([*old.tolist(), None]), numbered([*new.tolist(), 1, 1])
+    result = runs.agreement(published, batch, "code")
     assert_rows(result, [(200, sum(old == new), brute.adjusted_rand(old, new))])
     assert_rows(runs.agreement(numbered([1, 1]), numbered([2, 2]), "code"), [(2, 0, None)])
 

@@ -2,6 +2,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import sampling
+from tests.support import NO_BROADCAST, session_settings
+
+
+@pytest.fixture(autouse=True)
+def no_table_counts_as_small(spark):
+    with session_settings(spark, NO_BROADCAST):
+        yield
 
 
 def codes(spark, n, tasks=4):

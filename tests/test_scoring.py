@@ -25,7 +25,8 @@ def test_scaling_uses_the_sample_deviation_and_gives_zero_for_a_constant(spark):
     df = spark.createDataFrame([(1.0, 0.1), (2.0, 0.1), (3.0, 0.1)], SCHEMA)
     scaler, n_rows = fit_scaler(df, ["x", "y"])
     assert (n_rows, list(scaler.mean), list(scaler.std)) == (3, [2, 0.1], [1, 0])
-    assert_rows(standardize_features(df, scaler).drop("x", "y"), [(-1.0, 0.0), (0.0, 0.0), (1.0, 0.0)])
+    scaled = standardize_features(df, scaler).drop("x", "y")
+    assert_rows(scaled, [(-1.0, 0.0), (0.0, 0.0), (1.0, 0.0)])
 
 
 def test_vectors_follow_the_given_order(spark):

@@ -17,6 +17,7 @@ from larder.clustering.model import Scaler
 from larder.clustering.scaling import assemble_features
 from larder.errors import ModelError
 from larder.functions.values import uniform_hash
+from larder.session import session_defaults
 
 # A task with fewer values than this costs more to start than to run.
 MIN_VALUES_PER_TASK = 160_000
@@ -26,6 +27,9 @@ MIN_VALUES_PER_TASK = 160_000
 MERGE_FAN_IN = 64
 MAX_COLLECTED_RESULTS = 256
 
+# Spark would hand blocks to Python 64 MB at a time. A few at a time stay in the CPU's caches.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1MB"}
+
 _RESULTS = StructType().add("request", "integer").add("result", "binary")
 
 Batches = Iterator[pa.RecordBatch]
@@ -52,20 +56,26 @@ class PointBlocks:
     any work per point. The cache spills to disk, and a lost part is rebuilt from the input.
     Every point comes with its *draw*, a random-looking number in [0, 1) that its copies share.
 
-    Rows may belong to several groups: the column `group` then holds the index of their scaler.
+    Rows may belong to several groups, each with a scaler and a rough number of rows. The column
+    `group` then holds a row's index into `scalers` and `sizes`.
     """
 
     def __init__(
-        self, df: DataFrame, scalers: Sequence[Scaler], n_rows: int, group: str | None = None
+        self,
+        df: DataFrame,
+        scalers: Sequence[Scaler],
+        sizes: Sequence[float],
+        group: str | None = None,
     ) -> None:
-        self.n_groups = len(scalers)
+        self.sizes = sizes
         self._width = len(scalers[0].features)
         points = assemble_features(df, scalers[0].features).select(
             (F.col(group) if group else F.lit(0)).alias("group"),
             "point",
             uniform_hash(0, "point").alias("draw"),
         )
-        points, self._tasks = spread(points, math.ceil(n_rows * self._width / MIN_VALUES_PER_TASK))
+        useful_tasks = math.ceil(sum(sizes) * self._width / MIN_VALUES_PER_TASK)
+        points, self._tasks = spread(points, useful_tasks)
         if group:
             points = points.sortWithinPartitions("group")
         pack = partial(_pack, [(scaler.mean, scaler.std) for scaler in scalers])
@@ -85,8 +95,10 @@ class PointBlocks:
         that function's results over all blocks of the group, and must be of bounded size.
         """
         results = self._blocks.mapInArrow(partial(_answer, requests, merge, self._width), _RESULTS)
+        with session_defaults(results.sparkSession, _SMALL_BATCHES):
+            rows = _merged_down(results, len(requests), self._tasks, merge).collect()
         answers: list[list[Any]] = [[] for _ in requests]
-        for number, encoded in _merged_down(results, len(requests), self._tasks, merge).collect():
+        for number, encoded in rows:
             answers[number].append(pickle.loads(encoded))
         if not all(answers):
             raise ModelError("cannot fit a group that has no rows")

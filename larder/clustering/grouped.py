@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.clustering import kernels, starts
+from larder.clustering import kernels
 from larder.clustering.blocks import PointBlocks, as_matrix
 from larder.clustering.kmeans import fit_candidates
 from larder.clustering.model import Scaler
 from larder.clustering.scaling import assemble_features
+from larder.clustering.starts import choose_start, sample_block
 from larder.config import PREDICTION, FitSettings
 from larder.functions.geometry import index_of_least
 from larder.functions.values import uniform_hash
@@ -102,8 +103,8 @@ def _fit_in_tasks(
         mean, varies = points.mean(axis=0), np.ptp(points, axis=0) > 0
         std = points.std(axis=0, ddof=1) * varies if varies.any() else np.zeros(len(varies))
         block = kernels.as_block(kernels.standardise(points, mean, std).T)
-        sample = starts.sample_block(block, members["draw"].to_numpy())
-        start = starts.choose_start(sample, k, seed, trials)
+        sample = sample_block(block, members["draw"].to_numpy())
+        start = choose_start(sample, k, seed, trials)
         centres = kernels.iterate(block, None, start, max_iter, tolerance)
         return pa.table(
             {
@@ -131,9 +132,9 @@ def _fit_by_passes(
     for row in feature_moments(members, features, by=["_number"]).collect():
         moments[row["_number"]].append(row)
     scalers = [Scaler.from_rows(moments[n], features) for n in range(len(wave))]
-    n_rows = sum(of_group[0]["n_rows"] for of_group in moments.values())
+    sizes = [moments[n][0]["n_rows"] for n in range(len(wave))]
 
-    with PointBlocks(members, scalers, n_rows, group="_number") as blocks:
+    with PointBlocks(members, scalers, sizes, group="_number") as blocks:
         candidates = fit_candidates(blocks, [(k, settings.seed)], settings)
     for name, scaler, fitted in zip(wave, scalers, candidates, strict=True):
         yield name, scaler.mean, scaler.std, fitted.centres.tolist(), kernels.sizes(fitted.totals)

@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 
 LOOK_AHEAD_STEPS = 32
 
+# With more features than this most points lie near a border, and a sample of them tells little.
+LOOK_AHEAD_MAX_FEATURES = 16
+
 
 @dataclass(frozen=True, eq=False)
 class Fit:
@@ -59,14 +62,14 @@ class Candidate:
     `centres` is the best position measured so far, and `totals` is what the pass there found.
     """
 
-    def __init__(self, group: int, sample: np.ndarray, k: int, seed: int, trials: int) -> None:
+    def __init__(self, group: int, n_rows: float, k: int, seed: int, start: np.ndarray) -> None:
         self.group, self.k, self.seed = group, k, seed
-        self.centres = self._next = starts.choose_start(sample, k, seed, trials)
+        self.centres = self._next = start
         self.totals: np.ndarray | None = None
         self.iterations = 0
         self.is_converged = False
-        self._ceiling = borders.first_ceiling(starts.estimate_rows(sample))
-        self._steps_ahead = LOOK_AHEAD_STEPS
+        self._ceiling = borders.first_ceiling(n_rows)
+        self._steps_ahead = LOOK_AHEAD_STEPS if start.shape[1] <= LOOK_AHEAD_MAX_FEATURES else 1
         self._next_is_estimate = False
 
     def request(self) -> Request:
@@ -105,12 +108,11 @@ def fit_candidates(
     blocks: PointBlocks, wanted: Sequence[tuple[int, int]], settings: FitSettings
 ) -> list[Candidate]:
     """Fit each wanted pair of k and seed to each group; the groups vary slowest in the result."""
-    sampling = [(group, starts.sample_block) for group in range(blocks.n_groups)]
-    candidates = [
-        Candidate(group, sample, k, seed, settings.start_trials)
-        for group, sample in enumerate(blocks.scan(sampling, starts.merge_samples))
-        for k, seed in wanted
-    ]
+    candidates = []
+    for group, sample in enumerate(starts.draw_samples(blocks)):
+        for k, seed in wanted:
+            start = starts.choose_start(sample, k, seed, settings.start_trials)
+            candidates.append(Candidate(group, blocks.sizes[group], k, seed, start))
     for number in range(1, settings.max_iter + 1):
         if not (active := [candidate for candidate in candidates if not candidate.is_converged]):
             break
@@ -127,7 +129,7 @@ def _fit_seeds(
     if not 1 <= k <= MAX_CLUSTERS:
         raise ConfigError(f"k must lie between 1 and {MAX_CLUSTERS}, not {k}")
     scaler, n_rows = fit_scaler(df, features)
-    with PointBlocks(df, [scaler], n_rows) as blocks:
+    with PointBlocks(df, [scaler], [n_rows]) as blocks:
         candidates = fit_candidates(blocks, [(k, seed) for seed in seeds], settings)
     return [candidate.result(scaler) for candidate in candidates]
 
@@ -154,7 +156,7 @@ def refine_model(df: DataFrame, model: ClusterModel, settings: FitSettings) -> F
     if not n_rows:
         nothing = kernels.as_block(np.empty((len(model.features), 0)))
         return Fit(model, k, settings.seed, 1, kernels.totals(nothing, centres))
-    with PointBlocks(df, [model.scaler], n_rows) as blocks:
+    with PointBlocks(df, [model.scaler], [n_rows]) as blocks:
 
         def measure(position: np.ndarray) -> np.ndarray:
             return blocks.scan([(0, lambda block, _: kernels.totals(block, position))])[0]

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from larder.clustering.model import Scaler
@@ -42,3 +42,10 @@ def standardize_features(df: DataFrame, scaler: Scaler, allow_missing: bool = Fa
         for feature, mean, std in zip(scaler.features, scaler.mean, scaler.std, strict=True)
     )
     return df.withColumns(dict(zip(scaler.scaled_columns, scores, strict=True)))
+
+
+def standardize_by_own_scale(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """`standardize_features` by the rows' own means and deviations. No rows give no rows."""
+    moments = feature_moments(df, features).collect()
+    unscaled = [Row(feature=feature, mean=0.0, std=1.0) for feature in features]
+    return standardize_features(df, Scaler.from_rows(moments or unscaled, features))

@@ -28,7 +28,7 @@ def sweep_k(df: DataFrame, features: Sequence[str], settings: FitSettings) -> li
     if not scaler.std.any():
         raise ModelError("cannot form clusters from fewer than two distinct points")
     wanted = [(k, settings.seed) for k in settings.cluster_counts]
-    with PointBlocks(df, [scaler], n_rows) as blocks:
+    with PointBlocks(df, [scaler], [n_rows]) as blocks:
         candidates = fit_candidates(blocks, wanted, settings)
         sums = blocks.scan([_silhouette_request(candidate) for candidate in candidates])
     fits = [c.result(scaler, total / n_rows) for c, total in zip(candidates, sums, strict=True)]

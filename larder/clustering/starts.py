@@ -1,10 +1,12 @@
 """Starting centres, chosen on a sample of fixed size that does not depend on the partitioning."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 
 from larder.clustering import kernels
+from larder.clustering.blocks import PointBlocks
 
 SAMPLE_SIZE = 4_096
 TRIAL_ITERATIONS = 12
@@ -14,9 +16,28 @@ FINAL_ITERATIONS = 100
 _COPIES, _DRAW = -2, -1
 
 
-def sample_block(block: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """The block's distinct points with the lowest draws."""
-    return merge_samples([np.vstack([block, np.ones_like(draws), draws])])
+def draw_samples(blocks: PointBlocks) -> list[np.ndarray]:
+    """Each group's distinct points with the lowest draws.
+
+    Tasks send only the points that are likely to make it. Where copies abound that leaves too
+    few, and a second pass considers all.
+    """
+
+    def draw(ceilings: Sequence[float]) -> list[np.ndarray]:
+        requests = [(n, partial(sample_block, ceiling=c)) for n, c in enumerate(ceilings)]
+        return blocks.scan(requests, merge_samples)
+
+    likely = [1.25 * SAMPLE_SIZE / size for size in blocks.sizes]
+    samples = draw(likely)
+    if any(c < 1 and s.shape[1] < SAMPLE_SIZE / 2 for c, s in zip(likely, samples, strict=True)):
+        return draw([1.0] * len(samples))
+    return samples
+
+
+def sample_block(block: np.ndarray, draws: np.ndarray, ceiling: float = 1.0) -> np.ndarray:
+    """The block's distinct points with the lowest draws, as far as these are below the ceiling."""
+    kept = np.flatnonzero(draws < ceiling)
+    return merge_samples([np.vstack([block[:, kept], np.ones(len(kept)), draws[kept]])])
 
 
 def merge_samples(samples: Sequence[np.ndarray]) -> np.ndarray:
@@ -26,12 +47,6 @@ def merge_samples(samples: Sequence[np.ndarray]) -> np.ndarray:
     return columns[:, first[:SAMPLE_SIZE]]
 
 
-def estimate_rows(sample: np.ndarray) -> float:
-    """Roughly how many rows the sample was drawn from."""
-    share = sample[_DRAW].max() if sample.shape[1] == SAMPLE_SIZE else 1.0
-    return float(sample[_COPIES].sum() / share)
-
-
 def choose_start(sample: np.ndarray, k: int, seed: int, trials: int) -> np.ndarray:
     """The tightest of several k-means++ starts on the sample, in ascending order.
 

@@ -32,7 +32,7 @@ def ingest(warehouse: Warehouse) -> dict[str, int]:
     products = merge_records(warehouse.export(), spec)
     if cap is not None:
         products = limit_rows(products, cap, spec.key)
-    n_rows = warehouse.raw_table.upsert(products, _origin(warehouse))
+    n_rows = warehouse.raw_table.upsert(products, _origin(warehouse), unique_keys=True)
     log.info("ingested %d products into %s", n_rows, warehouse.raw_table.path)
     return {"ingested": n_rows}
 

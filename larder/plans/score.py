@@ -33,7 +33,8 @@ def score_export(warehouse: Warehouse, model: ClusterModel) -> dict[str, int]:
     """Go from the export straight to the result table, in one job with one shuffle."""
     spec = warehouse.spec
     products = filter_ranges(merge_records(warehouse.export(), spec), spec.ranges)
-    n_rows = warehouse.result_table.upsert(_as_published(warehouse, products, model))
+    scored = _as_published(warehouse, products, model)
+    n_rows = warehouse.result_table.upsert(scored, unique_keys=True)
     log.info("published %d products of the export", n_rows)
     return {"published": n_rows}
 
@@ -47,6 +48,7 @@ def resync(warehouse: Warehouse, model: ClusterModel) -> dict[str, int]:
     target = _as_published(warehouse, warehouse.valid_products(), model)
     table.create_if_absent()
     report.replace(needed_changes(table.read(), target, table.key))
-    n_rows = table.apply_changes(report.read(), is_deletion=F.col("change_type") == DELETE)
+    is_deletion = F.col("change_type") == DELETE
+    n_rows = table.apply_changes(report.read(), is_deletion, unique_keys=True)
     log.info("changed %d rows of %s", n_rows, table.path)
     return {"changed": n_rows}

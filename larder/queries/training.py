@@ -44,8 +44,7 @@ FIT_FEATURE_SCALER_SQL = f"""
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid product's centred and scaled features."""
     products = inputs.valid_products(spark, data_dir)
-    scaler, _ = scaling.fit_scaler(products, SPEC.columns)
-    return scaling.standardize_features(products, scaler).select(SPEC.key, *scaler.scaled_columns)
+    return scaling.standardize_by_own_scale(products, SPEC.columns).drop(*SPEC.columns)
 
 
 STANDARDIZE_FEATURES_SQL = f"""

@@ -72,22 +72,27 @@ class KeyedTable(VersionedFolder):
         rows = self._merged(version, 0, only).where(F.isnull(_DELETED))
         return rows.drop(_VERSION, _DELETED)
 
-    def upsert(self, batch: DataFrame, notes: Notes | None = None) -> int:
+    def upsert(
+        self, batch: DataFrame, notes: Notes | None = None, unique_keys: bool = False
+    ) -> int:
         """Store the batch and return its row count. The table is created if it is absent.
 
-        A batch with other columns, a null key or a repeated key is refused as a whole.
+        A batch with other columns, a null key or a repeated key is refused as a whole. Looking
+        for repeats shuffles the keys, so `unique_keys` skips it for a batch grouped by key.
         """
         self._require_schema(batch)
-        return self._append(batch, notes)
+        return self._append(batch, notes, unique_keys)
 
-    def apply_changes(self, changes: DataFrame, is_deletion: Column) -> int:
+    def apply_changes(
+        self, changes: DataFrame, is_deletion: Column, unique_keys: bool = False
+    ) -> int:
         """Upsert some keys and delete others in one commit. Extra columns are ignored."""
         rows = changes.select(*self.schema.names, F.when(is_deletion, True).alias(_DELETED))
         self._require_schema(rows.drop(_DELETED))
-        return self._append(rows, None)
+        return self._append(rows, None, unique_keys)
 
     def upsert_by_date(self, batches: DataFrame, column: str, dates: Sequence[date]) -> None:
-        """Upsert the rows of each of the dates in turn; `column` holds a row's date.
+        """Upsert the rows of each of the dates in turn. They must be grouped by `column` and key.
 
         One job writes all the batches. Each is then committed by itself, with its date as the
         note `column`, so that a stopped run can tell where to go on.
@@ -97,7 +102,7 @@ class KeyedTable(VersionedFolder):
         if not dates:
             return
         turn = F.array_position(F.lit(list(dates)), F.col(column))
-        part, _ = self._write_checked(batches, version.number + turn, partition_by=[column])
+        part, _ = self._write_part(batches, version.number + turn, partition_by=[column])
         written = Location(self.spark, self.locate(part)).names()
         for day in dates:
             added = [f"{part}/{name}" for name in written if name == f"{column}={day}"]
@@ -115,39 +120,31 @@ class KeyedTable(VersionedFolder):
             wanted, found = self.schema.simpleString(), rows.schema.simpleString()
             raise RejectedBatchError(f"{self.path} takes the schema {wanted}, not {found}")
 
-    def _append(self, rows: DataFrame, notes: Notes | None) -> int:
+    def _append(self, rows: DataFrame, notes: Notes | None, unique_keys: bool) -> int:
         before = self.create_if_absent()
-        part, n_rows = self._write_checked(rows, F.lit(before.number + 1))
+        part, n_rows = self._write_part(rows, F.lit(before.number + 1))
+        if not unique_keys:
+            copies = self._scan([part]).groupBy(self.key).count()
+            if n_repeated := copies.where(F.col("count") > 1).count():
+                raise RejectedBatchError(f"rows for {self.path} repeat {n_repeated} of their keys")
         parts = [*before.parts, part] if n_rows else before.parts
         self._merge_if_outgrown(self._advance(before, parts, notes))
         return n_rows
 
-    def _write_checked(
+    def _write_part(
         self, rows: DataFrame, version_number: Column, partition_by: Sequence[str] = ()
     ) -> tuple[str, int]:
-        """Write an uncommitted part, checking its keys in the same job, and count its rows.
-
-        The check adds no shuffle when the rows come from an aggregation or join on the key.
-        """
-        keys = [*partition_by, self.key]
-        values = [F.first(name).alias(name) for name in rows.columns if name not in keys]
-        by_key = rows.groupBy(*keys).agg(F.count("*").alias("_copies"), *values)
+        """Write rows without committing them, and return their part and their count."""
         part, counts = self._new_part(), Observation()
-        observed = by_key.observe(
-            counts,
-            F.count("*").alias("all"),
-            F.count_if(F.isnull(self.key)).alias("null"),
-            F.count_if(F.col("_copies") > 1).alias("repeated"),
-        )
-        stored = observed.drop("_copies").withColumn(_VERSION, version_number.cast("long"))
+        observed = rows.observe(counts, F.count("*").alias("rows"), F.count(self.key).alias("keys"))
+        stored = observed.withColumn(_VERSION, version_number.cast("long"))
         stored.write.partitionBy(*partition_by).parquet(self.locate(part))
         found = counts.get
-        for fault in ("null", "repeated"):
-            if found[fault]:
-                raise RejectedBatchError(f"rows for {self.path} have a {fault} {self.key}")
-        return part, found["all"]
+        if found["keys"] < found["rows"]:
+            raise RejectedBatchError(f"rows for {self.path} have a null {self.key}")
+        return part, found["rows"]
 
-    def _scan(self, parts: Sequence[str], only: DataFrame | None) -> DataFrame:
+    def _scan(self, parts: Sequence[str], only: DataFrame | None = None) -> DataFrame:
         rows = self.spark.read.schema(self._stored_schema).parquet(*map(self.locate, parts))
         return rows if only is None else rows.join(only, self.key, "left_semi")
 

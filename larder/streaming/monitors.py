@@ -87,7 +87,7 @@ def move_members(members: KeyedTable, batch: DataFrame) -> None:
         leaving = members.read(only=batch).withColumn("change", F.lit(-1))
         moves = batch.withColumn("change", F.lit(1)).unionByName(leaving)
         sizes.update(dict(moves.groupBy(PREDICTION).sum("change").collect()))
-        members.upsert(batch, {"sizes": sorted(sizes.items())})
+        members.upsert(batch, {"sizes": sorted(sizes.items())}, unique_keys=True)
     finally:
         batch.unpersist()
 

@@ -1,12 +1,10 @@
 """What all streaming jobs share: their source, their checkpoint and their trigger."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from larder.plans.warehouse import Warehouse
+from larder.session import session_defaults
 from larder.sources.nested import stream_feed
 
 STATE_SETTINGS = {
@@ -28,18 +26,6 @@ def start(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> Streamin
     interval = warehouse.config.stream.interval
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = warehouse.path_of(f"checkpoints/{name}")
-    with _session_defaults(warehouse.spark, STATE_SETTINGS):
+    # A query copies the session's settings when it starts.
+    with session_defaults(warehouse.spark, STATE_SETTINGS):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -31,7 +31,8 @@ def upsert_updates(
     """
     table.create_if_absent()
     writer = aggregate.writeStream.outputMode("update")
-    return start(warehouse, name, writer.foreachBatch(lambda batch, _: table.upsert(batch)))
+    writer = writer.foreachBatch(lambda batch, _: table.upsert(batch, unique_keys=True))
+    return start(warehouse, name, writer)
 
 
 def ingest_edits(warehouse: Warehouse) -> StreamingQuery:

@@ -86,12 +86,21 @@ def test_a_lost_cache_is_rebuilt(spark, df, fits):
     scaler, n_rows = fit_scaler(df, XY)
     centres = fits[0].model.centres
     request = 0, lambda block, _: kernels.totals(block, centres)
-    with blocks.PointBlocks(df, [scaler], n_rows) as cached:
+    with blocks.PointBlocks(df, [scaler], [n_rows]) as cached:
         (before,) = cached.scan([request])
         spark.catalog.clearCache()
         assert cached.scan([request])[0] == approx(before)
 
 
+def test_a_fit_on_wide_vectors_converges_by_plain_steps(spark):
+    random = np.random.default_rng(4)
+    wide = random.normal(size=(9_000, 20)) + random.integers(0, 2, (9_000, 1)) / 2
+    names = [f"x{index}" for index in range(20)]
+    rows = spark.createDataFrame(wide.tolist(), names)
+    centres = fit_kmeans(rows, names, 2, SETTINGS).model.centres
+    assert brute.cluster_means(brute.standardised(wide), centres) == approx(centres, abs=1e-4)
+
+
 def test_the_iteration_limit_holds(df, points, fits):
     assert fit_kmeans(df, XY, 8, replace(SETTINGS, max_iter=2)).iterations == 2
     start = replace(fits[1].model, centres=np.array([[0.0, 0], [0, 0.1], [0.1, 0]]))

@@ -7,7 +7,12 @@ from pytest import approx
 
 from larder.clustering import scoring
 from larder.clustering.model import ClusterModel, Scaler
-from larder.clustering.scaling import assemble_features, fit_scaler, standardize_features
+from larder.clustering.scaling import (
+    assemble_features,
+    fit_scaler,
+    standardize_by_own_scale,
+    standardize_features,
+)
 from larder.errors import ModelError
 from tests.support import NAN, assert_rows
 
@@ -29,6 +34,13 @@ def test_scaling_uses_the_sample_deviation_and_gives_zero_for_a_constant(spark):
     assert_rows(scaled, [(-1.0, 0.0), (0.0, 0.0), (1.0, 0.0)])
 
 
+def test_no_rows_have_no_scaler_but_can_be_standardised(spark):
+    empty = spark.createDataFrame([], SCHEMA)
+    assert standardize_by_own_scale(empty, ["x"]).select("z_x").isEmpty()
+    with pytest.raises(ModelError):
+        fit_scaler(empty, ["x"])
+
+
 def test_vectors_follow_the_given_order(spark):
     df = spark.createDataFrame([(0.0, 1.0)], SCHEMA)
     assert assemble_features(df, ["y", "x"]).first()["point"] == [1, 0]

@@ -1,4 +1,4 @@
-"""Looking several iterations ahead from a single pass over the points.
+"""Getting more than one iteration out of a pass over the points.
 
 From one iteration to the next, only points near a border between clusters change sides. So a
 pass brings back, with its exact totals, a sample of fixed size that favours such points, and
@@ -9,25 +9,33 @@ share of its *margin*: how much farther it is from the second centre than from t
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from larder.clustering import kernels
 
-SAMPLE_SIZE = 2_048
+SAMPLE_SIZE = 4_096
 
-# A border sample is a block with two more rows: each point's margin, and its priority.
-_MARGIN, _PRIORITY = -2, -1
 
-Tally = tuple[np.ndarray, np.ndarray]
+class Tally(NamedTuple):
+    """The totals of some points, and a block of those with the lowest priorities.
+
+    Tasks send it as a plain tuple, which can be pickled where this library is not installed.
+    """
+
+    totals: np.ndarray
+    border: np.ndarray
+    margins: np.ndarray
+    priorities: np.ndarray
 
 
 def first_ceiling(n_rows: float) -> float:
     """A priority below which about a sample's worth of standardised rows can be expected."""
-    return 4.0 * SAMPLE_SIZE / n_rows
+    return 1.25 * SAMPLE_SIZE / n_rows
 
 
-def tally(block: np.ndarray, draws: np.ndarray, centres: np.ndarray, ceiling: float) -> Tally:
+def tally(block: np.ndarray, draws: np.ndarray, centres: np.ndarray, ceiling: float) -> tuple:
     """The block's totals, and its border points with a priority below the ceiling."""
     share = 1.0 - draws
     member = kernels.within_reach(block, centres, ceiling / share)
@@ -35,28 +43,24 @@ def tally(block: np.ndarray, draws: np.ndarray, centres: np.ndarray, ceiling: fl
     border = block[:, kept]
     member[:, kept] = kernels.assign(border, centres)
     nearest_two = np.sort(kernels.distance_weights(centres) @ border, axis=0)[:2]
-    margin = np.ptp(nearest_two, axis=0) + kernels.NEAR_TIE
-    return member @ block.T, _capped(np.vstack([border, margin, margin * share[kept]]))
-
-
-def merge_tallies(tallies: Sequence[Tally]) -> Tally:
-    sums, samples = zip(*tallies, strict=True)
-    return sum(sums), _capped(np.hstack(samples))
+    margins = np.ptp(np.sqrt(np.abs(nearest_two)), axis=0) + kernels.NEAR_TIE
+    return member @ block.T, border, margins, margins * share[kept]
 
 
-def _capped(border: np.ndarray) -> np.ndarray:
-    if border.shape[1] <= SAMPLE_SIZE:
-        return border
-    return border[:, np.argpartition(border[_PRIORITY], SAMPLE_SIZE)[:SAMPLE_SIZE]]
+def merge_tallies(tallies: Sequence[tuple], size: int = SAMPLE_SIZE) -> tuple:
+    """Add up the totals, and keep the `size` border points with the lowest priorities."""
+    totals, *samples = zip(*tallies, strict=True)
+    border, margins, priorities = map(np.hstack, samples)
+    kept = np.argpartition(priorities, size)[:size] if len(priorities) > size else slice(None)
+    return sum(totals), border[:, kept], margins[kept], priorities[kept]
 
 
 def look_ahead(
     measured: Tally, centres: np.ndarray, ceiling: float, steps: int
 ) -> tuple[np.ndarray, float]:
     """Estimate the centres after `steps` iterations, and a ceiling for the next pass."""
-    sums, border = measured
-    block, margin, priority = border[:_MARGIN], border[_MARGIN], border[_PRIORITY]
-    threshold = priority.max() if len(priority) == SAMPLE_SIZE else ceiling
-    weights = np.where(priority < threshold, np.maximum(1.0, margin / threshold), 0.0)
-    settled = sums - kernels.totals(block, centres, weights)
-    return kernels.iterate(block, weights, centres, steps, settled=settled), 1.25 * threshold
+    totals, border, margins, priorities = measured
+    threshold = priorities.max() if len(priorities) == SAMPLE_SIZE else ceiling
+    weights = np.where(priorities < threshold, np.maximum(1.0, margins / threshold), 0.0)
+    settled = totals - kernels.totals(border, centres, weights)
+    return kernels.iterate(border, weights, centres, steps, settled=settled), 1.25 * threshold

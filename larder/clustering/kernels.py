@@ -32,11 +32,12 @@ def distance_weights(centres: np.ndarray) -> np.ndarray:
 
 
 def within_reach(block: np.ndarray, centres: np.ndarray, reach: np.ndarray | float) -> np.ndarray:
-    """Centre by point: 1 where the squared distance is within `reach` of the point's least."""
+    """Centre by point: 1 where the centre is at most `reach` farther than the point's nearest."""
     weights = distance_weights(centres)
-    distances = weights @ block
-    slack = reach + NEAR_TIE * (block[SQUARES] + weights[:, SIZE].max())
-    return np.less_equal(distances, distances.min(axis=0) + slack, out=distances)
+    squares = weights @ block
+    limit = (np.sqrt(np.abs(squares.min(axis=0))) + reach) ** 2
+    limit += NEAR_TIE * (block[SQUARES] + weights[:, SIZE].max())
+    return np.less_equal(squares, limit, out=squares)
 
 
 def assign(block: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -80,12 +80,12 @@ class Candidate:
     def advance(self, measured: borders.Tally, tolerance: float) -> None:
         """Take in the answer to `request` and choose the position to measure next."""
         self.iterations += 1
-        if self._next_is_estimate and self._is_worse(measured[0]):
+        if self._next_is_estimate and self._is_worse(measured.totals):
             # Looking ahead went astray: take a plain step instead, and look less far from now on.
             self._steps_ahead //= 2
             self._next, self._next_is_estimate = kernels.means(self.totals, self.centres), False
             return
-        self.centres, self.totals = self._next, measured[0]
+        self.centres, self.totals = self._next, measured.totals
         self._next = kernels.means(self.totals, self.centres)
         self.is_converged = kernels.largest_move(self.centres, self._next) <= tolerance
         self._next_is_estimate = self._steps_ahead > 1 and not self.is_converged
@@ -119,7 +119,7 @@ def fit_candidates(
         log.debug("pass %d serves %d candidates", number, len(active))
         answers = blocks.scan([candidate.request() for candidate in active], borders.merge_tallies)
         for candidate, measured in zip(active, answers, strict=True):
-            candidate.advance(measured, settings.tolerance)
+            candidate.advance(borders.Tally(*measured), settings.tolerance)
     return candidates
 
 
@@ -145,25 +145,3 @@ def fit_restarts(
     """Fit from consecutive seeds, each with a single random start so that their luck shows."""
     seeds = range(settings.seed, settings.seed + restarts)
     return _fit_seeds(df, features, k, seeds, replace(settings, start_trials=1))
-
-
-def refine_model(df: DataFrame, model: ClusterModel, settings: FitSettings) -> Fit:
-    """Run plain iterations from a model's centres. Its scaling and cluster numbers are kept.
-
-    Nothing is random or estimated here, so the same rows always lead to the same centres.
-    """
-    centres, k, n_rows = model.centres, len(model.centres), df.count()
-    if not n_rows:
-        nothing = kernels.as_block(np.empty((len(model.features), 0)))
-        return Fit(model, k, settings.seed, 1, kernels.totals(nothing, centres))
-    with PointBlocks(df, [model.scaler], [n_rows]) as blocks:
-
-        def measure(position: np.ndarray) -> np.ndarray:
-            return blocks.scan([(0, lambda block, _: kernels.totals(block, position))])[0]
-
-        totals, iterations, move = measure(centres), 0, math.inf
-        while iterations < settings.max_iter and move > settings.tolerance:
-            centres, before = kernels.means(totals, centres), centres
-            move, iterations = kernels.largest_move(before, centres), iterations + 1
-            totals = measure(centres)
-    return Fit(replace(model, centres=centres), k, settings.seed, iterations, totals)

@@ -6,8 +6,9 @@ from typing import Any
 
 from pyspark.sql import functions as F
 
-from larder.clustering.kmeans import Fit, refine_model
+from larder.clustering.kmeans import Fit
 from larder.clustering.model import ClusterModel
+from larder.clustering.refining import refine_model
 from larder.clustering.scoring import assign_clusters, project_predictions
 from larder.clustering.selection import select_best_k, sweep_k, sweep_metrics
 from larder.config import PREDICTION

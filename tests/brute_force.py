@@ -31,6 +31,15 @@ def cluster_means(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return moved
 
 
+def lloyd(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, int]:
+    """The centres once none moves more than 0.0001, or after 50 iterations, and that count."""
+    iterations, move = 0, np.inf
+    while iterations < 50 and move > 1e-4:
+        centres, before = cluster_means(points, centres), centres
+        move, iterations = np.linalg.norm(centres - before, axis=1).max(), iterations + 1
+    return centres, iterations
+
+
 def share_nearest_own_mean(points: np.ndarray, labels: np.ndarray) -> float:
     numbers = np.unique(labels)
     means = np.array([points[labels == number].mean(axis=0) for number in numbers])

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ from pytest import approx
 
 from larder import FitSettings
 from larder.clustering import blocks, grouped, kernels
-from larder.clustering.kmeans import fit_kmeans, refine_model
+from larder.clustering.kmeans import fit_kmeans
+from larder.clustering.refining import refine_model
 from larder.clustering.scaling import fit_scaler
 from larder.clustering.scoring import assign_clusters
 from larder.clustering.selection import select_best_k, select_tightest, sweep_k, sweep_metrics
@@ -110,6 +112,17 @@ def test_the_iteration_limit_holds(df, points, fits):
     assert refined.model.centres == approx(expected)
 
 
+def test_refining_skips_passes_and_still_follows_every_plain_iteration(df, points, fits):
+    centres = np.array([[-1.0, -1], [-0.5, -0.5], [1, 0], [0, 1.5], [2, 2], [9, 9]])
+    start = replace(fits[0].model, centres=centres)
+    expected, iterations = brute.lloyd(brute.standardised(points), start.centres)
+    scan = blocks.PointBlocks.scan
+    with mock.patch.object(blocks.PointBlocks, "scan", autospec=True, side_effect=scan) as passes:
+        refined = refine_model(df, start, SETTINGS)
+    assert refined.model.centres == approx(expected, abs=1e-12)
+    assert refined.iterations == iterations > 2 * passes.call_count
+
+
 def test_refining_on_no_rows_moves_nothing(df, fits):
     refined = refine_model(df.where("false"), fits[0].model, SETTINGS)
     assert (refined.sizes, refined.costs, refined.iterations) == ([0, 0], [0, 0], 1)

@@ -209,10 +209,8 @@ def test_reload_model_and_score(run, valid, batch):
 
 
 def test_refine_saved_centres(run, valid, saved):
-    points, centres, iterations, move = scaled_as_saved(valid, saved), saved.centres, 0, 1.0
-    while iterations < 50 and move > 1e-4:
-        centres, before = brute.cluster_means(points, centres), centres
-        move, iterations = np.linalg.norm(centres - before, axis=1).max(), iterations + 1
+    points = scaled_as_saved(valid, saved)
+    centres, iterations = brute.lloyd(points, saved.centres)
     squares = brute.squared_gaps(points, centres)
     expected = [
         (number, *centre, len(own), own.sum(), iterations)

@@ -112,6 +112,9 @@ class FitSettings:
     start_trials: int = 6
 
     def __post_init__(self) -> None:
+        for name, value in vars(self).items():
+            if name != "tolerance" and not isinstance(value, int):
+                raise ConfigError(f"{name} must be a whole number, not {value!r}")
         if not 2 <= self.min_k <= self.max_k <= MAX_CLUSTERS:
             raise ConfigError(f"cluster counts need 2 <= min_k <= max_k <= {MAX_CLUSTERS}")
         if self.max_iter < 1 or self.start_trials < 1:
@@ -156,6 +159,10 @@ class Paths:
     predictions: str | None = None
     result_table: str | None = None
 
+    def __post_init__(self) -> None:
+        if not self.root:
+            raise ConfigError("paths.root must name a folder")
+
     def of(self, name: str) -> str:
         """Where a table or output lies: at its own setting, or else under the root."""
         return vars(self).get(name) or f"{self.root.rstrip('/')}/{name}"

@@ -18,7 +18,7 @@ class TooManyRowsError(LarderError, ValueError):
 
 
 class MissingDataError(LarderError, FileNotFoundError):
-    """The job that writes this table or output has not finished yet."""
+    """An input is absent, or the job that writes this table or output has not finished yet."""
 
 
 class RejectedBatchError(LarderError, ValueError):

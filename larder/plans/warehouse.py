@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.clustering.model import ClusterModel
 from larder.config import Config
-from larder.errors import ConfigError, ModelError
+from larder.errors import ConfigError, MissingDataError, ModelError
 from larder.operators.quality import filter_ranges
+from larder.sources.files import Location
 from larder.sources.keyed_table import KeyedTable
 from larder.sources.nested import scan_feed, scan_nested_parquet
 from larder.sources.outputs import JsonOutput, ParquetOutput
@@ -28,8 +29,11 @@ class Warehouse:
         self.result_table = KeyedTable(spark, path_of("result_table"), spec.result_schema, spec.key)
 
     def input_path(self, name: str) -> str:
+        """The path of the export or the feed, which must be configured and exist."""
         if not (path := getattr(self.config.paths, name)):
             raise ConfigError(f"this job needs the setting paths.{name}")
+        if not Location(self.spark, path).exists():
+            raise MissingDataError(f"there is no {name} at {path}")
         return path
 
     def report(self, name: str) -> ParquetOutput:

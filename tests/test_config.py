@@ -49,11 +49,13 @@ def test_a_missing_or_malformed_file_is_an_error(tmp_path, content):
     "settings",
     [
         {"paths": {}},
+        {"paths": {"root": ""}},
         {"sampel_cap": 10},
         {"sample_cap": 0},
         {"ingest_cap": 1.5},
         {"fit": {"min_k": 5, "max_k": 4}},
         {"fit": {"min_k": 1}},
+        {"fit": {"max_k": 4.5}},
         {"fit": {"max_iter": 0}},
         {"fit": {"tolerance": "small"}},
         {"stream": {"half_life_days": 0}},

@@ -156,6 +156,7 @@ def test_the_rand_index_stays_exact_for_a_trillion_rows():
 
 
 def test_barcodes_are_checked_by_their_form_and_check_digit(spark):
+    # All of these barcodes are made up for the test.
     sound = ["12345670", "123456789012", "1234567890128", "01234567890128"]
     faulty = {"1234567890127": "wrong_check_digit", "123": "wrong_length"}
     faulty |= {"00000000": "placeholder", "12345670\n": "not_digits", "１２３４５６７０": "not_digits"}

@@ -50,6 +50,7 @@ def test_records_without_an_order_go_by_position_and_then_by_value(spark):
 
 
 def test_text_becomes_a_number_or_null_but_never_an_error(spark):
+    # The spellings, including the malformed ones, are made up for the test.
     numbers = {" 1.5\t": 1.5, "+3": 3.0, ".5": 0.5, "5.": 5.0, "2.5E-1": 0.25, "1e999": INF}
     special = {"nAn": NAN, "-inf\n": -INF, "+Infinity": INF}
     others = dict.fromkeys(["", ".", "1,5", "<0.5", "12 g", "1e", "-nan", "\uff15", "1\xa0", None])

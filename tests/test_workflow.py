@@ -65,12 +65,12 @@ def test_a_restart_runs_only_what_is_unfinished_or_out_of_date(make_warehouse, e
     assert len(make_warehouse().load_model().centres) == 2
 
 
-def test_a_stage_without_its_input_says_what_is_missing(make_warehouse):
+def test_a_stage_without_its_input_says_what_is_missing(make_warehouse, tmp_path):
     with pytest.raises(ConfigError, match="paths.export"):
         ingest(make_warehouse())
-    for stage in (prepare, train.train, publish):
+    for stage in (ingest, prepare, train.train, publish):
         with pytest.raises(MissingDataError):
-            stage(make_warehouse())
+            stage(make_warehouse({"export": str(tmp_path / "absent")}))
     with pytest.raises(ConfigError):
         run_stages(make_warehouse(), first="train", last="prepare")
 

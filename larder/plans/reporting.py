@@ -12,7 +12,7 @@ from larder.operators.changes import upsert_effects
 from larder.operators.reshape import merge_records
 from larder.plans.warehouse import Warehouse
 from larder.reports import catalogue, clusters, codes, export, features, models, runs
-from larder.reports.plausibility import implausible_products
+from larder.reports.plausibility import implausible_products, unit_corrections
 
 REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     # The export
@@ -32,6 +32,10 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "histograms": lambda w: features.histograms(w.raw_table.read(), w.spec),
     "correlations": lambda w: features.correlations(w.valid_products(), w.spec.columns),
     "implausible": lambda w: implausible_products(w.valid_products(), w.spec.key),
+    "unit-corrections": lambda w: unit_corrections(w.raw_table.read(), w.spec),
+    "category-losses": lambda w: catalogue.category_losses(
+        w.raw_table.read(), w.catalogue(), w.spec
+    ),
     "stability": lambda w: split_half_stability(
         w.model_input.read(), w.spec.key, w.spec.columns, w.config.fit
     ),

@@ -6,7 +6,7 @@ from larder.plans.quarantine import INVALID_VALUES, quarantine_values
 from larder.queries import inputs
 from larder.queries import sql_parts as sql
 from larder.queries.inputs import SPEC, scratch_warehouse
-from larder.reports import codes, features, plausibility
+from larder.reports import catalogue, codes, features, plausibility
 
 
 def quarantine_invalid_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,3 +133,31 @@ IMPLAUSIBLE_PRODUCTS_SQL = f"""
     UNION ALL SELECT code, if(abs(energy_kcal / 4.184 - implied) <= 0.2 * implied,
                               'energy_in_kilojoules', 'energy_mismatch'), energy_kcal, implied
     FROM valid WHERE abs(energy_kcal - implied) > 25 + 0.2 * implied"""
+
+
+def suggest_unit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropped products that one conversion from kJ or mg would make valid and consistent."""
+    return plausibility.unit_corrections(inputs.raw_products(spark, data_dir), SPEC)
+
+
+SUGGEST_UNIT_CORRECTIONS_SQL = f"""
+    WITH tried AS (SELECT *, if(feature = 'energy_kcal', 'kJ', 'mg') AS likely_unit,
+                          value / if(feature = 'energy_kcal', 4.184, 1000) AS corrected_value
+                   FROM {sql.long("product_raw")} WHERE NOT ({sql.IN_RANGE}))
+    SELECT code, feature, value AS stored_value, likely_unit, corrected_value
+    FROM (SELECT * REPLACE ({sql.each("if(feature = '{f}', corrected_value, {f}) AS {f}")})
+          FROM tried), (SELECT 9 * fat + 4 * carbohydrates + 4 * proteins AS implied)
+    WHERE {sql.ALL_IN_RANGE} AND abs(energy_kcal - implied) <= 25 + 0.2 * implied"""
+
+
+def validation_losses_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each category's products are kept out of the model input, and for what."""
+    products, records = inputs.raw_products(spark, data_dir), inputs.catalogue(spark, data_dir)
+    return catalogue.category_losses(products, records, SPEC)
+
+
+VALIDATION_LOSSES_BY_CATEGORY_SQL = f"""
+    SELECT category, count(*) AS n_products, count(*) FILTER (NOT ({sql.COMPLETE})) AS n_incomplete,
+           n_products - n_incomplete - count(*) FILTER ({sql.ALL_IN_RANGE}) AS n_out_of_range,
+           1 - (n_incomplete + n_out_of_range) / n_products AS valid_share
+    FROM product_raw LEFT JOIN {sql.first_text("category")} USING (code) GROUP BY category"""

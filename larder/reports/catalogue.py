@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.clustering.grouped import assign_within_groups, fit_group_models, group_centres
 from larder.config import MAX_CLUSTERS, PREDICTION, FitSettings, ProductSpec
+from larder.functions.values import in_ranges, is_missing
 from larder.operators.joins import lookup_join
 from larder.operators.ordering import top_per_group
 from larder.operators.quality import dedup_by_key, filter_valid_key
@@ -91,6 +92,28 @@ def top_categories(
     ).where(F.col("place") > 0)
 
 
+def category_losses(products: DataFrame, catalogue: DataFrame, spec: ProductSpec) -> DataFrame:
+    """Per category, null for none: its stored products, and how many of them validation drops.
+
+    A category with a low `valid_share` has less say in the model than its size suggests.
+    """
+    checked = products.select(
+        spec.key,
+        is_missing(*spec.columns).alias("is_incomplete"),
+        in_ranges(spec.ranges).alias("is_valid"),
+    )
+    return (
+        checked.join(first_text(catalogue, spec, "category"), spec.key, "left")
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("n_products"),
+            F.count_if("is_incomplete").alias("n_incomplete"),
+            F.count_if(~F.col("is_incomplete") & ~F.col("is_valid")).alias("n_out_of_range"),
+            (F.count_if("is_valid") / F.count("*")).alias("valid_share"),
+        )
+    )
+
+
 def _categorised(products: DataFrame, catalogue: DataFrame, spec: ProductSpec) -> DataFrame:
     return store(products.join(first_text(catalogue, spec, "category"), spec.key))
 

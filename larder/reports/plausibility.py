@@ -1,11 +1,19 @@
 """Checks that relate a product's nutrition values to each other, which range checks cannot."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.config import ProductSpec
+from larder.functions.values import count_in_range
+
+ENERGY = "energy_kcal"
+
 # The general Atwater factors: kcal per gram.
 KCAL_PER_GRAM = {"fat": 9.0, "carbohydrates": 4.0, "proteins": 4.0}
 KJ_PER_KCAL = 4.184
+MG_PER_GRAM = 1000.0
 
 # Leeway for rounding on labels, and for the energy of fibre and polyols, which are not stored.
 GRAM_TOLERANCE = 1.0
@@ -13,6 +21,15 @@ KCAL_TOLERANCE = 25.0
 RELATIVE_TOLERANCE = 0.2
 
 
+def _implied_energy(values: Mapping[str, Column]) -> Column:
+    return sum(values[name] * factor for name, factor in KCAL_PER_GRAM.items())
+
+
+def _energy_fits(values: Mapping[str, Column]) -> Column:
+    implied = _implied_energy(values)
+    return F.abs(values[ENERGY] - implied) <= KCAL_TOLERANCE + RELATIVE_TOLERANCE * implied
+
+
 def implausible_products(products: DataFrame, key: str) -> DataFrame:
     """One row per product and broken `rule`, with the `stated` and the `expected` value.
 
@@ -21,11 +38,11 @@ def implausible_products(products: DataFrame, key: str) -> DataFrame:
     energy_in_kilojoules         the energy fits those three only if it is read as kJ
     energy_mismatch              the energy does not fit them either way
     """
-    energy, sugars, carbohydrates = F.col("energy_kcal"), F.col("sugars"), F.col("carbohydrates")
-    grams = sum(F.col(name) for name in KCAL_PER_GRAM)
-    implied = sum(F.col(name) * factor for name, factor in KCAL_PER_GRAM.items())
+    values = {name: F.col(name) for name in products.columns}
+    energy, sugars, carbohydrates = values[ENERGY], values["sugars"], values["carbohydrates"]
+    grams, implied = sum(values[name] for name in KCAL_PER_GRAM), _implied_energy(values)
     is_too_sweet = sugars > carbohydrates + GRAM_TOLERANCE
-    is_off = F.abs(energy - implied) > KCAL_TOLERANCE + RELATIVE_TOLERANCE * implied
+    is_off = ~_energy_fits(values)
     fits_as_kj = F.abs(energy / KJ_PER_KCAL - implied) <= RELATIVE_TOLERANCE * implied
     rules = [
         ("sugars_exceed_carbohydrates", is_too_sweet, sugars, carbohydrates),
@@ -38,3 +55,26 @@ def implausible_products(products: DataFrame, key: str) -> DataFrame:
         for rule, broken, stated, due in rules
     )
     return products.select(key, F.inline(F.array(*findings))).dropna(subset="rule")
+
+
+def unit_corrections(products: DataFrame, spec: ProductSpec) -> DataFrame:
+    """The products that are invalid only because one `feature` was entered in kJ or in mg.
+
+    The `corrected_value` is proposed if it is in range and lets the energy fit the nutrients.
+    """
+    stored = {name: F.col(name) for name in spec.columns}
+
+    def proposal(feature: str) -> Column:
+        unit, factor = ("kJ", KJ_PER_KCAL) if feature == ENERGY else ("mg", MG_PER_GRAM)
+        value, corrected, high = stored[feature], stored[feature] / factor, spec.ranges[feature][1]
+        helps = (value > high) & (corrected <= high) & _energy_fits(stored | {feature: corrected})
+        return F.struct(
+            F.lit(feature).alias("feature"),
+            value.alias("stored_value"),
+            F.when(helps, unit).alias("likely_unit"),
+            corrected.alias("corrected_value"),
+        )
+
+    one_fault = products.where(count_in_range(spec.ranges) == len(spec.features) - 1)
+    proposals = F.inline(F.array(*map(proposal, spec.columns)))
+    return one_fault.select(spec.key, proposals).dropna(subset="likely_unit")

@@ -1,5 +1,7 @@
 """What all streaming jobs share: their source, their checkpoint and their trigger."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -7,6 +9,8 @@ from larder.plans.warehouse import Warehouse
 from larder.session import session_defaults
 from larder.sources.nested import stream_feed
 
+log = logging.getLogger(__name__)
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,6 +30,7 @@ def start(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> Streamin
     interval = warehouse.config.stream.interval
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = warehouse.path_of(f"checkpoints/{name}")
+    log.info("starting %s from the checkpoint %s", name, checkpoint)
     # A query copies the session's settings when it starts.
     with session_defaults(warehouse.spark, STATE_SETTINGS):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()

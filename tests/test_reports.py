@@ -11,7 +11,7 @@ from larder.clustering.plain_silhouette import plain_silhouettes
 from larder.clustering.stability import adjusted_rand
 from larder.errors import ModelError
 from larder.reports import catalogue, clusters, codes, features, runs
-from larder.reports.plausibility import implausible_products
+from larder.reports.plausibility import implausible_products, unit_corrections
 from tests import brute_force as brute
 from tests.support import assert_rows
 
@@ -180,3 +180,19 @@ def test_values_that_contradict_each_other_are_found(spark):
         ("typo", "energy_mismatch", 17.0, 170.0),
     ]
     assert_rows(found, expected)
+
+
+def test_a_unit_is_corrected_only_if_that_makes_the_product_valid_and_consistent(spark):
+    rows = [
+        ("joules", 2092.0, 20.0, 60.0, 20.0, 0.0),
+        ("milligrams", 500.0, 20_000.0, 60.0, 20.0, 0.0),
+        ("inconsistent", 500.0, 200.0, 60.0, 20.0, 0.0),
+        ("still too large", 500.0, 20.0, 60.0, 20.0, 1e30),
+        ("two faults", 2092.0, 20.0, 60.0, 20.0, None),
+    ]
+    found = unit_corrections(spark.createDataFrame(rows, ProductSpec().raw_schema), ProductSpec())
+    expected = [
+        ("joules", "energy_kcal", 2092.0, "kJ", 500.0),
+        ("milligrams", "fat", 20_000.0, "mg", 20.0),
+    ]
+    assert_rows(found, expected)

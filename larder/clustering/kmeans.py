@@ -3,8 +3,8 @@
 Spark ML reads the data once per model and iteration, cannot start from given centres, and gives
 other results when the partitioning changes. A sweep over seven cluster counts costs it well over
 a hundred passes. Here all candidates share every pass, start from a sample chosen by hash and
-look several iterations ahead, which brings that sweep down to fewer than ten. A fit converges
-only when an exact iteration over all rows would move no centre by more than the tolerance.
+look several iterations ahead, which brings that sweep down to about ten. A fit converges only
+when an exact iteration over all rows would move no centre by more than the tolerance.
 """
 
 import logging

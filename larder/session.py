@@ -1,4 +1,4 @@
-"""Settings that suit one piece of work, applied without overriding the user's own."""
+"""Adapting to the caller's session without overriding its settings."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -6,6 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session leaves open."""

@@ -68,7 +68,7 @@ class KeyedTable(VersionedFolder):
         """
         version = self.current()
         if not version.number:
-            raise MissingDataError(f"there is no table at {self.path}")
+            raise MissingDataError(f"there is no table at {self.path}; load or adopt one first")
         rows = self._merged(version, 0, only).where(F.isnull(_DELETED))
         return rows.drop(_VERSION, _DELETED)
 

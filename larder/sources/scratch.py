@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import ConfigError
+from larder.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -15,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ConfigError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = "file://" + tempfile.mkdtemp(prefix="larder-")
     if context.getCheckpointDir() is None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from larder.plans.warehouse import Warehouse
-from larder.session import session_defaults
+from larder.session import is_local, session_defaults
 from larder.sources.nested import stream_feed
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,10 @@ def start(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> Streamin
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = warehouse.path_of(f"checkpoints/{name}")
     log.info("starting %s from the checkpoint %s", name, checkpoint)
+    spark, settings = warehouse.spark, dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition has a state store, and Spark's default of 200 bogs one machine down.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings when it starts.
-    with session_defaults(warehouse.spark, STATE_SETTINGS):
+    with session_defaults(spark, settings):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()

@@ -54,7 +54,7 @@ class PointBlocks:
 
     Each cached row holds thousands of points as one byte string, which reaches NumPy without
     any work per point. The cache spills to disk, and a lost part is rebuilt from the input.
-    Every point comes with its *draw*, a random-looking number in [0, 1) that its copies share.
+    Every point comes with its *draw*, a number in [0, 1) hashed from it and from its row's `key`.
 
     Rows may belong to several groups, each with a scaler and a rough number of rows. The column
     `group` then holds a row's index into `scalers` and `sizes`.
@@ -65,6 +65,7 @@ class PointBlocks:
         df: DataFrame,
         scalers: Sequence[Scaler],
         sizes: Sequence[float],
+        key: str | None = None,
         group: str | None = None,
     ) -> None:
         self.sizes = sizes
@@ -72,7 +73,7 @@ class PointBlocks:
         points = assemble_features(df, scalers[0].features).select(
             (F.col(group) if group else F.lit(0)).alias("group"),
             "point",
-            uniform_hash(0, "point").alias("draw"),
+            uniform_hash(0, "point", *([key] if key else [])).alias("draw"),
         )
         useful_tasks = math.ceil(sum(sizes) * self._width / MIN_VALUES_PER_TASK)
         points, self._tasks = spread(points, useful_tasks)

@@ -19,7 +19,7 @@ from larder.clustering.blocks import PointBlocks, as_matrix
 from larder.clustering.kmeans import fit_candidates
 from larder.clustering.model import Scaler
 from larder.clustering.scaling import assemble_features
-from larder.clustering.starts import choose_start, sample_block
+from larder.clustering.starts import choose_start, lacks_variety, sample_points, sample_rows
 from larder.config import PREDICTION, FitSettings
 from larder.functions.geometry import index_of_least
 from larder.functions.values import uniform_hash
@@ -44,7 +44,8 @@ def fit_group_models(
     stay spread over the cluster and are fitted by shared passes, so no group is ever cut down.
     """
     spark, folder = df.sparkSession, scratch_folder(df.sparkSession)
-    rows = df.select(key, F.col(group).alias("_group"), *features).where(F.isnotnull("_group"))
+    rows = df.select(F.col(key).alias("_key"), F.col(group).alias("_group"), *features)
+    rows = rows.where(F.isnotnull("_group"))
     schema = (
         f"_group {df.schema[group].dataType.simpleString()}, feature_means array<double>, "
         "feature_stds array<double>, centres array<array<double>>, sizes array<bigint>"
@@ -52,7 +53,7 @@ def fit_group_models(
     sizes = rows.groupBy("_group").agg(F.count("*").alias("_size"))
     large = with_known_size(sizes.where(F.col("_size") * len(features) > MAX_VALUES_IN_TASK))
 
-    in_small_groups = lookup_join(rows, large, "_group", spread_by=key).where(F.isnull("_size"))
+    in_small_groups = lookup_join(rows, large, "_group", spread_by="_key").where(F.isnull("_size"))
     _fit_in_tasks(in_small_groups, features, k, settings, schema).write.parquet(folder)
     for wave in batched((row["_group"] for row in large.toLocalIterator()), GROUPS_PER_WAVE):
         models = small_frame(spark, _fit_by_passes(rows, wave, features, k, settings), schema)
@@ -103,7 +104,9 @@ def _fit_in_tasks(
         mean, varies = points.mean(axis=0), np.ptp(points, axis=0) > 0
         std = points.std(axis=0, ddof=1) * varies if varies.any() else np.zeros(len(varies))
         block = kernels.as_block(kernels.standardise(points, mean, std).T)
-        sample = sample_block(block, members["draw"].to_numpy())
+        sample = sample_rows(block, members["draw"].to_numpy())
+        if lacks_variety(sample, k):
+            sample = sample_points(block)
         start = choose_start(sample, k, seed, trials)
         centres = kernels.iterate(block, None, start, max_iter, tolerance)
         return pa.table(
@@ -116,7 +119,7 @@ def _fit_in_tasks(
             }
         )
 
-    draw = uniform_hash(0, "point").alias("draw")
+    draw = uniform_hash(0, "point", "_key").alias("draw")
     points = assemble_features(rows, features).select("_group", "point", draw)
     # Spark sizes tasks by bytes, and would leave this small but costly input to too few of them.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -134,7 +137,7 @@ def _fit_by_passes(
     scalers = [Scaler.from_rows(moments[n], features) for n in range(len(wave))]
     sizes = [moments[n][0]["n_rows"] for n in range(len(wave))]
 
-    with PointBlocks(members, scalers, sizes, group="_number") as blocks:
+    with PointBlocks(members, scalers, sizes, key="_key", group="_number") as blocks:
         candidates = fit_candidates(blocks, [(k, settings.seed)], settings)
     for name, scaler, fitted in zip(wave, scalers, candidates, strict=True):
         yield name, scaler.mean, scaler.std, fitted.centres.tolist(), kernels.sizes(fitted.totals)

@@ -109,7 +109,7 @@ def fit_candidates(
 ) -> list[Candidate]:
     """Fit each wanted pair of k and seed to each group; the groups vary slowest in the result."""
     candidates = []
-    for group, sample in enumerate(starts.draw_samples(blocks)):
+    for group, sample in enumerate(starts.draw_samples(blocks, max(k for k, _ in wanted))):
         for k, seed in wanted:
             start = starts.choose_start(sample, k, seed, settings.start_trials)
             candidates.append(Candidate(group, blocks.sizes[group], k, seed, start))
@@ -123,25 +123,35 @@ def fit_candidates(
     return candidates
 
 
-def _fit_seeds(
-    df: DataFrame, features: Sequence[str], k: int, seeds: Sequence[int], settings: FitSettings
-) -> list[Fit]:
-    if not 1 <= k <= MAX_CLUSTERS:
-        raise ConfigError(f"k must lie between 1 and {MAX_CLUSTERS}, not {k}")
-    scaler, n_rows = fit_scaler(df, features)
-    with PointBlocks(df, [scaler], [n_rows]) as blocks:
-        candidates = fit_candidates(blocks, [(k, seed) for seed in seeds], settings)
-    return [candidate.result(scaler) for candidate in candidates]
+def fit_kmeans(
+    df: DataFrame, features: Sequence[str], k: int, settings: FitSettings, key: str | None = None
+) -> Fit:
+    """Standardise the rows and fit `k` clusters, or fewer if there are fewer distinct points.
 
-
-def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, settings: FitSettings) -> Fit:
-    """Standardise the rows and fit `k` clusters, or fewer if there are fewer distinct points."""
-    return _fit_seeds(df, features, k, [settings.seed], settings)[0]
+    A `key` tells equal rows apart, which makes for better starts where there are many.
+    """
+    return _fit_seeds(df, features, k, 1, settings, key)[0]
 
 
 def fit_restarts(
-    df: DataFrame, features: Sequence[str], k: int, restarts: int, settings: FitSettings
+    df: DataFrame,
+    features: Sequence[str],
+    k: int,
+    restarts: int,
+    settings: FitSettings,
+    key: str | None = None,
 ) -> list[Fit]:
     """Fit from consecutive seeds, each with a single random start so that their luck shows."""
-    seeds = range(settings.seed, settings.seed + restarts)
-    return _fit_seeds(df, features, k, seeds, replace(settings, start_trials=1))
+    return _fit_seeds(df, features, k, restarts, replace(settings, start_trials=1), key)
+
+
+def _fit_seeds(
+    df: DataFrame, features: Sequence[str], k: int, n: int, settings: FitSettings, key: str | None
+) -> list[Fit]:
+    if not 1 <= k <= MAX_CLUSTERS:
+        raise ConfigError(f"k must lie between 1 and {MAX_CLUSTERS}, not {k}")
+    scaler, n_rows = fit_scaler(df, features)
+    wanted = [(k, settings.seed + offset) for offset in range(n)]
+    with PointBlocks(df, [scaler], [n_rows], key) as blocks:
+        candidates = fit_candidates(blocks, wanted, settings)
+    return [candidate.result(scaler) for candidate in candidates]

@@ -18,17 +18,19 @@ from larder.errors import ModelError
 log = logging.getLogger(__name__)
 
 
-def sweep_k(df: DataFrame, features: Sequence[str], settings: FitSettings) -> list[Fit]:
+def sweep_k(
+    df: DataFrame, features: Sequence[str], settings: FitSettings, key: str | None = None
+) -> list[Fit]:
     """Standardise the rows and fit every configured cluster count, in ascending order.
 
     Each fit carries its mean silhouette over all rows, by squared Euclidean distance. Fewer than
-    two distinct points is an error.
+    two distinct points is an error. A `key` makes for better starts where many rows are equal.
     """
     scaler, n_rows = fit_scaler(df, features)
     if not scaler.std.any():
         raise ModelError("cannot form clusters from fewer than two distinct points")
     wanted = [(k, settings.seed) for k in settings.cluster_counts]
-    with PointBlocks(df, [scaler], [n_rows]) as blocks:
+    with PointBlocks(df, [scaler], [n_rows], key) as blocks:
         candidates = fit_candidates(blocks, wanted, settings)
         sums = blocks.scan([_silhouette_request(candidate) for candidate in candidates])
     fits = [c.result(scaler, total / n_rows) for c, total in zip(candidates, sums, strict=True)]

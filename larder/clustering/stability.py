@@ -38,7 +38,7 @@ def split_half_stability(
     scaler, n_rows = fit_scaler(df, features)
     halves = df.withColumn("_half", (uniform_hash(settings.seed, key) < 0.5).cast("int"))
     wanted = [(k, settings.seed) for k in settings.cluster_counts]
-    with PointBlocks(halves, [scaler] * 2, [n_rows / 2] * 2, group="_half") as blocks:
+    with PointBlocks(halves, [scaler] * 2, [n_rows / 2] * 2, key, group="_half") as blocks:
         candidates = fit_candidates(blocks, wanted, settings)
         pairs = zip(candidates[: len(wanted)], candidates[len(wanted) :], strict=True)
         counters = [partial(_cross_counts, a.centres, b.centres) for a, b in pairs]

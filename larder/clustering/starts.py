@@ -12,32 +12,53 @@ SAMPLE_SIZE = 4_096
 TRIAL_ITERATIONS = 12
 FINAL_ITERATIONS = 100
 
+# A sample with fewer distinct points per centre than this may well have missed the rare ones.
+MIN_POINTS_PER_CENTRE = 16
+
 # A sample is a block with two more rows: each point's number of copies, and its draw.
 _COPIES, _DRAW = -2, -1
 
+# 2^64 divided by the golden ratio, the customary multiplier for scattering bits.
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def draw_samples(blocks: PointBlocks, k: int) -> list[np.ndarray]:
+    """Per group, a sample of its rows, or of its distinct points if those rows are too alike."""
+    requests = [
+        (group, partial(sample_rows, ceiling=1.25 * SAMPLE_SIZE / size))
+        for group, size in enumerate(blocks.sizes)
+    ]
+    samples = blocks.scan(requests, merge_samples)
+    if again := [group for group, sample in enumerate(samples) if lacks_variety(sample, k)]:
+        requests = [(group, sample_points) for group in again]
+        for group, sample in zip(again, blocks.scan(requests, merge_samples), strict=True):
+            # These draws hang on the scaling's last digits, so they must not decide the order.
+            samples[group] = sample[:, np.lexsort(sample[::-1])]
+    return samples
 
-def draw_samples(blocks: PointBlocks) -> list[np.ndarray]:
-    """Each group's distinct points with the lowest draws.
 
-    Tasks send only the points that are likely to make it. Where copies abound that leaves too
-    few, and a second pass considers all.
-    """
+def sample_rows(block: np.ndarray, draws: np.ndarray, ceiling: float = 1.0) -> np.ndarray:
+    """The block's rows with the lowest draws. Those above the ceiling would hardly make it."""
+    kept = np.flatnonzero(draws < ceiling)
+    return merge_samples([np.vstack([block[:, kept], np.ones(len(kept)), draws[kept]])])
 
-    def draw(ceilings: Sequence[float]) -> list[np.ndarray]:
-        requests = [(n, partial(sample_block, ceiling=c)) for n, c in enumerate(ceilings)]
-        return blocks.scan(requests, merge_samples)
 
-    likely = [1.25 * SAMPLE_SIZE / size for size in blocks.sizes]
-    samples = draw(likely)
-    if any(c < 1 and s.shape[1] < SAMPLE_SIZE / 2 for c, s in zip(likely, samples, strict=True)):
-        return draw([1.0] * len(samples))
-    return samples
+def sample_points(block: np.ndarray, _draws: np.ndarray | None = None) -> np.ndarray:
+    """A sample in which every distinct point has the same chance, however rare it is."""
+    return sample_rows(block, _draws_by_point(block))
 
 
-def sample_block(block: np.ndarray, draws: np.ndarray, ceiling: float = 1.0) -> np.ndarray:
-    """The block's distinct points with the lowest draws, as far as these are below the ceiling."""
-    kept = np.flatnonzero(draws < ceiling)
-    return merge_samples([np.vstack([block[:, kept], np.ones(len(kept)), draws[kept]])])
+def lacks_variety(sample: np.ndarray, k: int) -> bool:
+    return len(np.unique(_draws_by_point(sample[:_COPIES]))) < MIN_POINTS_PER_CENTRE * k
+
+
+def _draws_by_point(block: np.ndarray) -> np.ndarray:
+    bits = np.zeros(block.shape[1], np.uint64)
+    # Adding zero turns -0.0 into 0.0.
+    for coordinate in block[: kernels.SIZE] + 0.0:
+        bits = (bits ^ coordinate.view(np.uint64)) * _SCATTER
+        bits = (bits ^ (bits >> 32)) * _SCATTER
+    return (bits >> 11) / 2.0**53
 
 
 def merge_samples(samples: Sequence[np.ndarray]) -> np.ndarray:

@@ -13,7 +13,9 @@ from larder.functions.sql_text import quoted
 from larder.functions.values import is_finite
 
 
-def split_largest(df: DataFrame, features: Sequence[str], settings: FitSettings) -> DataFrame:
+def split_largest(
+    df: DataFrame, key: str, features: Sequence[str], settings: FitSettings
+) -> DataFrame:
     """Add `subcluster` from a sweep over the largest cluster alone; null for all other rows.
 
     Of equally large clusters the one with the lowest number is split.
@@ -22,7 +24,7 @@ def split_largest(df: DataFrame, features: Sequence[str], settings: FitSettings)
     if largest is None:
         raise ModelError("there is no cluster to split")
     is_member = F.col(PREDICTION) == largest[PREDICTION]
-    best = select_best_k(sweep_k(df.where(is_member), features, settings))
+    best = select_best_k(sweep_k(df.where(is_member), features, settings, key))
     subcluster = F.when(is_member, F.col("subcluster")).alias("subcluster")
     return assign_clusters(df, best.model, output="subcluster").select(*df.columns, subcluster)
 
@@ -38,7 +40,7 @@ def cluster_vectors(
     elements = (f"double(get({quoted(vector)}, {i})) AS {name}" for i, name in enumerate(features))
     is_whole = (F.size(vector) == width) & F.forall(vector, is_finite)
     rows = df.where(is_whole).selectExpr(quoted(key), *elements)
-    best = select_best_k(sweep_k(rows, features, settings))
+    best = select_best_k(sweep_k(rows, features, settings, key))
     return assign_clusters(rows, best.model).select(
         key, PREDICTION, F.lit(best.k).alias("k"), F.lit(best.silhouette).alias("silhouette")
     )

@@ -60,7 +60,9 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "plain-silhouettes": lambda w: plain_silhouettes(
         w.predictions.read(), w.spec.key, w.spec.columns, w.config.fit.seed
     ),
-    "subclusters": lambda w: split_largest(w.predictions.read(), w.spec.columns, w.config.fit),
+    "subclusters": lambda w: split_largest(
+        w.predictions.read(), w.spec.key, w.spec.columns, w.config.fit
+    ),
     "exemplars": lambda w: catalogue.exemplars(w.predictions.read(), w.catalogue(), w.spec),
     "top-categories": lambda w: catalogue.top_categories(
         w.predictions.read(), w.catalogue(), w.spec

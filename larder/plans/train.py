@@ -1,9 +1,9 @@
 """Training on the model input, and retraining from the saved model."""
 
 import logging
-from collections.abc import Sequence
 from typing import Any
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.clustering.kmeans import Fit
@@ -30,7 +30,8 @@ def is_trained(warehouse: Warehouse) -> bool:
     return all(output.has_notes(origin) for output in outputs)
 
 
-def _save_best(warehouse: Warehouse, fits: Sequence[Fit], origin: dict[str, Any]) -> Fit:
+def _fit_and_save(warehouse: Warehouse, products: DataFrame, origin: dict[str, Any]) -> Fit:
+    fits = sweep_k(products, warehouse.spec.columns, warehouse.config.fit, warehouse.spec.key)
     best = select_best_k(fits)
     warehouse.save_model(best.model, origin)
     warehouse.metrics.replace(sweep_metrics(fits), origin)
@@ -41,7 +42,7 @@ def _save_best(warehouse: Warehouse, fits: Sequence[Fit], origin: dict[str, Any]
 def train(warehouse: Warehouse) -> dict[str, int]:
     """Sweep the cluster counts, then save the best model, all metrics and the predictions."""
     spec, origin, products = warehouse.spec, _origin(warehouse), warehouse.model_input.read()
-    best = _save_best(warehouse, sweep_k(products, spec.columns, warehouse.config.fit), origin)
+    best = _fit_and_save(warehouse, products, origin)
     predictions = project_predictions(assign_clusters(products, best.model), spec.key, spec.columns)
     n_rows = warehouse.predictions.replace(predictions, origin)
     log.info("predicted clusters for %d products", n_rows)
@@ -54,7 +55,7 @@ def train_and_score_all(warehouse: Warehouse) -> dict[str, int]:
     The predictions carry `in_sample`, which tells the training rows from the others.
     """
     spec, origin, sample = warehouse.spec, _origin(warehouse), warehouse.model_input.read()
-    best = _save_best(warehouse, sweep_k(sample, spec.columns, warehouse.config.fit), origin)
+    best = _fit_and_save(warehouse, sample, origin)
     sampled = sample.select(spec.key, F.lit(True).alias("in_sample"))
     products = warehouse.valid_products().join(sampled, spec.key, "left").fillna(False)
     scored = assign_clusters(products, best.model)

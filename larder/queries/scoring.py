@@ -68,7 +68,7 @@ IMPUTE_MISSING_FEATURES_SQL = f"""
 def reload_model_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Another table's products placed by a model that was trained, saved and loaded again."""
     warehouse, products = scratch_warehouse(spark, data_dir), inputs.valid_products(spark, data_dir)
-    fit = fit_kmeans(products, SPEC.columns, CHOSEN_K, warehouse.config.fit)
+    fit = fit_kmeans(products, SPEC.columns, CHOSEN_K, warehouse.config.fit, SPEC.key)
     warehouse.save_model(fit.model)
 
     model = warehouse.load_model()

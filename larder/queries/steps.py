@@ -62,10 +62,14 @@ def upsert_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERT_KEYED_TABLE_SQL = f"FROM {sql.upserted('product_raw', f'({INGEST_TEXT_VALUES_SQL})')}"
 
 
+def _sweep(products: DataFrame) -> list[kmeans.Fit]:
+    return selection.sweep_k(products, SPEC.columns, FitSettings(), SPEC.key)
+
+
 def write_metrics_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of a sweep over the last run's products, read back from their JSON file."""
     output = scratch_warehouse(spark, data_dir).metrics
-    fits = selection.sweep_k(inputs.predictions(spark, data_dir), SPEC.columns, FitSettings())
+    fits = _sweep(inputs.predictions(spark, data_dir))
     output.replace(selection.sweep_metrics(fits))
     schema = "k int, silhouette double, iterations int"
     return spark.read.json(output.data_path(), schema, multiLine=True)
@@ -245,7 +249,8 @@ FIT_SCALER_SQL = f"""
 def fit_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised centres from a fresh fit, with as many clusters as the saved model has."""
     k = len(inputs.saved_model(spark, data_dir).centres)
-    fit = kmeans.fit_kmeans(inputs.valid_products(spark, data_dir), SPEC.columns, k, FitSettings())
+    products = inputs.valid_products(spark, data_dir)
+    fit = kmeans.fit_kmeans(products, SPEC.columns, k, FitSettings(), SPEC.key)
     scaled = fit.model.scaler.scaled_columns
     return centre_table(spark, [fit]).select("cluster_no", *scaled, "n_products", "cost")
 
@@ -282,14 +287,14 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sweep_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster count, the silhouette and the cost whose elbow is the other usual guide."""
-    fits = selection.sweep_k(inputs.valid_products(spark, data_dir), SPEC.columns, FitSettings())
+    fits = _sweep(inputs.valid_products(spark, data_dir))
     first_centres = centre_table(spark, fits).where(F.col("cluster_no") == 0)
     return first_centres.select("k", "silhouette", "iterations", "total_cost")
 
 
 def select_best_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres of the sweep's winning model, in nutrition units."""
-    fits = selection.sweep_k(inputs.valid_products(spark, data_dir), SPEC.columns, FitSettings())
+    fits = _sweep(inputs.valid_products(spark, data_dir))
     centres = centre_table(spark, [selection.select_best_k(fits)])
     return centres.select("k", "silhouette", "cluster_no", *SPEC.columns, "n_products")
 

@@ -53,14 +53,15 @@ STANDARDIZE_FEATURES_SQL = f"""
 
 def fit_kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres of a four-cluster model in nutrition units, with their sizes and costs."""
-    fit = fit_kmeans(inputs.valid_products(spark, data_dir), SPEC.columns, CHOSEN_K, FitSettings())
+    products = inputs.valid_products(spark, data_dir)
+    fit = fit_kmeans(products, SPEC.columns, CHOSEN_K, FitSettings(), SPEC.key)
     return centre_table(spark, [fit]).select("cluster_no", *SPEC.columns, "n_products", "cost")
 
 
 def sweep_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres for every cluster count, with the best count marked. Also writes the metrics."""
-    warehouse = scratch_warehouse(spark, data_dir)
-    fits = sweep_k(inputs.valid_products(spark, data_dir), SPEC.columns, warehouse.config.fit)
+    warehouse, products = scratch_warehouse(spark, data_dir), inputs.valid_products(spark, data_dir)
+    fits = sweep_k(products, SPEC.columns, warehouse.config.fit, SPEC.key)
     warehouse.metrics.replace(sweep_metrics(fits))
     return centre_table(spark, fits, select_best_k(fits)).select(
         "k", "cluster_no", *SPEC.columns, "n_products", "silhouette", "iterations", "is_best"
@@ -70,7 +71,7 @@ def sweep_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-cluster models from five seeds, with the tightest marked."""
     products = inputs.valid_products(spark, data_dir)
-    fits = fit_restarts(products, SPEC.columns, CHOSEN_K, RESTARTS, FitSettings())
+    fits = fit_restarts(products, SPEC.columns, CHOSEN_K, RESTARTS, FitSettings(), SPEC.key)
     return centre_table(spark, fits, select_tightest(fits)).select(
         "seed", "cluster_no", *SPEC.columns, "n_products", "total_cost", "is_best"
     )
@@ -139,7 +140,8 @@ def update_centres_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_largest_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run's products, with those of its largest cluster divided into subclusters."""
-    split = split_largest(inputs.predictions(spark, data_dir), SPEC.columns, FitSettings())
+    batch = inputs.predictions(spark, data_dir)
+    split = split_largest(batch, SPEC.key, SPEC.columns, FitSettings())
     return split.select(SPEC.key, PREDICTION, "subcluster")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from larder import FitSettings
-from larder.clustering import blocks, grouped, kernels
+from larder.clustering import blocks, borders, grouped, kernels
 from larder.clustering.kmeans import fit_kmeans
 from larder.clustering.refining import refine_model
 from larder.clustering.scaling import fit_scaler
@@ -46,7 +46,7 @@ def df(spark, points):
 
 @pytest.fixture(scope="module")
 def fits(df):
-    return sweep_k(df, XY, SETTINGS)
+    return sweep_k(df, XY, SETTINGS, key="id")
 
 
 def test_every_fit_of_a_sweep_has_converged_on_all_rows(points, fits):
@@ -79,11 +79,18 @@ def test_spark_ml_gives_an_exported_model_the_same_silhouette(spark, df, fits):
 def test_a_fit_does_not_depend_on_the_partitioning_or_on_where_results_merge(df, fits, monkeypatch):
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 3)
     monkeypatch.setattr(blocks, "MAX_COLLECTED_RESULTS", 1)
-    fit = fit_kmeans(df.repartition(7), XY, 3, SETTINGS)
+    fit = fit_kmeans(df.repartition(7), XY, 3, SETTINGS, key="id")
     assert fit.sizes == fits[1].sizes
     assert fit.model.centres == approx(fits[1].model.centres)
 
 
+def test_a_fit_converges_even_if_looking_ahead_always_goes_astray(df, fits, monkeypatch):
+    monkeypatch.setattr(borders, "look_ahead", lambda _, centres, *__: (centres + 1, 0.1))
+    fit = fit_kmeans(df, XY, 4, SETTINGS, key="id")
+    assert fits[2].iterations < fit.iterations < SETTINGS.max_iter
+    assert fit.total_cost == approx(fits[2].total_cost, rel=1e-5)
+
+
 def test_a_lost_cache_is_rebuilt(spark, df, fits):
     scaler, n_rows = fit_scaler(df, XY)
     centres = fits[0].model.centres
@@ -129,8 +136,17 @@ def test_refining_on_no_rows_moves_nothing(df, fits):
     assert refined.model.to_dict() == fits[0].model.to_dict()
 
 
-def test_rare_points_get_centres_and_there_are_no_more_centres_than_points(spark):
-    fit = fit_kmeans(frame(spark, [(0, 5)] * 20_000 + [(1, 5), (3, 5)]), XY, 5, SETTINGS)
+def test_many_copies_of_a_point_weigh_on_the_start_as_they_do_on_the_fit(spark):
+    # The copies cost more to leave without a centre than the two nearby clouds cost to merge.
+    clouds = np.random.default_rng(6).normal([(0, 0), (1, 1)] * 10_000, 0.1)
+    rows = frame(spark, [*clouds, *[(6, 6)] * 10_000, *clouds[:6_000] / 10 + 20])
+    start = fit_kmeans(rows, XY, 3, replace(SETTINGS, max_iter=1), key="id")
+    assert start.sizes == [20_000, 10_000, 6_000]
+
+
+@pytest.mark.parametrize("key", ["id", None])
+def test_rare_points_get_centres_and_there_are_no_more_centres_than_points(spark, key):
+    fit = fit_kmeans(frame(spark, [(0, 5)] * 20_000 + [(1, 5), (3, 5)]), XY, 5, SETTINGS, key)
     assert fit.sizes == [20_000, 1, 1]
     assert fit.model.unscaled_centres == approx(np.array([(0, 5), (1, 5), (3, 5)]))
 

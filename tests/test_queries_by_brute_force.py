@@ -116,7 +116,7 @@ def test_sweep_cluster_counts_and_its_views(run, valid):
 
 
 def test_write_metrics_json(spark, awkward_dir, run):
-    fits = sweep_k(inputs.predictions(spark, awkward_dir), FEATURES, FitSettings())
+    fits = sweep_k(inputs.predictions(spark, awkward_dir), FEATURES, FitSettings(), "code")
     expected = [(fit.k, fit.silhouette, fit.iterations) for fit in fits]
     assert run(steps.write_metrics_json).to_numpy() == approx(np.array(expected))
 

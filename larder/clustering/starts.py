@@ -9,7 +9,7 @@ from larder.clustering import kernels
 from larder.clustering.blocks import PointBlocks
 
 SAMPLE_SIZE = 4_096
-TRIAL_ITERATIONS = 12
+TRIAL_ITERATIONS = 8
 FINAL_ITERATIONS = 100
 
 # A sample with fewer distinct points per centre than this may well have missed the rare ones.

@@ -109,7 +109,7 @@ class FitSettings:
     seed: int = 42
     max_iter: int = 50
     tolerance: float = 1e-4
-    start_trials: int = 6
+    start_trials: int = 10
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():

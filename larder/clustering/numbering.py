@@ -27,12 +27,16 @@ def numbers_by_centre(df: DataFrame, features: Sequence[str]) -> dict[int, int]:
     return {old: new for new, (_, old) in enumerate(ranked)}
 
 
-def overlaps(published: DataFrame, batch: DataFrame, key: str, how: str = "full") -> DataFrame:
-    """`n_products` per `old_prediction` and `new_prediction`; null where a side has no number."""
+def overlaps(
+    published: DataFrame, batch: DataFrame, key: str, how: str = "full", missing: int | None = None
+) -> DataFrame:
+    """`n_products` per `old_prediction` and `new_prediction`; `missing` stands for no number."""
     old = published.select(key, F.col(PREDICTION).alias("old_prediction"))
     new = batch.select(key, F.col(PREDICTION).alias("new_prediction"))
-    pairs = old.join(new, key, how).groupBy("old_prediction", "new_prediction")
-    return pairs.agg(F.count("*").alias("n_products"))
+    pairs = old.join(new, key, how).drop(key)
+    if missing is not None:
+        pairs = pairs.fillna(missing)
+    return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("n_products"))
 
 
 def numbers_by_overlap(published: DataFrame, batch: DataFrame, key: str) -> dict[int, int]:

@@ -46,9 +46,9 @@ def ingest_deliveries(warehouse: Warehouse, through: date | None = None) -> dict
     table, feed = warehouse.raw_table, warehouse.feed()
     if latest := table.current().notes.get(DELIVERY_DATE):
         feed = feed.where(F.col("received_at") >= F.lit(latest).cast("timestamp_ntz"))
-    feed = feed.withColumn(DELIVERY_DATE, F.col("received_at").cast("date"))
+    feed = feed.withColumn(DELIVERY_DATE, F.col("received_at").cast("date").cast("string"))
     if through is not None:
-        feed = feed.where(F.col(DELIVERY_DATE) <= through)
+        feed = feed.where(F.col(DELIVERY_DATE) <= through.isoformat())
     dates = sorted(row[DELIVERY_DATE] for row in feed.select(DELIVERY_DATE).distinct().collect())
     deliveries = merge_records(feed, warehouse.spec.ordered_by("update_id"), [DELIVERY_DATE])
     table.upsert_by_date(deliveries, DELIVERY_DATE, dates)

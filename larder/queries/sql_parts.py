@@ -15,8 +15,8 @@ IN_RANGE = "value BETWEEN 0 AND if(feature = 'energy_kcal', 1000, 100)"
 ALL_IN_RANGE = each("{f} BETWEEN 0 AND if('{f}' = 'energy_kcal', 1000, 100)", " AND ")
 COMPLETE = each("{f} IS NOT NULL AND NOT isnan({f})", " AND ")
 VALID_PRODUCTS = f"(SELECT * FROM product_raw WHERE {ALL_IN_RANGE})"
-TEXT_AS_NUMBER = r"""try_cast(nullif(regexp_extract(lower(value),
-    '^[\s\v]*([+-]?(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|[+-]?inf(?:inity)?)[\s\v]*$', 1), '')
+TEXT_AS_NUMBER = r"""try_cast(nullif(regexp_extract(value,
+    '(?i)^[\s\v]*([+-]?(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|[+-]?inf(?:inity)?)[\s\v]*$', 1), '')
     AS DOUBLE)"""
 
 

@@ -14,7 +14,7 @@ NO_CLUSTER = -1
 
 def transitions(published: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Products per old and new cluster number, with -1 where a side has none for them."""
-    return overlaps(published, batch, key).fillna(NO_CLUSTER)
+    return overlaps(published, batch, key, missing=NO_CLUSTER)
 
 
 def agreement(published: DataFrame, batch: DataFrame, key: str) -> DataFrame:

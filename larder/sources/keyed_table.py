@@ -1,7 +1,6 @@
 """A Parquet table with a fixed schema, one row per key, and upserts."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -91,8 +90,8 @@ class KeyedTable(VersionedFolder):
         self._require_schema(rows.drop(_DELETED))
         return self._append(rows, None, unique_keys)
 
-    def upsert_by_date(self, batches: DataFrame, column: str, dates: Sequence[date]) -> None:
-        """Upsert the rows of each of the dates in turn. They must be grouped by `column` and key.
+    def upsert_by_date(self, batches: DataFrame, column: str, dates: Sequence[str]) -> None:
+        """Upsert the rows of each ISO date in turn. They must be grouped by `column` and key.
 
         One job writes all the batches. Each is then committed by itself, with its date as the
         note `column`, so that a stopped run can tell where to go on.
@@ -106,7 +105,7 @@ class KeyedTable(VersionedFolder):
         written = Location(self.spark, self.locate(part)).names()
         for day in dates:
             added = [f"{part}/{name}" for name in written if name == f"{column}={day}"]
-            version = self._advance(version, version.parts + added, {column: str(day)})
+            version = self._advance(version, version.parts + added, {column: day})
         self._merge_if_outgrown(version)
 
     def compact(self) -> None:

@@ -59,7 +59,8 @@ class ParquetOutput(Output):
         return " ".join(self.current().parts)
 
     def _is_plain(self) -> bool:
-        return not self._versions.exists() and Location(self.spark, self.path).exists()
+        location = Location(self.spark, self.path)
+        return location.is_file() or (location.exists() and not self._versions.exists())
 
 
 class JsonOutput(Output):

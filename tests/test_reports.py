@@ -141,6 +141,11 @@ def test_alignment_pairs_the_largest_overlaps_first(numbered, published, batch,
     assert numbering.numbers_by_overlap(numbered(published), numbered(batch), "code") == expected
 
 
+def test_a_stored_minus_one_is_counted_with_the_products_that_have_no_number(numbered):
+    moves = runs.transitions(numbered([-1, None]), numbered([0, 0, 0]), "code")
+    assert_rows(moves, [(-1, 0, 3)])
+
+
 def test_agreement_equals_the_index_over_all_pairs(numbered):
     old, noise = np.random.default_rng(2).integers(0, 4, (2, 200))
     new = np.where(noise == 0, 0, 3 - old)

@@ -1,6 +1,6 @@
 """The batch jobs on a warehouse of their own, including stops and restarts."""
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -18,7 +18,7 @@ from larder.queries import sql_parts as sql
 from larder.sources.keyed_table import KeyedTable
 from larder.sources.outputs import ParquetOutput
 from tests import brute_force as brute
-from tests.awkward_tables import RAW_FIELDS, RESULT_FIELDS, SPEC, write_table
+from tests.awkward_tables import FEED_FIELDS, RAW_FIELDS, RESULT_FIELDS, SPEC, write_table
 from tests.support import NAN, assert_matches_sql, assert_rows, connect, stopping_before
 
 SHORT_SWEEP = {"min_k": 3, "max_k": 4}
@@ -147,6 +147,20 @@ def test_daily_deliveries_reach_the_same_table_however_often_they_stop(make_ware
         assert_matches_sql(table, loading.INGEST_DAILY_DELIVERIES_SQL, awkward_dir)
 
 
+def test_deliveries_with_absurd_dates_are_still_loaded_in_order(make_warehouse, tmp_path):
+    days = [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31)]
+    rows = [
+        (-10 * day.year - code, str(code), None, day, [{"name": "fat", "100g": float(day.year)}])
+        for number, day in enumerate(days)
+        for code in range(number, 3)
+    ]
+    write_table(tmp_path / "feed.parquet", FEED_FIELDS, rows)
+    warehouse = make_warehouse({"feed": str(tmp_path / "feed.parquet")})
+    assert ingest_deliveries(warehouse) == {"deliveries": 3}
+    stored = warehouse.raw_table.read().select("code", "fat")
+    assert_rows(stored, [("0", 1.0), ("1", 1582.0), ("2", 9999.0)])
+
+
 def test_a_resync_leaves_exactly_the_target_and_then_finds_nothing(
     spark, make_warehouse, awkward_dir
 ):

@@ -19,7 +19,7 @@ SAMPLE_SIZE = 4_096
 
 
 class Tally(NamedTuple):
-    """The totals of some points, and a block of those with the lowest priorities.
+    """The totals of some points, and the coordinates of those with the lowest priorities.
 
     Tasks send it as a plain tuple, which can be pickled where this library is not installed.
     """
@@ -35,8 +35,14 @@ def first_ceiling(n_rows: float) -> float:
     return 1.25 * SAMPLE_SIZE / n_rows
 
 
-def tally(block: np.ndarray, draws: np.ndarray, centres: np.ndarray, ceiling: float) -> tuple:
-    """The block's totals, and its border points with a priority below the ceiling."""
+def tally(
+    block: np.ndarray,
+    draws: np.ndarray,
+    centres: np.ndarray,
+    ceiling: float,
+    precision: type = np.float32,
+) -> tuple:
+    """The block's exact totals, and its border points with a priority below the ceiling."""
     share = 1.0 - draws
     member = kernels.within_reach(block, centres, ceiling / share)
     kept = np.flatnonzero(member.sum(axis=0) > 1)
@@ -44,7 +50,8 @@ def tally(block: np.ndarray, draws: np.ndarray, centres: np.ndarray, ceiling: fl
     member[:, kept] = kernels.assign(border, centres)
     nearest_two = np.sort(kernels.distance_weights(centres) @ border, axis=0)[:2]
     margins = np.ptp(np.sqrt(np.abs(nearest_two)), axis=0) + kernels.NEAR_TIE
-    return member @ block.T, border, margins, margins * share[kept]
+    sample = border[: kernels.SIZE], margins, margins * share[kept]
+    return member @ block.T, *(values.astype(precision) for values in sample)
 
 
 def merge_tallies(tallies: Sequence[tuple], size: int = SAMPLE_SIZE) -> tuple:
@@ -59,8 +66,9 @@ def look_ahead(
     measured: Tally, centres: np.ndarray, ceiling: float, steps: int
 ) -> tuple[np.ndarray, float]:
     """Estimate the centres after `steps` iterations, and a ceiling for the next pass."""
-    totals, border, margins, priorities = measured
-    threshold = priorities.max() if len(priorities) == SAMPLE_SIZE else ceiling
+    totals, coordinates, margins, priorities = measured
+    border = kernels.as_block(coordinates.astype(float))
+    threshold = float(priorities.max()) if len(priorities) == SAMPLE_SIZE else ceiling
     weights = np.where(priorities < threshold, np.maximum(1.0, margins / threshold), 0.0)
     settled = totals - kernels.totals(border, centres, weights)
     return kernels.iterate(border, weights, centres, steps, settled=settled), 1.25 * threshold

@@ -56,7 +56,8 @@ class _ExactTotals:
     def _measure(self, centres: np.ndarray) -> None:
         request = 0, partial(_tally_by_margin, centres=centres, ceiling=self._ceiling)
         merge = partial(borders.merge_tallies, size=BORDER_POINTS)
-        totals, border, margins, _ = self._blocks.scan([request], merge)[0]
+        totals, coordinates, margins, _ = self._blocks.scan([request], merge)[0]
+        border = kernels.as_block(coordinates)
         least_left_out = margins.max() if len(margins) == BORDER_POINTS else self._ceiling
         self._safe_margin = max(least_left_out - math.sqrt(kernels.NEAR_TIE), 0.0)
         self._measured_at, self._border = centres, border
@@ -67,4 +68,4 @@ class _ExactTotals:
 def _tally_by_margin(
     block: np.ndarray, draws: np.ndarray, centres: np.ndarray, ceiling: float
 ) -> tuple:
-    return borders.tally(block, np.zeros_like(draws), centres, ceiling)
+    return borders.tally(block, np.zeros_like(draws), centres, ceiling, precision=np.float64)

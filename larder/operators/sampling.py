@@ -50,9 +50,15 @@ def sample_bernoulli(df: DataFrame, fraction: float, seed: int, keys: Sequence[s
     return df.where(uniform_hash(seed, *keys) < fraction)
 
 
-def sample_capped(df: DataFrame, max_rows: int, seed: int, key: str) -> DataFrame:
-    """All rows if there are at most `max_rows`, else a uniform sample of at most that many."""
-    n_rows = df.count()
+def sample_capped(
+    df: DataFrame, max_rows: int, seed: int, key: str, n_rows: int | None = None
+) -> DataFrame:
+    """All rows if there are at most `max_rows`, else a uniform sample of at most that many.
+
+    The rows are counted first, unless `n_rows` gives their number.
+    """
+    if n_rows is None:
+        n_rows = df.count()
     if n_rows <= max_rows:
         return df
     drawn = sample_bernoulli(df, min(1.0, OVERSAMPLING * max_rows / n_rows), seed, [key])

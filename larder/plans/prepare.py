@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from larder.functions.values import in_ranges
 from larder.operators.quality import filter_ranges
 from larder.operators.sampling import sample_capped
 from larder.plans.lineage import fingerprint
@@ -29,12 +30,24 @@ def prepare(warehouse: Warehouse) -> dict[str, int]:
     Reading the keyed table ensures one row per code before validation, and shuffles for that
     only where it holds files that were never checked for repeated codes.
     """
-    spec, config, origin = warehouse.spec, warehouse.config, _origin(warehouse)
+    write = _write_all if warehouse.config.sample_cap is None else _write_sample
+    n_raw, n_prepared = write(warehouse, _origin(warehouse))
+    log.info("prepared %d of %d raw products", n_prepared, n_raw)
+    return {"raw": n_raw, "prepared": n_prepared}
+
+
+def _write_all(warehouse: Warehouse, origin: dict[str, Any]) -> tuple[int, int]:
     raw = Observation()
     products = warehouse.raw_table.read().observe(raw, F.count("*").alias("rows"))
-    products = filter_ranges(products, spec.ranges)
-    if config.sample_cap is not None:
-        products = sample_capped(products, config.sample_cap, config.fit.seed, spec.key)
-    n_prepared = warehouse.model_input.replace(products, origin)
-    log.info("prepared %d of %d raw products", n_prepared, raw.get["rows"])
-    return {"raw": raw.get["rows"], "prepared": n_prepared}
+    valid = filter_ranges(products, warehouse.spec.ranges)
+    n_prepared = warehouse.model_input.replace(valid, origin)
+    return raw.get["rows"], n_prepared
+
+
+def _write_sample(warehouse: Warehouse, origin: dict[str, Any]) -> tuple[int, int]:
+    spec, config, products = warehouse.spec, warehouse.config, warehouse.raw_table.read()
+    # Rows observed before a shuffle would be counted again whenever their task is run again.
+    n_raw, n_valid = products.agg(F.count("*"), F.count_if(in_ranges(spec.ranges))).first()
+    valid = filter_ranges(products, spec.ranges)
+    sample = sample_capped(valid, config.sample_cap, config.fit.seed, spec.key, n_rows=n_valid)
+    return n_raw, warehouse.model_input.replace(sample, origin)

@@ -4,8 +4,8 @@ A sweep (`selection.sweep_k`) goes through the modules in this order:
 
 scaling    one aggregation measures each feature's mean and deviation
 blocks     the standardised rows are cached, and every later step is a pass over that cache
-starts     one pass draws a sample, on which each candidate's starting centres are chosen
-kmeans     all candidates share each further pass until they converge, helped along by `borders`
+starts     four passes of k-means|| give every candidate its starting centres
+lloyd      each further pass is one iteration of all the candidates that have not ended
 selection  a last pass gives each candidate's silhouette
 
 `kernels` holds the arithmetic that tasks run during a pass. The resulting `model` is applied by

@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import Any, Self
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.clustering.kernels import as_block, standardise
+from larder.clustering.kernels import Merge, Request, as_block, standardise
 from larder.clustering.model import Scaler
 from larder.clustering.scaling import assemble_features
 from larder.errors import ModelError
@@ -33,8 +33,6 @@ _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1MB"}
 _RESULTS = StructType().add("request", "integer").add("result", "binary")
 
 Batches = Iterator[pa.RecordBatch]
-Request = tuple[int, Callable[[np.ndarray, np.ndarray], Any]]
-Merge = Callable[[list[Any]], Any]
 
 
 def spread(df: DataFrame, useful_tasks: int) -> tuple[DataFrame, int]:
@@ -90,11 +88,7 @@ class PointBlocks:
         self._blocks.unpersist()
 
     def scan(self, requests: Sequence[Request], merge: Merge = sum) -> list[Any]:
-        """Answer many requests in one pass over the points.
-
-        A request is a group and a function of a block and its draws. Its answer is the merge of
-        that function's results over all blocks of the group, and must be of bounded size.
-        """
+        """Answer many requests in one pass over the points. Answers must be of bounded size."""
         results = self._blocks.mapInArrow(partial(_answer, requests, merge, self._width), _RESULTS)
         with session_defaults(results.sparkSession, _SMALL_BATCHES):
             rows = _merged_down(results, len(requests), self._tasks, merge).collect()

@@ -14,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.clustering import kernels
+from larder.clustering import kernels, lloyd
 from larder.clustering.blocks import PointBlocks, as_matrix
 from larder.clustering.kmeans import fit_candidates
 from larder.clustering.model import Scaler
 from larder.clustering.scaling import assemble_features
-from larder.clustering.starts import choose_start, lacks_variety, sample_points, sample_rows
 from larder.config import PREDICTION, FitSettings
 from larder.functions.geometry import index_of_least
 from larder.functions.values import uniform_hash
@@ -42,6 +41,7 @@ def fit_group_models(
 
     Groups are counted first. Small ones are fitted side by side, each within a task. The others
     stay spread over the cluster and are fitted by shared passes, so no group is ever cut down.
+    The algorithm is the same in both places, and so are the centres, up to rounding.
     """
     spark, folder = df.sparkSession, scratch_folder(df.sparkSession)
     rows = df.select(F.col(key).alias("_key"), F.col(group).alias("_group"), *features)
@@ -104,18 +104,20 @@ def _fit_in_tasks(
         mean, varies = points.mean(axis=0), np.ptp(points, axis=0) > 0
         std = points.std(axis=0, ddof=1) * varies if varies.any() else np.zeros(len(varies))
         block = kernels.as_block(kernels.standardise(points, mean, std).T)
-        sample = sample_rows(block, members["draw"].to_numpy())
-        if lacks_variety(sample, k):
-            sample = sample_points(block)
-        start = choose_start(sample, k, seed, trials)
-        centres = kernels.iterate(block, None, start, max_iter, tolerance)
+        draws = members["draw"].to_numpy()
+
+        def scan(requests: Sequence[kernels.Request], _: kernels.Merge) -> list[Any]:
+            return [function(block, draws) for _, function in requests]
+
+        (fitted,) = lloyd.seed_candidates(scan, 1, [(k, seed)], trials)
+        lloyd.iterate(scan, [fitted], max_iter, tolerance)
         return pa.table(
             {
                 "_group": members["_group"][:1],
                 "feature_means": [mean],
                 "feature_stds": [std],
-                "centres": [centres.tolist()],
-                "sizes": [kernels.sizes(kernels.totals(block, centres))],
+                "centres": [fitted.centres.tolist()],
+                "sizes": [kernels.sizes(fitted.totals)],
             }
         )
 

@@ -6,6 +6,9 @@ every cluster's *totals*: its coordinate sums, its size and its sum of squared l
 of different blocks add up, and they determine means, costs and silhouettes.
 """
 
+from collections.abc import Callable, Sequence
+from typing import Any
+
 import numpy as np
 
 SIZE, SQUARES = -2, -1
@@ -14,6 +17,12 @@ SIZE, SQUARES = -2, -1
 # the squared lengths involved.
 NEAR_TIE = 1e-12
 
+# A scan answers requests in one pass. Each names a group and a function of a block and its draws,
+# and its answer is the merge of that function's results over all blocks of the group.
+Request = tuple[int, Callable[[np.ndarray, np.ndarray], Any]]
+Merge = Callable[[list[Any]], Any]
+Scan = Callable[[Sequence[Request], Merge], list[Any]]
+
 
 def standardise(points: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
     """Points, one per row, in standard units. A constant feature gives 0."""
@@ -31,18 +40,12 @@ def distance_weights(centres: np.ndarray) -> np.ndarray:
     return np.column_stack([-2 * centres, (centres**2).sum(axis=1), np.ones(len(centres))])
 
 
-def within_reach(block: np.ndarray, centres: np.ndarray, reach: np.ndarray | float) -> np.ndarray:
-    """Centre by point: 1 where the centre is at most `reach` farther than the point's nearest."""
-    weights = distance_weights(centres)
-    squares = weights @ block
-    limit = (np.sqrt(np.abs(squares.min(axis=0))) + reach) ** 2
-    limit += NEAR_TIE * (block[SQUARES] + weights[:, SIZE].max())
-    return np.less_equal(squares, limit, out=squares)
-
-
 def assign(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Centre by point: 1 for each point's nearest centre, the first on ties, and 0 elsewhere."""
-    member = within_reach(block, centres, 0.0)
+    weights = distance_weights(centres)
+    squares = weights @ block
+    limit = np.abs(squares.min(axis=0)) + NEAR_TIE * (block[SQUARES] + weights[:, SIZE].max())
+    member = np.less_equal(squares, limit, out=squares)
     if member.sum() > block.shape[1]:
         tied = np.flatnonzero(member.sum(axis=0) > 1)
         exact = [((block[:SIZE, tied] - centre[:, None]) ** 2).sum(axis=0) for centre in centres]
@@ -57,6 +60,10 @@ def totals(block: np.ndarray, centres: np.ndarray, weights: np.ndarray | None =
     return member @ block.T
 
 
+def totals_request(group: int, centres: np.ndarray) -> Request:
+    return group, lambda block, _: totals(block, centres)
+
+
 def sizes(sums: np.ndarray) -> list[int]:
     return sums[:, SIZE].astype(np.int64).tolist()
 
@@ -76,22 +83,6 @@ def largest_move(before: np.ndarray, after: np.ndarray) -> float:
     return float(np.linalg.norm(after - before, axis=1).max())
 
 
-def iterate(
-    block: np.ndarray,
-    weights: np.ndarray | None,
-    centres: np.ndarray,
-    max_iter: int,
-    tolerance: float = 0.0,
-    settled: np.ndarray | float = 0.0,
-) -> np.ndarray:
-    """Lloyd's iteration on one weighted block, plus the totals of points that do not move."""
-    for _ in range(max_iter):
-        centres, before = means(settled + totals(block, centres, weights), centres), centres
-        if largest_move(before, centres) <= tolerance:
-            break
-    return centres
-
-
 def silhouette_sum(block: np.ndarray, centres: np.ndarray, sums: np.ndarray) -> float:
     """The block's summed squared-Euclidean silhouettes, given the totals over all blocks."""
     filled = sums[:, SIZE] > 0

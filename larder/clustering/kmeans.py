@@ -2,34 +2,26 @@
 
 Spark ML reads the data once per model and iteration, cannot start from given centres, and gives
 other results when the partitioning changes. A sweep over seven cluster counts costs it well over
-a hundred passes. Here all candidates share every pass, start from a sample chosen by hash and
-look several iterations ahead, which brings that sweep down to about ten. A fit converges only
-when an exact iteration over all rows would move no centre by more than the tolerance.
+a hundred passes. Here all candidates share every pass, so a sweep takes as many as its slowest
+fit. An iteration is one assignment and one update over all rows, whatever their number.
 """
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from larder.clustering import borders, kernels, starts
-from larder.clustering.blocks import PointBlocks, Request
+from larder.clustering import kernels, lloyd
+from larder.clustering.blocks import PointBlocks
+from larder.clustering.lloyd import Candidate
 from larder.clustering.model import ClusterModel, Scaler
 from larder.clustering.scaling import fit_scaler
 from larder.config import MAX_CLUSTERS, FitSettings
 from larder.errors import ConfigError
 
-log = logging.getLogger(__name__)
-
-LOOK_AHEAD_STEPS = 32
-
-# With more features than this most points lie near a border, and a sample of them tells little.
-LOOK_AHEAD_MAX_FEATURES = 16
-
 
 @dataclass(frozen=True, eq=False)
 class Fit:
@@ -42,6 +34,11 @@ class Fit:
     totals: np.ndarray
     silhouette: float = math.nan
 
+    @classmethod
+    def of(cls, ended: Candidate, scaler: Scaler, silhouette: float = math.nan) -> Self:
+        model = ClusterModel(scaler, ended.centres)
+        return cls(model, ended.k, ended.seed, ended.iterations, ended.totals, silhouette)
+
     @property
     def sizes(self) -> list[int]:
         return kernels.sizes(self.totals)
@@ -56,70 +53,13 @@ class Fit:
         return sum(self.costs)
 
 
-class Candidate:
-    """A fit in progress on the points of one group.
-
-    `centres` is the best position measured so far, and `totals` is what the pass there found.
-    """
-
-    def __init__(self, group: int, n_rows: float, k: int, seed: int, start: np.ndarray) -> None:
-        self.group, self.k, self.seed = group, k, seed
-        self.centres = self._next = start
-        self.totals: np.ndarray | None = None
-        self.iterations = 0
-        self.is_converged = False
-        self._ceiling = borders.first_ceiling(n_rows)
-        self._steps_ahead = LOOK_AHEAD_STEPS if start.shape[1] <= LOOK_AHEAD_MAX_FEATURES else 1
-        self._next_is_estimate = False
-
-    def request(self) -> Request:
-        """What the next pass has to measure. A fit that takes plain steps needs no sample."""
-        ceiling = self._ceiling if self._steps_ahead > 1 else 0.0
-        return self.group, partial(borders.tally, centres=self._next, ceiling=ceiling)
-
-    def advance(self, measured: borders.Tally, tolerance: float) -> None:
-        """Take in the answer to `request` and choose the position to measure next."""
-        self.iterations += 1
-        if self._next_is_estimate and self._is_worse(measured.totals):
-            # Looking ahead went astray: take a plain step instead, and look less far from now on.
-            self._steps_ahead //= 2
-            self._next, self._next_is_estimate = kernels.means(self.totals, self.centres), False
-            return
-        self.centres, self.totals = self._next, measured.totals
-        self._next = kernels.means(self.totals, self.centres)
-        self.is_converged = kernels.largest_move(self.centres, self._next) <= tolerance
-        self._next_is_estimate = self._steps_ahead > 1 and not self.is_converged
-        if self._next_is_estimate:
-            self._next, self._ceiling = borders.look_ahead(
-                measured, self.centres, self._ceiling, self._steps_ahead
-            )
-
-    def _is_worse(self, totals: np.ndarray) -> bool:
-        has_empty_cluster = not totals[:, kernels.SIZE].all()
-        cost_before = kernels.costs(self.totals, self.centres).sum()
-        return has_empty_cluster or kernels.costs(totals, self._next).sum() > cost_before
-
-    def result(self, scaler: Scaler, silhouette: float = math.nan) -> Fit:
-        model = ClusterModel(scaler, self.centres)
-        return Fit(model, self.k, self.seed, self.iterations, self.totals, silhouette)
-
-
 def fit_candidates(
     blocks: PointBlocks, wanted: Sequence[tuple[int, int]], settings: FitSettings
 ) -> list[Candidate]:
     """Fit each wanted pair of k and seed to each group; the groups vary slowest in the result."""
-    candidates = []
-    for group, sample in enumerate(starts.draw_samples(blocks, max(k for k, _ in wanted))):
-        for k, seed in wanted:
-            start = starts.choose_start(sample, k, seed, settings.start_trials)
-            candidates.append(Candidate(group, blocks.sizes[group], k, seed, start))
-    for number in range(1, settings.max_iter + 1):
-        if not (active := [candidate for candidate in candidates if not candidate.is_converged]):
-            break
-        log.debug("pass %d serves %d candidates", number, len(active))
-        answers = blocks.scan([candidate.request() for candidate in active], borders.merge_tallies)
-        for candidate, measured in zip(active, answers, strict=True):
-            candidate.advance(borders.Tally(*measured), settings.tolerance)
+    n_groups = len(blocks.sizes)
+    candidates = lloyd.seed_candidates(blocks.scan, n_groups, wanted, settings.start_trials)
+    lloyd.iterate(blocks.scan, candidates, settings.max_iter, settings.tolerance)
     return candidates
 
 
@@ -154,4 +94,4 @@ def _fit_seeds(
     wanted = [(k, settings.seed + offset) for offset in range(n)]
     with PointBlocks(df, [scaler], [n_rows], key) as blocks:
         candidates = fit_candidates(blocks, wanted, settings)
-    return [candidate.result(scaler) for candidate in candidates]
+    return [Fit.of(candidate, scaler) for candidate in candidates]

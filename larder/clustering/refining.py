@@ -1,71 +1,25 @@
 """Retraining from a model's own centres, so that its clusters keep their numbers."""
 
-import math
-from dataclasses import replace
-from functools import partial
-
 import numpy as np
 from pyspark.sql import DataFrame
 
-from larder.clustering import borders, kernels
+from larder.clustering import kernels, lloyd
 from larder.clustering.blocks import PointBlocks
 from larder.clustering.kmeans import Fit
 from larder.clustering.model import ClusterModel
 from larder.config import FitSettings
 
-BORDER_POINTS = 8_192
-
 
 def refine_model(df: DataFrame, model: ClusterModel, settings: FitSettings) -> Fit:
-    """Run plain iterations from a model's centres, under its scaling.
+    """Iterate from a model's centres, under its scaling.
 
-    Nothing is random or estimated here, so the same rows always lead to the same centres.
+    Nothing is random here, so the same rows always lead to the same centres.
     """
-    centres, k, n_rows = model.centres, len(model.centres), df.count()
+    k, n_rows = len(model.centres), df.count()
     if not n_rows:
         nothing = kernels.as_block(np.empty((len(model.features), 0)))
-        return Fit(model, k, settings.seed, 1, kernels.totals(nothing, centres))
+        return Fit(model, k, settings.seed, 1, kernels.totals(nothing, model.centres))
+    candidate = lloyd.Candidate(0, k, settings.seed, model.centres)
     with PointBlocks(df, [model.scaler], [n_rows]) as blocks:
-        exact = _ExactTotals(blocks, centres)
-        totals, iterations, move = exact.at(centres), 0, math.inf
-        while iterations < settings.max_iter and move > settings.tolerance:
-            centres, before = kernels.means(totals, centres), centres
-            move, iterations = kernels.largest_move(before, centres), iterations + 1
-            totals = exact.at(centres)
-    return Fit(replace(model, centres=centres), k, settings.seed, iterations, totals)
-
-
-class _ExactTotals:
-    """The totals over all points for slowly moving centres, without a pass for every move.
-
-    A pass also brings back the points with the smallest margins. A margin shrinks by at most twice
-    the largest move, so until that uses up the smallest of the others, only these can change sides.
-    """
-
-    def __init__(self, blocks: PointBlocks, centres: np.ndarray) -> None:
-        self._blocks = blocks
-        # A guess at the margin that enough points fall under. A poor one only costs passes.
-        self._ceiling = 8.0 * BORDER_POINTS / blocks.sizes[0]
-        self._measure(centres)
-
-    def at(self, centres: np.ndarray) -> np.ndarray:
-        if 2 * kernels.largest_move(self._measured_at, centres) > self._safe_margin:
-            self._measure(centres)
-        return self._settled + kernels.totals(self._border, centres)
-
-    def _measure(self, centres: np.ndarray) -> None:
-        request = 0, partial(_tally_by_margin, centres=centres, ceiling=self._ceiling)
-        merge = partial(borders.merge_tallies, size=BORDER_POINTS)
-        totals, coordinates, margins, _ = self._blocks.scan([request], merge)[0]
-        border = kernels.as_block(coordinates)
-        least_left_out = margins.max() if len(margins) == BORDER_POINTS else self._ceiling
-        self._safe_margin = max(least_left_out - math.sqrt(kernels.NEAR_TIE), 0.0)
-        self._measured_at, self._border = centres, border
-        self._settled = totals - kernels.totals(border, centres)
-        self._settled[self._settled[:, kernels.SIZE] == 0] = 0.0
-
-
-def _tally_by_margin(
-    block: np.ndarray, draws: np.ndarray, centres: np.ndarray, ceiling: float
-) -> tuple:
-    return borders.tally(block, np.zeros_like(draws), centres, ceiling, precision=np.float64)
+        lloyd.iterate(blocks.scan, [candidate], settings.max_iter, settings.tolerance)
+    return Fit.of(candidate, model.scaler)

@@ -9,8 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from larder.clustering import kernels
-from larder.clustering.blocks import PointBlocks, Request
-from larder.clustering.kmeans import Candidate, Fit, fit_candidates
+from larder.clustering.blocks import PointBlocks
+from larder.clustering.kmeans import Fit, fit_candidates
+from larder.clustering.lloyd import Candidate
 from larder.clustering.scaling import fit_scaler
 from larder.config import FitSettings
 from larder.errors import ModelError
@@ -33,13 +34,13 @@ def sweep_k(
     with PointBlocks(df, [scaler], [n_rows], key) as blocks:
         candidates = fit_candidates(blocks, wanted, settings)
         sums = blocks.scan([_silhouette_request(candidate) for candidate in candidates])
-    fits = [c.result(scaler, total / n_rows) for c, total in zip(candidates, sums, strict=True)]
+    fits = [Fit.of(c, scaler, total / n_rows) for c, total in zip(candidates, sums, strict=True)]
     for fit in fits:
         log.info("k=%d: silhouette %.6f after %d iterations", fit.k, fit.silhouette, fit.iterations)
     return fits
 
 
-def _silhouette_request(candidate: Candidate) -> Request:
+def _silhouette_request(candidate: Candidate) -> kernels.Request:
     centres, totals = candidate.centres, candidate.totals
     if np.count_nonzero(totals[:, kernels.SIZE]) < 2:
         raise ModelError(f"the fit for k={candidate.k} ended with a single cluster")

@@ -1,4 +1,10 @@
-"""Starting centres, chosen on a sample of fixed size that does not depend on the partitioning."""
+"""Starting centres by k-means|| (Bahmani et al., VLDB 2012).
+
+A few passes over all rows each draw some points, preferring those far from the ones drawn so far.
+One more pass gives every drawn point the rows nearest to it. These few weighted cells summarise
+the table, and the start of every fit is found by clustering them. Draws are hashes of the rows,
+so the start does not depend on the partitioning.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -6,87 +12,76 @@ from functools import partial
 import numpy as np
 
 from larder.clustering import kernels
-from larder.clustering.blocks import PointBlocks
-
-SAMPLE_SIZE = 4_096
-TRIAL_ITERATIONS = 8
-FINAL_ITERATIONS = 100
-
-# A sample with fewer distinct points per centre than this may well have missed the rare ones.
-MIN_POINTS_PER_CENTRE = 16
 
-# A sample is a block with two more rows: each point's number of copies, and its draw.
-_COPIES, _DRAW = -2, -1
+ROUNDS = 3
+# A round draws twice the largest k, and at least this many points.
+MIN_DRAWS = 32
+RECLUSTERING_STEPS = 30
 
 # 2^64 divided by the golden ratio, the customary multiplier for scattering bits.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def draw_samples(blocks: PointBlocks, k: int) -> list[np.ndarray]:
-    """Per group, a sample of its rows, or of its distinct points if those rows are too alike."""
-    requests = [
-        (group, partial(sample_rows, ceiling=1.25 * SAMPLE_SIZE / size))
-        for group, size in enumerate(blocks.sizes)
-    ]
-    samples = blocks.scan(requests, merge_samples)
-    if again := [group for group, sample in enumerate(samples) if lacks_variety(sample, k)]:
-        requests = [(group, sample_points) for group in again]
-        for group, sample in zip(again, blocks.scan(requests, merge_samples), strict=True):
-            # These draws hang on the scaling's last digits, so they must not decide the order.
-            samples[group] = sample[:, np.lexsort(sample[::-1])]
-    return samples
-
-
-def sample_rows(block: np.ndarray, draws: np.ndarray, ceiling: float = 1.0) -> np.ndarray:
-    """The block's rows with the lowest draws. Those above the ceiling would hardly make it."""
-    kept = np.flatnonzero(draws < ceiling)
-    return merge_samples([np.vstack([block[:, kept], np.ones(len(kept)), draws[kept]])])
-
+def summarise(scan: kernels.Scan, n_groups: int, k: int, seed: int) -> list[np.ndarray]:
+    """Per group, the totals of its cells. They are fewer than `k` only if its points are."""
+    size, drawn = max(2 * k, MIN_DRAWS), [[] for _ in range(n_groups)]
+    for salt in np.random.default_rng(seed).integers(2**63, size=ROUNDS, dtype=np.uint64):
+        requests = [partial(_draw, known=known, salt=salt, size=size) for known in drawn]
+        winners = scan(list(enumerate(requests)), partial(_winners, size=size))
+        drawn = [np.unique([*known, *new[:, :-1]], axis=0) for known, new in zip(drawn, winners)]
+    return scan([kernels.totals_request(group, points) for group, points in enumerate(drawn)], sum)
 
-def sample_points(block: np.ndarray, _draws: np.ndarray | None = None) -> np.ndarray:
-    """A sample in which every distinct point has the same chance, however rare it is."""
-    return sample_rows(block, _draws_by_point(block))
-
-
-def lacks_variety(sample: np.ndarray, k: int) -> bool:
-    return len(np.unique(_draws_by_point(sample[:_COPIES]))) < MIN_POINTS_PER_CENTRE * k
 
+def choose_start(cells: np.ndarray, k: int, seed: int, trials: int) -> np.ndarray:
+    """The tightest of several clusterings of the cells into `k` centres, in ascending order."""
+    cells = cells[cells[:, kernels.SIZE] > 0]
+    weights = cells[:, kernels.SIZE]
+    block = kernels.as_block(cells[:, : kernels.SIZE].T / weights)
+    random = np.random.default_rng([seed, k])
 
-def _draws_by_point(block: np.ndarray) -> np.ndarray:
-    bits = np.zeros(block.shape[1], np.uint64)
-    # Adding zero turns -0.0 into 0.0.
-    for coordinate in block[: kernels.SIZE] + 0.0:
-        bits = (bits ^ coordinate.view(np.uint64)) * _SCATTER
-        bits = (bits ^ (bits >> 32)) * _SCATTER
-    return (bits >> 11) / 2.0**53
+    def badness(centres: np.ndarray) -> tuple[bool, float]:
+        sums = kernels.totals(block, centres, weights)
+        return not sums[:, kernels.SIZE].all(), kernels.costs(sums, centres).sum()
 
+    def trial() -> np.ndarray:
+        seeds = centres = _spread_seeds(block[: kernels.SIZE], weights, k, random)
+        for _ in range(RECLUSTERING_STEPS):
+            moved = kernels.means(kernels.totals(block, centres, weights), centres)
+            if np.array_equal(moved, centres):
+                break
+            centres = moved
+        return min(centres, seeds, key=badness)
 
-def merge_samples(samples: Sequence[np.ndarray]) -> np.ndarray:
-    columns = np.hstack(samples)
-    _, first, same = np.unique(columns[_DRAW], return_index=True, return_inverse=True)
-    columns[_COPIES, first] = np.bincount(same, columns[_COPIES])
-    return columns[:, first[:SAMPLE_SIZE]]
+    best = min((trial() for _ in range(trials)), key=badness)
+    return best[np.lexsort(best.T[::-1])]
 
 
-def choose_start(sample: np.ndarray, k: int, seed: int, trials: int) -> np.ndarray:
-    """The tightest of several k-means++ starts on the sample, in ascending order.
+def _draw(
+    block: np.ndarray, draws: np.ndarray, known: Sequence, salt: np.uint64, size: int
+) -> np.ndarray:
+    """The block's entries for a round: rows of coordinates, followed by a waiting time.
 
-    There are fewer than `k` centres only if there are fewer distinct points.
+    Times are exponential at the rate of the squared distance to the known points, so taking the
+    shortest draws in proportion to that distance, without having to know its sum.
     """
-    block, weights = np.ascontiguousarray(sample[:_COPIES]), sample[_COPIES].copy()
-    random = np.random.default_rng([seed, k])
-
-    def badness(centres: np.ndarray) -> tuple[bool, float]:
-        sums = kernels.totals(block, centres, weights)
-        return not sums[:, kernels.SIZE].all(), kernels.costs(sums, centres).sum()
+    bits = (draws * 2.0**53).astype(np.uint64) ^ salt
+    for _ in range(2):
+        bits = (bits ^ (bits >> 32)) * _SCATTER
+    times = -np.log1p((bits >> 11) / -(2.0**53))
+    if len(known):
+        times /= np.maximum((kernels.distance_weights(known) @ block).min(axis=0), kernels.NEAR_TIE)
+    # Adding zero turns -0.0 into 0.0.
+    return _winners([np.column_stack([block[: kernels.SIZE].T + 0.0, times])], size)
 
-    def improved(centres: np.ndarray, iterations: int) -> np.ndarray:
-        return min(kernels.iterate(block, weights, centres, iterations), centres, key=badness)
 
-    seeds = (_spread_seeds(block[: kernels.SIZE], weights, k, random) for _ in range(trials))
-    best = min((improved(centres, TRIAL_ITERATIONS) for centres in seeds), key=badness)
-    best = improved(best, FINAL_ITERATIONS)
-    return best[np.lexsort(best.T[::-1])]
+def _winners(entries: Sequence[np.ndarray], size: int) -> np.ndarray:
+    """The `size` distinct points with the shortest times."""
+    rows, winners = np.vstack(entries), {}
+    for index in np.argsort(rows[:, -1]):
+        winners.setdefault(rows[index, :-1].tobytes(), index)
+        if len(winners) == size:
+            break
+    return rows[list(winners.values())]
 
 
 def _spread_seeds(

@@ -1,7 +1,9 @@
 from dataclasses import replace
+from string import ascii_lowercase
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from larder import FitSettings
-from larder.clustering import blocks, borders, grouped, kernels
+from larder.clustering import blocks, grouped, kernels, lloyd, starts
 from larder.clustering.kmeans import fit_kmeans
 from larder.clustering.refining import refine_model
 from larder.clustering.scaling import fit_scaler
@@ -33,7 +35,7 @@ def frame(spark, points):
 
 @pytest.fixture(scope="module")
 def points():
-    """Overlapping clusters of uneven size, with many more points than any sample holds."""
+    """Overlapping clusters of uneven size."""
     random = np.random.default_rng(3)
     centres = random.choice([(0, 0), (4, 1), (1, 5), (7, 7)], 30_000, p=[0.5, 0.3, 0.15, 0.05])
     return (centres + random.normal(size=centres.shape)) * [100, 1]
@@ -49,12 +51,13 @@ def fits(df):
     return sweep_k(df, XY, SETTINGS, key="id")
 
 
-def test_every_fit_of_a_sweep_has_converged_on_all_rows(points, fits):
+def test_every_fit_of_a_sweep_has_converged_or_used_all_its_iterations(points, fits):
     scaled = brute.standardised(points)
     assert [len(fit.model.centres) for fit in fits] == list(range(2, 9))
     for fit in fits:
         centres = fit.model.centres
-        assert np.linalg.norm(brute.cluster_means(scaled, centres) - centres, axis=1).max() <= 1e-4
+        move = np.linalg.norm(brute.cluster_means(scaled, centres) - centres, axis=1).max()
+        assert move <= (1e-4 if fit.iterations < SETTINGS.max_iter else 0.05)
         assert fit.sizes == np.bincount(brute.nearest(scaled, centres)).tolist()
 
 
@@ -84,11 +87,24 @@ def test_a_fit_does_not_depend_on_the_partitioning_or_on_where_results_merge(df,
     assert fit.model.centres == approx(fits[1].model.centres)
 
 
-def test_a_fit_converges_even_if_looking_ahead_always_goes_astray(df, fits, monkeypatch):
-    monkeypatch.setattr(borders, "look_ahead", lambda _, centres, *__: (centres + 1, 0.1))
-    fit = fit_kmeans(df, XY, 4, SETTINGS, key="id")
-    assert fits[2].iterations < fit.iterations < SETTINGS.max_iter
-    assert fit.total_cost == approx(fits[2].total_cost, rel=1e-5)
+@pytest.mark.parametrize("n_rows", [1_000, 30_000])
+@pytest.mark.parametrize("width", [5, 20])
+def test_n_iterations_are_n_plain_steps_from_the_start_at_any_size(spark, n_rows, width):
+    values, names = np.random.default_rng(5).uniform(size=(n_rows, width)), list(ascii_lowercase)
+    rows = spark.createDataFrame(pa.table(list(values.T), names[:width]))
+    with mock.patch.object(lloyd, "Candidate", wraps=lloyd.Candidate) as made:
+        fit = fit_kmeans(rows, rows.columns, 7, replace(SETTINGS, max_iter=3))
+    expected = made.call_args.args[-1]
+    for _ in range(3):
+        expected = brute.cluster_means(brute.standardised(values), expected)
+    assert fit.iterations == 3 and fit.model.centres == approx(expected, abs=1e-10)
+
+
+def test_the_start_rests_on_a_few_cells_that_cover_all_rows(points):
+    block, draws = kernels.as_block(points.T), np.random.default_rng(0).uniform(size=len(points))
+    (cells,) = starts.summarise(lambda asked, _: [f(block, draws) for _, f in asked], 1, 8, 42)
+    assert len(cells) <= starts.ROUNDS * starts.MIN_DRAWS
+    assert cells.sum(axis=0) == approx(block.sum(axis=1))
 
 
 def test_a_lost_cache_is_rebuilt(spark, df, fits):
@@ -101,7 +117,7 @@ def test_a_lost_cache_is_rebuilt(spark, df, fits):
         assert cached.scan([request])[0] == approx(before)
 
 
-def test_a_fit_on_wide_vectors_converges_by_plain_steps(spark):
+def test_a_fit_on_wide_vectors_converges(spark):
     random = np.random.default_rng(4)
     wide = random.normal(size=(9_000, 20)) + random.integers(0, 2, (9_000, 1)) / 2
     names = [f"x{index}" for index in range(20)]
@@ -119,15 +135,13 @@ def test_the_iteration_limit_holds(df, points, fits):
     assert refined.model.centres == approx(expected)
 
 
-def test_refining_skips_passes_and_still_follows_every_plain_iteration(df, points, fits):
+def test_refining_follows_every_plain_iteration(df, points, fits):
     centres = np.array([[-1.0, -1], [-0.5, -0.5], [1, 0], [0, 1.5], [2, 2], [9, 9]])
     start = replace(fits[0].model, centres=centres)
     expected, iterations = brute.lloyd(brute.standardised(points), start.centres)
-    scan = blocks.PointBlocks.scan
-    with mock.patch.object(blocks.PointBlocks, "scan", autospec=True, side_effect=scan) as passes:
-        refined = refine_model(df, start, SETTINGS)
+    refined = refine_model(df, start, SETTINGS)
     assert refined.model.centres == approx(expected, abs=1e-12)
-    assert refined.iterations == iterations > 2 * passes.call_count
+    assert refined.iterations == iterations
 
 
 def test_refining_on_no_rows_moves_nothing(df, fits):
@@ -199,3 +213,13 @@ def test_groups_of_any_size_get_a_converged_model_of_their_own(
     for _, members in result.groupby("kind"):
         scaled = brute.standardised(members[XY].to_numpy())
         assert brute.share_nearest_own_mean(scaled, members["prediction"].to_numpy()) > 0.999
+
+
+def test_a_group_gets_the_same_centres_within_a_task_and_by_passes(df, monkeypatch):
+    def centres(values_in_task):
+        monkeypatch.setattr(grouped, "MAX_VALUES_IN_TASK", values_in_task)
+        rows, unfinished = df.withColumn("kind", F.col("id") < 1_000), replace(SETTINGS, max_iter=3)
+        models = grouped.fit_group_models(rows, "id", "kind", XY, 6, unfinished)
+        return np.array([row["centres"] for row in models.orderBy("kind").collect()])
+
+    assert centres(1_000_000) == approx(centres(0), abs=1e-9)

@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +21,12 @@ from larder.clustering.kernels import as_block, distance_weights
 from larder.clustering.scaling import standardize_features
 from larder.clustering.silhouette import two_or_more_clusters
 from larder.clustering.summary import ClusterSummary
-from larder.config import PREDICTION
+from larder.config import PREDICTION, SILHOUETTE_LANDMARKS
+from larder.errors import TooManyRowsError
 from larder.functions.values import uniform_hash
 
-# With this many landmarks the standard error stays below 0.01. Smaller clusters are used whole.
-LANDMARKS = 4_000
-
-# The errors of a large cluster's rows average out, so these rows take turns at the landmarks,
-# with one more turn for each ROWS_PER_TURN of them. A row meets the landmarks of its own turn,
-# and those that were certain to be drawn.
-ROWS_PER_TURN = 2_000
-MAX_TURNS = 8
+# The landmarks of all clusters are collected and broadcast, if they take no more than this.
+MAX_LANDMARK_BYTES = 64 << 20
 
 _ROWS_PER_TASK = 4_000
 _ROWS_AT_ONCE = 64
@@ -44,31 +40,35 @@ class _Cluster:
     landmarks: np.ndarray
     weights: np.ndarray
 
-    def mean_distances(self, points: np.ndarray, turns: int) -> np.ndarray:
+    def mean_distances(self, points: np.ndarray) -> np.ndarray:
         """Each point's estimated mean distance to the members of this cluster."""
-        turns, is_certain = min(turns, len(self.weights)), self.weights == 1
-        # Measured from a landmark, coordinates are small enough for single precision.
-        origin, result = self.landmarks[0], np.empty(len(points))
+        # Measured from the cluster's middle, coordinates are small enough for single precision.
+        origin, result = np.median(self.landmarks, axis=0), np.empty(len(points))
         from_points = distance_weights(points - origin).astype(np.float32)
-        for turn in range(turns):
-            is_met = is_certain | (np.arange(len(self.weights)) % turns == turn)
-            block = as_block((self.landmarks[is_met] - origin).T).astype(np.float32)
-            weights = np.where(is_certain, 1, self.weights * turns)[is_met].astype(np.float32)
-            for start in range(turn, len(points), turns * _ROWS_AT_ONCE):
-                some = slice(start, start + turns * _ROWS_AT_ONCE, turns)
-                squares = from_points[some] @ block
-                result[some] = np.sqrt(np.abs(squares, out=squares), out=squares) @ weights
-            result[turn::turns] /= weights.sum()
+        block = as_block((self.landmarks - origin).T).astype(np.float32)
+        shares = (self.weights / self.weights.sum()).astype(np.float32)
+        for start in range(0, len(points), _ROWS_AT_ONCE):
+            squares = from_points[start : start + _ROWS_AT_ONCE] @ block
+            distances = np.sqrt(np.abs(squares, out=squares), out=squares)
+            result[start : start + _ROWS_AT_ONCE] = distances @ shares
         return result
 
 
 def plain_silhouettes(
-    df: DataFrame, key: str, features: Sequence[str], seed: int, landmarks: int = LANDMARKS
+    df: DataFrame,
+    key: str,
+    features: Sequence[str],
+    seed: int,
+    landmarks: int = SILHOUETTE_LANDMARKS,
 ) -> DataFrame:
-    """Per cluster: its exact `n_products`, and an estimate of their mean `silhouette`."""
+    """Per cluster: its exact `n_products`, and an estimate of their mean `silhouette`.
+
+    Every row meets all landmarks: about `landmarks` per cluster, or all members of a smaller one.
+    """
     summary = two_or_more_clusters(df, features)
     rows = standardize_features(summary.with_distance(df), summary.scaler)
-    clusters = _draw_landmarks(rows, summary, key, seed, landmarks)
+    drawn = _draw_landmarks(rows, summary, key, seed, landmarks)
+    clusters = df.sparkSession.sparkContext.broadcast(drawn)
     points = rows.select(PREDICTION, *summary.scaler.scaled_columns)
     points, _ = spread(points, math.ceil(summary.sizes.sum() / _ROWS_PER_TASK))
     schema = f"{PREDICTION} int, n_rows bigint, total double"
@@ -84,7 +84,11 @@ def plain_silhouettes(
 
 def _draw_landmarks(
     rows: DataFrame, summary: ClusterSummary, key: str, seed: int, landmarks: int
-) -> list[_Cluster]:
+) -> list[tuple]:
+    """The fields of a `_Cluster` for each cluster."""
+    n_bytes = 8 * np.minimum(summary.sizes, landmarks).sum() * (len(summary.scaler.features) + 2)
+    if n_bytes > MAX_LANDMARK_BYTES:
+        raise TooManyRowsError(f"landmarks would take {n_bytes} bytes; lower silhouette_landmarks")
     size = summary.own(summary.sizes)
     remoteness = F.try_divide(F.col("distance") ** 2, summary.own(summary.scatter))
     chance = landmarks / size * (1 + F.coalesce(remoteness, F.lit(1))) / 2
@@ -92,15 +96,17 @@ def _draw_landmarks(
     drawn = rows.withColumn("weight", weight).where(uniform_hash(seed, key) * F.col("weight") < 1)
     drawn = drawn.select(PREDICTION, "weight", *summary.scaler.scaled_columns).toArrow()
 
-    table = np.random.default_rng(seed).permutation(np.column_stack(drawn.columns))
+    table = np.column_stack(drawn.columns)
+    table = table[np.lexsort(table.T)]
     labels, weights, points = table[:, 0], table[:, 1], table[:, 2:]
     return [
-        _Cluster(label, int(n_members), points[labels == label], weights[labels == label])
+        (label, int(n_members), points[labels == label], weights[labels == label])
         for label, n_members in zip(summary.labels, summary.sizes, strict=True)
     ]
 
 
-def _sum_scores(clusters: Sequence[_Cluster], batches: Batches) -> Batches:
+def _sum_scores(drawn: Broadcast, batches: Batches) -> Batches:
+    clusters = [_Cluster(*fields) for fields in drawn.value]
     for batch in batches:
         labels, all_points = batch[PREDICTION].to_numpy(), np.column_stack(batch.columns[1:])
         for own in clusters:
@@ -110,7 +116,6 @@ def _sum_scores(clusters: Sequence[_Cluster], batches: Batches) -> Batches:
 
 
 def _scores(points: np.ndarray, own: _Cluster, clusters: Sequence[_Cluster]) -> np.ndarray:
-    turns = min(max(own.size // ROWS_PER_TURN, 1), MAX_TURNS)
-    a = own.mean_distances(points, turns) * own.size / (own.size - 1)
-    b = np.min([other.mean_distances(points, turns) for other in clusters if other is not own], 0)
+    a = own.mean_distances(points) * own.size / (own.size - 1)
+    b = np.min([other.mean_distances(points) for other in clusters if other is not own], 0)
     return np.divide(b - a, np.maximum(a, b), out=np.zeros_like(a), where=a != b)

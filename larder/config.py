@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from pathlib import Path
 from typing import Any, Self
@@ -19,6 +19,11 @@ MAX_CLUSTERS = 2_000
 # The customary size of a trial load or of a training sample.
 TRIAL_ROW_CAP = 100_000
 
+# With this many sampled members per cluster, a plain silhouette's standard error is below 0.01.
+SILHOUETTE_LANDMARKS = 4_000
+
+DEFAULT_RECORD_ID = "row_id"
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -51,12 +56,12 @@ class ProductSpec:
     """The features of a product and the column names under which an export carries them.
 
     `record_id` is the column that gives export records a unique order, or None for an export
-    whose records have no order.
+    whose records have no order. An export that lacks the default column is taken to have none.
     """
 
     features: tuple[Feature, ...] = NUTRITION_FEATURES
     key: str = "code"
-    record_id: str | None = "row_id"
+    record_id: str | None = DEFAULT_RECORD_ID
     entries: str = "nutriments"
     name_field: str = "name"
     amount_field: str = "100g"
@@ -72,6 +77,11 @@ class ProductSpec:
         """The same features, for records that another column or no column orders."""
         return replace(self, record_id=record_id)
 
+    def fitted_to(self, columns: Collection[str]) -> Self:
+        """These settings for records with these columns, which may lack the default record id."""
+        is_bare = self.record_id == DEFAULT_RECORD_ID and self.record_id not in columns
+        return self.ordered_by(None) if is_bare else self
+
     def required_record_id(self) -> str:
         """The record id, for the jobs that cannot do without one."""
         if self.record_id is None:
@@ -182,9 +192,12 @@ class Config:
     stream: StreamSettings = StreamSettings()
     ingest_cap: int | None = None
     sample_cap: int | None = None
+    silhouette_landmarks: int = SILHOUETTE_LANDMARKS
     spark: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        if not (isinstance(self.silhouette_landmarks, int) and self.silhouette_landmarks >= 100):
+            raise ConfigError("silhouette_landmarks must be a whole number of at least 100")
         for cap in (self.ingest_cap, self.sample_cap):
             if cap is not None and not (isinstance(cap, int) and cap > 0):
                 raise ConfigError(f"a row cap must be a positive whole number or null, not {cap!r}")

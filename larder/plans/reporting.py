@@ -58,7 +58,11 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
         w.predictions.read(), w.spec.columns
     ),
     "plain-silhouettes": lambda w: plain_silhouettes(
-        w.predictions.read(), w.spec.key, w.spec.columns, w.config.fit.seed
+        w.predictions.read(),
+        w.spec.key,
+        w.spec.columns,
+        w.config.fit.seed,
+        w.config.silhouette_landmarks,
     ),
     "subclusters": lambda w: split_largest(
         w.predictions.read(), w.spec.key, w.spec.columns, w.config.fit

@@ -11,11 +11,15 @@ from pyspark.sql.types import StructType
 from larder.errors import TooManyRowsError
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts of its own accord; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
     estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(estimate) <= threshold
+    return int(estimate) <= broadcast_threshold(df.sparkSession)
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -3,7 +3,6 @@
 import logging
 from typing import Any
 
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from larder.functions.values import in_ranges
@@ -27,8 +26,7 @@ def is_prepared(warehouse: Warehouse) -> bool:
 def prepare(warehouse: Warehouse) -> dict[str, int]:
     """Write the complete, in-range products: all, or a random sample under `sample_cap`.
 
-    Reading the keyed table ensures one row per code before validation, and shuffles for that
-    only where it holds files that were never checked for repeated codes.
+    The keyed table ensures one row per code on the way in, so before validation.
     """
     write = _write_all if warehouse.config.sample_cap is None else _write_sample
     n_raw, n_prepared = write(warehouse, _origin(warehouse))
@@ -37,11 +35,10 @@ def prepare(warehouse: Warehouse) -> dict[str, int]:
 
 
 def _write_all(warehouse: Warehouse, origin: dict[str, Any]) -> tuple[int, int]:
-    raw = Observation()
-    products = warehouse.raw_table.read().observe(raw, F.count("*").alias("rows"))
+    products = warehouse.raw_table.read()
     valid = filter_ranges(products, warehouse.spec.ranges)
-    n_prepared = warehouse.model_input.replace(valid, origin)
-    return raw.get["rows"], n_prepared
+    # Counting on the way would keep the ranges out of the scan, and a count reads no features.
+    return products.count(), warehouse.model_input.replace(valid, origin)
 
 
 def _write_sample(warehouse: Warehouse, origin: dict[str, Any]) -> tuple[int, int]:

@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from larder.errors import MissingDataError, RejectedBatchError
 from larder.operators.quality import dedup_by_key
+from larder.operators.small import broadcast_threshold
 from larder.sources.files import Location
 from larder.sources.versions import Notes, Version, VersionedFolder
 
@@ -23,9 +24,10 @@ _DELETED = "_deleted"
 class KeyedTable(VersionedFolder):
     """Rows by key: an upsert replaces the whole row of a known key and inserts a new one.
 
-    An upsert writes only its own batch, so its cost does not depend on the size of the table.
-    Reading takes each key's row from the newest batch that holds it. Batches are checked on
-    their way in and adopted files are deduplicated, so a read always gives one row per key.
+    A small upsert writes only its own batch, which readers broadcast and lay over the older rows.
+    Once the batches outgrow the session's broadcast threshold, the writer merges them in, so that
+    no reader has to shuffle the table. Batches and adopted files are checked on their way in, so
+    a read always gives one row per key.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
@@ -50,37 +52,43 @@ class KeyedTable(VersionedFolder):
     def adopt(self, parquet_path: str, unique_keys: bool = False) -> None:
         """Start an empty table from existing Parquet files, which are neither copied nor changed.
 
-        The files must stay in place until `compact` has run. Until then every read drops their
-        null and repeated keys, unless `unique_keys` vouches that there are none.
+        The keys are checked once, unless `unique_keys` vouches for them. If some are null or
+        repeated, the table starts from a copy with one row per key. Otherwise the files must stay
+        in place until the table is merged, as by `compact`.
         """
         before = self.current()
         if before.parts:
             raise RejectedBatchError(f"{self.path} already holds rows")
-        self._require_schema(self.spark.read.parquet(parquet_path))
+        rows = self.spark.read.parquet(parquet_path)
+        self._require_schema(rows)
         part = Location(self.spark, parquet_path).qualified()
-        self._advance(before, [part], {"unchecked_part": None if unique_keys else part})
+        if not unique_keys and self._count_faulty_keys(part):
+            part = self._new_part()
+            dedup_by_key(rows.dropna(subset=self.key), [self.key]).write.parquet(self.locate(part))
+        self._advance(before, [part])
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose key is in `only`. Later writes do not change them.
-
-        While the later parts are small, the first one is scanned but never shuffled.
-        """
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not change them."""
         version = self.current()
         if not version.number:
             raise MissingDataError(f"there is no table at {self.path}; load or adopt one first")
-        rows = self._merged(version, 0, only).where(F.isnull(_DELETED))
-        return rows.drop(_VERSION, _DELETED)
+        return self._merged(version, 0).where(F.isnull(_DELETED)).drop(_VERSION, _DELETED)
 
     def upsert(
-        self, batch: DataFrame, notes: Notes | None = None, unique_keys: bool = False
+        self,
+        batch: DataFrame,
+        notes: Notes | None = None,
+        unique_keys: bool = False,
+        defer_merge: bool = False,
     ) -> int:
         """Store the batch and return its row count. The table is created if it is absent.
 
         A batch with other columns, a null key or a repeated key is refused as a whole. Looking
         for repeats shuffles the keys, so `unique_keys` skips it for a batch grouped by key.
+        `defer_merge` is for writers that cannot wait for a rewrite, and leaves it to `compact`.
         """
         self._require_schema(batch)
-        return self._append(batch, notes, unique_keys)
+        return self._append(batch, notes, unique_keys, defer_merge)
 
     def apply_changes(
         self, changes: DataFrame, is_deletion: Column, unique_keys: bool = False
@@ -119,15 +127,19 @@ class KeyedTable(VersionedFolder):
             wanted, found = self.schema.simpleString(), rows.schema.simpleString()
             raise RejectedBatchError(f"{self.path} takes the schema {wanted}, not {found}")
 
-    def _append(self, rows: DataFrame, notes: Notes | None, unique_keys: bool) -> int:
+    def _count_faulty_keys(self, part: str) -> int:
+        copies = self._scan([part]).groupBy(self.key).count()
+        return copies.where((F.col("count") > 1) | F.isnull(self.key)).count()
+
+    def _append(
+        self, rows: DataFrame, notes: Notes | None, unique_keys: bool, defer_merge: bool = False
+    ) -> int:
         before = self.create_if_absent()
         part, n_rows = self._write_part(rows, F.lit(before.number + 1))
-        if not unique_keys:
-            copies = self._scan([part]).groupBy(self.key).count()
-            if n_repeated := copies.where(F.col("count") > 1).count():
-                raise RejectedBatchError(f"rows for {self.path} repeat {n_repeated} of their keys")
+        if not unique_keys and (n_repeated := self._count_faulty_keys(part)):
+            raise RejectedBatchError(f"rows for {self.path} repeat {n_repeated} of their keys")
         parts = [*before.parts, part] if n_rows else before.parts
-        self._merge_if_outgrown(self._advance(before, parts, notes))
+        self._merge_if_outgrown(self._advance(before, parts, notes), defer_merge)
         return n_rows
 
     def _write_part(
@@ -143,27 +155,26 @@ class KeyedTable(VersionedFolder):
             raise RejectedBatchError(f"rows for {self.path} have a null {self.key}")
         return part, found["rows"]
 
-    def _scan(self, parts: Sequence[str], only: DataFrame | None = None) -> DataFrame:
-        rows = self.spark.read.schema(self._stored_schema).parquet(*map(self.locate, parts))
-        return rows if only is None else rows.join(only, self.key, "left_semi")
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(*map(self.locate, parts))
 
-    def _merged(self, version: Version, start: int, only: DataFrame | None = None) -> DataFrame:
+    def _merged(self, version: Version, start: int) -> DataFrame:
         """Each key's newest row among the parts from `start` on, deletions included."""
-        oldest, later = version.parts[start : start + 1], version.parts[start + 1 :]
-        rows = self._scan(oldest, only)
-        if version.notes.get("unchecked_part") in oldest:
-            rows = dedup_by_key(rows.dropna(subset=self.key), [self.key]).select(*rows.columns)
+        rows, later = self._scan(version.parts[start : start + 1]), version.parts[start + 1 :]
         if not later:
             return rows
-        changes = self._scan(later, only)
+        changes = self._scan(later)
         if len(later) > 1:
             values = (name for name in changes.columns if name != self.key)
             newest = (F.max_by(name, _VERSION).alias(name) for name in values)
             changes = changes.groupBy(self.key).agg(*newest)
         return rows.join(changes, self.key, "left_anti").unionByName(changes)
 
-    def _merge_if_outgrown(self, version: Version) -> None:
+    def _merge_if_outgrown(self, version: Version, defer_merge: bool = False) -> None:
         sizes = [Location(self.spark, self.locate(part)).size() for part in version.parts]
+        if not defer_merge and sum(sizes[1:]) > max(broadcast_threshold(self.spark), 0):
+            self._merge_from(version, 0)
+            return
         for start, size in enumerate(sizes):
             if sum(sizes[start + 1 :]) > MERGE_RATIO * size:
                 self._merge_from(version, start)

@@ -31,7 +31,7 @@ def upsert_updates(
     """
     table.create_if_absent()
     writer = aggregate.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda batch, _: table.upsert(batch, unique_keys=True))
+    writer = writer.foreachBatch(lambda df, _: table.upsert(df, unique_keys=True, defer_merge=True))
     return start(warehouse, name, writer)
 
 

@@ -5,13 +5,13 @@ from dataclasses import replace
 from datetime import date
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from larder.clustering import kernels
-from larder.clustering.blocks import Batches
 from larder.clustering.model import ClusterModel
 from larder.clustering.scaling import standardize_features
+from larder.clustering.scoring import assign_clusters
+from larder.config import PREDICTION
 from larder.sources.files import Location
 from larder.sources.scratch import scratch_folder
 
@@ -37,26 +37,23 @@ def absorb_by_date(
     counts as one row. The rows are laid out by date once, so each step reads only its own.
     """
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
-    scaled = standardize_features(rows, model.scaler)
-    dated = scaled.select(day.alias("day"), *model.scaler.scaled_columns)
+    dated = rows.select(day.alias("day"), *model.features)
     dated.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
 
     reader, weights = spark.read.schema(dated.drop("day").schema), np.ones(len(model.centres))
     names = (name for name in Location(spark, folder).names() if name.startswith("day="))
     for name in names:
-        totals = _totals(reader.parquet(f"{folder}/{name}"), model.centres)
-        counts = totals[:, kernels.SIZE]
-        model = absorb(model, weights, counts, totals[:, : kernels.SIZE])
+        counts, sums = np.zeros_like(weights), np.zeros_like(model.centres)
+        nearest = sums_by_centre(reader.parquet(f"{folder}/{name}"), model)
+        for number, n_rows, *coordinates in nearest.collect():
+            counts[number], sums[number] = n_rows, coordinates
+        model = absorb(model, weights, counts, sums)
         weights += counts
         yield date.fromisoformat(name.removeprefix("day=")), model, counts.astype(int).tolist()
 
 
-def _totals(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    def per_task(batches: Batches) -> Batches:
-        blocks = (kernels.as_block(np.vstack(batch.columns)) for batch in batches)
-        nothing = np.zeros((len(centres), centres.shape[1] + 2))
-        totals = sum((kernels.totals(block, centres) for block in blocks), nothing)
-        yield pa.record_batch({"totals": [totals.tolist()]})
-
-    results = points.mapInArrow(per_task, "totals array<array<double>>").collect()
-    return np.sum([row["totals"] for row in results], axis=0)
+def sums_by_centre(rows: DataFrame, model: ClusterModel, *by: Column) -> DataFrame:
+    """Per nearest centre and value of `by`: `n_rows`, and the sum of each standardised feature."""
+    scaled = standardize_features(assign_clusters(rows, model), model.scaler)
+    sums = (F.sum(name).alias(name) for name in model.scaler.scaled_columns)
+    return scaled.groupBy(PREDICTION, *by).agg(F.count("*").alias("n_rows"), *sums)

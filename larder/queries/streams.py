@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.queries import inputs
 from larder.queries import sql_parts as sql
 from larder.queries.inputs import scratch_warehouse
-from larder.streaming import centres, monitors, tables
+from larder.streaming import centres, monitors, sizes, tables
 
 
 def stream_ingest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +77,8 @@ def stream_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many edited products each saved cluster holds, going by their latest valid edits."""
     warehouse = scratch_warehouse(spark, data_dir, feed="product_updates")
     model = inputs.saved_model(spark, data_dir)
-    monitors.track_cluster_sizes(warehouse, model).awaitTermination()
-    return monitors.cluster_sizes(warehouse, model)
+    sizes.track_cluster_sizes(warehouse, model).awaitTermination()
+    return sizes.cluster_sizes(warehouse, model)
 
 
 STREAM_CLUSTER_SIZES_SQL = f"""

@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from larder.errors import ConcurrentWriteError
+from larder.errors import ConcurrentWriteError, MissingDataError
 from larder.sources.files import Location
 
 Notes = Mapping[str, Any]
@@ -56,8 +56,11 @@ class VersionedFolder:
         number = bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
         return self._load(number) if number else Version()
 
+    def notes(self) -> Notes:
+        return self.current().notes
+
     def has_notes(self, notes: Notes) -> bool:
-        stored = self.current().notes
+        stored = self.notes()
         return all(stored.get(name) == value for name, value in notes.items())
 
     def locate(self, part: str) -> str:
@@ -88,3 +91,18 @@ class VersionedFolder:
 
     def _version_file(self, number: int) -> Location:
         return self._versions / f"{number:010d}.json"
+
+
+class VersionedDocument(VersionedFolder):
+    """A stream's few running figures, held in the version file itself.
+
+    Creating that one file is the whole commit, so the figures can be read at any moment.
+    """
+
+    def replace(self, document: Notes) -> None:
+        self._commit(self.current(), [], document)
+
+    def read(self) -> Notes:
+        if not (version := self.current()).number:
+            raise MissingDataError(f"no stream has written to {self.path} yet")
+        return version.notes

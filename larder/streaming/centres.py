@@ -10,21 +10,19 @@ from dataclasses import dataclass, replace
 from typing import Any, Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.clustering.model import ClusterModel
-from larder.clustering.online import absorb
-from larder.clustering.scaling import standardize_features
-from larder.clustering.scoring import assign_clusters
+from larder.clustering.online import absorb, sums_by_centre
 from larder.config import PREDICTION
 from larder.functions.sql_text import double_fields
 from larder.operators.edits import once_each, valid_edits
 from larder.operators.small import small_frame
 from larder.plans.warehouse import Warehouse
-from larder.sources.outputs import JsonOutput
-from larder.streaming.runner import arriving_feed, start
+from larder.sources.versions import VersionedDocument
+from larder.streaming.runner import arriving_feed, for_model, start
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,20 +37,17 @@ class AdaptedModel:
 
     def after(self, edits: DataFrame, batch_id: int, half_life_days: float) -> Self:
         """The state once a batch of edits has been absorbed."""
-        if not (cells := _hourly_sums(edits, self.model).collect()):
+        if not (cells := _faded_sums(edits, self.model, half_life_days).collect()):
             return replace(self, batch_id=batch_id)
-        hours = [cell["hour"] for cell in cells]
-        before = min(hours) if self.hour is None else self.hour
-        now = max(before, *hours)
-
-        def fading(hour: int) -> float:
-            return 0.5 ** ((now - hour) / (24 * half_life_days))
+        before = min(cell["first_hour"] for cell in cells) if self.hour is None else self.hour
+        now = max(before, *(cell["last_hour"] for cell in cells))
 
         gained, sums = np.zeros_like(self.weights), np.zeros_like(self.model.centres)
-        for number, hour, n_edits, *coordinates in cells:
-            gained[number] += fading(hour) * n_edits
-            sums[number] += fading(hour) * np.array(coordinates)
-        weights = fading(before) * self.weights
+        for cell in cells:
+            fading = _fading(now - cell["last_hour"], half_life_days)
+            gained[cell[PREDICTION]] = fading * cell["weight"]
+            sums[cell[PREDICTION]] = fading * np.array(cell["sums"])
+        weights = _fading(now - before, half_life_days) * self.weights
         n_updates = self.n_updates + sum(cell["n_edits"] for cell in cells)
         model = absorb(self.model, weights, gained, sums)
         return type(self)(model, weights + gained, now, n_updates, batch_id)
@@ -63,27 +58,44 @@ class AdaptedModel:
         return cls(ClusterModel.from_dict(document), weights, **document["progress"])
 
     def to_dict(self) -> dict[str, Any]:
-        """A saved model like any other, with the stream's progress on the side."""
+        """The model, with the stream's progress on the side."""
         progress = {"hour": self.hour, "n_updates": self.n_updates, "batch_id": self.batch_id}
         return self.model.to_dict() | {"weights": self.weights.tolist(), "progress": progress}
 
 
-def _hourly_sums(edits: DataFrame, model: ClusterModel) -> DataFrame:
-    """Per nearest centre and `hour` of receipt: `n_edits`, and their standardised sums."""
+def _fading[T: (float, Column)](hours: T, half_life_days: float) -> T:
+    return 0.5 ** (hours / (24 * half_life_days))
+
+
+def _faded_sums(edits: DataFrame, model: ClusterModel, half_life_days: float) -> DataFrame:
+    """One row per nearest centre, with its edits' `weight` and `sums` as of their `last_hour`."""
     hour = F.unix_date(F.col("received_at").cast("date")) * 24 + F.hour("received_at")
-    scaled = standardize_features(assign_clusters(edits, model), model.scaler)
-    return scaled.groupBy(PREDICTION, hour.alias("hour")).agg(
-        F.count("*").alias("n_edits"), *map(F.sum, model.scaler.scaled_columns)
+    age = F.max("hour").over(Window.partitionBy(PREDICTION)) - F.col("hour")
+    hourly = sums_by_centre(edits, model, hour.alias("hour"))
+
+    def faded(column: str) -> Column:
+        return F.sum(F.col("fading") * F.col(column))
+
+    return (
+        hourly.withColumn("fading", _fading(age, half_life_days))
+        .groupBy(PREDICTION)
+        .agg(
+            F.min("hour").alias("first_hour"),
+            F.max("hour").alias("last_hour"),
+            F.sum("n_rows").alias("n_edits"),
+            faded("n_rows").alias("weight"),
+            F.array(*map(faded, model.scaler.scaled_columns)).alias("sums"),
+        )
     )
 
 
-def adapted_model_output(warehouse: Warehouse) -> JsonOutput:
-    return JsonOutput(warehouse.spark, warehouse.path_of("adapted_model"))
+def _stored(warehouse: Warehouse, saved: ClusterModel) -> VersionedDocument:
+    return VersionedDocument(warehouse.spark, warehouse.path_of(for_model("adapted_model", saved)))
 
 
 def _current(warehouse: Warehouse, saved: ClusterModel) -> AdaptedModel:
-    output = adapted_model_output(warehouse)
-    if output.current().parts:
+    output = _stored(warehouse, saved)
+    if output.current().number:
         return AdaptedModel.from_dict(output.read())
     prior = np.full(len(saved.centres), warehouse.config.stream.prior_weight, float)
     return AdaptedModel(saved, prior)
@@ -97,15 +109,18 @@ def absorb_batch(
     # Even a replayed batch is read, because Spark records its ids as seen only then.
     moved = state.after(edits, batch_id, warehouse.config.stream.half_life_days)
     if batch_id > state.batch_id:
-        adapted_model_output(warehouse).replace(moved.to_dict())
+        _stored(warehouse, saved).replace(moved.to_dict())
 
 
 def adapt_centres(warehouse: Warehouse, saved: ClusterModel) -> StreamingQuery:
-    """Start from the saved model and save a moved copy of it after every batch."""
+    """Start from the saved model and save a moved copy of it after every batch.
+
+    Each saved model has a copy of its own, so retraining starts the adaptation afresh.
+    """
     spec = warehouse.spec
     edits = once_each(valid_edits(arriving_feed(warehouse), spec), "received_at", *spec.columns)
     writer = edits.writeStream.foreachBatch(lambda df, n: absorb_batch(warehouse, saved, df, n))
-    return start(warehouse, "adapt_centres", writer)
+    return start(warehouse, for_model("adapt_centres", saved), writer)
 
 
 def adapted_centres(warehouse: Warehouse, saved: ClusterModel) -> DataFrame:

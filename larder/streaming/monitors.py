@@ -1,18 +1,12 @@
 """Streams that keep figures about the feed current."""
 
-from collections import Counter
-
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from larder.clustering.model import ClusterModel, Scaler
-from larder.clustering.scoring import assign_clusters
-from larder.config import PREDICTION
-from larder.operators.edits import VALID, checked_edits, latest_edits, once_each, valid_edits
+from larder.clustering.model import Scaler
+from larder.operators.edits import VALID, checked_edits, once_each, valid_edits
 from larder.operators.moments import feature_moments
-from larder.operators.small import small_frame
 from larder.plans.warehouse import Warehouse
 from larder.sources.keyed_table import KeyedTable
 from larder.streaming.runner import arriving_feed, start
@@ -66,43 +60,3 @@ def track_scaler_drift(warehouse: Warehouse, scaler: Scaler) -> StreamingQuery:
     )
     writer = statistics.writeStream.outputMode("complete")
     return start(warehouse, "scaler_drift", writer.foreachBatch(lambda df, _: report.replace(df)))
-
-
-def membership_table(warehouse: Warehouse) -> KeyedTable:
-    """Each edited product's current cluster. Its notes hold the size of every cluster."""
-    key, columns = warehouse.spec.key, warehouse.spec.result_schema
-    path = warehouse.path_of("cluster_members")
-    return KeyedTable(warehouse.spark, path, StructType([columns[key], columns[PREDICTION]]), key)
-
-
-def move_members(members: KeyedTable, batch: DataFrame) -> None:
-    """Take the batch's products out of their old clusters and put them into their new ones.
-
-    Members and sizes change in one commit. A replayed batch finds its products already moved.
-    """
-    # Repartitioning drops the batch's sort order, which Spark 4.1 fails to prune from a cache.
-    batch = batch.repartition(members.key).persist()
-    try:
-        sizes = Counter(dict(members.create_if_absent().notes.get("sizes", [])))
-        leaving = members.read(only=batch).withColumn("change", F.lit(-1))
-        moves = batch.withColumn("change", F.lit(1)).unionByName(leaving)
-        sizes.update(dict(moves.groupBy(PREDICTION).sum("change").collect()))
-        members.upsert(batch, {"sizes": sorted(sizes.items())}, unique_keys=True)
-    finally:
-        batch.unpersist()
-
-
-def track_cluster_sizes(warehouse: Warehouse, model: ClusterModel) -> StreamingQuery:
-    """Count each edited product in the cluster of its latest valid edit, and in no other."""
-    spec, members = warehouse.spec, membership_table(warehouse)
-    scored = assign_clusters(valid_edits(arriving_feed(warehouse), spec), model)
-    writer = latest_edits(scored, spec.key, PREDICTION).writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda df, _: move_members(members, df))
-    return start(warehouse, "cluster_sizes", writer)
-
-
-def cluster_sizes(warehouse: Warehouse, model: ClusterModel) -> DataFrame:
-    """The current `n_products` of each of the model's clusters, without reading their members."""
-    sizes = dict(membership_table(warehouse).current().notes.get("sizes", []))
-    rows = ((number, sizes.get(number, 0)) for number in range(len(model.centres)))
-    return small_frame(warehouse.spark, rows, f"{PREDICTION} int, n_products bigint")

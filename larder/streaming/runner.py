@@ -5,6 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from larder.clustering.model import ClusterModel
+from larder.plans.lineage import fingerprint
 from larder.plans.warehouse import Warehouse
 from larder.session import is_local, session_defaults
 from larder.sources.nested import stream_feed
@@ -25,6 +27,14 @@ def arriving_feed(warehouse: Warehouse) -> DataFrame:
     return stream_feed(warehouse.spark, path, warehouse.spec, files_per_batch)
 
 
+def for_model(name: str, model: ClusterModel) -> str:
+    """The name of a job, and of its output, whose state holds for one model only.
+
+    After retraining it names a new checkpoint, so the job reads the feed from its beginning.
+    """
+    return f"{name}/{fingerprint(model.to_dict())}"
+
+
 def start(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> StreamingQuery:
     """Start a job, or go on from where the last job of this name stopped."""
     interval = warehouse.config.stream.interval

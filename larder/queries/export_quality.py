@@ -67,7 +67,8 @@ MISSPELT_NUTRIENT_NAMES_SQL = rf"""
            count(*) - count(correct.code) AS n_products_lacking
     FROM named e
     JOIN unnest({list(sql.NUTRIENT_NAMES)}) AS wanted(wanted_name)
-      ON regexp_replace(lower(e.name), '[^\pL\pN]', '', 'g') = replace(wanted_name, '-', '')
+      ON levenshtein(regexp_replace(lower(e.name), '[^\pL\pN]', '', 'g'),
+                     replace(wanted_name, '-', '')) <= 1
     LEFT JOIN named correct ON correct.code = e.code AND correct.name = wanted_name
     WHERE e.name <> wanted_name GROUP BY ALL"""
 

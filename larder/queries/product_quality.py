@@ -147,7 +147,9 @@ SUGGEST_UNIT_CORRECTIONS_SQL = f"""
     SELECT code, feature, value AS stored_value, likely_unit, corrected_value
     FROM (SELECT * REPLACE ({sql.each("if(feature = '{f}', corrected_value, {f}) AS {f}")})
           FROM tried), (SELECT 9 * fat + 4 * carbohydrates + 4 * proteins AS implied)
-    WHERE {sql.ALL_IN_RANGE} AND abs(energy_kcal - implied) <= 25 + 0.2 * implied"""
+    WHERE {sql.ALL_IN_RANGE} AND abs(energy_kcal - implied) <= 25 + 0.2 * implied
+      AND value > if(likely_unit = 'kJ', 1050, 1000)
+      AND sugars <= carbohydrates + 1 AND fat + carbohydrates + proteins <= 101"""
 
 
 def validation_losses_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

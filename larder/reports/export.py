@@ -16,7 +16,7 @@ from larder.functions.values import (
     parse_amount,
 )
 from larder.operators.joins import lookup_join, with_known_size
-from larder.operators.quality import filter_valid_key
+from larder.operators.quality import computed_once, filter_valid_key
 from larder.operators.reshape import (
     cast_to_double,
     first_features,
@@ -58,7 +58,7 @@ def ignored_records(records: DataFrame, spec: ProductSpec) -> DataFrame:
     A record is `superseded` if earlier records of its code already have all its wanted names.
     Only the few codes with several records are looked up for that.
     """
-    record_id = F.col(spec.required_record_id())
+    record_id = F.col(spec.fitted_to(records.columns).required_record_id())
     flags = records.select(
         record_id,
         spec.key,
@@ -94,7 +94,8 @@ def _mark_possible_repeats(records: DataFrame, spec: ProductSpec) -> DataFrame:
     repeats_name = F.array_size(F.array_distinct(names)) < F.array_size(names)
     may_repeat = (F.count("*") > 1) | F.bool_or(repeats_name)
     codes = keyed.groupBy(spec.key).agg(may_repeat.alias("may_repeat")).where("may_repeat")
-    return lookup_join(keyed, with_known_size(codes), spec.key, spec.record_id or spec.entries)
+    record_id = spec.fitted_to(records.columns).record_id
+    return lookup_join(keyed, with_known_size(codes), spec.key, record_id or spec.entries)
 
 
 def name_coverage(records: DataFrame, spec: ProductSpec) -> DataFrame:
@@ -123,17 +124,24 @@ def name_coverage(records: DataFrame, spec: ProductSpec) -> DataFrame:
 
 
 def misspelt_names(records: DataFrame, spec: ProductSpec) -> DataFrame:
-    """The names that differ from a wanted one only by case, spacing or punctuation.
+    """Names that differ from a wanted one by no more than case, punctuation and one letter.
 
+    The letter may be missing, added or replaced. A name is credited to the nearest wanted one.
     `n_products` have such an entry, and `n_products_lacking` of them have no correctly spelt
     one, so that the ingest leaves their feature null.
     """
     name = F.col("nutrient_name")
-    by_letters = {re.sub(r"[\W_]", "", wanted.lower()): wanted for wanted in spec.nutrients}
     letters = F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", "")
-    meant = F.map_from_arrays(F.lit(list(by_letters)), F.lit(list(by_letters.values())))[letters]
-    unwanted = measurements(records, spec).where(~name.isin(spec.nutrients))
-    misspelt = unwanted.select(spec.key, name, meant.alias("wanted_name")).dropna().distinct()
+
+    def resemblance(wanted: str) -> Column:
+        edits = F.levenshtein(letters, F.lit(re.sub(r"[\W_]", "", wanted.lower())), threshold=1)
+        return F.when(edits >= 0, F.struct(edits.alias("edits"), F.lit(wanted).alias("name")))
+
+    unwanted = measurements(records, spec).where(~name.isin(spec.nutrients)).select(spec.key, name)
+    meant = F.array_min(F.array(*map(resemblance, spec.nutrients)))["name"].alias("wanted_name")
+    compared = computed_once(unwanted.select(name).distinct().select(name, meant))
+    near_misses = with_known_size(compared.dropna())
+    misspelt = lookup_join(unwanted, near_misses, "nutrient_name", spec.key, "inner").distinct()
 
     is_named = F.array(*(F.bool_or(at > 0) for at in first_positions(spec).values()))
     by_name = F.map_from_arrays(F.lit(spec.nutrients), is_named).alias("is_named")
@@ -154,7 +162,8 @@ def conflicts(records: DataFrame, spec: ProductSpec) -> DataFrame:
     """
     name, value = F.col("nutrient_name"), F.col("nutrient_value")
     is_first_in_record = F.col("entry_pos") == F.array_position("names", name) - 1
-    first_record = F.min(F.when(is_first_in_record, F.col(spec.required_record_id())))
+    record_id = F.col(spec.fitted_to(records.columns).required_record_id())
+    first_record = F.min(F.when(is_first_in_record, record_id))
     suspects = _mark_possible_repeats(records, spec).where("may_repeat")
     entries = wanted_measurements(suspects.withColumn("names", entry_names(spec)), spec, ["names"])
     per_value = (

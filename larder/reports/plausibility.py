@@ -20,6 +20,11 @@ GRAM_TOLERANCE = 1.0
 KCAL_TOLERANCE = 25.0
 RELATIVE_TOLERANCE = 0.2
 
+# A value is taken to be in the other unit only beyond this multiple of its upper bound. Nearer to
+# the bound, rounding or a slipped digit explains it as well, and a thousandth of it would be too
+# little to show in the energy.
+LEAST_EXCESS = {"kJ": 1.05, "mg": 10.0}
+
 
 def _implied_energy(values: Mapping[str, Column]) -> Column:
     return sum(values[name] * factor for name, factor in KCAL_PER_GRAM.items())
@@ -30,26 +35,30 @@ def _energy_fits(values: Mapping[str, Column]) -> Column:
     return F.abs(values[ENERGY] - implied) <= KCAL_TOLERANCE + RELATIVE_TOLERANCE * implied
 
 
-def implausible_products(products: DataFrame, key: str) -> DataFrame:
-    """One row per product and broken `rule`, with the `stated` and the `expected` value.
-
-    sugars_exceed_carbohydrates  sugars are part of the carbohydrates
-    more_than_100_grams          fat, carbohydrates and proteins do not fit into 100 g
-    energy_in_kilojoules         the energy fits those three only if it is read as kJ
-    energy_mismatch              the energy does not fit them either way
-    """
-    values = {name: F.col(name) for name in products.columns}
+def _rules(values: Mapping[str, Column]) -> list[tuple[str, Column, Column, Column]]:
+    """Each rule's name, whether it is broken, and the stated and the expected value."""
     energy, sugars, carbohydrates = values[ENERGY], values["sugars"], values["carbohydrates"]
     grams, implied = sum(values[name] for name in KCAL_PER_GRAM), _implied_energy(values)
     is_too_sweet = sugars > carbohydrates + GRAM_TOLERANCE
     is_off = ~_energy_fits(values)
     fits_as_kj = F.abs(energy / KJ_PER_KCAL - implied) <= RELATIVE_TOLERANCE * implied
-    rules = [
+    return [
         ("sugars_exceed_carbohydrates", is_too_sweet, sugars, carbohydrates),
         ("more_than_100_grams", grams > 100 + GRAM_TOLERANCE, grams, F.lit(100.0)),
         ("energy_in_kilojoules", is_off & fits_as_kj, energy, implied),
         ("energy_mismatch", is_off & ~fits_as_kj, energy, implied),
     ]
+
+
+def implausible_products(products: DataFrame, key: str) -> DataFrame:
+    """One row per product and broken `rule`, with the `stated` and the `expected` value.
+
+    sugars_exceed_carbohydrates  sugars are part of the carbohydrates
+    more_than_100_grams          fat, carbohydrates and proteins do not fit into 100 g
+    energy_in_kilojoules         the energy fits those three only if it is read as kJ
+    energy_mismatch              the energy does not fit them either way
+    """
+    rules = _rules({name: F.col(name) for name in products.columns})
     findings = (
         F.struct(F.when(broken, rule).alias("rule"), stated.alias("stated"), due.alias("expected"))
         for rule, broken, stated, due in rules
@@ -60,14 +69,16 @@ def implausible_products(products: DataFrame, key: str) -> DataFrame:
 def unit_corrections(products: DataFrame, spec: ProductSpec) -> DataFrame:
     """The products that are invalid only because one `feature` was entered in kJ or in mg.
 
-    The `corrected_value` is proposed if it is in range and lets the energy fit the nutrients.
+    The `corrected_value` is proposed if the stored one is well past its bound, and the corrected
+    product is in range and breaks none of the rules of `implausible_products`.
     """
     stored = {name: F.col(name) for name in spec.columns}
 
     def proposal(feature: str) -> Column:
         unit, factor = ("kJ", KJ_PER_KCAL) if feature == ENERGY else ("mg", MG_PER_GRAM)
         value, corrected, high = stored[feature], stored[feature] / factor, spec.ranges[feature][1]
-        helps = (value > high) & (corrected <= high) & _energy_fits(stored | {feature: corrected})
+        broken = F.greatest(*(rule[1] for rule in _rules(stored | {feature: corrected})))
+        helps = (value > LEAST_EXCESS[unit] * high) & (corrected <= high) & ~broken
         return F.struct(
             F.lit(feature).alias("feature"),
             value.alias("stored_value"),

@@ -1,15 +1,16 @@
 """Reports on degenerate tables, and estimates on tables large enough to need estimating."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
 from larder import Feature, ProductSpec
-from larder.clustering import numbering, silhouette
+from larder.clustering import numbering, plain_silhouette, silhouette
 from larder.clustering.plain_silhouette import plain_silhouettes
 from larder.clustering.stability import adjusted_rand
-from larder.errors import ModelError
+from larder.errors import ModelError, TooManyRowsError
 from larder.reports import catalogue, clusters, codes, features, runs
 from larder.reports.plausibility import implausible_products, unit_corrections
 from tests import brute_force as brute
@@ -67,6 +68,26 @@ def test_plain_silhouettes_from_samples_come_close_to_those_over_all_pairs(run_o
         assert estimate == approx(exact[labels == label].mean(), abs=0.03)
 
 
+def test_plain_silhouettes_of_large_clusters_do_not_depend_on_the_partitioning(spark):
+    x = np.append(np.random.default_rng(7).normal(0, 1, 17_000), np.linspace(1, 5, 3_000))
+    labels = np.repeat(np.int32([0, 1]), [17_000, 3_000])
+    run = spark.createDataFrame(pa.table({"code": range(len(x)), "x": x, "prediction": labels}))
+    large, small = x[labels == 0], x[labels == 1]
+    a = np.array([np.abs(large - value).sum() for value in large]) / (len(large) - 1)
+    b = np.array([np.abs(small - value).mean() for value in large])
+
+    one, seven = (plain_silhouettes(run.repartition(n), "code", ["x"], 42) for n in (1, 7))
+    estimate = one.where("prediction = 0").first()["silhouette"]
+    assert estimate == approx(seven.where("prediction = 0").first()["silhouette"], abs=1e-7)
+    assert estimate == approx(((b - a) / np.maximum(a, b)).mean(), abs=0.03)
+
+
+def test_too_many_landmarks_are_refused_rather_than_collected(run_of, monkeypatch):
+    monkeypatch.setattr(plain_silhouette, "MAX_LANDMARK_BYTES", 100)
+    with pytest.raises(TooManyRowsError):
+        plain_silhouettes(run_of({0: [1, 2], 1: [5, 6]}), "code", XY, 42)
+
+
 def test_plain_silhouettes_do_not_overlook_a_few_remote_members(spark):
     # Of each cluster's 50,000 members, all but five lie at 0 or at 1. Those five lie far out.
     x = "double(CASE WHEN id < 10 THEN (id % 2 - 0.5) * 20000 ELSE id % 2 END) AS x"
@@ -193,6 +214,8 @@ def test_a_unit_is_corrected_only_if_that_makes_the_product_valid_and_consistent
         ("milligrams", 500.0, 20_000.0, 60.0, 20.0, 0.0),
         ("inconsistent", 500.0, 200.0, 60.0, 20.0, 0.0),
         ("still too large", 500.0, 20.0, 60.0, 20.0, 1e30),
+        ("just past the bound", 500.0, 20.0, 60.0, 20.0, 100.01),
+        ("sweeter than its carbohydrates", 500.0, 20.0, 60.0, 20.0, 90_000.0),
         ("two faults", 2092.0, 20.0, 60.0, 20.0, None),
     ]
     found = unit_corrections(spark.createDataFrame(rows, ProductSpec().raw_schema), ProductSpec())

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.geometry import as_vector
+from larder.functions.sql_text import quoted
 
 
 def per_feature(
@@ -34,15 +34,16 @@ def feature_moments(df: DataFrame, features: Sequence[str], by: Sequence[str] =
     A constant feature gets exactly its value and 0, free of floating-point residue. A null
     counts as NaN, so it shows in the mean instead of being skipped. No rows give no rows.
     """
-    long = df.select(*by, F.posexplode(as_vector(features)).alias("_position", "_value"))
-    value = F.coalesce("_value", F.lit(float("nan")))
-    is_constant = F.min(value) == F.max(value)
-    moments = long.groupBy(*by, "_position").agg(
-        F.get(F.lit(list(features)), "_position").alias("feature"),
-        F.count("*").alias("n_rows"),
-        F.when(is_constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
-        F.when(is_constant, 0.0).otherwise(F.stddev_samp(value)).alias("std"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-    )
-    return moments.drop("_position")
+
+    def moments(feature: str) -> dict[str, Column]:
+        x = f"coalesce(double({quoted(feature)}), double('NaN'))"
+        formulas = {
+            "n_rows": "count(*)",
+            "mean": f"if(min({x}) = max({x}), min({x}), avg({x}))",
+            "std": f"if(min({x}) = max({x}), 0D, stddev_samp({x}))",
+            "min_value": f"min({x})",
+            "max_value": f"max({x})",
+        }
+        return {name: F.expr(formula) for name, formula in formulas.items()}
+
+    return per_feature(df, features, moments, by).where("n_rows > 0")

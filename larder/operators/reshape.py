@@ -13,6 +13,9 @@ from larder.functions.sql_text import quoted
 from larder.functions.values import nulls_last, parse_amount
 from larder.operators.quality import filter_valid_key
 
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
+_DECIMAL_BITS = 126
+
 
 def explode_entries(df: DataFrame, array_column: str, keep: Sequence[str]) -> DataFrame:
     """One row per element, as `entry_pos` and `entry`. A null or empty array gives one null row."""
@@ -64,12 +67,27 @@ def pivot_first(
         F.min_by(value_column, F.when(F.col(name_column) == name, F.col("_order"))).alias(name)
         for name in names
     )
-    ordered = filter_in_list(df, name_column, names).withColumn("_order", nulls_last(*order_by))
+    ordered = filter_in_list(df, name_column, names).withColumn("_order", _sort_key(df, order_by))
     return ordered.groupBy(key).agg(*firsts)
 
 
+def _sort_key(df: DataFrame, columns: Sequence[str]) -> Column:
+    """`nulls_last`, but as one number where the columns are integers that fit into one.
+
+    Spark aggregates by a number in a hash table, while a struct makes it sort all rows first.
+    """
+    widths = [_INTEGER_BITS.get(df.schema[name].dataType.simpleString()) for name in columns]
+    if None in widths or sum(widths) + len(widths) > _DECIMAL_BITS:
+        return nulls_last(*columns)
+    key = "0"
+    for name, bits in zip(columns, widths):
+        key = f"({key}) * {2 ** (bits + 1)}BD + coalesce({quoted(name)}, {2 ** (bits - 1)}BD)"
+    return F.expr(key)
+
+
 def measurements(records: DataFrame, spec: ProductSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The records with a usable key as a long table, with amounts in their stored type."""
+    spec = spec.fitted_to(records.columns)
     columns = [name for name in (spec.record_id, spec.key, *keep) if name]
     entries = explode_entries(filter_valid_key(records, spec.key), spec.entries, columns)
     aliases = {spec.name_field: "nutrient_name", spec.amount_field: "nutrient_value"}
@@ -119,5 +137,6 @@ def merge_records(records: DataFrame, spec: ProductSpec, within: Sequence[str] =
     Records that share a key merge name by name. Lists are never exploded, and each task reduces
     its own records before the one shuffle, so a placeholder key on most rows does no harm.
     """
+    spec = spec.fitted_to(records.columns)
     wanted = filter_valid_key(records, spec.key).where(has_wanted_entry(spec))
     return with_features(wanted, spec).groupBy(*within, spec.key).agg(*first_features(spec))

@@ -26,7 +26,7 @@ def scan_nested_parquet(spark: SparkSession, path: str, spec: ProductSpec) -> Da
     text or a number, and unused fields are skipped even by plans that explode the list.
     """
     stored = spark.read.parquet(path).schema
-    identity = [name for name in (spec.record_id, spec.key) if name]
+    identity = [name for name in (spec.fitted_to(stored.names).record_id, spec.key) if name]
     *columns, entries = _pick(stored, [*identity, spec.entries], path)
     entry = entries.dataType.elementType if isinstance(entries.dataType, ArrayType) else None
     if not isinstance(entry, StructType):

@@ -2,10 +2,13 @@
 
 import pytest
 
+from larder.clustering.online import sums_by_centre
 from larder.clustering.scoring import assign_clusters
+from larder.operators.moments import feature_moments
 from larder.operators.ordering import top_per_group
 from larder.operators.reshape import merge_records
-from larder.queries import cluster_quality, inputs, loading, publishing
+from larder.plans.prepare import prepare
+from larder.queries import cluster_quality, inputs, loading, publishing, steps
 from larder.queries.inputs import SPEC
 from tests.support import NO_BROADCAST, physical_plan, session_settings
 
@@ -67,3 +70,33 @@ def test_a_small_upsert_neither_rewrites_nor_shuffles_the_table(spark, sample_di
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         assert shuffles(physical_plan(table.read())) == 0
     assert table.current().parts[0] == bulk
+
+
+def test_a_read_after_a_large_upsert_is_a_plain_scan(spark, sample_dir, make_warehouse):
+    table = make_warehouse().raw_table
+    table.adopt(inputs.table_path(sample_dir, "product_raw"))
+    with session_settings(spark, NO_BROADCAST):
+        table.upsert(inputs.raw_products(spark, sample_dir).limit(500))
+        assert not any(word in physical_plan(table.read()) for word in ("Exchange", "Join"))
+
+
+def test_preparing_pushes_the_ranges_into_the_scan(sample_dir, make_warehouse, monkeypatch):
+    warehouse, written = make_warehouse(), []
+    warehouse.raw_table.adopt(inputs.table_path(sample_dir, "product_raw"))
+    monkeypatch.setattr(warehouse.model_input, "replace", lambda df, _: written.append(df) or 0)
+    prepare(warehouse)
+    plan = physical_plan(*written)
+    assert "LessThanOrEqual(energy_kcal,1000.0)" in plan
+    assert "Exchange" not in plan and "Sort" not in plan
+
+
+def test_moments_and_daily_sums_are_one_aggregate_in_the_jvm(spark, sample_dir):
+    rows, model = inputs.valid_products(spark, sample_dir), inputs.saved_model(spark, sample_dir)
+    for result in feature_moments(rows, SPEC.columns), sums_by_centre(rows, model):
+        _, before_shuffle = physical_plan(result).split("Exchange")
+        assert not any(word in before_shuffle for word in ("Generate", "Python", "Arrow"))
+
+
+def test_a_pivot_by_integers_does_not_sort(spark, sample_dir):
+    plan = physical_plan(steps.pivot_first(spark, sample_dir))
+    assert shuffles(plan) == 1 and "Sort" not in plan

@@ -16,13 +16,15 @@ from larder.errors import LarderError
 from larder.operators.sampling import limit_rows
 from larder.plans import exchange, ingest, quarantine, score, train
 from larder.plans.prepare import prepare
+from larder.plans.promote import promote_if_better
 from larder.plans.publish import publish
 from larder.plans.reporting import REPORTS, write_report
 from larder.plans.warehouse import Warehouse
 from larder.plans.workflow import STAGES, run_stages
 from larder.sources.keyed_table import KeyedTable
+from larder.sources.outputs import Output
 from larder.sources.versions import VersionedFolder
-from larder.streaming import centres, monitors, tables
+from larder.streaming import centres, monitors, sizes, tables
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +41,7 @@ STREAMS = {
     "publish": lambda w: tables.publish_edits(w, w.load_model()),
     "hourly-quality": monitors.track_hourly_quality,
     "scaler-drift": lambda w: monitors.track_scaler_drift(w, w.load_model().scaler),
-    "cluster-sizes": lambda w: monitors.track_cluster_sizes(w, w.load_model()),
+    "cluster-sizes": lambda w: sizes.track_cluster_sizes(w, w.load_model()),
     "adapt-centres": lambda w: centres.adapt_centres(w, w.load_model()),
 }
 
@@ -57,6 +59,12 @@ def _refine(warehouse: Warehouse, _: Namespace) -> dict[str, float]:
     return {"iterations": fit.iterations, "cost": fit.total_cost}
 
 
+def _promote(warehouse: Warehouse, _: Namespace) -> dict[str, Any]:
+    contest = promote_if_better(warehouse)
+    silhouettes = {"saved": contest.saved_silhouette, "new": contest.new.silhouette}
+    return {"promoted": contest.promoted, "silhouettes": silhouettes}
+
+
 def _quarantine(warehouse: Warehouse, args: Namespace) -> dict[str, int]:
     job = quarantine.quarantine_records if args.kind == "records" else quarantine.quarantine_values
     return job(warehouse)
@@ -75,7 +83,9 @@ def _import_model(warehouse: Warehouse, args: Namespace) -> dict[str, int]:
 
 
 def _describe(warehouse: Warehouse, args: Namespace) -> dict[str, Any]:
-    folder = VersionedFolder(warehouse.spark, warehouse.path_of(args.name))
+    folder = Output(warehouse.spark, warehouse.path_of(args.name))
+    if not folder.current().number:
+        folder = VersionedFolder(warehouse.spark, folder.target)
     version = folder.current()
     return {
         "version": version.number,
@@ -130,6 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
         "make the result table match the raw table and the saved model",
     )
     add("refine", _refine, "retrain from the saved centres, keeping their numbers")
+    add("promote", _promote, "retrain, keep the better of the two models and publish its clusters")
 
     command = add("quarantine", _quarantine, "write ignored export records or invalid values")
     command.add_argument("kind", choices=("records", "values"))
@@ -140,6 +151,12 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("stream", lambda w, a: STREAMS[a.name](w).awaitTermination(), "follow the feed")
     command.add_argument("name", choices=STREAMS)
 
+    add(
+        "cluster-sizes",
+        lambda w, _: dict(sizes.cluster_sizes(w, w.load_model()).collect()),
+        "print the sizes that the stream of that name keeps for the saved model",
+    )
+
     command = add("preview", _preview, "print the first published rows")
     command.add_argument("--rows", type=int, default=10)
 
@@ -161,7 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(
         "export-model",
         lambda w, _: exchange.export_spark_ml(w, w.load_model()),
-        "save the model as a Spark ML pipeline",
+        "save a copy of the model that later training leaves alone",
     )
     return parser
 

@@ -51,6 +51,14 @@ def row_silhouettes(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return _with_silhouettes(df, two_or_more_clusters(df, features))
 
 
+def mean_silhouette(df: DataFrame, features: Sequence[str]) -> float | None:
+    """The mean silhouette by squared distance, or None for fewer than two clusters."""
+    summary = summarise_clusters(df, features)
+    if len(summary.labels) < 2:
+        return None
+    return _with_silhouettes(df, summary).agg(F.avg("silhouette")).first()[0]
+
+
 def silhouette_score(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row of `n_products`, `n_clusters` and the mean `silhouette` by squared distance."""
     summary = two_or_more_clusters(df, features)

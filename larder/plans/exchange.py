@@ -3,10 +3,10 @@
 from pyspark.ml import PipelineModel
 
 from larder.clustering.model import ClusterModel
-from larder.clustering.spark_ml import from_spark_ml, to_spark_ml
+from larder.clustering.spark_ml import from_spark_ml
 from larder.plans.warehouse import Warehouse
+from larder.sources.model_output import ModelOutput
 from larder.sources.model_tables import read_model, read_scaler
-from larder.sources.outputs import Output
 
 
 def import_tables(warehouse: Warehouse, scaler_path: str, centres_path: str) -> dict[str, int]:
@@ -21,11 +21,10 @@ def import_spark_ml(warehouse: Warehouse, path: str) -> dict[str, int]:
 
 
 def export_spark_ml(warehouse: Warehouse, model: ClusterModel) -> dict[str, str]:
-    """Save the model as a Spark ML pipeline, replacing the last export, and return its path."""
-    output = Output(warehouse.spark, warehouse.path_of("spark_ml_model"))
-    with output.replacing() as path:
-        to_spark_ml(warehouse.spark, model).save(path)
-    return {"path": path}
+    """Save a copy of the model that later training leaves alone, and return its path."""
+    output = ModelOutput(warehouse.spark, warehouse.path_of("spark_ml_model"))
+    output.replace(model)
+    return {"path": output.data_path()}
 
 
 def _save(warehouse: Warehouse, model: ClusterModel) -> dict[str, int]:

@@ -4,6 +4,7 @@ import logging
 from datetime import date
 from typing import Any
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.reshape import merge_records
@@ -28,11 +29,20 @@ def is_ingested(warehouse: Warehouse) -> bool:
 
 def ingest(warehouse: Warehouse) -> dict[str, int]:
     """Upsert the export's products: all, or under `ingest_cap` those with the lowest codes."""
+    # Stamped before it is listed, an export that changes meanwhile is loaded again next time.
+    origin = _origin(warehouse)
+    return ingest_records(warehouse, warehouse.export(), origin)
+
+
+def ingest_records(
+    warehouse: Warehouse, records: DataFrame, origin: dict[str, Any] | None = None
+) -> dict[str, int]:
+    """Like `ingest`, for nested records from any source."""
     spec, cap = warehouse.spec, warehouse.config.ingest_cap
-    products = merge_records(warehouse.export(), spec)
+    products = merge_records(records, spec)
     if cap is not None:
         products = limit_rows(products, cap, spec.key)
-    n_rows = warehouse.raw_table.upsert(products, _origin(warehouse), unique_keys=True)
+    n_rows = warehouse.raw_table.upsert(products, origin, unique_keys=True)
     log.info("ingested %d products into %s", n_rows, warehouse.raw_table.path)
     return {"ingested": n_rows}
 

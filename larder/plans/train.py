@@ -18,14 +18,21 @@ from larder.plans.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def _origin(warehouse: Warehouse) -> dict[str, Any]:
-    stamp = warehouse.model_input.stamp()
-    return {"trained": fingerprint(stamp, warehouse.spec, warehouse.config.fit)}
+def _origin(warehouse: Warehouse, score_all: bool = False) -> dict[str, Any]:
+    trained = fingerprint(warehouse.model_input.stamp(), warehouse.spec, warehouse.config.fit)
+    scored = fingerprint(warehouse.raw_table.current().parts) if score_all else None
+    return {"trained": trained, "scored_all": scored}
+
+
+def _last_scored_all(warehouse: Warehouse) -> bool:
+    """Whether the last training, finished or not, was to predict beyond the model input."""
+    saved = (output.current().notes for output in (warehouse.model, warehouse.predictions))
+    return next((bool(notes["scored_all"]) for notes in saved if "scored_all" in notes), False)
 
 
 def is_trained(warehouse: Warehouse) -> bool:
     """Whether model, metrics and predictions all stem from the present input and settings."""
-    origin = _origin(warehouse)
+    origin = _origin(warehouse, _last_scored_all(warehouse))
     outputs = warehouse.model, warehouse.metrics, warehouse.predictions
     return all(output.has_notes(origin) for output in outputs)
 
@@ -54,16 +61,22 @@ def train_and_score_all(warehouse: Warehouse) -> dict[str, int]:
 
     The predictions carry `in_sample`, which tells the training rows from the others.
     """
-    spec, origin, sample = warehouse.spec, _origin(warehouse), warehouse.model_input.read()
+    spec, sample = warehouse.spec, warehouse.model_input.read()
+    origin = _origin(warehouse, score_all=True)
     best = _fit_and_save(warehouse, sample, origin)
     sampled = sample.select(spec.key, F.lit(True).alias("in_sample"))
     products = warehouse.valid_products().join(sampled, spec.key, "left").fillna(False)
     scored = assign_clusters(products, best.model)
-    n_rows = warehouse.predictions.replace(scored.select(*products.columns, PREDICTION))
+    n_rows = warehouse.predictions.replace(scored.select(*products.columns, PREDICTION), origin)
     log.info("predicted clusters for %d products", n_rows)
     return {"clusters": len(best.sizes), "predicted": n_rows}
 
 
+def train_as_before(warehouse: Warehouse) -> dict[str, int]:
+    """Train again after a stop or a change, predicting for all products if the last run did."""
+    return train_and_score_all(warehouse) if _last_scored_all(warehouse) else train(warehouse)
+
+
 def refine(warehouse: Warehouse, model: ClusterModel) -> Fit:
     """Move a model's centres to today's valid products and save it; cluster numbers are kept."""
     fit = refine_model(warehouse.valid_products(), model, warehouse.config.fit)

@@ -8,6 +8,7 @@ from larder.errors import ConfigError, MissingDataError, ModelError
 from larder.operators.quality import filter_ranges
 from larder.sources.files import Location
 from larder.sources.keyed_table import KeyedTable
+from larder.sources.model_output import ModelOutput
 from larder.sources.nested import scan_feed, scan_nested_parquet
 from larder.sources.outputs import JsonOutput, ParquetOutput
 from larder.sources.versions import Notes
@@ -23,7 +24,7 @@ class Warehouse:
         self.path_of = path_of = config.paths.of
         self.raw_table = KeyedTable(spark, path_of("raw_table"), spec.raw_schema, spec.key)
         self.model_input = ParquetOutput(spark, path_of("model_input"))
-        self.model = JsonOutput(spark, path_of("model"))
+        self.model = ModelOutput(spark, path_of("model"))
         self.metrics = JsonOutput(spark, path_of("metrics"))
         self.predictions = ParquetOutput(spark, path_of("predictions"))
         self.result_table = KeyedTable(spark, path_of("result_table"), spec.result_schema, spec.key)
@@ -57,10 +58,10 @@ class Warehouse:
         return filter_ranges(self.raw_table.read(), self.spec.ranges)
 
     def save_model(self, model: ClusterModel, notes: Notes | None = None) -> None:
-        self.model.replace(self._checked(model).to_dict(), notes)
+        self.model.replace(self._checked(model), notes)
 
     def load_model(self) -> ClusterModel:
-        return self._checked(ClusterModel.from_dict(self.model.read()))
+        return self._checked(self.model.read())
 
     def _checked(self, model: ClusterModel) -> ClusterModel:
         if set(model.features) != set(self.spec.columns):

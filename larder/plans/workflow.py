@@ -6,16 +6,17 @@ from larder.errors import ConfigError
 from larder.plans.ingest import ingest, is_ingested
 from larder.plans.prepare import is_prepared, prepare
 from larder.plans.publish import is_published, publish
-from larder.plans.train import is_trained, train
+from larder.plans.train import is_trained, train, train_as_before
 from larder.plans.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Per stage: how it runs afresh, how it runs when resuming, and whether it is up to date.
 STAGES = {
-    "ingest": (ingest, is_ingested),
-    "prepare": (prepare, is_prepared),
-    "train": (train, is_trained),
-    "publish": (publish, is_published),
+    "ingest": (ingest, ingest, is_ingested),
+    "prepare": (prepare, prepare, is_prepared),
+    "train": (train, train_as_before, is_trained),
+    "publish": (publish, publish, is_published),
 }
 
 
@@ -33,9 +34,11 @@ def run_stages(
         raise ConfigError(f"the stage {first} comes after {last}")
     counts: dict[str, int] = {}
     for name in chosen:
-        run, is_done = STAGES[name]
-        if resume and is_done(warehouse):
+        run, rerun, is_done = STAGES[name]
+        if not resume:
+            counts |= run(warehouse)
+        elif is_done(warehouse):
             log.info("%s is up to date", name)
         else:
-            counts |= run(warehouse)
+            counts |= rerun(warehouse)
     return counts

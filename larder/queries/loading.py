@@ -6,7 +6,7 @@ from larder.config import TRIAL_ROW_CAP, FitSettings
 from larder.operators import reshape
 from larder.operators.quality import drop_incomplete
 from larder.operators.sampling import sample_bernoulli
-from larder.plans.ingest import ingest, ingest_deliveries
+from larder.plans.ingest import ingest, ingest_deliveries, ingest_records
 from larder.plans.prepare import prepare
 from larder.queries import inputs
 from larder.queries import sql_parts as sql
@@ -78,6 +78,20 @@ def prepare_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 PREPARE_MODEL_INPUT_SQL = f"FROM {sql.VALID_PRODUCTS}"
 
 
+def bare_export_to_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model input, as any reader finds it, from an export of only codes and nutrient lists."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    ingest_records(warehouse, inputs.export(spark, data_dir).select(SPEC.key, SPEC.entries))
+    prepare(warehouse)
+    return spark.read.parquet(warehouse.path_of("model_input"))
+
+
+BARE_EXPORT_TO_MODEL_INPUT_SQL = f"""
+    FROM (SELECT code, {sql.first_values("pos, value NULLS LAST")}
+          FROM {sql.wanted_entries("product_dump")} GROUP BY code)
+    WHERE {sql.ALL_IN_RANGE}"""
+
+
 def prepare_capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written model input under a row cap: a repeatable random sample if there are more."""
     settings = {"sample_cap": TRIAL_ROW_CAP}

@@ -45,7 +45,9 @@ OVERWRITE_PARQUET_SQL = f"FROM {sql.VALID_PRODUCTS}"
 
 def scan_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole result table, checked to have its fixed schema and one row per code."""
-    return scratch_warehouse(spark, data_dir, result_table="product_clusters").result_table.read()
+    table = scratch_warehouse(spark, data_dir).result_table
+    table.adopt(inputs.table_path(data_dir, "product_clusters"))
+    return table.read()
 
 
 SCAN_KEYED_TABLE_SQL = "FROM product_clusters"

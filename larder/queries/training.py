@@ -1,14 +1,18 @@
 """Scaling, fitting and choosing models."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.clustering import scaling
 from larder.clustering.kmeans import fit_kmeans, fit_restarts
+from larder.clustering.scoring import assign_clusters
 from larder.clustering.selection import select_best_k, select_tightest, sweep_k, sweep_metrics
 from larder.clustering.stability import split_half_stability
 from larder.clustering.variants import cluster_vectors, split_largest
 from larder.config import PREDICTION, TRIAL_ROW_CAP, FitSettings
 from larder.plans.prepare import prepare
+from larder.plans.promote import promote_if_better
 from larder.plans.train import refine, train_and_score_all
 from larder.plans.warehouse import Warehouse
 from larder.plans.workflow import run_stages
@@ -124,6 +128,36 @@ def resume_retrain_and_republish(spark: SparkSession, data_dir: str) -> DataFram
     return restarted.result_table.read()
 
 
+def retrain_for_outside_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What plain Spark finds at the configured paths, once training has replaced an earlier run."""
+    warehouse = scratch_warehouse(spark, data_dir, raw_table="product_raw")
+    inputs.predictions(spark, data_dir).write.parquet(warehouse.path_of("predictions"))
+    warehouse.save_model(inputs.saved_model(spark, data_dir))
+    run_stages(warehouse, first="prepare", last="train")
+
+    metrics = spark.read.json(warehouse.path_of("metrics"), multiLine=True)
+    best = metrics.orderBy(F.desc("silhouette"), "k").first()
+    model = PipelineModel.load(warehouse.path_of("model"))
+    model.stages[-1].setPredictionCol("model_prediction")
+    predictions = spark.read.parquet(warehouse.path_of("predictions"))
+    scored = model.transform(predictions).select(*predictions.columns, "model_prediction")
+    return scored.withColumns({"k": F.lit(best["k"]), "silhouette": F.lit(best["silhouette"])})
+
+
+def promote_model_if_better(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published clusters after a contest of the saved model and a new one, beside both."""
+    warehouse = scratch_warehouse(spark, data_dir, raw_table="product_raw")
+    warehouse.save_model(inputs.saved_model(spark, data_dir))
+    contest = promote_if_better(warehouse)
+    published = assign_clusters(warehouse.result_table.read(), contest.saved, "saved_prediction")
+    return assign_clusters(published, contest.new.model, "new_prediction").select(
+        *(SPEC.key, "saved_prediction", "new_prediction", PREDICTION),
+        F.lit(contest.saved_silhouette).cast("double").alias("saved_silhouette"),
+        F.lit(contest.new.silhouette).alias("new_silhouette"),
+        F.lit(contest.promoted).alias("promoted"),
+    )
+
+
 def refine_saved_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved centres after retraining on today's products. Also saves the new model."""
     warehouse = scratch_warehouse(spark, data_dir, raw_table="product_raw")

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import copy
+import hashlib
 import uuid
 from typing import Self
 
@@ -49,9 +50,24 @@ class Location:
             stream.close()
 
     def stamp(self) -> str:
-        """A text that changes when files here are added, removed or written anew."""
-        modified_at = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{self.qualified()} {self.size()} {modified_at}"
+        """A hash of the path, length and time of every file here that Spark's readers would see."""
+        files, folders = [], [self._path]
+        while folders:
+            for status in self._fs.listStatus(folders.pop()):
+                path = status.getPath()
+                name = path.getName()
+                if name.startswith((".", "_")) and "=" not in name and not path.equals(self._path):
+                    continue
+                if status.isDirectory():
+                    folders.append(path)
+                else:
+                    files.append((path.toString(), status.getLen(), status.getModificationTime()))
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
+    def move_to(self, target: Self) -> None:
+        """Rename this file or folder to a path that does not exist yet."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.qualified()} to {target.qualified()}")
 
     def create_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""

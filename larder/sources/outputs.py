@@ -1,37 +1,69 @@
-"""Stage outputs, each of which replaces the one before it as a whole."""
+"""Stage outputs: ordinary files at their configured path, each edition replacing the last whole.
+
+An edition is written into the folder `PATH.history` and renamed to `PATH` once it is complete, so
+a job that stops while writing changes nothing. What lay at the path, whoever wrote it, is kept in
+that folder as an earlier edition. The notes that jobs store about an edition are kept there too.
+"""
 
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.errors import MissingDataError
+from larder.errors import ConcurrentWriteError, MissingDataError
 from larder.sources.files import Location
-from larder.sources.versions import Notes, Version, VersionedFolder
+from larder.sources.versions import Notes, VersionedFolder
 
 
 class Output(VersionedFolder):
-    """Files of any format that are replaced all at once."""
+    """A file or a folder of any format that is replaced all at once."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.target = path.rstrip("/")
+        super().__init__(spark, f"{self.target}.history")
 
     @contextmanager
-    def replacing(self, notes: Notes | None = None, suffix: str = "") -> Iterator[str]:
+    def replacing(self, notes: Notes | None = None) -> Iterator[str]:
         """Give a fresh path to write to, which becomes the content if the block succeeds."""
-        before, part = self.current(), self._new_part() + suffix
-        yield self.locate(part)
-        self._commit(before, [part], notes or {})
+        before, draft = self.current(), self.locate(self._new_part())
+        yield draft
+        if self.current().number != before.number:
+            raise ConcurrentWriteError(f"{self.target} changed during this write")
+        target = Location(self.spark, self.target)
+        self._swap(Location(self.spark, draft), target)
+        self._commit(before, [target.qualified()], {**(notes or {}), "stamp": target.stamp()})
+
+    def exists(self) -> bool:
+        return Location(self.spark, self.target).exists()
 
     def data_path(self) -> str:
-        """Where the current content lies, as ordinary files that any tool can read."""
-        return self._content(self.current())
+        """The configured path, provided that it holds something."""
+        if not self.exists():
+            raise MissingDataError(f"{self.target} holds no finished output")
+        return self.target
+
+    def stamp(self) -> str:
+        """A text that changes whenever the content does. It is empty while there is none."""
+        return Location(self.spark, self.target).stamp() if self.exists() else ""
 
-    def _content(self, version: Version) -> str:
-        if not version.parts:
-            raise MissingDataError(f"{self.path} holds no finished output")
-        return self.locate(version.parts[0])
+    def notes(self) -> Notes:
+        """The notes of the last edition, unless another tool has changed the content since."""
+        notes = super().notes()
+        return notes if notes.get("stamp") == self.stamp() else {}
+
+    def _swap(self, draft: Location, target: Location) -> None:
+        earlier = Location(self.spark, self.locate(self._new_part()))
+        if target.exists():
+            target.move_to(earlier)
+        try:
+            draft.move_to(target)
+        finally:
+            if earlier.exists() and not target.exists():
+                earlier.move_to(target)
 
 
 class ParquetOutput(Output):
@@ -45,29 +77,18 @@ class ParquetOutput(Output):
         return written.get["rows"]
 
     def read(self) -> DataFrame:
-        """The current content. Plain Parquet that another tool put at the path is read as it is."""
-        if self._is_plain():
-            return self.spark.read.parquet(self.path)
-        version = self.current()
-        path = self._content(version)
-        return self.spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(path)
-
-    def stamp(self) -> str:
-        """A text that changes whenever the content is replaced."""
-        if self._is_plain():
-            return Location(self.spark, self.path).stamp()
-        return " ".join(self.current().parts)
-
-    def _is_plain(self) -> bool:
-        location = Location(self.spark, self.path)
-        return location.is_file() or (location.exists() and not self._versions.exists())
+        """The current content, which may also be Parquet that another tool put at the path."""
+        reader, schema = self.spark.read, self.notes().get("schema")
+        if schema:
+            reader = reader.schema(StructType.fromJson(schema))
+        return reader.parquet(self.data_path())
 
 
 class JsonOutput(Output):
-    """A small document such as a model or the metrics of a sweep."""
+    """A small document in a single file, such as the metrics of a sweep."""
 
     def replace(self, document: Any, notes: Notes | None = None) -> None:
-        with self.replacing(notes, suffix=".json") as path:
+        with self.replacing(notes) as path:
             Location(self.spark, path).create_text(json.dumps(document, indent=2, allow_nan=False))
 
     def read(self) -> Any:

@@ -155,6 +155,25 @@ def test_train_cluster_model(run, valid):
     assert_clusters(run(training.train_cluster_model), valid)
 
 
+def test_retrain_for_outside_readers(run, valid):
+    result = run(training.retrain_for_outside_readers)
+    assert_clusters(result, valid)
+    assert result["prediction"].equals(result["model_prediction"])
+    exact = brute.silhouettes(scaled(result), result["prediction"].to_numpy()).mean()
+    assert result["silhouette"].to_numpy() == approx(exact)
+    assert set(result["k"]) == {result["prediction"].nunique()}
+
+
+def test_promote_model_if_better(run, valid, saved):
+    result = valid.merge(run(training.promote_model_if_better), how="outer")
+    by_saved = brute.nearest(scaled_as_saved(result, saved), saved.centres)
+    assert len(result) == len(valid) and (result["saved_prediction"] == by_saved).all()
+    for model in ("saved", "new"):
+        exact = brute.silhouettes(scaled(result), result[f"{model}_prediction"].to_numpy()).mean()
+        assert result[f"{model}_silhouette"].to_numpy() == approx(exact)
+    assert result["promoted"].all() and result["prediction"].equals(result["new_prediction"])
+
+
 def test_cluster_products_end_to_end(run, select):
     products = select(f"FROM {sql.EXPORTED_PRODUCTS} WHERE {sql.ALL_IN_RANGE}")
     assert_clusters(run(training.cluster_products_end_to_end), products)

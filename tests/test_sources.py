@@ -1,7 +1,10 @@
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from larder import ProductSpec
@@ -66,10 +69,33 @@ def test_a_half_written_output_is_never_taken_as_finished(spark, tmp_path):
     assert_rows(output.read(), [(0,)])
 
 
+def test_another_tools_parquet_survives_a_failed_write_and_is_then_replaced(spark, written):
+    path = written("output", [(1,), (2,)], "other int")
+    output = ParquetOutput(spark, path)
+    with pytest.raises(PySparkException):
+        output.replace(spark.range(1).selectExpr("int(raise_error('lost')) AS id"))
+    assert_rows(output.read(), [(1,), (2,)])
+    output.replace(spark.range(7, 8), {"origin": "test"})
+    assert pq.read_table(path).to_pylist() == [{"id": 7}] and output.has_notes({"origin": "test"})
+
+    spark.range(3).toDF("theirs").write.mode("overwrite").parquet(path)
+    assert output.read().columns == ["theirs"] and not output.has_notes({"origin": "test"})
+
+
+def test_the_old_content_returns_if_the_new_cannot_be_moved_in(spark, tmp_path):
+    output = JsonOutput(spark, str(tmp_path / "output"))
+    output.replace("old")
+    with pytest.raises((OSError, Py4JJavaError)), output.replacing():
+        pass
+    assert output.read() == "old"
+
+
 def test_the_last_of_many_documents_counts(spark, tmp_path):
+    path = tmp_path / "document.json"
     for number in range(1, 11):
-        JsonOutput(spark, str(tmp_path)).replace({"number": number / 3})
-        assert JsonOutput(spark, str(tmp_path)).read() == {"number": number / 3}
+        JsonOutput(spark, str(path)).replace({"number": number / 3})
+        assert JsonOutput(spark, str(path)).read() == {"number": number / 3}
+    assert json.loads(path.read_text()) == {"number": 10 / 3}
 
 
 def test_model_tables_are_read_by_name_and_must_cover_the_features(spark, written):

@@ -1,5 +1,7 @@
 """The batch jobs on a warehouse of their own, including stops and restarts."""
 
+from contextlib import nullcontext
+from dataclasses import replace
 from datetime import date, datetime
 
 import numpy as np
@@ -12,6 +14,7 @@ from larder.errors import ConfigError, MissingDataError, ModelError, RejectedBat
 from larder.plans import score, train
 from larder.plans.ingest import ingest, ingest_deliveries
 from larder.plans.prepare import prepare
+from larder.plans.promote import promote_if_better
 from larder.plans.publish import publish
 from larder.queries import inputs, loading
 from larder.queries import sql_parts as sql
@@ -65,6 +68,45 @@ def test_a_restart_runs_only_what_is_unfinished_or_out_of_date(make_warehouse, e
     assert len(make_warehouse().load_model().centres) == 2
 
 
+@pytest.mark.parametrize("finished", [True, False])
+def test_a_restart_after_scoring_all_publishes_every_product(make_warehouse, export, finished):
+    warehouse = make_warehouse(export, fit={"max_k": 2}, sample_cap=20)
+    run_stages(warehouse, last="prepare")
+    with nullcontext() if finished else stopping_before(ParquetOutput, "replace"):
+        train.train_and_score_all(warehouse)
+    counts = run_stages(warehouse, resume=True)
+    assert counts["published"] == warehouse.valid_products().count() > 20
+    assert ("clusters" not in counts) == finished
+
+
+def test_a_restart_notices_a_rewrite_of_the_same_size_in_a_partition(make_warehouse, tmp_path):
+    file = tmp_path / "export" / "day=1" / "part.parquet"
+    file.parent.mkdir(parents=True)
+    warehouse, sizes = make_warehouse({"export": str(tmp_path / "export")}), set()
+    for fat in (1.0, 2.0):
+        write_table(file, [FEED_FIELDS[1], FEED_FIELDS[4]], [("a", [{"name": "fat", "100g": fat}])])
+        sizes.add(file.stat().st_size)
+        assert run_stages(warehouse, last="ingest", resume=True) == {"ingested": 1}
+        assert warehouse.raw_table.read().first()["fat"] == fat
+    assert len(sizes) == 1 and run_stages(warehouse, last="ingest", resume=True) == {}
+
+
+def test_a_model_is_replaced_only_by_a_better_one(spark, make_warehouse, awkward_dir):
+    warehouse, saved = make_warehouse(fit={"max_k": 2}), inputs.saved_model(spark, awkward_dir)
+    warehouse.save_model(replace(saved, centres=saved.centres[:1]))
+    warehouse.raw_table.create_if_absent()
+    with pytest.raises(ModelError):
+        promote_if_better(warehouse)
+    assert warehouse.model.current().number == 1 and not warehouse.result_table.current().number
+
+    warehouse.raw_table.adopt(f"{awkward_dir}/product_raw.parquet")
+    first = promote_if_better(make_warehouse(fit={"min_k": 4, "max_k": 4}))
+    assert first.promoted and first.saved_silhouette is None
+    stamp = warehouse.model.stamp()
+    assert not promote_if_better(warehouse).promoted and warehouse.model.stamp() == stamp
+    assert warehouse.result_table.read().select("prediction").distinct().count() == 4
+
+
 def test_a_stage_without_its_input_says_what_is_missing(make_warehouse, tmp_path):
     with pytest.raises(ConfigError, match="paths.export"):
         ingest(make_warehouse())

@@ -1,17 +1,25 @@
 """Byte-level BPE encoding and decoding through a model from `sentencepiece_model`."""
 
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.errors import ConfigError
-from larder.llm.arrays import cut_binary, cut_lists, join_binary, list_lengths, offsets_of
+from larder.llm.arrays import (
+    cut_binary,
+    cut_lists,
+    join_binary,
+    list_lengths,
+    offsets_of,
+    run_starts,
+)
 from larder.llm.frames import use_small_batches
 from larder.llm.sentencepiece_model import ALPHABET, from_piece, to_piece
 
@@ -20,7 +28,9 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 
 MAX_MODEL_BYTES = 64 << 20
 # A task remembers the ids of this many chunks, of this many bytes at most. It only saves time.
-CACHED_CHUNKS, CACHED_CHUNK_BYTES = 400_000, 40
+CACHED_CHUNKS, CACHED_CHUNK_BYTES = 300_000, 40
+# Encoding takes some thirty times its input in memory, so a batch is worked off in slices.
+SLICE_BYTES = 1 << 20
 
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xC2, 0xE1, 0xE2, 0xE3)
@@ -69,6 +79,14 @@ class _Codec:
         return pa.array([from_piece(piece) if piece[0] in ALPHABET else b"" for piece in self._ids])
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+        return pa.concat_arrays([self._encode(part) for part in _slices(texts, sizes)])
+
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        sizes = 4 * list_lengths(id_lists)
+        return pa.concat_arrays([self._decode(part) for part in _slices(id_lists, sizes)])
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
         chunks, first_chunks = _chunks(texts)
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = self._encode_chunks([chunk for chunk in distinct if chunk not in self._known])
@@ -78,7 +96,7 @@ class _Codec:
         ids, offsets = join_binary(pa.array(encoded, pa.binary()).take(chunks.indices), np.int32)
         return cut_lists(ids, offsets[first_chunks])
 
-    def decode(self, id_lists: pa.Array) -> pa.Array:
+    def _decode(self, id_lists: pa.Array) -> pa.Array:
         data, offsets = join_binary(self._tokens.take(id_lists.flatten()), np.uint8)
         return cut_binary(data, offsets[offsets_of(list_lengths(id_lists))])
 
@@ -102,6 +120,12 @@ def _codec(spark: SparkSession, model: bytes) -> _Codec:
     return _Codec(spark, model)
 
 
+def _slices(rows: pa.Array, sizes: np.ndarray) -> list[pa.Array]:
+    """Consecutive whole rows, about `SLICE_BYTES` of them at a time."""
+    starts = run_starts(offsets_of(sizes)[:-1] // SLICE_BYTES)
+    return [rows[start:end] for start, end in pairwise([0, *starts[1:], len(rows)])]
+
+
 def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts cut before each space that leads a word, and where each text's chunks begin.
 

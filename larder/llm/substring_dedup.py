@@ -96,7 +96,8 @@ def without_repeated_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
 
 def _addressed_pieces(docs: DataFrame, n: int) -> DataFrame:
     blocks = WordBlocks.of(docs.select(row_key().alias("key"), "text"))
-    firsts = blocks.reduce_by_key(partial(_first_holders, n), np.minimum)
+    # Nearly every window is distinct and carries an id, so all at once would outweigh the text.
+    firsts = blocks.reduce_by_key(partial(_first_holders, n), np.minimum, waves=2)
     return stage(blocks.map_with([firsts], partial(_address, n), _PIECES))
 
 

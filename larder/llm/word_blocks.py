@@ -89,10 +89,11 @@ class WordBlocks:
         renumbered = other.table.withColumn("block", -1 - F.col("block"))
         return type(self)(self.table.unionByName(renumbered), self.n_words + other.n_words)
 
-    def reduce_by_key(self, entries: Entries, combine: np.ufunc) -> DataFrame:
+    def reduce_by_key(self, entries: Entries, combine: np.ufunc, waves: int = 1) -> DataFrame:
         """Combine the values of equal keys over all blocks, and store the answers for `map_with`.
 
         `entries` gives a block's distinct 64-bit hashes in ascending order, and their values.
+        With several `waves` the buckets take turns, which costs more passes and less disk.
         """
         n_buckets = max(shuffle_partitions(self.table), math.ceil(self.n_words / KEYS_PER_BUCKET))
 
@@ -105,7 +106,9 @@ class WordBlocks:
             return _answers(requests, combine)
 
         requests = self.table.mapInArrow(ask, _REQUESTS)
-        return stage(requests.groupBy("bucket").applyInArrow(answer, _ANSWERS))
+        turns = (requests.where(F.col("bucket") % waves == wave) for wave in range(waves))
+        answers = [stage(turn.groupBy("bucket").applyInArrow(answer, _ANSWERS)) for turn in turns]
+        return reduce(DataFrame.unionByName, answers)
 
     def map_with(
         self, answers: Sequence[DataFrame], function: BlockFunction, schema: str

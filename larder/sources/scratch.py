@@ -29,6 +29,21 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/larder-{uuid.uuid4().hex}"
 
 
+class ScratchFolder:
+    """A `scratch_folder` that its maker can remove. Its path is new, and cannot be chosen."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(scratch_folder(spark))
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def path(self) -> str:
+        return self._path.toString()
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, for plans that reuse them."""
     shared_folder(df.sparkSession)

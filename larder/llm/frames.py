@@ -1,12 +1,14 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.session import session_defaults
-from larder.sources.scratch import scratch_folder
+from larder.sources.scratch import ScratchFolder
 
 # Where ids decide an order, a row without an id comes after all others.
 LAST_RANK = 2**63 - 1
@@ -16,6 +18,8 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 # One staged row may hold megabytes, so the writer must look at its size early and often.
 _PARQUET_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 2}
 
+_intermediates: ContextVar[list[ScratchFolder]] = ContextVar("intermediates")
+
 
 def stage(df: DataFrame, compression: str = "zstd") -> DataFrame:
     """Write the rows to the shared folder now, and read them from there from now on.
@@ -23,10 +27,30 @@ def stage(df: DataFrame, compression: str = "zstd") -> DataFrame:
     The table outlives any executor, and Spark knows its size when it plans a join. The shuffle
     files that led to it are released, so a chain of stages needs disk for its largest link only.
     """
-    spark, folder = df.sparkSession, scratch_folder(df.sparkSession)
+    spark, folder = df.sparkSession, ScratchFolder(df.sparkSession)
+    _intermediates.get([]).append(folder)
     with session_defaults(spark, _FREE_SHUFFLES):
-        df.write.options(**_PARQUET_OPTIONS).parquet(folder, compression=compression)
-    return spark.read.schema(df.schema).parquet(folder)
+        df.write.options(**_PARQUET_OPTIONS).parquet(folder.path, compression=compression)
+    return spark.read.schema(df.schema).parquet(folder.path)
+
+
+def staged[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function `stage` its result, and then remove the tables that it staged on the way."""
+
+    @wraps(compute)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer, own = _intermediates.get([]), []
+        token = _intermediates.set(own)
+        try:
+            result = stage(compute(*args, **kwargs))
+            outer.append(own.pop())
+            return result
+        finally:
+            _intermediates.reset(token)
+            for folder in own:
+                folder.remove()
+
+    return run
 
 
 def use_small_batches(spark: SparkSession) -> None:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from larder.errors import ConfigError
 from larder.llm.arrays import cut_binary, offsets_of, run_starts
 from larder.llm.components import NODE, component_id, label_classes
-from larder.llm.frames import row_key, stage, unwrap, wrap
+from larder.llm.frames import row_key, stage, staged, unwrap, wrap
 from larder.llm.prefix_index import candidate_pairs
 from larder.llm.set_families import form_families, is_linked, link_families
 from larder.llm.word_blocks import Block, Totals, WordBlocks
@@ -49,9 +49,7 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     sets = _shingle_sets(docs, shingle_words, percent)
     linkable = sets.where(F.isnotnull("anchor"))
     classes = stage(_classes(linkable, percent))
-
-    families = form_families(classes, percent)
-    links = stage(link_families(families, candidate_pairs(families), percent))
+    links = _links(classes, percent)
     labels = label_classes(classes.select(*_CLASS, "node", "n_links"), links).drop("node")
 
     alone = sets.where(F.isnull("anchor")).withColumn("n_links", F.lit(0))
@@ -73,17 +71,29 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     Of several rows with the same id and text, any one stays.
     """
-    kept = stage(jaccard_groups(docs, shingle_words, percent).where("kept").select("key"))
+    kept = _kept_keys(docs, shingle_words, percent)
     return unwrap(wrap(docs, key=row_key()).join(kept, "key", "semi").dropDuplicates(["key"]))
 
 
+@staged
+def _kept_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    return jaccard_groups(docs, n, percent).where("kept").select("key")
+
+
+@staged
+def _links(classes: DataFrame, percent: int) -> DataFrame:
+    families = form_families(classes, percent)
+    return link_families(families, candidate_pairs(families), percent)
+
+
+@staged
 def _shingle_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Each row's set size and, unless it is too much its own to link, its `anchor` and `tokens`."""
     keyed = docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), "text")
     blocks = WordBlocks.of(keyed)
     frequencies = blocks.reduce_by_key(partial(_count_documents, n), np.add)
     sets = blocks.map_with([frequencies], partial(_shared_shingles, n, percent), _SETS)
-    return stage(sets.withColumn("signature", F.xxhash64("tokens")))
+    return sets.withColumn("signature", F.xxhash64("tokens"))
 
 
 def _classes(sets: DataFrame, percent: int) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from larder.errors import ConfigError
 from larder.llm.arrays import cut_lists, offsets_of, owners_of, ranges, run_starts
 from larder.llm.components import NODE
-from larder.llm.frames import LAST_RANK, row_key, split_groups, stage, total, unwrap, wrap
+from larder.llm.frames import LAST_RANK, row_key, split_groups, stage, staged, total, unwrap, wrap
 from larder.llm.suffix_automaton import SuffixAutomaton, build_automaton
 from larder.llm.word_blocks import Block, Totals, WordBlocks
 from larder.llm.words import SPACE, WORD, Words
@@ -59,22 +59,7 @@ def remove_repeated_spans(
     """
     if min_words < 1:
         raise ConfigError("a repeated span must have at least one word")
-    pieces = _addressed_pieces(docs, min_words)
-    origins = pieces.where("is_origin")
-    n_shards = max(1, math.ceil(total(origins, "n_words") / SHARD_WORDS))
-
-    def shard_of(rank: Column) -> Column:
-        return F.pmod(F.xxhash64(rank), F.lit(n_shards))
-
-    shards = _bundles(origins.withColumn("shard", shard_of(F.col("key.rank"))), 2 * SHARD_WORDS)
-    automata = stage(shards.mapInArrow(_build, _AUTOMATA), "none")
-    if total(automata, "n_bytes") <= max_broadcast_bytes:
-        automata = F.broadcast(automata)
-
-    addresses = F.explode(F.array_distinct(F.transform("origins", shard_of)))
-    streams = _bundles(pieces.withColumn("shard", addresses), STREAM_WORDS).join(automata, "shard")
-    spans = stage(_merged(streams.mapInArrow(partial(_match, min_words), _SPANS)))
-
+    spans = _repeated_spans(docs, min_words, max_broadcast_bytes)
     rows = wrap(docs, key=row_key()).join(spans, "key", "left")
     text = F.col("row.text")
     return unwrap(
@@ -94,11 +79,31 @@ def without_repeated_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
     return unwrap(cleaned.where("n_removed = 0 OR text != ''"), text=F.col("text"))
 
 
+@staged
+def _repeated_spans(docs: DataFrame, min_words: int, max_broadcast_bytes: int) -> DataFrame:
+    pieces = _addressed_pieces(docs, min_words)
+    origins = pieces.where("is_origin")
+    n_shards = max(1, math.ceil(total(origins, "n_words") / SHARD_WORDS))
+
+    def shard_of(rank: Column) -> Column:
+        return F.pmod(F.xxhash64(rank), F.lit(n_shards))
+
+    shards = _bundles(origins.withColumn("shard", shard_of(F.col("key.rank"))), 2 * SHARD_WORDS)
+    automata = stage(shards.mapInArrow(_build, _AUTOMATA), "none")
+    if total(automata, "n_bytes") <= max_broadcast_bytes:
+        automata = F.broadcast(automata)
+
+    addresses = F.explode(F.array_distinct(F.transform("origins", shard_of)))
+    streams = _bundles(pieces.withColumn("shard", addresses), STREAM_WORDS).join(automata, "shard")
+    return _merged(streams.mapInArrow(partial(_match, min_words), _SPANS))
+
+
+@staged
 def _addressed_pieces(docs: DataFrame, n: int) -> DataFrame:
     blocks = WordBlocks.of(docs.select(row_key().alias("key"), "text"))
     # Nearly every window is distinct and carries an id, so all at once would outweigh the text.
     firsts = blocks.reduce_by_key(partial(_first_holders, n), np.minimum, waves=2)
-    return stage(blocks.map_with([firsts], partial(_address, n), _PIECES))
+    return blocks.map_with([firsts], partial(_address, n), _PIECES)
 
 
 def _bundles(pieces: DataFrame, max_words: int) -> DataFrame:

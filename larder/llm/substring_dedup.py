@@ -28,6 +28,7 @@ from larder.llm.frames import LAST_RANK, row_key, split_groups, stage, staged, t
 from larder.llm.suffix_automaton import SuffixAutomaton, build_automaton
 from larder.llm.word_blocks import Block, Totals, WordBlocks
 from larder.llm.words import SPACE, WORD, Words
+from larder.operators.quality import computed_once
 
 PIECE_WINDOWS = 128
 # An automaton takes about 400 bytes per word while it is built or used, and 12 when packed.
@@ -63,8 +64,8 @@ def remove_repeated_spans(
     rows = wrap(docs, key=row_key()).join(spans, "key", "left")
     text = F.col("row.text")
     return unwrap(
-        rows.withColumn("tokens", F.when(F.isnotnull("spans"), _tokens(text))),
-        text=F.when(F.isnull("spans"), text).otherwise(_outside(F.col("tokens"), F.col("spans"))),
+        rows,
+        text=F.when(F.isnull("spans"), text).otherwise(_without(text, F.col("spans"))),
         removed_spans=F.coalesce("spans", F.array()),
         n_removed=F.coalesce("n_removed", F.lit(0)),
     )
@@ -75,7 +76,7 @@ def without_repeated_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
     rows = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     # The text travels once, outside the struct that shields the other columns.
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
-    cleaned = remove_repeated_spans(rows, min_words)
+    cleaned = computed_once(remove_repeated_spans(rows, min_words))
     return unwrap(cleaned.where("n_removed = 0 OR text != ''"), text=F.col("text"))
 
 
@@ -130,9 +131,12 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
-def _tokens(text: Column) -> Column:
-    """The words with the white space after them. The first also has the white space before it."""
-    return F.regexp_extract_all(text, F.lit(f"{SPACE}*{WORD}{SPACE}*"), 0)
+def _without(text: Column, spans: Column) -> Column:
+    """The text less the spans' words, each of which goes with the white space after it."""
+    tokens = F.regexp_extract_all(text, F.lit(f"{SPACE}*{WORD}{SPACE}*"), 0)
+    # As a lambda's argument the tokens are made once. Were they a column, a caller's filter could
+    # have Spark copy their formula into the loop over the words, and split the text for each.
+    return F.transform(F.array(tokens), lambda bound: _outside(bound, spans))[0]
 
 
 def _outside(tokens: Column, spans: Column) -> Column:

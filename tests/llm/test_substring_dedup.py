@@ -50,6 +50,13 @@ def test_spans_equal_those_of_all_windows(spark, as_if_large, monkeypatch, max_b
     assert [row.text for row in found if row.doc_id == 500] == [" Before\tit.\n\nAfter  it.\n"]
 
 
+def test_a_filter_on_the_result_does_not_split_a_long_text_once_per_word(spark):
+    passage, rest = prose("passage", 13), prose("rest", 200_000)
+    docs = documents(spark, [(1, passage), (2, f"{passage} {rest}")])
+    cleaned = remove_repeated_spans(docs).where("length(text) > 1000")
+    assert_rows(cleaned.select("doc_id", "text"), [(2, rest)])
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_matching_statistics_use_only_passages_of_lower_rank(seed):
     passages = [prose((seed, n), 30, vocabulary=3) for n in range(6)]

@@ -123,7 +123,7 @@ def test_invalid_products_use_up_the_ingest_cap_but_not_the_sample_cap(
     warehouse = make_warehouse(export, ingest_cap=60)
     lowest = f"(FROM {sql.EXPORTED_PRODUCTS} ORDER BY code LIMIT 60)"
     counts = run_stages(warehouse, last="prepare")
-    valid = warehouse.model_input.read()
+    valid = warehouse.model_input.read().checkpoint()
     assert_matches_sql(valid, f"FROM {lowest} WHERE {sql.ALL_IN_RANGE}", awkward_dir)
     assert counts["prepared"] < counts["raw"] == 60
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.errors import ConfigError
 from larder.llm.frames import row_key, stage, unwrap, wrap
-from larder.llm.text_measures import measure_texts
+from larder.llm.text_measures import measure_texts, near_copy_signature
 from larder.llm.words import words_of
 
 # When each rule fails. A rule's bit is its place here, so stored ledgers stay valid only if new
@@ -30,6 +30,7 @@ RULES = {
     "mostly_bullets": "100 * n_bullet_lines > 90 * n_lines",
     "trailing_off": "100 * n_ellipsis_lines > 30 * n_lines",
     "abusive": "n_blocked_words > 1 AND 100 * n_blocked_words > n_words",
+    "partly_abusive": "n_blocked_words > 2 AND 300 * n_blocked_words > n_words",
 }
 
 
@@ -62,7 +63,8 @@ FORM_POLICY = Policy(
         *("few_letters", "stuttering", "mostly_bullets", "trailing_off"),
     ),
 )
-CURRENT_POLICY = Policy(3, (*FORM_POLICY.rules, "abusive"))
+ABUSE_POLICY = Policy(3, (*FORM_POLICY.rules, "abusive"))
+CURRENT_POLICY = Policy(4, (*ABUSE_POLICY.rules, "partly_abusive"))
 
 
 def build_ledger(docs: DataFrame, blocklist: Collection[str] = ()) -> DataFrame:
@@ -126,24 +128,32 @@ def compare_policies(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
 def learn_blocklist(
     docs: DataFrame,
     labels: DataFrame,
-    max_documents: int = 4_000,
+    max_documents: int = 8_000,
     min_support: int = 4,
+    min_precision: float = 0.8,
     max_words: int = 1_000,
 ) -> list[str]:
-    """Words for the rule `abusive`, in whatever languages `labels` (`doc_id`, `toxic`) covers.
+    """Words for the rules on abuse, in whatever languages `labels` (`doc_id`, `toxic`) covers.
 
     They are fitted on a sample of at most `max_documents` labels, and are the `max_words` most
-    frequent of those that occur in no harmless text and in at least `min_support` toxic ones. Null
-    labels are left out, and without labels the list is empty.
+    frequent of those that occur in at least `min_support` toxic texts, if these make up
+    `min_precision` of all texts with the word. Copies count as one text and near copies mostly do,
+    so that the rare words of one much-copied text stay off the list. Null labels are left out, and
+    without labels the list is empty.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     sample = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_documents)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").drop("doc_id")
+    texts = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(sample), "doc_id")
+        .select("toxic", words_of("text").alias("words"))
+        .groupBy("toxic", near_copy_signature(F.col("words")))
+        .agg(F.max(F.array_distinct("words")).alias("words"))
+    )
     words = (
-        texts.distinct()
-        .select("toxic", F.explode(F.array_distinct(words_of("text"))).alias("word"))
+        texts.select("toxic", F.explode("words").alias("word"))
         .groupBy("word")
-        .agg(F.count("*").alias("support"), F.bool_and("toxic").alias("only_toxic"))
-        .where(F.col("only_toxic") & (F.col("support") >= min_support))
+        .agg(F.count_if("toxic").alias("support"), F.count("*").alias("n_texts"))
+        .where(F.col("support") >= F.greatest(F.lit(min_support), min_precision * F.col("n_texts")))
     )
     return [row.word for row in words.orderBy(F.desc("support"), "word").take(max_words)]

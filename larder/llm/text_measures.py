@@ -54,6 +54,12 @@ def measure_texts(docs: DataFrame, blocklist: Collection[str] = ()) -> DataFrame
     return rows.select("doc_id", "key", *(c.cast("long").alias(name) for name, c in counts.items()))
 
 
+def near_copy_signature(words: Column) -> Column:
+    """The least hash of the five-word windows. Two texts agree in it as often as in a window."""
+    hashes = F.transform(_windows(words), lambda window: F.xxhash64(window))
+    return F.coalesce(F.array_min(hashes), F.xxhash64(words))
+
+
 def _n_characters(text: Column, character_class: str) -> Column:
     return F.length(F.array_join(F.regexp_extract_all(text, F.lit(f"{character_class}+"), 0), ""))
 

@@ -1,11 +1,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.errors import ConfigError
 from larder.llm import quality_rules, queries
 from larder.llm.quality_rules import BASE_POLICY, CURRENT_POLICY, RULES, Policy, build_ledger
 from larder.llm.text_measures import measure_texts
+from larder.queries.inputs import table
 from tests.llm.corpus import documents, frame, has_extras, odd_documents, prose, words_in
 from tests.support import assert_rows, connect, physical_plan
 
@@ -24,6 +26,7 @@ FAILING = {
     "mostly_bullets": "\n".join(f"- {prose(n, 6)}" for n in range(4)),
     "trailing_off": prose(7, 20) + "...",
     "abusive": f"grr {prose(8, 20)} grr",
+    "partly_abusive": f"grr {prose(10, 5)} grr {prose(11, 5)} grr {prose(12, 600)}",
 }
 
 
@@ -64,9 +67,9 @@ def test_each_rule_sets_its_own_bit(ledger):
 
 def test_another_policy_needs_only_the_ledger(examples, ledger):
     kept = quality_rules.drop_rejected(examples, ledger, BASE_POLICY).collect()
-    assert sorted(row.doc_id for row in kept) == list(range(2, 12)) and has_extras(kept)
+    assert sorted(row.doc_id for row in kept) == list(range(2, 13)) and has_extras(kept)
     changes = quality_rules.compare_policies(ledger, BASE_POLICY, CURRENT_POLICY).drop("n_words")
-    assert_rows(changes, [(False, False, 4, 35), (True, False, 9, 2044), (True, True, 1, 0)])
+    assert_rows(changes, [(False, False, 4, 35), (True, False, 10, 4092), (True, True, 1, 0)])
     with pytest.raises(ConfigError):
         Policy(9, ("no_such_rule",)).keeps()
 
@@ -90,6 +93,27 @@ def test_the_blocklist_holds_words_of_toxic_texts_only(spark):
     assert quality_rules.learn_blocklist(documents(spark, rows), labelled) == ["grr"]
 
 
+def test_the_blocklist_forgives_a_stray_use_and_is_not_misled_by_near_copies(spark):
+    toxic = [f"{prose(n, 30, 10**9)} grr" for n in range(9)]
+    toxic += [f"{prose('copied', 400, 10**9)} edit{n}" for n in range(12)]
+    harmless = [f"a dog says grr {prose('dog', 30)}", None, ""]
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + harmless))]
+    docs = documents(spark, enumerate(toxic + harmless))
+    labelled = frame(spark, labels, "doc_id long, toxic int")
+    assert quality_rules.learn_blocklist(docs, labelled) == ["grr"]
+    assert quality_rules.learn_blocklist(docs, labelled, min_precision=1) == []
+
+
+def test_abuse_is_found_in_documents_whose_labels_were_held_out(spark, data_root):
+    docs, labels = (table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
+    blocklist = quality_rules.learn_blocklist(docs, labels.where("pmod(hash(doc_id), 4) > 0"))
+    held_out = labels.where("pmod(hash(doc_id), 4) = 0 AND quality = 1")
+    ledger = build_ledger(docs.join(held_out, "doc_id", "semi"), blocklist).join(held_out, "doc_id")
+    passes = Policy(0, ("abusive", "partly_abusive")).keeps().cast("int")
+    shares = dict(ledger.groupBy("toxic").agg(F.avg(passes)).collect())
+    assert shares[0] > 0.995 and shares[1] < 0.07
+
+
 def test_measuring_needs_no_python_and_no_shuffle(spark, sample_dir):
     plan = physical_plan(measure_texts(spark.read.parquet(f"{sample_dir}/documents.parquet")))
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))

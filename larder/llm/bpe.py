@@ -6,8 +6,8 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import sentencepiece
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +69,11 @@ class _Codec:
     def _processor(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self._model.value)
 
+    @cached_property
+    def _splitter(self) -> tokenizers.pre_tokenizers.Split:
+        # This engine agrees with tiktoken's on which code points are letters, digits and spaces.
+        return tokenizers.pre_tokenizers.Split(tokenizers.Regex(PRE_TOKEN), "isolated")
+
     @cached_property
     def _ids(self) -> dict[str, int]:
         ids = list(range(self._processor.unk_id()))
@@ -102,8 +107,8 @@ class _Codec:
 
     def _encode_chunks(self, chunks: list[bytes]) -> dict[bytes, bytes]:
         """The ids of each chunk, as 32-bit integers."""
-        split, whole = regex.compile(PRE_TOKEN).findall, self._ids
-        pre_tokens = [split(chunk.decode(errors="replace")) for chunk in chunks]
+        whole = self._ids
+        pre_tokens = [self._pre_tokens(chunk.decode(errors="replace")) for chunk in chunks]
         pieces = [to_piece(token.encode()) for token in chain.from_iterable(pre_tokens)]
         merged = self._processor.encode(pieces, num_threads=1)
         # A pre-token that is in the vocabulary is one token, even if no merges lead to it.
@@ -112,6 +117,11 @@ class _Codec:
         encoded = cut_binary(np.fromiter(chain.from_iterable(ids), np.int32), offsets)
         return dict(zip(chunks, encoded.to_numpy(zero_copy_only=False)))
 
+    def _pre_tokens(self, chunk: str) -> list[str]:
+        if chunk.removeprefix(" ").isalpha():
+            return [chunk]
+        return [token for token, _ in self._splitter.pre_tokenize_str(chunk)]
+
 
 def _codec(spark: SparkSession, model: bytes) -> _Codec:
     if len(model) > MAX_MODEL_BYTES:

@@ -41,6 +41,16 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, as_if_large,
         assert row.decoded == (row.text or "").encode()
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it(spark):
+    # Each character stands after a letter and a digit, and merges with them if the split allows.
+    tokens = [*BYTES, *(bytes([first, byte]) for first in b"a1" for byte in range(256))]
+    points = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    rows = [(n, "".join(f"a{point}1{point}" for point in points[n::64])) for n in range(64)]
+    expected = tiktoken_encoder(tokens)
+    found = bpe.encode(documents(spark, rows), serialise_model(tokens)).toArrow().to_pylist()
+    assert [row["doc_id"] for row in found if row["token_ids"] != expected(row["text"])] == []
+
+
 def test_ties_merge_leftmost_and_a_listed_pre_token_needs_no_merges(spark):
     model = serialise_model([*BYTES, b"aa", b"xyz"])
     encoded = bpe.encode(documents(spark, [(1, "aaa"), (2, "xyz"), (3, "xyzz")]), model)

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from larder.config import MAX_CLUSTERS, PREDICTION
 from larder.functions.sql_text import int_array
 from larder.operators.small import collect_at_most
+from larder.sources.scratch import store
+
+# Overlaps are fetched in pages of this many, largest first. The size does not affect the result.
+OVERLAPS_PER_PAGE = 20_000
 
 
 def renumbered(numbers: Mapping[int, int]) -> Column:
@@ -45,14 +49,24 @@ def numbers_by_overlap(published: DataFrame, batch: DataFrame, key: str) -> dict
     Clusters are paired one to one, largest overlap first; ties go to the lowest new and then the
     lowest old number. Those left over get fresh numbers above every published one.
     """
-    cells = collect_at_most(overlaps(published, batch, key), MAX_CLUSTERS**2, "pairs of clusters")
-    shared = [(-size, new, old) for old, new, size in cells if None not in (old, new)]
+    cells = store(overlaps(published, batch, key).toDF("old", "new", "size"))
+    highest = dict(collect_at_most(cells.groupBy("new").max("old"), MAX_CLUSTERS + 1, "clusters"))
+    numbers = _pair_largest_first(cells.dropna())
+    first_free = max((old for old in highest.values() if old is not None), default=-1) + 1
+    unpaired = sorted(highest.keys() - numbers.keys() - {None})
+    return numbers | {new: number for number, new in enumerate(unpaired, first_free)}
+
+
+def _pair_largest_first(cells: DataFrame) -> dict[int, int]:
+    """Each page leaves out the clusters that are paired already, and so nearly all other cells."""
     numbers: dict[int, int] = {}
     taken: set[int] = set()
-    for _, new, old in sorted(shared):
-        if new not in numbers and old not in taken:
-            numbers[new] = old
-            taken.add(old)
-    first_free = max((old for old, _, _ in cells if old is not None), default=-1) + 1
-    unpaired = sorted({new for _, new, _ in cells if new is not None} - numbers.keys())
-    return numbers | {new: number for number, new in enumerate(unpaired, first_free)}
+    while True:
+        still_open = cells.where(~F.col("new").isin(*numbers) & ~F.col("old").isin(*taken))
+        page = still_open.orderBy(F.desc("size"), "new", "old").take(OVERLAPS_PER_PAGE)
+        for old, new, _ in page:
+            if new not in numbers and old not in taken:
+                numbers[new] = old
+                taken.add(old)
+        if len(page) < OVERLAPS_PER_PAGE:
+            return numbers

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.reshape import merge_records
 from larder.operators.sampling import limit_rows
+from larder.operators.small import collect_at_most
 from larder.plans.lineage import fingerprint
 from larder.plans.warehouse import Warehouse
 from larder.sources.files import Location
@@ -16,6 +17,8 @@ from larder.sources.files import Location
 log = logging.getLogger(__name__)
 
 DELIVERY_DATE = "delivery_date"
+# Each delivery is a commit. A longer backlog is refused, and can be loaded in parts with `through`.
+MAX_DELIVERIES = 10_000
 
 
 def _origin(warehouse: Warehouse) -> dict[str, Any]:
@@ -59,7 +62,8 @@ def ingest_deliveries(warehouse: Warehouse, through: date | None = None) -> dict
     feed = feed.withColumn(DELIVERY_DATE, F.col("received_at").cast("date").cast("string"))
     if through is not None:
         feed = feed.where(F.col(DELIVERY_DATE) <= through.isoformat())
-    dates = sorted(row[DELIVERY_DATE] for row in feed.select(DELIVERY_DATE).distinct().collect())
+    days = collect_at_most(feed.select(DELIVERY_DATE).distinct(), MAX_DELIVERIES, "deliveries")
+    dates = sorted(row[DELIVERY_DATE] for row in days)
     deliveries = merge_records(feed, warehouse.spec.ordered_by("update_id"), [DELIVERY_DATE])
     table.upsert_by_date(deliveries, DELIVERY_DATE, dates)
     log.info("ingested %d deliveries into %s", len(dates), table.path)

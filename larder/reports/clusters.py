@@ -1,8 +1,6 @@
 """Describing the clusters of a run from its predictions."""
 
-import math
 from collections.abc import Sequence
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +10,6 @@ from larder.clustering.scaling import standardize_features
 from larder.clustering.summary import summarise_clusters
 from larder.config import PREDICTION
 from larder.functions.geometry import dot_product
-from larder.functions.sql_text import double_fields
 from larder.operators.moments import feature_moments, per_feature
 from larder.operators.ordering import running_totals, top_per_group
 from larder.operators.small import small_frame
@@ -88,12 +85,22 @@ def separation(predictions: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     summary = summarise_clusters(predictions, features)
     spreads = dict(summary.with_distance(predictions).groupBy(PREDICTION).avg("distance").collect())
-    pairs = combinations(zip(summary.labels, summary.centres, strict=True), 2)
-    rows = ((a, b, spreads[a], spreads[b], math.dist(at, to)) for (a, at), (b, to) in pairs)
-    measures = double_fields(["spread_a", "spread_b", "centre_distance"])
-    table = small_frame(predictions.sparkSession, rows, f"cluster_a int, cluster_b int, {measures}")
-    ratio = F.try_divide(F.col("spread_a") + F.col("spread_b"), "centre_distance")
-    return table.withColumn("overlap_ratio", ratio)
+    described = enumerate(zip(summary.labels, summary.centres.tolist(), strict=True))
+    rows = ((place, label, spreads[label], centre) for place, (label, centre) in described)
+    schema = "place int, cluster int, spread double, centre array<double>"
+    table = small_frame(predictions.sparkSession, rows, schema)
+    a, b = (table.toDF(*(f"{name}_{side}" for name in table.columns)) for side in "ab")
+    earlier = F.explode(F.sequence(F.lit(0), F.col("place_b") - 1))
+    # The summary has checked that there are at most MAX_CLUSTERS rows.
+    pairs = b.where("place_b > 0").withColumn("place_a", earlier).join(F.broadcast(a), "place_a")
+
+    squares = F.zip_with("centre_a", "centre_b", lambda x, y: (x - y) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    return pairs.select(
+        *("cluster_a", "cluster_b", "spread_a", "spread_b"),
+        distance.alias("centre_distance"),
+        F.try_divide(F.col("spread_a") + F.col("spread_b"), distance).alias("overlap_ratio"),
+    )
 
 
 def most_typical(predictions: DataFrame, key: str, features: Sequence[str], n: int) -> DataFrame:

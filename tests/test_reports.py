@@ -1,5 +1,8 @@
 """Reports on degenerate tables, and estimates on tables large enough to need estimating."""
 
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -162,6 +165,25 @@ def test_alignment_pairs_the_largest_overlaps_first(numbered, published, batch,
     assert numbering.numbers_by_overlap(numbered(published), numbered(batch), "code") == expected
 
 
+def test_alignment_in_small_pages_equals_pairing_all_overlaps_at_once(numbered, monkeypatch):
+    published, batch = np.random.default_rng(3).integers(12, size=(2, 300)).tolist()
+    sizes, expected = Counter(zip(batch, published)), {}
+    for new, old in sorted(sizes, key=lambda cell: (-sizes[cell], cell)):
+        if new not in expected and old not in expected.values():
+            expected[new] = old
+    expected |= {new: n for n, new in enumerate(sorted(set(batch) - set(expected)), 12)}
+    monkeypatch.setattr(numbering, "OVERLAPS_PER_PAGE", 5)
+    assert numbering.numbers_by_overlap(numbered(published), numbered(batch), "code") == expected
+
+
+def test_separation_has_every_pair_of_many_clusters_once(run_of):
+    labels = range(-5, 115, 3)
+    pairs = clusters.separation(run_of({label: [label] for label in labels}), XY)
+    std = np.std(labels, ddof=1)
+    expected = [(a, b, 0.0, 0.0, (b - a) / std, 0.0) for a, b in combinations(labels, 2)]
+    assert_rows(pairs, expected)
+
+
 def test_a_stored_minus_one_is_counted_with_the_products_that_have_no_number(numbered):
     moves = runs.transitions(numbered([-1, None]), numbered([0, 0, 0]), "code")
     assert_rows(moves, [(-1, 0, 3)])

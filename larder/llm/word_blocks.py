@@ -22,7 +22,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,6 +40,8 @@ from larder.llm.frames import shuffle_partitions, stage, total, use_small_batche
 from larder.llm.words import Words
 
 KEYS_PER_BUCKET = 1_000_000
+# The share of the corpus that one task takes on after a shuffle, about 128 MB of keys and values.
+WORDS_PER_TASK = 8_000_000
 
 _REQUESTS = "block long, bucket long, keys binary, values binary"
 _ANSWERS = "block long, bucket long, shared binary, totals binary"
@@ -107,7 +109,8 @@ class WordBlocks:
 
         requests = self.table.mapInArrow(ask, _REQUESTS)
         turns = (requests.where(F.col("bucket") % waves == wave) for wave in range(waves))
-        answers = [stage(turn.groupBy("bucket").applyInArrow(answer, _ANSWERS)) for turn in turns]
+        buckets = (self._grouped(turn, "bucket") for turn in turns)
+        answers = [stage(grouped.applyInArrow(answer, _ANSWERS)) for grouped in buckets]
         return reduce(DataFrame.unionByName, answers)
 
     def map_with(
@@ -123,8 +126,15 @@ class WordBlocks:
             return pa.table(function(_load(blocks["payload"][0]), totals)).cast(arrow_schema)
 
         numbered = (df.withColumn("pass", F.lit(n)) for n, df in enumerate(answers))
-        by_block = reduce(DataFrame.unionByName, numbered).groupBy("block")
-        return self.table.groupBy("block").cogroup(by_block).applyInArrow(apply, schema)
+        by_block = self._grouped(reduce(DataFrame.unionByName, numbered), "block")
+        return self._grouped(self.table, "block").cogroup(by_block).applyInArrow(apply, schema)
+
+    def _grouped(self, rows: DataFrame, key: str) -> GroupedData:
+        """Group over more tasks than the session's shuffle partitions if the corpus needs them."""
+        n_tasks = math.ceil(self.n_words / WORDS_PER_TASK)
+        if n_tasks > shuffle_partitions(rows):
+            rows = rows.repartition(n_tasks, key)
+        return rows.groupBy(key)
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from larder.errors import ConfigError
 from larder.llm.arrays import cut_lists, list_lengths
 from larder.llm.components import LINKS, component_id, label_classes, summarise_links
-from larder.llm.frames import pair_up_parts, row_key, split_groups, stage, use_small_batches
+from larder.llm.frames import pair_up_parts, row_key, split_groups, stage, staged, use_small_batches
 
 N_PROJECTIONS = 24
 # Half a window's width, as a multiple of the distance between vectors at the threshold.
@@ -68,6 +68,7 @@ class Calibration:
         return np.random.default_rng([self.seed, 1]).normal(size=shape)
 
 
+@staged
 def embedding_groups(
     vectors: DataFrame,
     min_cosine: float = 0.95,

@@ -32,6 +32,7 @@ _SETS = f"doc_id long, key {NODE}, size long, anchor long, tokens binary"
 _CLASS = ("size", "anchor", "signature")
 
 
+@staged
 def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least `percent` / 100.
 

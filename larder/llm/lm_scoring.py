@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.errors import ConfigError
+from larder.llm.frames import staged
 from larder.llm.word_blocks import Block, Totals, WordBlocks
 
 _SCORES = "doc_id long, n_words long, n_unseen long, n_backoffs long, log10_score double"
 
 
+@staged
 def score_documents(
     docs: DataFrame, reference: DataFrame | None = None, order: int = 3, backoff: float = 0.4
 ) -> DataFrame:

@@ -1,16 +1,15 @@
 """Points cached in a form that many passes can read at the speed of memory."""
 
 import math
-import pickle
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from larder.clustering.kernels import Merge, Request, as_block, standardise
 from larder.clustering.model import Scaler
@@ -22,17 +21,11 @@ from larder.session import session_defaults
 # A task with fewer values than this costs more to start than to run.
 MIN_VALUES_PER_TASK = 160_000
 
-# The tasks' partial results are merged on the executors, so many at a time, until at most
-# MAX_COLLECTED_RESULTS are left, or one for each request.
+# The tree of a pass is made deep enough that about this many results at most meet in one place.
 MERGE_FAN_IN = 64
-MAX_COLLECTED_RESULTS = 256
-
-# Spark would hand blocks to Python 64 MB at a time. A few at a time stay in the CPU's caches.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1MB"}
-
-_RESULTS = StructType().add("request", "integer").add("result", "binary")
 
 Batches = Iterator[pa.RecordBatch]
+Answers = dict[int, Any]
 
 
 def spread(df: DataFrame, useful_tasks: int) -> tuple[DataFrame, int]:
@@ -50,8 +43,9 @@ def as_matrix(vectors: pa.ListArray) -> np.ndarray:
 class PointBlocks:
     """Feature rows, standardised and packed into blocks, and cached within a `with` statement.
 
-    Each cached row holds thousands of points as one byte string, which reaches NumPy without
-    any work per point. The cache spills to disk, and a lost part is rebuilt from the input.
+    As in Spark ML, thousands of points form one matrix, the matrices are a persisted RDD, and a
+    pass is a `treeAggregate`: it needs no query planning and no work per point outside NumPy.
+    The cache spills to disk, and a lost part is rebuilt from the input.
     Every point comes with its *draw*, a number in [0, 1) hashed from it and from its row's `key`.
 
     Rows may belong to several groups, each with a scaler and a rough number of rows. The column
@@ -67,21 +61,22 @@ class PointBlocks:
         group: str | None = None,
     ) -> None:
         self.sizes = sizes
-        self._width = len(scalers[0].features)
+        width = len(scalers[0].features)
         points = assemble_features(df, scalers[0].features).select(
             (F.col(group) if group else F.lit(0)).alias("group"),
             "point",
             uniform_hash(0, "point", *([key] if key else [])).alias("draw"),
         )
-        useful_tasks = math.ceil(sum(sizes) * self._width / MIN_VALUES_PER_TASK)
+        useful_tasks = math.ceil(sum(sizes) * width / MIN_VALUES_PER_TASK)
         points, self._tasks = spread(points, useful_tasks)
         if group:
             points = points.sortWithinPartitions("group")
         pack = partial(_pack, [(scaler.mean, scaler.std) for scaler in scalers])
-        self._blocks = points.mapInArrow(pack, "group int, packed binary")
+        packed = points.mapInArrow(pack, "group int, packed binary")
+        self._blocks = packed.rdd.mapValues(partial(_unpack, width))
 
     def __enter__(self) -> Self:
-        self._blocks.persist()
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def __exit__(self, *exception: object) -> None:
@@ -89,15 +84,13 @@ class PointBlocks:
 
     def scan(self, requests: Sequence[Request], merge: Merge = sum) -> list[Any]:
         """Answer many requests in one pass over the points. Answers must be of bounded size."""
-        results = self._blocks.mapInArrow(partial(_answer, requests, merge, self._width), _RESULTS)
-        with session_defaults(results.sparkSession, _SMALL_BATCHES):
-            rows = _merged_down(results, len(requests), self._tasks, merge).collect()
-        answers: list[list[Any]] = [[] for _ in requests]
-        for number, encoded in rows:
-            answers[number].append(pickle.loads(encoded))
-        if not all(answers):
+        depth = max(1, math.ceil(math.log(max(self._tasks, 1), MERGE_FAN_IN)))
+        combine = partial(_combine, merge)
+        per_block = self._blocks.map(partial(_answer, requests))
+        answers = per_block.treeAggregate({}, combine, combine, depth)
+        if len(answers) < len(requests):
             raise ModelError("cannot fit a group that has no rows")
-        return [merge(partial_results) for partial_results in answers]
+        return [answers[number] for number in range(len(requests))]
 
 
 def _pack(scalings: Sequence[tuple[np.ndarray, np.ndarray]], batches: Batches) -> Batches:
@@ -110,28 +103,20 @@ def _pack(scalings: Sequence[tuple[np.ndarray, np.ndarray]], batches: Batches) -
         yield pa.record_batch({"group": present, "packed": pa.array(packed, pa.binary())})
 
 
-def _answer(requests: Sequence[Request], merge: Merge, width: int, batches: Batches) -> Batches:
-    results: dict[int, Any] = {}
-    for batch in batches:
-        for group, packed in zip(*batch.to_pydict().values(), strict=True):
-            values = np.frombuffer(packed).reshape(width + 1, -1)
-            block, draws = as_block(values[:width]), values[width]
-            for number, (wanted_group, function) in enumerate(requests):
-                if wanted_group == group:
-                    new = function(block, draws)
-                    results[number] = merge([results[number], new]) if number in results else new
-    encoded = pa.array([pickle.dumps(result) for result in results.values()], pa.binary())
-    yield pa.record_batch({"request": pa.array(list(results), pa.int32()), "result": encoded})
-
-
-def _merged_down(results: DataFrame, n_requests: int, n_tasks: int, merge: Merge) -> DataFrame:
-    def combine(rows: pa.Table) -> pa.Table:
-        merged = merge([pickle.loads(encoded) for encoded in rows["result"].to_pylist()])
-        return rows[:1].set_column(1, "result", pa.array([pickle.dumps(merged)]))
-
-    results, per_request = results.withColumn("bucket", F.spark_partition_id()), n_tasks
-    while per_request > 1 and per_request * n_requests > MAX_COLLECTED_RESULTS:
-        per_request = math.ceil(per_request / MERGE_FAN_IN)
-        buckets = results.withColumn("bucket", F.col("bucket") % per_request)
-        results = buckets.groupBy("request", "bucket").applyInArrow(combine, buckets.schema)
-    return results.drop("bucket")
+def _unpack(width: int, packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed).reshape(width + 1, -1)
+
+
+def _answer(requests: Sequence[Request], cached: tuple[int, np.ndarray]) -> Answers:
+    group, values = cached
+    block, draws = as_block(values[:-1]), values[-1]
+    return {
+        number: function(block, draws)
+        for number, (wanted_group, function) in enumerate(requests)
+        if wanted_group == group
+    }
+
+
+def _combine(merge: Merge, some: Answers, others: Answers) -> Answers:
+    in_both = some.keys() & others.keys()
+    return some | others | {number: merge([some[number], others[number]]) for number in in_both}

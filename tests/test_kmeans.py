@@ -81,7 +81,6 @@ def test_spark_ml_gives_an_exported_model_the_same_silhouette(spark, df, fits):
 
 def test_a_fit_does_not_depend_on_the_partitioning_or_on_where_results_merge(df, fits, monkeypatch):
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 3)
-    monkeypatch.setattr(blocks, "MAX_COLLECTED_RESULTS", 1)
     fit = fit_kmeans(df.repartition(7), XY, 3, SETTINGS, key="id")
     assert fit.sizes == fits[1].sizes
     assert fit.model.centres == approx(fits[1].model.centres)
@@ -113,7 +112,10 @@ def test_a_lost_cache_is_rebuilt(spark, df, fits):
     request = 0, lambda block, _: kernels.totals(block, centres)
     with blocks.PointBlocks(df, [scaler], [n_rows]) as cached:
         (before,) = cached.scan([request])
-        spark.catalog.clearCache()
+        persisted = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+        assert persisted
+        for rdd in persisted:
+            rdd.unpersist(True)
         assert cached.scan([request])[0] == approx(before)
 
 

@@ -1,5 +1,6 @@
 """Row caps and random samples that give the same rows however the input is ordered or split."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ OVERSAMPLING = 1.2
 # small n; on hardly more than n rows it suits any n that one task handles with ease.
 SMALL_LIMIT = 1_000
 ONE_TASK_LIMIT = 250_000
+# What that task has gathered is dealt out again, so that the steps after a cap run in parallel.
+ROWS_PER_TASK = 25_000
 
 # Probes expected among the first n keys: seven standard deviations fewer than are collected.
 _PROBES_WITHIN_LIMIT = 800
@@ -30,7 +33,7 @@ def limit_rows(df: DataFrame, n: int, key: str) -> DataFrame:
     fall short, all rows are ranked instead.
     """
     if n <= SMALL_LIMIT or fits_broadcast(df):
-        return df.orderBy(key).limit(n)
+        return _top(df, n, [key])
     probes = sample_bernoulli(df.select(key), _PROBES_WITHIN_LIMIT / n, seed=0, keys=[key])
     lowest = probes.orderBy(key).limit(SMALL_LIMIT).collect()
     if len(lowest) < SMALL_LIMIT:
@@ -68,5 +71,10 @@ def sample_capped(
 def _trim(candidates: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
     """The first `n` rows of a table that does not have many more."""
     if n <= ONE_TASK_LIMIT:
-        return candidates.orderBy(*order_by).limit(n)
+        return _top(candidates, n, order_by)
     return first_rows(candidates, n, order_by)
+
+
+def _top(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
+    first, tasks = df.orderBy(*order_by).limit(n), math.ceil(n / ROWS_PER_TASK)
+    return first.repartition(tasks, *order_by) if tasks > 1 else first

@@ -56,3 +56,12 @@ def test_a_limit_keeps_exactly_the_lowest_keys(spark, n):
 def test_a_limit_is_exact_even_if_its_estimated_cut_off_falls_short(spark, monkeypatch):
     monkeypatch.setattr(sampling, "_PROBES_WITHIN_LIMIT", 2 * sampling.SMALL_LIMIT)
     assert kept(sampling.limit_rows(codes(spark, 20_000), 5_000, "code")) == list(range(5_000))
+
+
+def test_a_large_capped_result_is_spread_over_tasks(spark):
+    table, cap = codes(spark, 100_000), 3 * sampling.ROWS_PER_TASK
+    lowest = sampling.limit_rows(table, cap, "code")
+    for capped in (lowest, sampling.sample_capped(table, cap, 42, "code")):
+        sizes = [row["count"] for row in capped.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == cap
+        assert sizes == pytest.approx([sampling.ROWS_PER_TASK] * 3, rel=0.05)

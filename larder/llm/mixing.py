@@ -1,29 +1,24 @@
 """Mixing sources to target weights with a Pfair schedule (Baruah et al., 1996).
 
 Each source is a stream of its documents in shuffled order, cut into blocks of equal size, and the
-mix has one slot per block. With weight w, a source's block j (from 0) is released at slot
-floor(j / w) and is due before slot ceil((j + 1) / w). Giving each slot to the released block with
-the earliest deadline meets all deadlines, so after any t slots every source has had t * w blocks,
-give or take less than one.
-
-With whole-numbered weights the schedule repeats after as many slots as they sum to. So one period
-is worked out, whose size does not depend on the data, and every row finds its slot by arithmetic.
+mix has one slot per block. The schedule covers the whole mix and follows the unrounded weights, so
+after any t slots a source of weight w has had t * w blocks, give or take less than one.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from heapq import heappop, heappush
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.errors import ConfigError
 from larder.llm.frames import shuffle_partitions, stage, total, unwrap, wrap
+from larder.llm.pfair import pfair_schedule
 from larder.operators.small import collect_at_most, small_frame
 
-# The longest period. It bounds the number of sources and both tables that are broadcast.
-MAX_PERIOD = 10_000
+# Weights are held in memory and broadcast, so more sources than this are an error.
+MAX_SOURCES = 1_000_000
 
 _RESULTS = ("epoch", "block_no", "release", "deadline", "slot", "position")
 
@@ -38,7 +33,7 @@ def temperature_weights(docs: DataFrame, exponent: float = 0.5, max_epochs: floa
     """
     if max_epochs < 1 or not 0 <= exponent <= 1:
         raise ConfigError("the exponent must be in [0, 1] and max_epochs at least 1")
-    counts = dict(collect_at_most(docs.groupBy("source").count(), MAX_PERIOD, "sources"))
+    counts = dict(collect_at_most(docs.groupBy("source").count(), MAX_SOURCES, "sources"))
     n_rows, claims = sum(counts.values()), math.fsum(n**exponent for n in counts.values())
     weights, left = {}, 1.0
     for source, n in sorted(counts.items(), key=lambda item: (item[1], repr(item[0]))):
@@ -48,35 +43,13 @@ def temperature_weights(docs: DataFrame, exponent: float = 0.5, max_epochs: floa
 
 
 def whole_weights(weights: Weights) -> dict[str | None, int]:
-    """Each source's slots per period, leaving out the sources that get none.
-
-    Weights are kept exactly if their ratios fit into `MAX_PERIOD` slots, as those of small whole
-    numbers and of percentages do. Otherwise they are rounded to that many by largest remainder.
-    """
+    """The smallest whole numbers in exactly the weights' ratios, leaving out weights of 0."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ConfigError("weights must be finite and not negative")
     exact = {s: Fraction(str(weights[s])) for s in sorted(weights, key=repr) if weights[s]}
     whole = sum(exact.values())
-    period = min(math.lcm(*((w / whole).denominator for w in exact.values())), MAX_PERIOD)
-    shares = {source: weight / whole * period for source, weight in exact.items()}
-    slots = {source: math.floor(share) for source, share in shares.items()}
-    for source in sorted(slots, key=lambda s: slots[s] - shares[s])[: period - sum(slots.values())]:
-        slots[source] += 1
-    return {source: n for source, n in slots.items() if n}
-
-
-def pfair_period(weights: Sequence[int]) -> list[tuple[int, int]]:
-    """For each slot of one period, its source's index and the number of that source's block."""
-    period, schedule = sum(weights), []
-    waiting, released = [(0, source, 0) for source in range(len(weights))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, block = heappop(waiting)
-            heappush(released, (math.ceil((block + 1) * period / weights[source]), source, block))
-        _, source, block = heappop(released)
-        schedule.append((source, block))
-        heappush(waiting, ((block + 1) * period // weights[source], source, block + 1))
-    return schedule
+    scale = math.lcm(*((weight / whole).denominator for weight in exact.values()))
+    return {source: int(weight / whole * scale) for source, weight in exact.items()}
 
 
 def mix_sources(
@@ -93,6 +66,8 @@ def mix_sources(
     By default the mix is as long as the weighted sources together. A source with more than its
     share is not read to its end, and one with less starts another epoch. Documents are never cut:
     one belongs to the block in which it begins, and a null or non-positive size counts as 1.
+    Every source whose share of the mix comes to a block is drawn; one with less may not be. The
+    schedule has a row per block, so with `size` choose blocks about as large as a document or more.
 
     Returns a row per draw, in no order: the document's columns with `epoch`, its block's
     `block_no`, `release`, `deadline` and `slot`, and its unique `position` in the mix, which
@@ -101,12 +76,10 @@ def mix_sources(
     """
     if block_size < 1 or (length or 0) < 0:
         raise ConfigError("the block size must be positive and the length not negative")
-    spark, slots = docs.sparkSession, whole_weights(weights)
-    period = max(1, sum(slots.values()))
-    numbered = [(number, *item) for number, item in enumerate(slots.items())]
-    sources = small_frame(spark, numbered, "source_no int, name string, weight long")
-    turns = [(*turn, slot) for slot, turn in enumerate(pfair_period(list(slots.values())))]
-    schedule = small_frame(spark, turns, "source_no int, turn long, turn_slot long")
+    spark, exact = docs.sparkSession, whole_weights(weights)
+    whole = sum(exact.values())
+    numbered = [(number, name, exact[name] / whole) for number, name in enumerate(exact)]
+    sources = small_frame(spark, numbered, "source_no long, name string, share double")
 
     # Rows without an id are told apart by their content, so that they spread over tasks too.
     identity = F.coalesce(F.col("doc_id").cast("string"), F.to_json(F.struct("*")))
@@ -115,19 +88,16 @@ def mix_sources(
     rows = rows.join(F.broadcast(sources), F.col("row.source").eqNullSafe(F.col("name")))
     streams, n_units = _with_offsets(rows)
     length = n_units if length is None else length
+    schedule = stage(pfair_schedule(spark, list(exact.values()), -(-length // block_size)))
 
     # A source is never a whole block ahead, and the mix may end within a block.
-    needed = F.ceil(length / period * F.col("weight")) + 2 * block_size
+    needed = F.ceil(length * F.col("share")) + 2 * block_size
     epochs = F.sequence(F.lit(0), F.floor(needed / F.col("source_size")))
     draws = (
         streams.withColumn("epoch", F.explode(epochs))
         .withColumn("offset", F.expr("epoch * source_size + offset"))
         .withColumn("block_no", F.expr(f"offset DIV {block_size}"))
-        .withColumn("turn", F.expr("block_no % weight"))
-        .join(F.broadcast(schedule), ["source_no", "turn"])
-        .withColumn("release", F.expr(f"block_no * {period} DIV weight"))
-        .withColumn("deadline", F.expr(f"((block_no + 1) * {period} + weight - 1) DIV weight"))
-        .withColumn("slot", F.expr(f"(block_no DIV weight) * {period} + turn_slot"))
+        .join(schedule, ["source_no", "block_no"])
         .withColumn("position", F.expr(f"slot * {block_size} + offset % {block_size}"))
         .where(F.col("position") < length)
     )

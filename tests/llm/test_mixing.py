@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from larder.errors import ConfigError
 from larder.llm import queries
-from larder.llm.mixing import mix_sources, pfair_period, temperature_weights, whole_weights
+from larder.llm.mixing import mix_sources, temperature_weights, whole_weights
+from larder.llm.pfair import pfair_schedule, pfair_slots
 from tests.llm.corpus import frame, has_extras
 from tests.support import largest_task_share, session_settings
 
@@ -27,12 +28,31 @@ def assert_fair(sequence, weights, block_size=1):
 def test_a_period_keeps_every_source_within_one_block(seed):
     rng = random.Random(seed)
     weights = [rng.choice([1, 2, 7, 30, 211]) for _ in range(rng.randint(1, 12))]
-    assert_fair([source for source, _ in pfair_period(weights)] * 2, dict(enumerate(weights)))
+    two_periods = pfair_slots(weights, 0, 2 * sum(weights))
+    assert_fair([source for source, *_ in two_periods], dict(enumerate(weights)))
 
 
-def test_weights_are_exact_where_they_fit_and_rounded_elsewhere():
+@pytest.mark.parametrize("seed", range(4))
+def test_ranges_of_slots_join_up_to_one_earliest_deadline_schedule(spark, seed):
+    rng = random.Random(seed)
+    weights = [rng.randrange(1, 10 ** (7 * seed + rng.randint(1, 4))) for _ in range(4 + 8 * seed)]
+    whole, blocks, expected = sum(weights), [0] * len(weights), []
+    for slot in range(3_001):
+        deadline, source, release = min(
+            (-(-(block + 1) * whole // weight), source, block * whole // weight)
+            for source, (weight, block) in enumerate(zip(weights, blocks))
+            if block * whole // weight <= slot
+        )
+        expected.append((source, blocks[source], release, deadline, slot))
+        blocks[source] += 1
+    schedule = pfair_schedule(spark, weights, len(expected), range_slots=7).collect()
+    assert sorted(schedule, key=lambda row: row.slot) == expected
+
+
+def test_weights_are_exact_however_small():
     assert whole_weights({"a": 0.7, "b": 0.2, None: 0.1, "c": 0}) == {"a": 7, "b": 2, None: 1}
-    assert whole_weights({"a": 2**0.5, "b": 1, "c": 1e-9}) == {"a": 5858, "b": 4142}
+    exact = {"a": 14142135623730951, "b": 10**16, "c": 10**7}
+    assert whole_weights({"a": 2**0.5, "b": 1, "c": 1e-9}) == exact
     with pytest.raises(ConfigError):
         whole_weights({"a": -1})
 
@@ -53,6 +73,21 @@ def test_the_mix_is_fair_gapless_and_repeats_only_after_a_whole_epoch(spark, as_
         assert own[len(stored) :] == own[: max(0, len(own) - len(stored))]
 
 
+def test_a_tiny_weight_is_drawn_and_a_long_mix_does_not_drift(spark):
+    source = "CASE WHEN id < 20 THEN 'tiny' WHEN id % 3 = 0 THEN 'books' ELSE 'web' END AS source"
+    docs = spark.range(400_000).selectExpr("id AS doc_id", source)
+    mix = mix_sources(docs, {"web": 0.66664, "books": 0.33335, "tiny": 1e-5})
+    draws = mix.select("position", "source").toArrow().sort_by("position").to_pydict()
+    assert draws["position"] == list(range(400_000)) and draws["source"].count("tiny") == 4
+    assert_fair(draws["source"], {"web": 66_664, "books": 33_335, "tiny": 1}, block_size=4)
+
+
+def test_each_of_very_many_sources_is_drawn(spark):
+    docs = spark.range(48_000).selectExpr("id AS doc_id", "string(id % 12000) AS source")
+    mix = mix_sources(docs, temperature_weights(docs))
+    assert sorted(row.doc_id for row in mix.select("doc_id").collect()) == list(range(48_000))
+
+
 def test_a_hot_source_is_spread_and_the_partitioning_changes_nothing(spark, as_if_large):
     docs = frame(spark, [(n, "hot", 1) for n in range(2000)], SCHEMA)
     first = mix_sources(docs, {"hot": 1}).select("doc_id", "position").collect()

@@ -140,20 +140,34 @@ def learn_blocklist(
     `min_precision` of all texts with the word. Copies count as one text and near copies mostly do,
     so that the rare words of one much-copied text stay off the list. Null labels are left out, and
     without labels the list is empty.
+
+    A language with few toxic labels needs less support: a tenth of its toxic texts will do, but
+    never just one. Texts with a null `lang`, or without that column, form one language.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     sample = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_documents)
-    texts = (
-        docs.select("doc_id", "text")
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    texts = stage(
+        docs.select("doc_id", "text", F.coalesce(lang.cast("string"), F.lit("")).alias("lang"))
         .join(F.broadcast(sample), "doc_id")
-        .select("toxic", words_of("text").alias("words"))
-        .groupBy("toxic", near_copy_signature(F.col("words")))
-        .agg(F.max(F.array_distinct("words")).alias("words"))
+        .select("toxic", "lang", words_of("text").alias("words"))
+        .groupBy("toxic", near_copy_signature(F.col("words")).alias("signature"))
+        .agg(F.max(F.array_distinct("words")).alias("words"), F.max("lang").alias("lang"))
     )
+    languages = texts.groupBy("lang").agg(F.count_if("toxic").alias("n_toxic"))
     words = (
-        texts.select("toxic", F.explode("words").alias("word"))
-        .groupBy("word")
+        texts.select("toxic", "lang", F.explode("words").alias("word"))
+        .groupBy("word", "lang")
         .agg(F.count_if("toxic").alias("support"), F.count("*").alias("n_texts"))
-        .where(F.col("support") >= F.greatest(F.lit(min_support), min_precision * F.col("n_texts")))
+        .join(F.broadcast(languages), "lang")
+        .withColumn("is_common", F.expr("support > 1 AND 10 * support >= n_toxic"))
+        .groupBy("word")
+        .agg(
+            F.sum("support").alias("support"),
+            F.sum("n_texts").alias("n_texts"),
+            F.bool_or("is_common").alias("is_common"),
+        )
+        .where(F.col("is_common") | (F.col("support") >= min_support))
+        .where(F.col("support") >= min_precision * F.col("n_texts"))
     )
     return [row.word for row in words.orderBy(F.desc("support"), "word").take(max_words)]

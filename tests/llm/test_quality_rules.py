@@ -104,6 +104,17 @@ def test_the_blocklist_forgives_a_stray_use_and_is_not_misled_by_near_copies(spa
     assert quality_rules.learn_blocklist(docs, labelled, min_precision=1) == []
 
 
+def test_a_language_with_few_toxic_labels_needs_less_support(spark):
+    # Made-up texts, in which "grr" and "pfui" stand for abuse and "pair" recurs by chance.
+    toxic = [("en", "grr pair" if n < 3 else "grr") for n in range(40)]
+    toxic += [("de", "und pfui"), ("de", "und pfui"), (None, "once")]
+    texts = [*toxic, ("de", "und")]
+    rows = [(n, lang, f"{text} {prose(n, 30, 10**9)}") for n, (lang, text) in enumerate(texts)]
+    docs = frame(spark, rows, "doc_id long, lang string, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < len(toxic)).alias("toxic"))
+    assert quality_rules.learn_blocklist(docs, labels) == ["grr", "pfui"]
+
+
 def test_abuse_is_found_in_documents_whose_labels_were_held_out(spark, data_root):
     docs, labels = (table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
     blocklist = quality_rules.learn_blocklist(docs, labels.where("pmod(hash(doc_id), 4) > 0"))

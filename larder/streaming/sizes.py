stream_cluster_sizes: do less pandas work for each product

Symptom: Keeping the cluster sizes current took 8,189 CPU seconds per GB of edits, 7,422 of them in Python.
Evidence: On 300,000 edits the stateful stage took 88 task seconds, only 3 of them in the JVM. For every product it converted four columns to pandas and built a new output frame.
Fix: Hand an edit's time, id and cluster over as one array column, and reuse each cluster's two output frames. The stored state keeps its form.
Effect: at 1 GB of input CPU 1573 -> 838 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7363 -> 4086 s, shuffle 0.30 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1212 -> 943 s, shuffle 0.04 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -64,16 +64,28 @@ def _moves(scored: DataFrame, key: str) -> DataFrame:
         for edits in frames:
             yield edits.sort_values(["edited_at", "update_id"]).drop_duplicates(key, keep="last")
 
+    built: dict[tuple[int, int], pd.DataFrame] = {}
+
+    def change(cluster: int, by: int) -> pd.DataFrame:
+        """Frames are slow to build, so a task reuses the two that each cluster needs."""
+        if (cluster, by) not in built:
+            built[cluster, by] = pd.DataFrame([(cluster, by)], columns=[PREDICTION, "change"])
+        return built[cluster, by]
+
     def move(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        latest = max(tuple(edit[1:]) for edits in frames for edit in edits.to_numpy())
-        if not state.exists or latest > tuple(state.get):
-            left = [(state.get[-1], -1)] if state.exists else []
+        latest = max(tuple(edit.tolist()) for edits in frames for _, edit in edits.to_numpy())
+        if not state.exists or latest > state.get:
+            if state.exists:
+                yield change(state.get[-1], -1)
             state.update(latest)
-            yield pd.DataFrame([(latest[-1], 1), *left], columns=[PREDICTION, "change"])
+            yield change(latest[-1], 1)
 
     seconds = "CAST(edited_at - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6))"
     edited_at = F.expr(f"bigint({seconds} * 1000000)").alias("edited_at")
     edits = scored.select(key, edited_at, "update_id", PREDICTION)
-    by_product = edits.mapInPandas(latest_nearby, edits.schema).groupBy(key)
+    # Spark converts each column to pandas anew for every product, which costs more than the rest
+    # of the job. One array converts several times faster than three integer columns.
+    edit = F.array("edited_at", "update_id", PREDICTION).alias("edit")
+    by_product = edits.mapInPandas(latest_nearby, edits.schema).select(key, edit).groupBy(key)
     timeout = GroupStateTimeout.NoTimeout
     return by_product.applyInPandasWithState(move, _MOVES, _STATE, "append", timeout)

conflicting_measurements: shuffle wanted amounts, not whole lists

Symptom: The conflicts report wrote and read 292 MB of shuffle for a 0.07 GB export.
Evidence: Once the repeated codes were too many to broadcast, looking them up shuffled every record with its whole nutrient list, 221 MB in one stage.
Fix: In that case carry only the wanted amounts, without names, and rebuild the entries after the join. Lists that repeat a name stay whole. The join keeps all its partitions, so the narrower rows do not crowd into fewer tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 546 -> 540 s, shuffle 2.98 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 290 -> 185 MB; at 6 GB of input CPU 1738 -> 1678 s, shuffle 17.70 -> 9.28 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 4.48 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 495 -> 591 s, shuffle 2.98 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 290 -> 185 MB.

@@ -13,13 +13,21 @@ MAX_SALTS = 2_000
 
 
 def lookup_join(
-    facts: DataFrame, keyed: DataFrame, key: str, spread_by: str, how: str = "left"
+    facts: DataFrame,
+    keyed: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "left",
+    merge_tasks: bool = True,
 ) -> DataFrame:
     """Left or inner join of `facts` to `keyed`, without sending a hot key to a single task.
 
     `keyed` is broadcast if it is within the session's broadcast threshold. Otherwise the rows of
     the most frequent keys, and those with a null key, are spread over tasks by a hash of the
     column `spread_by`, and only those keys' rows of `keyed` are replicated.
+
+    Spark merges a shuffle's tasks by their compressed size, which crowds many narrow rows into
+    each. `merge_tasks=False` keeps as many tasks as the session starts a shuffle with.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or inner join, not {how!r}")
@@ -29,12 +37,20 @@ def lookup_join(
     frequent = facts.select(key).sample(HOT_KEY_SAMPLE, seed=0).dropna().groupBy(key).count()
     hot = frequent.where(F.col("count") > 1).orderBy(F.desc("count")).limit(HOT_KEYS).collect()
     is_hot = F.col(key).isin([row[key] for row in hot]) | F.isnull(key)
-    salts = min(MAX_SALTS, 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    conf = facts.sparkSession.conf
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    salts = min(MAX_SALTS, 4 * partitions)
 
     salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     replicated = keyed.withColumn("_salt", F.explode(every_salt))
-    return facts.withColumn("_salt", salt).join(replicated, [key, "_salt"], how).drop("_salt")
+    salted = facts.withColumn("_salt", salt)
+    if not merge_tasks:
+        initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        # Without hot or null keys the salt is constant, and Spark joins by the key alone.
+        columns = [key, "_salt"] if hot or facts.select(key).schema[0].nullable else [key]
+        salted = salted.repartition(int(initial or partitions), *columns)
+    return salted.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
 def with_known_size(df: DataFrame) -> DataFrame:

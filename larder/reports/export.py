@@ -1,12 +1,13 @@
 """What an export holds, and what the ingest would lose or decide silently."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.config import ProductSpec
-from larder.functions.entries import entry_names, first_positions
+from larder.functions.entries import entry_amounts, entry_names, first_positions
 from larder.functions.values import (
     count_true,
     in_ranges,
@@ -24,6 +25,10 @@ from larder.operators.reshape import (
     wanted_measurements,
     with_features,
 )
+from larder.operators.small import fits_broadcast
+
+# Adds small columns to records, and gives the expression that makes a nutrient list of them again.
+Narrowing = Callable[[DataFrame, ProductSpec], tuple[DataFrame, Column]]
 
 
 def funnel_counts(records: DataFrame, spec: ProductSpec) -> DataFrame:
@@ -84,18 +89,49 @@ def ignored_records(records: DataFrame, spec: ProductSpec) -> DataFrame:
     )
 
 
-def _mark_possible_repeats(records: DataFrame, spec: ProductSpec) -> DataFrame:
+def _repeats_name(spec: ProductSpec) -> Column:
+    names = entry_names(spec)
+    return F.array_size(F.array_distinct(names)) < F.array_size(names)
+
+
+def _mark_possible_repeats(
+    records: DataFrame, spec: ProductSpec, narrow: Narrowing | None = None
+) -> DataFrame:
     """The keyed records, with `may_repeat` true where the code might have a name twice.
 
     That takes a second record or a list that repeats a name, and few codes have either. Only
-    their entries need to be compared with each other, so only those need to be shuffled.
+    their entries need to be compared with each other. If those codes are too many to broadcast,
+    marking shuffles every record, so the columns of `narrow` travel in place of its list.
     """
-    keyed, names = filter_valid_key(records, spec.key), entry_names(spec)
-    repeats_name = F.array_size(F.array_distinct(names)) < F.array_size(names)
-    may_repeat = (F.count("*") > 1) | F.bool_or(repeats_name)
-    codes = keyed.groupBy(spec.key).agg(may_repeat.alias("may_repeat")).where("may_repeat")
+    keyed = filter_valid_key(records, spec.key)
+    may_repeat = (F.count("*") > 1) | F.bool_or(_repeats_name(spec))
+    per_code = keyed.groupBy(spec.key).agg(may_repeat.alias("may_repeat"))
+    codes, entries = with_known_size(per_code.where("may_repeat")), F.col(spec.entries)
+    if narrow and not fits_broadcast(codes):
+        keyed, entries = narrow(keyed, spec)
     record_id = spec.fitted_to(records.columns).record_id
-    return lookup_join(keyed, with_known_size(codes), spec.key, record_id or spec.entries)
+    marked = lookup_join(keyed, codes, spec.key, record_id or spec.entries, merge_tasks=False)
+    return marked.withColumn(spec.entries, entries)
+
+
+def _as_entries(spec: ProductSpec, names: Column, amounts: Column) -> Column:
+    return F.arrays_zip(names.alias(spec.name_field), amounts.alias(spec.amount_field))
+
+
+def _narrow_to_wanted(records: DataFrame, spec: ProductSpec) -> tuple[DataFrame, Column]:
+    """A `Narrowing` to the wanted amounts, which need no names if they stand in feature order.
+
+    The few lists that repeat a name stay whole.
+    """
+    at, amounts = F.col("_positions"), entry_amounts(spec)
+    positions = F.array(*first_positions(spec).values()).cast("array<int>")
+    whole = F.when(_repeats_name(spec), _as_entries(spec, entry_names(spec), amounts))
+    in_feature_order = F.array(*(F.get(amounts, at[n] - 1) for n in range(len(spec.features))))
+    narrowed = records.withColumns({"_positions": positions, "_whole": whole}).withColumns(
+        {"_is_named": at.cast("array<boolean>"), "_amounts": in_feature_order}
+    )
+    names = F.array(*(F.when(F.col("_is_named")[n], name) for n, name in enumerate(spec.nutrients)))
+    return narrowed, F.coalesce("_whole", _as_entries(spec, names, F.col("_amounts")))
 
 
 def name_coverage(records: DataFrame, spec: ProductSpec) -> DataFrame:
@@ -164,7 +200,7 @@ def conflicts(records: DataFrame, spec: ProductSpec) -> DataFrame:
     is_first_in_record = F.col("entry_pos") == F.array_position("names", name) - 1
     record_id = F.col(spec.fitted_to(records.columns).required_record_id())
     first_record = F.min(F.when(is_first_in_record, record_id))
-    suspects = _mark_possible_repeats(records, spec).where("may_repeat")
+    suspects = _mark_possible_repeats(records, spec, _narrow_to_wanted).where("may_repeat")
     entries = wanted_measurements(suspects.withColumn("names", entry_names(spec)), spec, ["names"])
     per_value = (
         cast_to_double(entries, ["nutrient_value"])

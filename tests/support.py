@@ -3,6 +3,7 @@
 import io
 import itertools
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -71,6 +72,14 @@ def physical_plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_columns(df: DataFrame) -> set[str]:
+    """The names of all columns that pass through one of the plan's shuffles."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput.*", text.getvalue())
+    return set(re.findall(r"(\w+)#\d", " ".join(inputs)))
+
+
 def largest_task_share(df: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     tasks = Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())

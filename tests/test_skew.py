@@ -10,6 +10,7 @@ from larder.operators import ordering
 from larder.operators.joins import lookup_join, with_known_size
 from tests.support import (
     AS_IF_LARGE,
+    NO_BROADCAST,
     assert_rows,
     largest_task_share,
     physical_plan,
@@ -37,6 +38,18 @@ def test_a_lookup_spreads_hot_and_null_keys(spark, skewed, how):
     assert_rows(joined, facts.join(keyed, "key", how).collect())
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("key", ["id", "nullif(id, 0)", "least(id, 9)"])
+def test_a_lookup_can_keep_all_its_tasks_without_another_shuffle(spark, key, how):
+    facts = spark.range(2_000).selectExpr("id", f"{key} AS key").where("key IS NOT NULL")
+    keyed = spark.range(50).toDF("key")
+    with session_settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "7"}):
+        joined = lookup_join(facts, keyed, "key", spread_by="id", how=how, merge_tasks=False)
+        assert physical_plan(joined).count("Exchange") == 2
+        assert joined.rdd.getNumPartitions() == 7
+        assert_rows(joined, facts.join(keyed, "key", how).collect())
+
+
 def test_an_aggregate_is_broadcast_only_once_it_is_known_to_be_small(spark):
     facts = spark.range(50_000).select("id", F.xxhash64("id").alias("key"))
     counts = facts.groupBy("key").count()

@@ -1,10 +1,12 @@
 """What an export holds, and what the ingest would lose or decide silently."""
 
 import re
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from larder.config import ProductSpec
 from larder.functions.entries import entry_amounts, entry_names, first_positions
@@ -27,6 +29,10 @@ from larder.operators.reshape import (
 )
 from larder.operators.small import fits_broadcast
 
+# How many names a `tinyint` can number, and how many entries are looked at to choose them.
+NUMBERED_NAMES = 127
+NAME_PREVIEW = 20_000
+
 # Adds small columns to records, and gives the expression that makes a nutrient list of them again.
 Narrowing = Callable[[DataFrame, ProductSpec], tuple[DataFrame, Column]]
 
@@ -94,9 +100,7 @@ def _repeats_name(spec: ProductSpec) -> Column:
     return F.array_size(F.array_distinct(names)) < F.array_size(names)
 
 
-def _mark_possible_repeats(
-    records: DataFrame, spec: ProductSpec, narrow: Narrowing | None = None
-) -> DataFrame:
+def _mark_possible_repeats(records: DataFrame, spec: ProductSpec, narrow: Narrowing) -> DataFrame:
     """The keyed records, with `may_repeat` true where the code might have a name twice.
 
     That takes a second record or a list that repeats a name, and few codes have either. Only
@@ -107,7 +111,7 @@ def _mark_possible_repeats(
     may_repeat = (F.count("*") > 1) | F.bool_or(_repeats_name(spec))
     per_code = keyed.groupBy(spec.key).agg(may_repeat.alias("may_repeat"))
     codes, entries = with_known_size(per_code.where("may_repeat")), F.col(spec.entries)
-    if narrow and not fits_broadcast(codes):
+    if not fits_broadcast(codes):
         keyed, entries = narrow(keyed, spec)
     record_id = spec.fitted_to(records.columns).record_id
     marked = lookup_join(keyed, codes, spec.key, record_id or spec.entries, merge_tasks=False)
@@ -134,9 +138,47 @@ def _narrow_to_wanted(records: DataFrame, spec: ProductSpec) -> tuple[DataFrame,
     return narrowed, F.coalesce("_whole", _as_entries(spec, names, F.col("_amounts")))
 
 
+def _common_names(records: DataFrame, spec: ProductSpec) -> list[str]:
+    """A guess at the most frequent names, from the wanted ones and the export's first entries."""
+    preview = measurements(records, spec).select("nutrient_name").dropna().take(NAME_PREVIEW)
+    counts = Counter([*spec.nutrients, *(row["nutrient_name"] for row in preview)])
+    return [name for name, _ in counts.most_common(NUMBERED_NAMES)]
+
+
+def _narrow_to_names(records: DataFrame, spec: ProductSpec) -> tuple[DataFrame, Column]:
+    """A `Narrowing` that keeps every entry's name and whether its amount is finite.
+
+    An entry with a common name and a finite amount becomes the name's number, and comes back with
+    the amount 0. All others stay as they are, so the choice of names affects only the cost.
+    """
+    common = F.lit(_common_names(records, spec))
+    amount_type = records.select(entry_amounts(spec)).schema[0].dataType.elementType
+
+    def name_number(entry: Column) -> Column:
+        amount = entry[spec.amount_field]
+        value = parse_amount(amount) if isinstance(amount_type, StringType) else amount
+        number = F.array_position(common, entry[spec.name_field])
+        return F.when(is_finite(value.cast("double")), number).otherwise(0).cast("tinyint")
+
+    def filled_entry(number: Column) -> Column:
+        name, amount = F.element_at(common, number), F.lit(0).cast(amount_type)
+        return F.struct(name.alias(spec.name_field), amount.alias(spec.amount_field))
+
+    numbers = F.col("_numbers")
+    entries = _as_entries(spec, entry_names(spec), entry_amounts(spec))
+    others = F.when(F.array_contains(numbers, 0), F.filter(entries, lambda _, at: numbers[at] == 0))
+    # Once sorted, the numbers are alike in most records and compress well.
+    narrowed = records.withColumn("_numbers", F.transform(spec.entries, name_number)).withColumns(
+        {"_sorted": F.sort_array(numbers), "_others": others}
+    )
+    numbered = F.transform(F.array_remove("_sorted", 0), filled_entry)
+    return narrowed, F.concat(numbered, F.coalesce("_others", F.array()))
+
+
 def name_coverage(records: DataFrame, spec: ProductSpec) -> DataFrame:
     """Per nutrient name: its entries, the products that have it, and those with a finite amount."""
-    entries = measurements(_mark_possible_repeats(records, spec), spec, keep=["may_repeat"])
+    marked = _mark_possible_repeats(records, spec, _narrow_to_names)
+    entries = measurements(marked, spec, keep=["may_repeat"])
     # Entries that may repeat are counted per code. Each of the others is a product of its own.
     cells = (
         cast_to_double(entries, ["nutrient_value"])

@@ -33,7 +33,7 @@ def export_of(spark, rows, amount_type="float"):
     return df.withColumn("nutriments", df.nutriments.cast(entries(amount_type)))
 
 
-@pytest.mark.parametrize("report", [export.conflicts])
+@pytest.mark.parametrize("report", [export.conflicts, export.name_coverage])
 def test_whole_nutrient_lists_are_not_shuffled(spark, report):
     with session_settings(spark, AS_IF_LARGE):
         columns = shuffled_columns(report(export_of(spark, ODD_RECORDS), SPEC))
@@ -50,15 +50,44 @@ def test_conflicts_among_odd_records(spark, either_join, amount_type):
     assert_rows(export.conflicts(export_of(spark, ODD_RECORDS, amount_type), SPEC), expected)
 
 
+@pytest.mark.parametrize("amount_type", ["float", "string"])
+@pytest.mark.parametrize("absent", [[], ["row_id"]], ids=["ordered", "bare"])
+def test_name_coverage_among_odd_records(spark, either_join, amount_type, absent):
+    expected = [
+        *[("fat", 10, 4, 3, True), ("sugars", 3, 1, 1, True), ("salt", 5, 3, 2, False)],
+        *[("Fat", 2, 1, 0, False), ("", 1, 1, 1, False)],
+    ]
+    records = export_of(spark, ODD_RECORDS, amount_type).drop(*absent)
+    assert_rows(export.name_coverage(records, SPEC), expected)
+
+
+def test_name_coverage_counts_names_that_are_rare_or_come_late(spark, either_join):
+    names = [f"trace-{n}" for n in range(300)]
+    early = [(name, 1.0) for name in names] * 100
+    rows = [(1, "a", early), (2, "b", [("late", 1.0), ("late", None)]), (3, "a", [("late", NAN)])]
+    expected = [*((name, 100, 1, 1, False) for name in names), ("late", 3, 2, 1, False)]
+    assert_rows(export.name_coverage(export_of(spark, rows), SPEC), expected)
+
+
+def test_text_that_is_no_plain_number_does_not_count_as_filled(spark, either_join):
+    # Made-up spellings. A bare cast would take the first for a number.
+    rows = [(text, [("fat", text)]) for text in ("1d", "1,5", "", "1e999", " 2 ")]
+    schema = "code string, nutriments array<struct<name: string, `100g`: string>>"
+    records = spark.createDataFrame(rows, schema)
+    assert_rows(export.name_coverage(records, SPEC), [("fat", 4, 4, 1, True)])
+
+
 def test_an_export_with_other_names_and_further_fields(spark, either_join):
     spec = ProductSpec((Feature("salt", "salt", 0, 100),), "ean", "line", "facts", "what", "g")
     schema = "line int, ean string, facts array<struct<unit: string, g: int, what: string>>"
     rows = [(2, "a", [("g", 1, "salt")]), (1, "a", [("g", 7, "fat"), ("g", 2, "salt")])]
     records = spark.createDataFrame(rows, schema)
     assert_rows(export.conflicts(records, spec), [("a", "salt", 2, 2, 1.0, 2.0, 2.0)])
+    coverage = [("salt", 2, 1, 1, True), ("fat", 1, 1, 1, False)]
+    assert_rows(export.name_coverage(records, spec), coverage)
 
 
-@pytest.mark.parametrize("report", [export.conflicts])
+@pytest.mark.parametrize("report", [export.conflicts, export.name_coverage])
 @pytest.mark.parametrize("rows", [[], ODD_RECORDS[:4]], ids=["no_records", "no_entries"])
 def test_nothing_is_reported_without_keyed_entries(spark, either_join, report, rows):
     assert_rows(report(export_of(spark, rows), SPEC), [])
